@@ -1,0 +1,98 @@
+"""Parallel reading of a large CSV file whose fields may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot know whether
+it is inside quotes. Here the file is read as plain lines, in blocks. Each block works out its quote
+state relative to its own start, a pass over one summary row per block settles those starts, and the
+lines of a broken record are then joined again.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from hearthline.functions.csv_fields import ends_inside_quotes
+from hearthline.scaling.checkpoints import checkpoint
+from hearthline.scaling.joins import lookup
+
+_BLOCK = ["path", "block"]
+
+
+def read_records_in_blocks(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
+    """The non-empty records of the files, headers included: ``path``, ``block``, ``line`` and ``text``.
+
+    ``block`` is the offset of the block in which a record starts, ``line`` its line there, from 1.
+    """
+    lines = spark.read.text(paths, lineSep=line_end).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+    lines = checkpoint(_with_relative_state(lines))
+    pieces = lookup(lines, _block_starts(lines), _BLOCK).select(
+        *_BLOCK,
+        "line",
+        "text",
+        (~_in_quotes("before", F.col("starts_in_quotes"))).alias("opens"),
+        (~_in_quotes("after", F.col("starts_in_quotes"))).alias("closes"),
+    )
+    is_whole = F.col("opens") & F.col("closes")
+    within_blocks = _join_pieces(pieces.where(~is_whole), _BLOCK, line_end)
+    # At most two pieces per block are left over, so a file's leftovers fit one task.
+    across_blocks = _join_pieces(within_blocks.where(~is_whole), ["path"], line_end)
+    records = pieces.where(is_whole).unionByName(within_blocks.where(is_whole)).unionByName(across_blocks)
+    return records.where(F.col("text") != "").drop("opens", "closes")
+
+
+def _with_relative_state(lines: DataFrame) -> DataFrame:
+    """Add the quote state ``before`` and ``after`` each line as a function of the state at its block's start."""
+    text = F.col("text")
+    effects = lines.withColumns(
+        {"from_outside": ends_inside_quotes(text), "from_inside": ends_inside_quotes(F.concat(F.lit('"'), text))}
+    )
+    numbered = effects.withColumn("number", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("line")))
+    return _chain_effects(numbered, _BLOCK, "line").select(
+        *_BLOCK, F.col("number").cast("long").alias("line"), "text", "before", "after"
+    )
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    ends = lines.groupBy(*_BLOCK).agg(F.max_by("after", "line").alias("end"))
+    effects = ends.withColumns(
+        {"from_outside": _in_quotes("end", F.lit(False)), "from_inside": _in_quotes("end", F.lit(True))}
+    )
+    return _chain_effects(effects, ["path"], "block").select(
+        *_BLOCK, _in_quotes("before", F.lit(False)).alias("starts_in_quotes")
+    )
+
+
+def _chain_effects(steps: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Compose steps that each map the quote state by ``from_outside`` and ``from_inside``.
+
+    A step keeps the state, flips it, or settles it whatever it was. A run of steps is therefore known by
+    whether it has flipped an odd number of times, and by the start that its last settling step implies.
+    """
+    in_order = Window.partitionBy(*group).orderBy(order)
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    steps = steps.withColumn("flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
+    implied_start = F.last(F.when(outside == inside, outside != F.col("flipped")), ignorenulls=True)
+    steps = steps.withColumn("after", F.struct(implied_start.over(in_order).alias("implied_start"), "flipped"))
+    return steps.withColumn("before", F.lag("after").over(in_order))
+
+
+def _in_quotes(state: str, start: Column) -> Column:
+    return F.coalesce(f"{state}.implied_start", start) != F.coalesce(f"{state}.flipped", F.lit(False))
+
+
+def _join_pieces(pieces: DataFrame, group: list[str], line_end: str) -> DataFrame:
+    record = F.count_if("opens").over(Window.partitionBy(*group).orderBy("block", "line"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text", "opens", "closes")))
+    joined = pieces.withColumn("record", record).groupBy(*group, "record").agg(in_order.alias("pieces"))
+    first, last = F.element_at("pieces", 1), F.element_at("pieces", -1)
+    return joined.select(
+        "path",
+        first["block"].alias("block"),
+        first["line"].alias("line"),
+        F.array_join("pieces.text", line_end).alias("text"),
+        first["opens"].alias("opens"),
+        last["closes"].alias("closes"),
+    )
