@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.coordinates import CALIFORNIA, EARTH_RADIUS_M, great_circle_metres, usable_coordinates
 from hearthline.functions.dates import SECONDS_PER_DAY, epoch_seconds
-from hearthline.operators.shaping import union_by_name
+from hearthline.operators.shaping import union_by_name, where_present, where_typed
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
 from hearthline.scaling.joins import Dimension, lookup, salted_join
 from hearthline.scaling.ordering import top_per_key
@@ -53,8 +53,8 @@ DEFAULT_SEARCH = Search()
 
 def value_by_comparables(sales: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Value each located, dated sale at the median price per square foot of its nearest earlier sales."""
-    located = sales.where(usable_coordinates()).withColumn("second", epoch_seconds("close_date"))
-    eligible = checkpoint(located.select(*_SUBJECT, "price_per_sq_ft").dropna())
+    located = where_typed(sales, usable_coordinates()).withColumn("second", epoch_seconds("close_date"))
+    eligible = checkpoint(where_present(located, ["second", "price_per_sq_ft"]).select(*_SUBJECT, "price_per_sq_ft"))
 
     subjects, settled = eligible, []
     is_settled = F.size("comparables") == search.count

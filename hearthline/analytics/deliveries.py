@@ -12,7 +12,7 @@ from hearthline.operators.districts import require_same_row_count, with_district
 from hearthline.operators.outliers import OUTLIER_FIELDS, find_fences, is_outlier
 from hearthline.operators.rates import with_monthly_rate
 from hearthline.operators.residential import is_residential, residential
-from hearthline.operators.shaping import with_types
+from hearthline.operators.shaping import where_present, with_types
 from hearthline.scaling.checkpoints import measured_checkpoint, snapshot
 from hearthline.scaling.ordering import split_long_sequences, with_neighbours
 from hearthline.schema import RATE, data_columns
@@ -55,7 +55,7 @@ def arrival_lags(sold_records: DataFrame) -> DataFrame:
     )
     # A sale without a key cannot be told from others, so each such row stands alone.
     first_arrivals = (
-        arrivals.dropna(subset=["closed", "delivered"])
+        where_present(arrivals, ["closed", "delivered"])
         .groupBy("listing_key", F.when(F.col("listing_key").isNull(), F.col("row_id")))
         .agg(F.min_by("closed", "row_id").alias("closed"), F.min_by("delivered", "row_id").alias("delivered"))
     )

@@ -9,7 +9,7 @@ from hearthline.analytics.segments import COUNTY
 from hearthline.functions.arithmetic import guarded_ratio, non_null_percent
 from hearthline.functions.dates import days_between, month_key, month_label, month_number, month_number_of
 from hearthline.operators.residential import residential
-from hearthline.operators.shaping import with_types
+from hearthline.operators.shaping import where_present, with_types
 from hearthline.scaling.ordering import latest_per_key
 from hearthline.scaling.quantiles import exact_medians
 
@@ -21,7 +21,8 @@ def current_listings(listing_records: DataFrame, columns: Sequence[str]) -> Data
     keyed = listing_records.dropna(subset="listing_key").select(
         "listing_key", "row_id", "property_type", COUNTY, "listing_contract_date", *columns
     )
-    return with_types(residential(latest_per_key(keyed, ["listing_key"]))).dropna(subset="listing_contract_date")
+    latest = with_types(residential(latest_per_key(keyed, ["listing_key"])))
+    return where_present(latest, ["listing_contract_date"])
 
 
 def supply_and_demand(listing_records: DataFrame, sales: DataFrame, first_month: str, last_month: str) -> DataFrame:
@@ -47,8 +48,10 @@ def supply_and_demand(listing_records: DataFrame, sales: DataFrame, first_month:
         return moves.groupBy(COUNTY, "month").agg(*[F.sum(name).alias(name) for name in ("listed", "left", "sold")])
 
     listings = current_listings(listing_records, ["standard_status", "contract_status_change_date"])
-    moves = listings.select(COUNTY, F.inline(F.array(move(listed, listed=1), move(left_market, left=1)))).union(
-        sales.dropna(subset="close_date").select(COUNTY, F.inline(F.array(move(month_number("close_date"), sold=1))))
+    entries_and_exits = F.inline(F.array(move(listed, listed=1), move(left_market, left=1)))
+    closings = F.inline(F.array(move(month_number("close_date"), sold=1)))
+    moves = listings.select(COUNTY, entries_and_exits).union(
+        where_present(sales, ["close_date"]).select(COUNTY, closings)
     )
     empty_months = F.transform(F.sequence(F.lit(first), F.lit(last)), lambda month: move(month))
     with_empty_months = F.array_append(empty_months, F.struct("month", "listed", "left", "sold"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.analytics.linkage import parcel_key
 from hearthline.functions.dates import month_number, month_number_of
+from hearthline.operators.shaping import where_present
 from hearthline.scaling.checkpoints import snapshot
 from hearthline.scaling.joins import lookup
 from hearthline.scaling.quantiles import exact_medians
@@ -24,8 +25,8 @@ def mix_adjusted_index(sales: DataFrame, sweeps: int = POLISH_SWEEPS) -> DataFra
 
     Each sweep sets the city effects, then the month effects, to the median of what the other leaves.
     """
-    value = F.log("price_per_sq_ft").alias("value")
-    values, rows = snapshot(sales.select("city", "yr_mo", value).dropna())
+    values = sales.select("city", "yr_mo", F.log("price_per_sq_ft").alias("value"))
+    values, rows = snapshot(where_present(values, values.columns))
     unexplained = values.withColumn("rest", F.col("value"))
     for factor in ("city", "yr_mo") * (sweeps - 1) + ("city",):
         effects = exact_medians(unexplained, ["rest"], [factor], row_bound=rows)
@@ -45,12 +46,12 @@ def resale_index(sales: DataFrame, first_month: str, last_month: str) -> DataFra
     """
     first, last = month_number_of(first_month) // 3, month_number_of(last_month) // 3
     quarters = last - first + 1
-    priced = sales.select(
-        "row_id", "close_price", parcel_key().alias("parcel"), (F.floor(month_number("close_date") / 3) - first).alias("earlier")
-    ).dropna()
+    quarter = F.floor(month_number("close_date") / 3) - first
+    in_period = F.when(quarter.between(0, quarters - 1), quarter)
+    priced = sales.select("row_id", "close_price", parcel_key().alias("parcel"), in_period.alias("earlier"))
     # One row per parcel and quarter is left, so no parcel can make its window large.
     final_prices = (
-        priced.where(F.col("earlier").between(0, quarters - 1))
+        where_present(priced, priced.columns)
         .groupBy("parcel", "earlier")
         .agg(F.max_by("close_price", "row_id").alias("price"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import ColumnOrName, column
+from hearthline.functions.columns import ColumnOrName, built_once, column
 
 
 def round_half_even(number: ColumnOrName, digits: int) -> Column:
@@ -27,6 +27,7 @@ def non_null_percent(value: ColumnOrName, digits: int | None = None) -> Column:
     return percent(F.count(column(value)), F.count("*"), digits)
 
 
+@built_once
 def guarded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient where the denominator is above 0, otherwise null."""
     denominator = column(denominator)

@@ -1,8 +1,8 @@
 """Small helpers for addressing and combining columns."""
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable
+from functools import lru_cache, reduce, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,23 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that ``build`` makes from names and constants.
+
+    Every operator in an expression costs several calls into the JVM, so a large one takes longer to build
+    than a small query takes to run. Expressions are immutable and belong to no DataFrame or session.
+    """
+    remembered = lru_cache(maxsize=256)(build)
+
+    @wraps(build)
+    def build_or_recall(*args, **kwargs):
+        is_constant = all(isinstance(argument, Hashable) for argument in (*args, *kwargs.values()))
+        return (remembered if is_constant else build)(*args, **kwargs)
+
+    return build_or_recall
+
+
+@built_once
 def column(name: ColumnOrName) -> Column:
     """The column of exactly this name, even if a delivered header put dots or backticks in it."""
     return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name

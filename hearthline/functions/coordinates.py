@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import flag
+from hearthline.functions.columns import built_once, flag
 
 DEGREES = "EPSG:4326"
 WEB_MERCATOR = "EPSG:3857"
@@ -27,6 +27,7 @@ class Region(NamedTuple):
 CALIFORNIA = Region(west=-124.5, south=32.0, east=-114.0, north=42.1)
 
 
+@built_once
 def usable_coordinates(region: Region = CALIFORNIA) -> Column:
     """Whether a row's ``latitude`` and ``longitude`` are both present and within ``region``."""
     return flag(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import ColumnOrName, column
+from hearthline.functions.columns import ColumnOrName, built_once, column
 
 SECONDS_PER_DAY = 86_400
 
@@ -13,11 +13,13 @@ def timestamp_literal(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+@built_once
 def month_key(moment: ColumnOrName) -> Column:
     """The calendar month as ``yyyy-MM``."""
     return column(moment).cast("date").cast("string").substr(1, 7)
 
 
+@built_once
 def month_number(moment: ColumnOrName) -> Column:
     """The calendar month as a count of months since the year 0, so that months can be subtracted."""
     day = column(moment).cast("date")
@@ -45,6 +47,7 @@ def epoch_seconds(moment: ColumnOrName) -> Column:
     return seconds_between(timestamp_literal("1970-01-01"), moment)
 
 
+@built_once
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed 24-hour days, rounded down: 23:00 to 01:00 is 0 days, and minus one hour is -1."""
     return F.floor(seconds_between(start, end) / SECONDS_PER_DAY)

@@ -2,6 +2,9 @@
 
 Spark's casts are too generous to use alone: they accept ``12d``, ``0x1p3`` and ``NaN`` as doubles,
 and ``2024``, ``3024-01-01`` and zone offsets as timestamps. Each cast here stands behind a pattern.
+
+The expressions mention their cast only once. That keeps the code generated for a scan that types fifteen
+columns under the size at which the JVM stops compiling it, which would halve its speed.
 """
 
 from collections.abc import Sequence
@@ -9,16 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import ColumnOrName, column
-from hearthline.functions.text import trim_text
+from hearthline.functions.columns import ColumnOrName, built_once, column
+from hearthline.functions.text import padded, trim_text
 
 # The years in which a date is believed. They bound every table keyed by month at 7,008 rows.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
-_NUMBER = r"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
-_PLAIN_NUMBER = r"^-?+[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
-_BELIEVED_YEAR = "(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
-_ISO_MOMENT = "^" + _BELIEVED_YEAR + r"-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?+\z"
+NUMBER_SYNTAX = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_PLAIN_NUMBER = r"-?+\d{1,18}+\.?+\d{0,18}+"
+_BELIEVED_YEAR = r"(?:2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
+_ISO_DAY = _BELIEVED_YEAR + r"-\d\d-\d\d"
+_ISO_MOMENT = _ISO_DAY + r"(?:[ T]\d\d:\d\d:\d\d)?+"
 
 
 def is_finite(number: Column) -> Column:
@@ -26,33 +30,34 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+@built_once
 def parse_number(text: ColumnOrName) -> Column:
     """Decimal text, with optional padding, sign and exponent, as a finite double."""
-    text = column(text)
-    trimmed = trim_text(text)
-    number = trimmed.try_cast("double")
-    # Nearly all values are plain, and skipping the trim and overflow test halves their cost.
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double")).when(
-        trimmed.rlike(_NUMBER) & is_finite(number), number
-    )
+    number = _checked(column(text), _PLAIN_NUMBER, NUMBER_SYNTAX).try_cast("double")
+    # A finite number is its own remainder, while one that has overflowed becomes NaN.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
+@built_once
 def parse_currency(text: ColumnOrName) -> Column:
     """Like :func:`parse_number`, but dollar signs and commas are ignored: ``$1,200`` is 1200."""
     return parse_number(F.replace(F.replace(column(text), F.lit("$")), F.lit(",")))
 
 
+@built_once
 def parse_timestamp(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
     """``yyyy-MM-dd`` text, with optional padding and time of day, as a timestamp without zone.
 
     ``formats`` are further Spark datetime patterns to try in order, such as ``MM/dd/yyyy``.
     """
-    text = column(text)
-    trimmed = trim_text(text)
-    moment = F.when(text.rlike(_ISO_MOMENT), text.try_cast("timestamp_ntz")).when(
-        trimmed.rlike(_ISO_MOMENT), trimmed.try_cast("timestamp_ntz")
-    )
+    readings = [_checked(column(text), _ISO_DAY, _ISO_MOMENT).try_cast("timestamp_ntz")]
     for pattern in formats:
-        declared = F.try_to_timestamp(trimmed, F.lit(pattern)).cast("timestamp_ntz")
-        moment = moment.when(F.year(declared).between(FIRST_YEAR, LAST_YEAR), declared)
-    return moment
+        declared = F.try_to_timestamp(trim_text(text), F.lit(pattern)).cast("timestamp_ntz")
+        readings.append(F.when(F.year(declared).between(FIRST_YEAR, LAST_YEAR), declared))
+    return F.coalesce(*readings)
+
+
+def _checked(text: Column, usual: str, syntax: str) -> Column:
+    """``text`` trimmed if it then has this ``syntax``, else null. Its ``usual`` form is passed on uncopied."""
+    trimmed = F.get(F.regexp_extract_all(text, F.lit(padded(syntax))), 0)
+    return F.when(text.rlike(rf"^{usual}\z"), text).otherwise(trimmed)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import ColumnOrName, column, flag
+from hearthline.functions.columns import ColumnOrName, built_once, column, flag
 from hearthline.functions.parsing import is_finite
 
 _RINGS_TYPE = "array<array<array<double>>>"
@@ -21,6 +21,7 @@ def geometry_type(geometry_json: ColumnOrName) -> Column:
     return F.get_json_object(column(geometry_json), "$.type")
 
 
+@built_once
 def parse_polygons(geometry_json: ColumnOrName) -> Column:
     """The polygons of a GeoJSON Polygon or MultiPolygon; null for anything else or anything unreadable."""
     text = column(geometry_json)
@@ -36,6 +37,7 @@ def parse_polygons(geometry_json: ColumnOrName) -> Column:
     return _evaluated_once(parsed, if_readable)
 
 
+@built_once
 def listed_rings(polygons: ColumnOrName) -> Column:
     """All rings of ``polygons``, holes included, exactly as listed."""
 
@@ -45,6 +47,7 @@ def listed_rings(polygons: ColumnOrName) -> Column:
     return F.transform(F.flatten(column(polygons)), lambda ring: F.transform(ring, as_point))
 
 
+@built_once
 def proper_rings(rings: ColumnOrName) -> Column:
     """The rings that have three distinct vertices, with consecutive equal vertices merged."""
 
@@ -62,6 +65,7 @@ def is_open(ring: Column) -> Column:
     return ring[0] != F.element_at(ring, -1)
 
 
+@built_once
 def repair_rings(rings: ColumnOrName) -> Column:
     """The :func:`proper_rings`, each closed. Self-crossings stay: :func:`encloses` resolves them."""
 
@@ -71,21 +75,19 @@ def repair_rings(rings: ColumnOrName) -> Column:
     return F.transform(proper_rings(rings), closed)
 
 
-def ring_edges(ring: Column) -> Column:
-    """The edges of a closed ring."""
+def edge_between(start: Column, end: Column) -> Column:
+    """The edge that joins two vertices."""
+    return F.when(start["y"] <= end["y"], _edge(start, end)).otherwise(_edge(end, start))
 
-    def upwards(end: Column, index: Column) -> Column:
-        start = ring[index]
-        return F.when(start["y"] <= end["y"], _edge(start, end)).otherwise(_edge(end, start))
 
-    return F.transform(F.slice(ring, 2, F.size(ring)), upwards)
+def edge_lengths(rings: ColumnOrName) -> Column:
+    """The length of every edge of closed ``rings``."""
 
+    def lengths(ring: Column) -> Column:
+        ends = F.slice(ring, 2, F.size(ring))
+        return F.transform(ends, lambda end, i: F.hypot(end["x"] - ring[i]["x"], end["y"] - ring[i]["y"]))
 
-def total_length(edges: ColumnOrName) -> Column:
-    """The summed length of ``edges``."""
-    return F.aggregate(
-        column(edges), F.lit(0.0), lambda total, e: total + F.hypot(e["x2"] - e["x1"], e["y2"] - e["y1"])
-    )
+    return F.flatten(F.transform(column(rings), lengths))
 
 
 def encloses(edges: Column, x: Column, y: Column) -> Column:
@@ -97,10 +99,11 @@ def encloses(edges: Column, x: Column, y: Column) -> Column:
     def cross(inside: Column, edge: Column) -> Column:
         x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
         side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        off_edge = (side != 0) | (x < F.least(x1, x2)) | (x > F.greatest(x1, x2))
         # A point on the edge falls through to null, which no later crossing can undo.
         return (
-            F.when((y < y1) | (y > y2), inside).when((side > 0) & (y < y2), ~inside).when(off_edge, inside)
+            F.when((y < y1) | (y > y2) | (x > F.greatest(x1, x2)), inside)
+            .when((x < F.least(x1, x2)) | (side > 0), inside != (y < y2))
+            .when(side < 0, inside)
         )
 
     return flag(F.aggregate(edges, F.lit(False), cross))

@@ -3,19 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import ColumnOrName, column
-
-# Every character with the Unicode White_Space property. Spark's own trim removes only the space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+from hearthline.functions.columns import ColumnOrName, built_once, column
 
 
+@built_once
 def trim_text(text: ColumnOrName) -> Column:
-    """``text`` without white space at either end."""
-    return F.btrim(column(text), F.lit(WHITE_SPACE))
+    """``text`` without Unicode white space at either end. Spark's own ``trim`` removes only spaces."""
+    return F.regexp_extract(column(text), r"(?sU)^\s*+(.*\S)?", 1)
+
+
+def padded(pattern: str) -> str:
+    """A regular expression for a whole text that is ``pattern``, its first group, once it is trimmed."""
+    return rf"^\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
 
 
 def normalize_text(text: ColumnOrName) -> Column:

@@ -3,14 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.analytics.segments import COUNTY
 from hearthline.functions.arithmetic import guarded_ratio
-from hearthline.models.inputs import FEATURES, LinearScore, plausible, season, with_features
+from hearthline.functions.columns import built_once
+from hearthline.models.inputs import Terms, input_columns, plausible, season
 from hearthline.models.regression import PlaceEffects
-from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
+from hearthline.operators.shaping import where_present
+from hearthline.scaling.checkpoints import measured_checkpoint
 
 # All that the model reads of a sale it scores.
 SIGNING_COLUMNS = (
@@ -28,7 +30,7 @@ ROC_STEPS = 10_000
 
 def with_outcome(sales: DataFrame) -> DataFrame:
     """The dated sales that have a price ratio, with ``above_list``."""
-    known = sales.dropna(subset=["close_date", "price_ratio"])
+    known = where_present(sales, ["close_date", "price_ratio"])
     return known.withColumn("above_list", F.col("close_price") > F.col("original_list_price"))
 
 
@@ -38,7 +40,7 @@ class BiddingModel:
 
     share: float | None
     counties: PlaceEffects | None = None
-    log_odds: LinearScore | None = None
+    log_odds: Column | None = None
 
     @classmethod
     def fit(cls, sales: DataFrame) -> "BiddingModel":
@@ -48,14 +50,15 @@ class BiddingModel:
         if seen["share"] in (None, 0.0, 1.0):
             return cls(seen["share"])
         counties = PlaceEffects.fit(examples, F.col("label") - seen["share"], [COUNTY], COUNTY_PRIOR_SALES)
-        vectors = checkpoint(_with_inputs(examples, counties).select("label", FEATURES))
-        return cls(seen["share"], counties, LinearScore.of(LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)))
+        terms = Terms.of(examples, _inputs())
+        vectors = _with_inputs(examples, counties).select("label", terms.vector())
+        return cls(seen["share"], counties, terms.weighted_by(LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Append ``probability``; it is null only if there was nothing to learn from."""
         if self.log_odds is None:
             return sales.withColumn("probability", F.lit(self.share).cast("double"))
-        probability = 1 / (1 + F.exp(-self.log_odds.column()))
+        probability = 1 / (1 + F.exp(-self.log_odds))
         return _with_inputs(sales, self.counties).select(*sales.columns, probability.alias("probability"))
 
 
@@ -78,6 +81,11 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
 
 
 def _with_inputs(sales: DataFrame, counties: PlaceEffects) -> DataFrame:
+    return counties.attach(sales, "_county").withColumns(_inputs())
+
+
+@built_once
+def _inputs() -> dict[str, Column]:
     price_change = F.log(plausible(guarded_ratio("list_price", "original_list_price"), 0.5, 2))
     numbers = {
         **season(F.coalesce("purchase_contract_date", "listing_contract_date")),
@@ -87,4 +95,4 @@ def _with_inputs(sales: DataFrame, counties: PlaceEffects) -> DataFrame:
         "price_cut": F.col("list_price") < F.col("original_list_price"),
         "price_raised": F.col("list_price") > F.col("original_list_price"),
     }
-    return with_features(counties.attach(sales, "_county"), numbers)
+    return input_columns(numbers)

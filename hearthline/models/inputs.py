@@ -1,37 +1,21 @@
-"""Model inputs that tolerate missing, absurd and unseen values without a fitting pass of their own."""
+"""Inputs of the linear models, which tolerate missing, absurd and unseen values."""
 
 import math
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import ColumnOrName, column
+from hearthline.functions.columns import ColumnOrName, built_once, column
 
 FEATURES = "features"
-CATEGORY_SLOTS = 128
-
-
-class LinearScore(NamedTuple):
-    """The weights of a fitted linear model. Unlike the model, they carry no training summary to executors."""
-
-    intercept: float
-    weights: list[float]
-
-    @classmethod
-    def of(cls, model) -> "LinearScore":
-        """Take the weights of an MLlib linear or logistic regression."""
-        return cls(model.intercept, model.coefficients.toArray().tolist())
-
-    def column(self) -> Column:
-        """The weighted sum of a row's ``features``."""
-        products = F.zip_with(vector_to_array(FEATURES), F.lit(self.weights), lambda value, weight: value * weight)
-        return F.aggregate(products, F.lit(self.intercept), lambda total, product: total + product)
+# A category has a weight for this many of its commonest values. The rest share the intercept.
+CATEGORY_LEVELS = 16
 
 
+@built_once
 def plausible(value: ColumnOrName, low: float, high: float) -> Column:
     """``value``, or null outside the range, so that a mistyped number counts as a missing one."""
     value = column(value)
@@ -44,18 +28,35 @@ def season(moment: ColumnOrName) -> dict[str, Column]:
     return {"season_sine": F.sin(angle), "season_cosine": F.cos(angle)}
 
 
-def with_features(rows: DataFrame, numbers: Mapping[str, Column], categories: Sequence[str] = ()) -> DataFrame:
-    """Append the vector ``features``.
-
-    Each number comes with an indicator of its absence, from which a linear model learns what to put in
-    its place. Categories are hashed, so there is no vocabulary to collect.
-    """
-    values = F.array(*[number.cast("double") for number in numbers.values()])
-    paired = F.transform(values, lambda value: F.array(F.coalesce(value, F.lit(0.0)), value.isNull().cast("double")))
-    vector = array_to_vector(F.flatten(paired))
-    if not categories:
-        return rows.withColumn(FEATURES, vector)
-    sized = vector.alias("_numbers", metadata={"ml_attr": {"num_attrs": 2 * len(numbers)}})
-    hasher = FeatureHasher(numFeatures=CATEGORY_SLOTS, inputCols=list(categories), outputCol="_categories")
-    assembler = VectorAssembler(inputCols=["_numbers", "_categories"], outputCol=FEATURES)
-    return assembler.transform(hasher.transform(rows.select("*", sized))).drop("_numbers", "_categories")
+def input_columns(numbers: Mapping[str, Column]) -> dict[str, Column]:
+    """``numbers`` as doubles, under names that cannot clash with a sale's own columns."""
+    return {f"_input_{name}": number.cast("double") for name, number in numbers.items()}
+
+
+@dataclass(frozen=True)
+class Terms:
+    """The terms of a linear model, as never-null expressions on a row's :func:`input_columns`."""
+
+    columns: tuple[Column, ...]
+
+    @classmethod
+    def of(cls, examples: DataFrame, inputs: Mapping[str, Column], category: str | None = None) -> "Terms":
+        """Each input with an indicator of its absence, and an indicator per common value of ``category``.
+
+        From the first kind of indicator the model itself learns what to put in place of a missing value.
+        """
+        values = [F.coalesce(name, F.lit(0.0)) for name in inputs]
+        indicators = [F.isnull(name) for name in inputs]
+        if category is not None:
+            common = examples.groupBy(category).count().orderBy(F.desc("count"), category).take(CATEGORY_LEVELS)
+            indicators += [column(category).eqNullSafe(level) for level, _ in common[1:]]
+        return cls((*values, *[indicator.cast("double") for indicator in indicators]))
+
+    def vector(self) -> Column:
+        """The terms as MLlib's ``features`` column."""
+        return array_to_vector(F.array(*self.columns)).alias(FEATURES)
+
+    def weighted_by(self, model) -> Column:
+        """The linear part of a fitted MLlib regression as a plain expression, so that scoring needs no UDF."""
+        weights = zip(self.columns, model.coefficients.toArray().tolist(), strict=True)
+        return sum((term * weight for term, weight in weights if weight), F.lit(model.intercept))

@@ -7,15 +7,16 @@ effects are group means of what the traits leave unexplained, kept as tables and
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.models.inputs import FEATURES, with_features
+from hearthline.models.inputs import Terms, input_columns
+from hearthline.operators.shaping import where_present
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
 from hearthline.scaling.joins import Dimension
 
-# Just enough to keep the equations solvable when a trait is constant or a category slot is unused.
+# Just enough to keep the equations solvable when a trait is constant or repeats another.
 RIDGE = 1e-4
 # A sale that is off by more than this on the log scale pulls on its place only this far.
 LARGEST_RESIDUAL = 1.0
@@ -60,42 +61,40 @@ class LogLinear:
 
     target: str
     numbers: Mapping[str, Column]
-    categories: Sequence[str] = ()
+    category: str
     places: Sequence[str] = ()
     prior_rows: float = 3.0
 
     def fit(self, rows: DataFrame) -> "FittedLogLinear":
         """Learn from the ``rows`` that have a target."""
-        known = with_features(rows.where(F.col(self.target) > 0), self.numbers, self.categories)
+        inputs = input_columns(self.numbers)
+        known = where_present(rows.withColumn("label", F.log(self.target)), ["label"]).withColumns(inputs)
         examples, seen = measured_checkpoint(
-            known.select(F.log(self.target).alias("label"), FEATURES, *self.places),
-            lowest=F.min("label"),
-            highest=F.max("label"),
+            known.select("label", *inputs, self.category, *self.places), lowest=F.min("label"), highest=F.max("label")
         )
         if seen["lowest"] is None:
-            return FittedLogLinear(self, None, PlaceEffects(()), (0.0, 0.0))
-        regression = LinearRegression(solver="normal", regParam=RIDGE, predictionCol="_fitted").fit(examples)
-        residual = _clamp(F.col("label") - F.col("_fitted"), -LARGEST_RESIDUAL, LARGEST_RESIDUAL)
-        effects = PlaceEffects.fit(regression.transform(examples), residual, self.places, self.prior_rows)
-        return FittedLogLinear(self, regression, effects, (seen["lowest"], seen["highest"]))
+            return FittedLogLinear({}, PlaceEffects(()), F.lit(None).cast("double"))
+        terms = Terms.of(examples, inputs, self.category)
+        regression = LinearRegression(solver="normal", regParam=RIDGE).fit(examples.select("label", terms.vector()))
+        from_traits = terms.weighted_by(regression)
+        residual = _clamp(F.col("label") - from_traits, -LARGEST_RESIDUAL, LARGEST_RESIDUAL)
+        effects = PlaceEffects.fit(examples, residual, self.places, self.prior_rows)
+        estimate = F.exp(_clamp(from_traits + F.col("_place"), seen["lowest"], seen["highest"]))
+        return FittedLogLinear(inputs, effects, estimate)
 
 
 @dataclass(frozen=True)
 class FittedLogLinear:
-    """A fitted :class:`LogLinear`; ``regression`` is None if there was nothing to learn from."""
+    """A fitted :class:`LogLinear`."""
 
-    design: LogLinear
-    regression: LinearRegressionModel | None
+    inputs: Mapping[str, Column]
     effects: PlaceEffects
-    log_range: tuple[float, float]
+    estimate: Column
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Append the estimate as ``name``. It stays within the range seen in training, or is null without any."""
-        if self.regression is None:
-            return rows.withColumn(name, F.lit(None).cast("double"))
-        fitted = self.regression.transform(with_features(rows, self.design.numbers, self.design.categories))
-        estimate = F.exp(_clamp(F.col("_fitted") + F.col("_place"), *self.log_range))
-        return self.effects.attach(fitted, "_place").select(*rows.columns, estimate.alias(name))
+        prepared = self.effects.attach(rows, "_place").withColumns(self.inputs)
+        return prepared.select(*rows.columns, self.estimate.alias(name))
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

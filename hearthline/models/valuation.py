@@ -45,7 +45,7 @@ def fit_price_model(sales: DataFrame) -> FittedLogLinear:
         "bedrooms_without_area": F.when(area.isNull(), traits["bedrooms"]),
         "years": plausible(month_number("close_date") / 12 - 2000, 0, 50),
     }
-    return LogLinear("close_price", numbers, ["property_sub_type"], [COUNTY, "city", "postal_code"]).fit(sales)
+    return LogLinear("close_price", numbers, "property_sub_type", [COUNTY, "city", "postal_code"]).fit(sales)
 
 
 def fit_area_model(sales: DataFrame) -> FittedLogLinear:
@@ -56,7 +56,7 @@ def fit_area_model(sales: DataFrame) -> FittedLogLinear:
         "bathrooms_without_bedrooms": F.when(traits["bedrooms"].isNull(), traits["bathrooms"]),
         "bedrooms_without_bathrooms": F.when(traits["bathrooms"].isNull(), traits["bedrooms"]),
     }
-    return LogLinear("living_area", numbers, ["property_sub_type"]).fit(sales)
+    return LogLinear("living_area", numbers, "property_sub_type").fit(sales)
 
 
 def price_errors(scored: DataFrame, training: DataFrame) -> DataFrame:

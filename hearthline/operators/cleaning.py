@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import percent
-from hearthline.functions.columns import any_flag, flag
+from hearthline.functions.columns import any_flag, built_once, flag
 from hearthline.functions.coordinates import CALIFORNIA, Region, usable_coordinates
 from hearthline.functions.parsing import parse_number
 from hearthline.operators.residential import residential
-from hearthline.operators.shaping import report_rows, with_types
+from hearthline.operators.shaping import report_rows, where_typed, with_types
 from hearthline.schema import CONTACT_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS, RATE, RATE_MONTH, data_columns
 
 
@@ -74,6 +74,7 @@ def with_quality_flags(sales: DataFrame, region: Region = CALIFORNIA) -> DataFra
     return with_coordinate_flags(with_timeline_flags(sales), region)
 
 
+@built_once
 def is_invalid(rules: Sequence[Rule] = VALIDITY_RULES) -> Column:
     """Whether a sale breaks any of ``rules``. Never null."""
     return any_flag(rule.broken() for rule in rules)
@@ -86,7 +87,7 @@ def drop_contact_columns(records: DataFrame) -> DataFrame:
 
 def valid_sales(sales: DataFrame, rules: Sequence[Rule] = VALIDITY_RULES) -> DataFrame:
     """The sales that break none of ``rules``, without contact columns."""
-    return drop_contact_columns(sales.where(~is_invalid(rules)))
+    return drop_contact_columns(where_typed(sales, ~is_invalid(rules)))
 
 
 def cleaned_sales(sold_records: DataFrame) -> DataFrame:

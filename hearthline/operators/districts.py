@@ -21,7 +21,7 @@ from hearthline.functions.coordinates import (
     usable_coordinates,
     web_mercator,
 )
-from hearthline.operators.shaping import report_rows, require_columns
+from hearthline.operators.shaping import report_rows, require_columns, where_present, where_typed
 from hearthline.operators.spatial import Extent, with_enclosing_shapes, with_nearby_shapes
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
 
@@ -37,9 +37,8 @@ def district_shapes(features: DataFrame) -> DataFrame:
     """The features that have a readable geometry, with their ``listed_rings`` and repaired ``rings``."""
     require_columns(features, FEATURE_COLUMNS, "The district layer")
     identity = F.col("feature_id" if "feature_id" in features.columns else "feature_no")
-    # Filtering on a generated column, unlike a projected one, does not parse the geometry twice.
-    parsed = features.withColumn("polygons", F.explode(F.array(polygons.parse_polygons("geometry_json"))))
-    readable = parsed.where(F.col("polygons").isNotNull()).withColumn("listed_rings", polygons.listed_rings("polygons"))
+    parsed = features.withColumn("polygons", polygons.parse_polygons("geometry_json"))
+    readable = where_present(parsed, ["polygons"]).withColumn("listed_rings", polygons.listed_rings("polygons"))
     return readable.withColumns({"shape": identity, "rings": polygons.repair_rings("listed_rings")}).drop("polygons")
 
 
@@ -76,17 +75,16 @@ def describe_repairs(shapes: DataFrame) -> DataFrame:
         "kept_rings": kept,
         "dropped_rings": F.size("listed_rings") - kept,
         "closed_rings": F.size(was_open).cast("long"),
-        "edge_count": F.size("edges").cast("long"),
-        "perimeter": polygons.total_length("edges"),
+        "edge_count": F.size("lengths").cast("long"),
+        "perimeter": F.aggregate("lengths", F.lit(0.0), lambda total, length: total + length),
     }
-    edges = F.flatten(F.transform("rings", polygons.ring_edges))
-    return shapes.withColumn("edges", edges).withColumns(described).drop("edges")
+    return shapes.withColumn("lengths", polygons.edge_lengths("rings")).withColumns(described).drop("lengths")
 
 
 def projected_points(homes: DataFrame, region: Region = CALIFORNIA) -> DataFrame:
     """The homes with usable coordinates, with their Web Mercator position in ``x_m`` and ``y_m``."""
     x, y = web_mercator(F.col("longitude"), F.col("latitude"))
-    return homes.where(usable_coordinates(region)).withColumns({"x_m": x, "y_m": y})
+    return where_typed(homes, usable_coordinates(region)).withColumns({"x_m": x, "y_m": y})
 
 
 def with_matches(
@@ -145,7 +143,7 @@ def with_district_per_layer(homes: DataFrame, features: DataFrame) -> DataFrame:
 def containing_features(homes: DataFrame, features: DataFrame) -> DataFrame:
     """One row per home with usable coordinates and feature around it; nulls for a home inside none."""
     label = F.struct("feature_id", "district_type", "district_name")
-    matched = with_matches(homes.where(usable_coordinates()), district_shapes(features), label)
+    matched = with_matches(where_typed(homes, usable_coordinates()), district_shapes(features), label)
     return matched.select(*homes.columns, F.inline_outer("matches"))
 
 
@@ -189,7 +187,7 @@ def nearest_districts(homes: DataFrame, districts: DataFrame, reach: float = NEA
     """The homes with usable coordinates but no district, with the closest one within ``reach`` degrees."""
     districts = checkpoint(districts.select("shape", "district_name", "rings"))
     name = F.col("district_name")
-    unmatched = with_matches(homes.where(usable_coordinates()), districts, name).where(F.size("matches") == 0)
+    unmatched = with_matches(where_typed(homes, usable_coordinates()), districts, name).where(F.size("matches") == 0)
     measured = with_nearby_shapes(
         unmatched, F.col("longitude"), F.col("latitude"), districts, name, Extent(*CALIFORNIA), reach
     ).withColumn("distance_degrees", F.array_min("nearby.distance"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import guarded_ratio, non_null_percent, round_half_even
 from hearthline.functions.dates import days_between, month_key
-from hearthline.operators.shaping import report_rows
+from hearthline.operators.shaping import report_rows, where_present
 from hearthline.scaling.ordering import number_rows
 from hearthline.scaling.quantiles import exact_medians
 from hearthline.schema import load_order_column
@@ -68,7 +68,7 @@ def with_market_metrics(sales: DataFrame) -> DataFrame:
 def complete_sample(enriched: DataFrame, count: int = 25) -> DataFrame:
     """The first ``count`` sales, in load order, that have every engineered column."""
     order = load_order_column(enriched)
-    complete = enriched.dropna(subset=list(ENGINEERED_COLUMNS))
+    complete = where_present(enriched, ENGINEERED_COLUMNS)
     return complete.select(order, *SOURCE_COLUMNS, *ENGINEERED_COLUMNS).orderBy(order).limit(count)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import percent, round_half_even
-from hearthline.functions.columns import flag
-from hearthline.functions.parsing import parse_currency, parse_number, parse_timestamp
-from hearthline.functions.text import label_missing, trim_text
+from hearthline.functions.columns import built_once, flag
+from hearthline.functions.parsing import NUMBER_SYNTAX, parse_currency, parse_number, parse_timestamp
+from hearthline.functions.text import label_missing, padded, trim_text
 from hearthline.operators.residential import is_residential, reads_as_residential
-from hearthline.operators.shaping import cells, report_rows, with_types
+from hearthline.operators.shaping import cells, with_types
 from hearthline.scaling.ordering import number_rows
 from hearthline.scaling.quantiles import exact_quantiles
 from hearthline.schema import DATE_COLUMNS, NUMBER_COLUMNS, data_columns
@@ -36,6 +36,7 @@ STATUS_OK, STATUS_NO_VALUES, STATUS_NO_COLUMN = "OK", "NO NUMERIC VALUES", "COLU
 
 # One bit for each type that a value could be read as. A column fits the types that all its values fit.
 _BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
+_BOOLEAN_SYNTAX = "(?i:true|false)"
 
 _STATISTICS = ("min_value", "p01", "p05", "p10", "p25", "median_p50", "mean_value", "p75", "p90", "p95", "p99", "max_value")
 
@@ -52,7 +53,7 @@ def column_profile(records: DataFrame, counted: Column | None = None) -> DataFra
         cells(records, names, [F.lit(True if counted is None else counted).alias("is_counted")])
         .groupBy("index")
         .agg(
-            F.bit_and(_types_that_fit(value)).alias("fits"),
+            F.bit_and(_types_that_fit("value")).alias("fits"),
             F.count_if(is_counted & value.isNull()).alias("null_count"),
             F.count_if(is_counted & value.isNotNull()).alias("non_null_count"),
         )
@@ -183,13 +184,17 @@ def coercion_losses(
     )
 
 
-def _types_that_fit(text: Column) -> Column:
-    trimmed = trim_text(text)
-    is_bigint = trimmed.rlike(r"^[+-]?+[0-9]++\z") & trimmed.try_cast("long").isNotNull()
+@built_once
+def _types_that_fit(name: str) -> Column:
+    text = F.col(name)
+    integer = padded(r"[+-]?+\d++")
+    # The first three tests settle nearly every value without converting it.
     return (
-        F.when(text.isNull(), None)
-        .when(is_bigint, _BIGINT | _DOUBLE)
+        F.when(~text.rlike(padded(f"{NUMBER_SYNTAX}|{_BOOLEAN_SYNTAX}")), 0)
+        .when(text.rlike(r"^-?+\d{1,18}+\.\d*+\z"), _DOUBLE)
+        .when(text.rlike(r"^-?+\d{1,18}+\z"), _BIGINT | _DOUBLE)
+        .when(text.rlike(padded(_BOOLEAN_SYNTAX)), _BOOLEAN)
+        .when(text.rlike(integer) & trim_text(text).try_cast("long").isNotNull(), _BIGINT | _DOUBLE)
         .when(parse_number(text).isNotNull(), _DOUBLE)
-        .when(trimmed.rlike(r"^(?i:true|false)\z"), _BOOLEAN)
-        .otherwise(0)
+        .when(text.isNotNull(), 0)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearthline.errors import GateError, MissingColumnsError
 from hearthline.functions.arithmetic import round_half_even
 from hearthline.functions.dates import month_key
-from hearthline.operators.shaping import require_columns, with_types
+from hearthline.operators.shaping import require_columns, where_present, with_types
 from hearthline.scaling.joins import join_on
 from hearthline.schema import RATE, RATE_MONTH
 from hearthline.sources.extracts import LISTING, SOLD
@@ -52,7 +52,8 @@ def rate_observations(series: DataFrame) -> DataFrame:
     """The readable rows of a two-column series, taken by position, as ``rate_date`` and ``weekly_rate``."""
     if len(series.columns) != 2:
         raise MissingColumnsError(f"A rate series has a date and a rate column, not {series.columns}")
-    return with_types(series.toDF("rate_date", "weekly_rate"), ["rate_date"], ["weekly_rate"]).dropna()
+    typed = with_types(series.toDF("rate_date", "weekly_rate"), ["rate_date"], ["weekly_rate"])
+    return where_present(typed, typed.columns)
 
 
 def monthly_rates(series: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Column checks, typing, unions and the building blocks of one-pass reports."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cache, reduce
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import MissingColumnsError
-from hearthline.functions.columns import ColumnOrName, column
+from hearthline.functions.columns import ColumnOrName, any_flag, built_once, column
 from hearthline.functions.parsing import is_finite, parse_currency, parse_number, parse_timestamp
 from hearthline.schema import DATE_COLUMNS, NUMBER_COLUMNS, RATE
 
@@ -39,6 +39,20 @@ def with_types(
     return records.withColumns(typed)
 
 
+def where_typed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)``, for a condition on columns that were just parsed from text.
+
+    Catalyst moves a plain filter below the parsing by copying it, once per mention of a column, although
+    no scan can use such a filter. It cannot do that to a generated column, so here each value is parsed once.
+    """
+    return rows.withColumn("_kept", F.explode(F.array(condition))).where("_kept").drop("_kept")
+
+
+def where_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The rows that have a value in all of ``names``, filtered as by :func:`where_typed`."""
+    return where_typed(rows, ~any_flag(column(name).isNull() for name in names))
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, repeats included. Columns align by name and are null where absent."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
@@ -67,13 +81,12 @@ def cells(frame: DataFrame, names: Sequence[str], keep: Sequence[ColumnOrName] =
     return frame.select(*keep, F.posexplode(F.array(*map(column, names))).alias("index", "value"))
 
 
-# Building an expression takes many calls into the JVM, and the same few are wanted by every query.
-@cache
+@built_once
 def _as_timestamp(name: str, dtype: str, formats: tuple[str, ...]) -> Column:
     return parse_timestamp(name, formats) if dtype == "string" else column(name).cast("timestamp_ntz")
 
 
-@cache
+@built_once
 def _as_number(name: str, dtype: str, currency: bool) -> Column:
     if dtype == "string":
         return parse_currency(name) if currency else parse_number(name)

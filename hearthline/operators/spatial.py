@@ -3,38 +3,56 @@
 A layer's edges are sorted into the grid cells in which they can matter, and each cell becomes a single
 row. A point lies in one cell, so the join neither multiplies points nor needs them regrouped, and with
 the cells broadcast the points are not shuffled at all, however many of them pile up in one place.
+
+*Shapes* are rows with a ``shape`` id and repaired ``rings``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.polygons import distance_to_edge, encloses, ring_edges
+from hearthline.functions.columns import built_once
+from hearthline.functions.polygons import distance_to_edge, edge_between, encloses
 from hearthline.scaling.joins import Dimension
 
 # Containment depends only on the edges at a point's own height, so its cells are wide and flat.
-CONTAINMENT_COLUMNS, CONTAINMENT_ROWS = 16, 256
-NEARNESS_COLUMNS, NEARNESS_ROWS = 96, 96
+CONTAINMENT_CELLS = (8, 768)
+NEARNESS_CELLS = (128, 128)
 
 
-@dataclass(frozen=True)
-class Extent:
-    """The box of the plane in which points are expected. Those outside it share its border cells."""
+class Extent(NamedTuple):
+    """The box of the plane in which points are expected."""
 
     min_x: Column | float
     min_y: Column | float
     max_x: Column | float
     max_y: Column | float
 
-    def column_of(self, x: Column, columns: int) -> Column:
-        """Which of ``columns`` equal strips ``x`` falls in."""
-        return _strip(x, self.min_x, self.max_x, columns)
 
-    def row_of(self, y: Column, rows: int) -> Column:
-        """Which of ``rows`` equal strips ``y`` falls in."""
-        return _strip(y, self.min_y, self.max_y, rows)
+class Grid(NamedTuple):
+    """Equal cells over an extent. Whatever lies outside it shares the border cells, and is still matched."""
+
+    extent: Extent
+    columns: int
+    rows: int
+
+    def column_of(self, x: Column) -> Column:
+        """The column that ``x`` falls in."""
+        return _strip(x, self.extent.min_x, self.extent.max_x, self.columns)
+
+    def row_of(self, y: Column) -> Column:
+        """The row that ``y`` falls in."""
+        return _strip(y, self.extent.min_y, self.extent.max_y, self.rows)
+
+    def each_column(self, west: Column, east: Column) -> Column:
+        """A generator of the columns from one x to another."""
+        return F.explode(F.sequence(self.column_of(west), self.column_of(east)))
+
+    def each_row(self, south: Column, north: Column) -> Column:
+        """A generator of the rows from one y to another."""
+        return F.explode(F.sequence(self.row_of(south), self.row_of(north)))
 
 
 def with_enclosing_shapes(
@@ -48,83 +66,100 @@ def with_enclosing_shapes(
 ) -> DataFrame:
     """Append ``matches``: the ``label`` of every shape that the point is inside; empty if ``x`` is null.
 
-    ``shapes`` have repaired ``rings``. A point on a border or in a hole is not inside. With
-    ``layer_keys``, a point is compared only with the shapes that agree with it in those columns.
+    A point on a border or in a hole is not inside. With ``layer_keys``, a point is compared only with the
+    shapes that agree with it in those columns.
     """
-    edge = F.col("edge")
-    rows_reached = F.sequence(*(extent.row_of(edge[end], CONTAINMENT_ROWS) for end in ("y1", "y2")))
-    strips = (
+    grid = Grid(extent, *CONTAINMENT_CELLS)
+    pieces = (
         _edges(shapes, label, layer_keys)
-        .withColumn("_row", F.explode(rows_reached))
+        .withColumn("_row", grid.each_row(F.col("edge.y1"), F.col("edge.y2")))
+        .repartition("_row")
         .groupBy(*layer_keys, "_row", "shape", "label")
-        .agg(
-            F.min(F.least(edge["x1"], edge["x2"])).alias("min_x"),
-            F.max(F.greatest(edge["x1"], edge["x2"])).alias("max_x"),
-            F.collect_list(edge).alias("edges"),
-        )
+        .agg(F.min("west").alias("west"), F.max("east").alias("east"), F.collect_list("edge").alias("edges"))
+        .withColumn("_column", grid.each_column(F.col("west"), F.col("east")))
+        .drop("shape")
     )
-    columns_reached = F.sequence(*(extent.column_of(F.col(end), CONTAINMENT_COLUMNS) for end in ("min_x", "max_x")))
-    pieces = strips.withColumn("_column", F.explode(columns_reached))
-    cells = _cells(pieces, layer_keys, F.struct("label", "min_x", "max_x", "edges"))
-
-    def holds_point(piece: Column) -> Column:
-        px, py = F.col("_x"), F.col("_y")
-        return (px > piece["min_x"]) & (px < piece["max_x"]) & encloses(piece["edges"], px, py)
-
-    located = _in_cells(points, x, y, cells, extent, CONTAINMENT_COLUMNS, CONTAINMENT_ROWS)
-    matches = F.coalesce(F.filter("_pieces", holds_point)["label"], F.array())
-    return located.withColumn("matches", matches).drop("_x", "_y", "_pieces")
+    located = _with_pieces(points, x, y, pieces, grid, layer_keys)
+    return located.withColumn("matches", _enclosing_labels()).drop("_x", "_y", "_pieces")
 
 
 def with_nearby_shapes(
     points: DataFrame, x: Column, y: Column, shapes: DataFrame, label: Column, extent: Extent, reach: float
 ) -> DataFrame:
     """Append ``nearby``: a ``struct<distance, label>`` for each label with an edge within ``reach``."""
-    edge = F.col("edge")
-    # A hair more than the reach, so that rounding cannot keep an edge out of a cell that needs it.
-    margin = reach * (1 + 1e-6)
-    across = (F.least(edge["x1"], edge["x2"]) - margin, F.greatest(edge["x1"], edge["x2"]) + margin)
-    upwards = (edge["y1"] - margin, edge["y2"] + margin)
+    grid, margin = Grid(extent, *NEARNESS_CELLS), _beyond(reach)
     pieces = (
         _edges(shapes, label, ())
-        .withColumn("_row", F.explode(F.sequence(*(extent.row_of(end, NEARNESS_ROWS) for end in upwards))))
-        .withColumn("_column", F.explode(F.sequence(*(extent.column_of(end, NEARNESS_COLUMNS) for end in across))))
+        .withColumn("_row", grid.each_row(F.col("edge.y1") - margin, F.col("edge.y2") + margin))
+        .repartition("_row")
+        .withColumn("_column", grid.each_column(F.col("west") - margin, F.col("east") + margin))
         .groupBy("_row", "_column", "label")
-        .agg(F.collect_list(edge).alias("edges"))
+        .agg(F.collect_list("edge").alias("edges"))
     )
-    cells = _cells(pieces, (), F.struct("label", "edges"))
+    located = _with_pieces(points, x, y, pieces, grid, ())
+    return located.withColumn("nearby", _nearby_labels(reach)).drop("_x", "_y", "_pieces")
 
-    def measured(piece: Column) -> Column:
-        distances = F.transform(piece["edges"], lambda each: distance_to_edge(each, F.col("_x"), F.col("_y")))
-        return F.struct(F.array_min(distances).alias("distance"), piece["label"].alias("label"))
 
-    located = _in_cells(points, x, y, cells, extent, NEARNESS_COLUMNS, NEARNESS_ROWS)
-    nearby = F.filter(F.transform("_pieces", measured), lambda shape: shape["distance"] <= reach)
-    return located.withColumn("nearby", F.coalesce(nearby, F.array())).drop("_x", "_y", "_pieces")
+def _edges(shapes: DataFrame, label: Column, layer_keys: Sequence[str]) -> DataFrame:
+    identity = [*layer_keys, "shape", "label"]
+    # An outer explode keeps the optimizer from deriving a filter that would repair each shape again.
+    rings = shapes.withColumn("label", label).select(*identity, F.explode_outer("rings").alias("ring"))
+    ends = rings.select("*", F.posexplode("ring").alias("index", "end")).where(F.col("index") > 0)
+    return ends.select(*identity, _edge_to_end().alias("edge")).withColumns(
+        {"west": F.least("edge.x1", "edge.x2"), "east": F.greatest("edge.x1", "edge.x2")}
+    )
 
 
-def _strip(value: Column, low: Column | float, high: Column | float, count: int) -> Column:
-    return F.greatest(F.least((value - low) / (high - low) * count, F.lit(count - 1.0)), F.lit(0.0)).cast("int")
+def _with_pieces(
+    points: DataFrame, x: Column, y: Column, pieces: DataFrame, grid: Grid, layer_keys: Sequence[str]
+) -> DataFrame:
+    """Append each point's ``_x`` and ``_y``, and the ``_pieces`` of shapes that lie in its cell."""
+    keys = [*layer_keys, "_row", "_column"]
+    piece = F.struct(*[name for name in pieces.columns if name not in keys])
+    cells = Dimension.measure(pieces.groupBy(*keys).agg(F.collect_list(piece).alias("_pieces")), keys)
+    cell = {
+        "_row": grid.row_of(F.col("_y")),
+        "_column": F.when(F.col("_x").isNotNull(), grid.column_of(F.col("_x"))),
+    }
+    return cells.attach(points.withColumns({"_x": x, "_y": y}).withColumns(cell)).drop(*cell)
 
 
-def _edges(shapes: DataFrame, label: Column, layer_keys: Sequence[str]) -> DataFrame:
-    # An outer explode keeps the optimizer from deriving a filter that would parse each shape again.
-    edges = F.explode_outer(F.flatten(F.transform("rings", ring_edges))).alias("edge")
-    return shapes.select(*layer_keys, "shape", label.alias("label"), edges).where(F.col("edge").isNotNull())
+@built_once
+def _edge_to_end() -> Column:
+    return edge_between(F.get("ring", F.col("index") - 1), F.col("end"))
 
 
-def _cells(pieces: DataFrame, layer_keys: Sequence[str], piece: Column) -> Dimension:
-    keys = [*layer_keys, "_row", "_column"]
-    return Dimension.measure(pieces.groupBy(*keys).agg(F.collect_list(piece).alias("_pieces")), keys)
+@built_once
+def _enclosing_labels() -> Column:
+    x, y = F.col("_x"), F.col("_y")
 
+    def holds_point(piece: Column) -> Column:
+        return (x > piece["west"]) & (x < piece["east"]) & encloses(piece["edges"], x, y)
 
-def _in_cells(
-    points: DataFrame, x: Column, y: Column, cells: Dimension, extent: Extent, columns: int, rows: int
-) -> DataFrame:
-    placed = points.withColumns({"_x": x, "_y": y}).withColumns(
-        {
-            "_row": extent.row_of(F.col("_y"), rows),
-            "_column": F.when(F.col("_x").isNotNull(), extent.column_of(F.col("_x"), columns)).otherwise(-1),
-        }
-    )
-    return cells.attach(placed).drop("_row", "_column")
+    return F.coalesce(F.filter("_pieces", holds_point)["label"], F.array())
+
+
+@built_once
+def _nearby_labels(reach: float) -> Column:
+    x, y, margin = F.col("_x"), F.col("_y"), _beyond(reach)
+
+    def distance_if_close(edge: Column) -> Column:
+        level = (y + margin >= edge["y1"]) & (y - margin <= edge["y2"])
+        abreast = (x + margin >= F.least(edge["x1"], edge["x2"])) & (x - margin <= F.greatest(edge["x1"], edge["x2"]))
+        return F.when(level & abreast, distance_to_edge(edge, x, y))
+
+    def measured(piece: Column) -> Column:
+        least = F.array_min(F.transform(piece["edges"], distance_if_close))
+        return F.struct(least.alias("distance"), piece["label"].alias("label"))
+
+    return F.coalesce(F.filter(F.transform("_pieces", measured), lambda each: each["distance"] <= reach), F.array())
+
+
+def _beyond(reach: float) -> float:
+    """A hair more than ``reach``, so that rounding cannot rule out an edge that is just within it."""
+    return reach * (1 + 1e-6)
+
+
+def _strip(value: Column, low: Column | float, high: Column | float, count: int) -> Column:
+    position = (value - low) * (count / (high - low))
+    return F.greatest(F.least(position, F.lit(count - 1.0)), F.lit(0.0)).cast("int")

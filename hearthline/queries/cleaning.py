@@ -9,11 +9,11 @@ from hearthline.operators.shaping import with_types
 from hearthline.plans.clean import run_clean
 from hearthline.plans.datasets import CLEANED, RATED
 from hearthline.plans.upkeep import REJECTED_SALES, quarantine_sales
-from hearthline.queries.inputs import load_rates, load_sales
+from hearthline.queries.inputs import load_rates, load_sales, load_whole_records
 from hearthline.schema import DATE_COLUMNS, NUMBER_COLUMNS, RATE, RATE_MONTH
 from hearthline.settings import work_folder
 from hearthline.sources.extracts import SOLD
-from hearthline.sources.tables import read_table, read_table_as_stored
+from hearthline.sources.tables import read_table
 
 
 def timeline_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def quality_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many Residential sales each validity rule removes, and the dataset's shape before and after."""
-    return cleaning.rule_summary(with_types(residential(read_table_as_stored(spark, data_dir, "sold_records"))))
+    return cleaning.rule_summary(with_types(residential(read_table(spark, data_dir, "sold_records", as_stored=True))))
 
 
 def typed_null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def typed_null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales that cleaning removes, and list the rules that each of them breaks."""
-    release = quarantine_sales(read_table_as_stored(spark, data_dir, "sold_records"), work_folder(spark, "quarantine"))
+    release = quarantine_sales(read_table(spark, data_dir, "sold_records", as_stored=True), work_folder(spark, "quarantine"))
     rejected = release.read_table(REJECTED_SALES)
     return rejected.select("row_id", "extract_month", "listing_key", "broken_rules", "rule_count")
 
@@ -55,7 +55,7 @@ def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sold_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning stage on the loaded sales, with or without a rate, and return the typed result."""
     folder = work_folder(spark, "clean")
-    sales = residential(read_table_as_stored(spark, data_dir, "sold_records"))
+    sales = residential(load_whole_records(spark, data_dir))
     RATED[SOLD].publish(with_monthly_rate(sales, load_rates(spark, data_dir)), folder)
     cleaned = run_clean(spark, folder).read_table(CLEANED.name)
     flags = [*cleaning.TIMELINE_FLAGS, *cleaning.COORDINATE_FLAGS]

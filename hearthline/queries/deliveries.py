@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.analytics import deliveries
 from hearthline.analytics.linkage import link_homes
 from hearthline.queries.inputs import load_districts, load_rates
-from hearthline.sources.tables import read_table, read_table_as_stored
+from hearthline.sources.tables import read_table
 
 
 def stage_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly extract's rows after every stage: where they are dropped, and that none are added."""
-    sold_records = read_table(spark, data_dir, "sold_records")
+    sold_records = read_table(spark, data_dir, "sold_records", spread=True)
     return deliveries.stage_counts(sold_records, load_rates(spark, data_dir), load_districts(spark, data_dir))
 
 
 def repeated_listing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that came more than once, with the number of different versions of each."""
-    return deliveries.repeated_keys(read_table_as_stored(spark, data_dir, "sold_records"))
+    return deliveries.repeated_keys(read_table(spark, data_dir, "sold_records", as_stored=True))
 
 
 def late_sale_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +31,4 @@ def listing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_property_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home that each sold record belongs to, by shared listing keys, parcels and addresses."""
-    return link_homes(read_table(spark, data_dir, "sold_records"))
+    return link_homes(read_table(spark, data_dir, "sold_records", spread=True))

@@ -26,7 +26,7 @@ def project_sale_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_in_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district feature, of any type, around each listing record that has usable coordinates."""
-    listings = with_types(read_table(spark, data_dir, "listing_records").select(*_POINT))
+    listings = with_types(read_table(spark, data_dir, "listing_records", spread=True).select(*_POINT))
     found = districts.containing_features(listings, read_table(spark, data_dir, "district_features"))
     return found.drop("longitude", "latitude")
 

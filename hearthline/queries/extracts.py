@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from hearthline.operators import extract_audits
 from hearthline.plans.upkeep import EXPORTED_SALES, export_sales
+from hearthline.queries.inputs import load_whole_records
 from hearthline.settings import work_folder
 from hearthline.sources.extracts import SOLD, find_archived_extracts
-from hearthline.sources.tables import read_table, read_table_as_stored
+from hearthline.sources.tables import read_table
 
 
 def parse_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +22,8 @@ def parse_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "latitude",
         "longitude",
     ]
-    lines, files = read_table(spark, data_dir, "extract_lines"), read_table(spark, data_dir, "extract_files")
-    return extract_audits.parse_lines(lines, files, fields)
+    lines = read_table(spark, data_dir, "extract_lines", spread=True)
+    return extract_audits.parse_lines(lines, read_table(spark, data_dir, "extract_files"), fields)
 
 
 def check_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def null_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_sold_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales as CSV, refresh that export, and read back what a recipient would get."""
-    sold_records = read_table_as_stored(spark, data_dir, "sold_records")
+    sold_records = load_whole_records(spark, data_dir)
     location = work_folder(spark, "export")
     export_sales(sold_records, location)
     refreshed = export_sales(sold_records, location)

@@ -11,9 +11,9 @@ from hearthline.operators.districts import with_district
 from hearthline.operators.shaping import with_types
 from hearthline.plans.datasets import CLEANED, ENRICHED
 from hearthline.plans.features import enrich, run_features
-from hearthline.queries.inputs import load_districts, load_measured_sales
+from hearthline.queries.inputs import load_districts, load_measured_sales, load_whole_records
 from hearthline.settings import work_folder
-from hearthline.sources.tables import read_table, read_table_as_stored, table_path
+from hearthline.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def engineer_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
     If the district gate withholds the outputs, the rows are still returned for inspection.
     """
     folder = work_folder(spark, "features")
-    CLEANED.publish(with_quality_flags(cleaned_sales(read_table_as_stored(spark, data_dir, "sold_records"))), folder)
+    CLEANED.publish(with_quality_flags(cleaned_sales(load_whole_records(spark, data_dir))), folder)
     try:
         enriched = run_features(spark, folder, table_path(data_dir, "district_features")).read_table(ENRICHED.name)
     except GateError as refusal:

@@ -18,9 +18,14 @@ FIRST_MONTH, LAST_MONTH = DEFAULT_FEED.months[0], DEFAULT_FEED.months[-1]
 LAST_HISTORY_MONTH, FIRST_RECENT_MONTH = "202512", "202601"
 
 
+def load_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sold records with every column they have, for queries that work on all of them."""
+    return read_table(spark, data_dir, "sold_records", as_stored=True, spread=True)
+
+
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales."""
-    return cleaned_sales(read_table(spark, data_dir, "sold_records"))
+    return cleaned_sales(read_table(spark, data_dir, "sold_records", spread=True))
 
 
 def load_measured_sales(spark: SparkSession, data_dir: str) -> DataFrame:

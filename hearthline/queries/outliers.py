@@ -10,11 +10,10 @@ from hearthline.operators.outliers import OUTLIER_FIELDS
 from hearthline.operators.rates import with_monthly_rate
 from hearthline.plans.datasets import ENRICHED
 from hearthline.plans.outliers import FLAGGED_SALES, run_outliers
-from hearthline.queries.inputs import load_analysis_set, load_districts, load_rates, load_sales
+from hearthline.queries.inputs import load_analysis_set, load_districts, load_rates, load_sales, load_whole_records
 from hearthline.scaling.checkpoints import snapshot
 from hearthline.schema import RATE
 from hearthline.settings import work_folder
-from hearthline.sources.tables import read_table_as_stored
 
 _FLAGS = [*map(outliers.flag_name, OUTLIER_FIELDS), outliers.ANY_OUTLIER]
 
@@ -34,7 +33,7 @@ def outlier_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the outlier stage on the cleaned sales and return every sale's flags."""
     folder = work_folder(spark, "outliers")
-    ENRICHED.publish(with_quality_flags(cleaned_sales(read_table_as_stored(spark, data_dir, "sold_records"))), folder)
+    ENRICHED.publish(with_quality_flags(cleaned_sales(load_whole_records(spark, data_dir))), folder)
     return run_outliers(spark, folder).read_table(FLAGGED_SALES).select("row_id", *OUTLIER_FIELDS, *_FLAGS)
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.operators import profiling
 from hearthline.operators.residential import reads_as_residential
-from hearthline.sources.tables import read_table, read_table_as_stored
+from hearthline.queries.inputs import load_whole_records
+from hearthline.sources.tables import read_table
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type that every value of each column fits."""
-    return profiling.column_types(profiling.column_profile(read_table_as_stored(spark, data_dir, "sold_records")))
+    return profiling.column_types(profiling.column_profile(load_whole_records(spark, data_dir)))
 
 
 def property_type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,18 +20,18 @@ def property_type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residential_filter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns before and after the lenient residential filter, beside the exact filter's rows."""
-    return profiling.filter_summary(read_table_as_stored(spark, data_dir, "sold_records"))
+    return profiling.filter_summary(read_table(spark, data_dir, "sold_records", as_stored=True))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's nulls among the residential records, ranked, with the mostly null ones marked."""
-    records = read_table_as_stored(spark, data_dir, "sold_records")
+    records = load_whole_records(spark, data_dir)
     return profiling.null_report(profiling.column_profile(records, reads_as_residential()))
 
 
 def numeric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the key residential numbers, and of two that a feed may leave empty or out."""
-    records = read_table_as_stored(spark, data_dir, "sold_records").where(reads_as_residential())
+    records = read_table(spark, data_dir, "sold_records", as_stored=True).where(reads_as_residential())
     fields = [*profiling.DISTRIBUTION_FIELDS, "fireplaces_total", "association_fee"]
     return profiling.distribution_summary(records, fields)
 

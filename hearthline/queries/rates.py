@@ -8,12 +8,12 @@ from hearthline.operators.rates import RATE_DATES, monthly_rates, unmatched_mont
 from hearthline.operators.residential import residential
 from hearthline.operators.shaping import union_by_name
 from hearthline.queries.inputs import load_rates, load_sales
-from hearthline.sources.tables import read_table, read_table_as_stored
+from hearthline.sources.tables import read_table
 
 
 def monthly_mortgage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly 30-year rate averaged by calendar month."""
-    return monthly_rates(read_table_as_stored(spark, data_dir, "weekly_rates"))
+    return monthly_rates(read_table(spark, data_dir, "weekly_rates", as_stored=True))
 
 
 def attach_monthly_rates(spark: SparkSession, data_dir: str) -> DataFrame:

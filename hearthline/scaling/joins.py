@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthline.functions.columns import column
+from hearthline.functions.columns import built_once, column
 from hearthline.scaling.checkpoints import measured_checkpoint
 from hearthline.settings import max_broadcast_bytes, max_group_rows
 
@@ -34,8 +34,7 @@ class Dimension:
     @classmethod
     def measure(cls, frame: DataFrame, keys: Sequence[str]) -> "Dimension":
         """Compute ``frame`` once and note how much memory its rows take."""
-        row_bytes = _size_in_memory(F.struct(*map(column, frame.columns)), frame.schema)
-        stored, measured = measured_checkpoint(frame, size=F.sum(row_bytes))
+        stored, measured = measured_checkpoint(frame, size=F.sum(_row_size(frame.schema)))
         return cls(stored, tuple(keys), measured["size"] or 0)
 
     @property
@@ -153,8 +152,13 @@ def _salted(side: DataFrame, own: str, other: str) -> DataFrame:
     )
 
 
+@built_once
+def _row_size(schema: T.StructType) -> Column:
+    """About how many bytes a row takes in a broadcast table."""
+    return _size_in_memory(F.struct(*map(column, schema.names)), schema)
+
+
 def _size_in_memory(value: Column, dtype: T.DataType) -> Column:
-    """About how many bytes ``value`` takes in a broadcast row."""
     fixed = _fixed_size(dtype)
     if fixed is not None:
         return F.lit(fixed).cast("long")

@@ -108,8 +108,8 @@ def _by_narrowing(
 
     found = ranges.groupBy(*series, "_total").agg(F.array(*map(at, fractions)).alias("_quantiles"))
     spread = [F.when(F.col("_field") == i, F.col("_quantiles")).alias(name) for i, name in enumerate(fields)]
-    groups = frame.groupBy(*by).agg(*aggregates, F.count("*").alias("_rows"))
-    pieces = groups.unionByName(found.select(*by, *spread), allowMissingColumns=True).drop("_rows")
+    groups = frame.groupBy(*by).agg(*aggregates, F.count("*").alias("_size"))
+    pieces = groups.unionByName(found.select(*by, *spread), allowMissingColumns=True).drop("_size")
     return pieces.groupBy(*by).agg(*[F.max(name).alias(name) for name in pieces.columns if name not in by])
 
 

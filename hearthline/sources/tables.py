@@ -4,6 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hearthline.schema import CONTACT_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS
+from hearthline.sources import filesystem
+
+_BYTES_WORTH_A_TASK = 300 << 10
+_SMALL_FILE_BYTES = 16 << 20
 
 _RECORD_IDENTITY = ("row_id", "extract_month", "listing_key", "property_type", "county_or_parish")
 
@@ -61,14 +65,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's declared columns. No job is spent on finding out its schema."""
-    return spark.read.schema(table_schema(name)).parquet(table_path(data_dir, name))
-
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, as_stored: bool = False, spread: bool = False
+) -> DataFrame:
+    """A table's declared columns, for which no job has to find out the schema.
 
-def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns it really has, for jobs that check columns or pass unknown ones on."""
-    return spark.read.parquet(table_path(data_dir, name))
+    ``as_stored`` gives the columns it really has instead, for jobs that check them or pass unknown ones on.
+    ``spread`` is for jobs that do much work per row: a table that is one small file, and would keep only
+    one core busy, is then dealt out to the others. Larger tables are never shuffled for this.
+    """
+    path = table_path(data_dir, name)
+    rows = (spark.read if as_stored else spark.read.schema(table_schema(name))).parquet(path)
+    if spread:
+        file, cores = filesystem.status(spark, path), spark.sparkContext.defaultParallelism
+        tasks = min(cores, file.size // _BYTES_WORTH_A_TASK)
+        if not file.is_folder and file.size < _SMALL_FILE_BYTES and tasks > 1:
+            return rows.repartition(tasks, rows.columns[0])
+    return rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

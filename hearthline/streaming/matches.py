@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.dates import SECONDS_PER_DAY, days_between, seconds_between
 from hearthline.operators.cleaning import cleaned_sales
 from hearthline.operators.residential import residential
-from hearthline.operators.shaping import with_types
+from hearthline.operators.shaping import where_present, with_types
 from hearthline.scaling.checkpoints import checkpoint
 from hearthline.scaling.joins import lookup, salted_join
 from hearthline.sources.literals import literal_table
@@ -51,7 +51,7 @@ def match_listings_to_sales(
 
 
 def _events(records: DataFrame, moment: str, price: str, is_sale: bool) -> DataFrame:
-    return records.dropna(subset=["listing_key", moment]).select(
+    return where_present(records, ["listing_key", moment]).select(
         "listing_key", "row_id", F.col(moment).alias("moment"), F.col(price).alias("price"), F.lit(is_sale).alias("is_sale")
     )
 

@@ -10,7 +10,7 @@ from hearthline.operators.features import with_market_metrics
 from hearthline.operators.outliers import Fence, Fences, as_double, find_fences
 from hearthline.operators.rates import with_monthly_rate
 from hearthline.operators.residential import residential
-from hearthline.operators.shaping import report_rows, with_types
+from hearthline.operators.shaping import report_rows, where_present, where_typed, with_types
 from hearthline.scaling.checkpoints import checkpoint
 from hearthline.schema import RATE, data_columns
 from hearthline.storage.releases import current_release, new_release
@@ -34,16 +34,15 @@ def clean_arrivals(
     judged = drop_contact_columns(with_market_metrics(with_quality_flags(rated))).withColumn("outcome", outcome)
     is_clean = F.col("outcome") == CLEAN
     return (
-        append_rows(judged.where(is_clean), f"{folder}/clean", interval),
-        append_rows(judged.where(~is_clean), f"{folder}/quarantine", interval),
+        append_rows(where_typed(judged, is_clean), f"{folder}/clean", interval),
+        append_rows(where_typed(judged, ~is_clean), f"{folder}/quarantine", interval),
     )
 
 
 def total_by_county_month(sold_records: DataFrame, folder: str, interval: str | None = None) -> StreamOutput:
     """Keep totals of the cleaned sales per county and closing month, however late a sale arrives."""
     totals = (
-        cleaned_sales(sold_records)
-        .dropna(subset="close_date")
+        where_present(cleaned_sales(sold_records), ["close_date"])
         .groupBy("county_or_parish", month_key("close_date").alias("yr_mo"))
         .agg(
             F.count("*").alias("sold_records"),
