@@ -6,13 +6,15 @@ Sales meet through an equi-join on a grid cell and a period. Two things keep tha
   settled, and only the others go on to a wider one.
 * In a crowded cell, such as a town centre on which many sales are piled, periods come in several
   lengths and a sale asks for exactly those that tile its window. All sales at one spot are equally far
-  away and ties go to the smaller ``row_id``, so each spot offers only its first few per period.
+  away and ties go to the smaller ``row_id``, so each spot offers only its first few per period;
+  and sales at one spot and moment have the same comparables, so only one of them asks.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthline.functions.coordinates import CALIFORNIA, EARTH_RADIUS_M, great_circle_metres, usable_coordinates
@@ -28,7 +30,8 @@ RADIUS_GROWTH = 3
 _PERIOD_LENGTHS = (1, 10, 60, 600, 3600, 21_600, *(days * SECONDS_PER_DAY for days in (1, 4, 16, 64)))
 _CELL = ["cell_x", "cell_y"]
 _SLOT = [*_CELL, "period_length", "period"]
-_SUBJECT = ["row_id", "longitude", "latitude", "second", "living_area"]
+_SPOT_AND_MOMENT = ["longitude", "latitude", "second"]
+_SUBJECT = ["row_id", *_SPOT_AND_MOMENT, "living_area"]
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 
@@ -50,28 +53,27 @@ class Search:
 
 DEFAULT_SEARCH = Search()
 
+# Pairs asking rows with each ``other`` offered sale of their cell that meets a condition.
+Meet = Callable[[DataFrame, DataFrame, Column, Search], DataFrame]
+
 
 def value_by_comparables(sales: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Value each located, dated sale at the median price per square foot of its nearest earlier sales."""
     located = where_typed(sales, usable_coordinates()).withColumn("second", epoch_seconds("close_date"))
     eligible = checkpoint(where_present(located, ["second", "price_per_sq_ft"]).select(*_SUBJECT, "price_per_sq_ft"))
 
-    subjects, settled = eligible, []
-    is_settled = F.size("comparables") == search.count
-    for radius in _radii(eligible, search):
-        found = _nearest_within(subjects, eligible, radius, search)
-        if radius == search.radius_m:
-            settled.append(found)
-            break
-        found, remaining = measured_checkpoint(found, rows=F.count_if(~is_settled))
-        settled.append(found.where(is_settled))
-        subjects = found.where(~is_settled)
-        if not remaining["rows"]:
-            break
+    density = _density(eligible, search.radius_m, search)
+    if density.fullest_cell <= search.crowded_cell_sales:
+        compared = _widening_search(eligible, eligible, _radii(eligible, density, search), search, _meet_by_window)
+    else:
+        offered = checkpoint(top_per_key(eligible, _SPOT_AND_MOMENT, ["row_id"], search.count))
+        asking = offered.where(F.col("rank") == 1)
+        found = _widening_search(asking, offered, _radii(offered, density, search), search, _meet_in_crowds)
+        compared = lookup(eligible, found.select(*_SPOT_AND_MOMENT, "comparables"), _SPOT_AND_MOMENT)
 
     count, prices = F.size("comparables"), F.sort_array("comparables.price_per_sq_ft")
     median = (F.get(prices, F.shiftright(count - 1, 1)) + F.get(prices, F.shiftright(count, 1))) / 2
-    return union_by_name(settled).select(
+    return compared.select(
         "row_id",
         count.cast("long").alias("comp_count"),
         F.get("comparables.row_id", 0).alias("nearest_row_id"),
@@ -81,20 +83,42 @@ def value_by_comparables(sales: DataFrame, search: Search = DEFAULT_SEARCH) -> D
     )
 
 
-def _radii(sales: DataFrame, search: Search) -> list[int]:
+def _density(sales: DataFrame, radius: int, search: Search) -> Row:
+    """Per cell and window: the ``typical_spots`` that a spot has around it, and the sales of the ``fullest_cell``."""
+    spots = sales.groupBy("longitude", "latitude", _window_number(search).alias("period")).count()
+    cells = (
+        spots.withColumns(_own_cell(radius))
+        .groupBy(*_CELL, "period")
+        .agg(F.count("*").alias("spots"), F.sum("count").alias("sales"))
+    )
+    typical = F.sum(F.pow("spots", 2)) / F.sum("spots")
+    return cells.agg(typical.alias("typical_spots"), F.max("sales").alias("fullest_cell")).fillna(0).first()
+
+
+def _radii(sales: DataFrame, density: Row, search: Search) -> list[int]:
     """The radii to search, starting from one at which a typical spot shares its cell with few others."""
-    spots = sales.select("longitude", "latitude", _window_number(search).alias("period")).distinct()
     radii = [search.radius_m]
-    while radii[0] > 0:
-        occupancy = spots.withColumns(_own_cell(radii[0])).groupBy(*_CELL, "period").count()
-        typical = occupancy.agg(F.sum(F.pow("count", 2)) / F.sum("count")).first()[0]
-        if typical is None or typical <= search.spots_per_cell:
-            break
+    while density.typical_spots > search.spots_per_cell and radii[0] > 0:
         radii.insert(0, radii[0] // RADIUS_GROWTH)
+        density = _density(sales, radii[0], search)
     return radii
 
 
-def _nearest_within(subjects: DataFrame, sales: DataFrame, radius: int, search: Search) -> DataFrame:
+def _widening_search(subjects: DataFrame, sales: DataFrame, radii: list[int], search: Search, meet: Meet) -> DataFrame:
+    """``subjects`` with their ``comparables``, each from the first radius that holds enough of them."""
+    is_settled = F.size("comparables") == search.count
+    settled = []
+    for radius in radii[:-1]:
+        found = _nearest_within(subjects, sales, radius, search, meet)
+        found, remaining = measured_checkpoint(found, rows=F.count_if(~is_settled))
+        settled.append(found.where(is_settled))
+        subjects = found.where(~is_settled)
+        if not remaining["rows"]:
+            return union_by_name(settled)
+    return union_by_name([*settled, _nearest_within(subjects, sales, radii[-1], search, meet)])
+
+
+def _nearest_within(subjects: DataFrame, sales: DataFrame, radius: int, search: Search, meet: Meet) -> DataFrame:
     """``subjects`` with the sorted array of their nearest ``comparables`` within ``radius`` metres."""
     subjects = subjects.select(*_SUBJECT)
     reach_x, reach_y = _reach_in_degrees(radius)
@@ -111,7 +135,7 @@ def _nearest_within(subjects: DataFrame, sales: DataFrame, radius: int, search:
         & (F.abs(latitude - other["latitude"]) <= reach_y)
     )
     metres = F.rint(great_circle_metres(longitude, latitude, other["longitude"], other["latitude"])).cast("long")
-    pairs = _meet(asking, offered, could_match, search).select(
+    pairs = meet(asking, offered, could_match, search).select(
         F.col("row_id").alias("subject"), metres.alias("metres"), "other.row_id", "other.price_per_sq_ft"
     )
     nearest = (
@@ -123,32 +147,34 @@ def _nearest_within(subjects: DataFrame, sales: DataFrame, radius: int, search:
     return subjects.join(nearest, "row_id", "left").withColumn("comparables", F.coalesce("comparables", F.array()))
 
 
-def _meet(asking: DataFrame, offered: DataFrame, condition: Column, search: Search) -> DataFrame:
-    """Pair each asking row with the ``other`` sales of its cell that could be among its comparables."""
+def _meet_by_window(asking: DataFrame, offered: DataFrame, condition: Column, search: Search) -> DataFrame:
+    """Pair by periods as long as the window, two of which cover it."""
     window = _window_number(search)
-    by_window = {"period_length": F.lit(search.window_seconds)}
-    as_other = F.struct("row_id", "longitude", "latitude", "second", "price_per_sq_ft").alias("other")
+    asked = asking.withColumn("period", F.explode(F.array(window - 1, window)))
+    offers = offered.select(*_CELL, window.alias("period"), _as_other())
+    return asked.join(offers, [*_CELL, "period"]).where(condition)
 
-    def meet_by_window(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        asked = asking.withColumns(by_window).withColumn("period", F.explode(F.array(window - 1, window)))
-        offers = offered.withColumns({**by_window, "period": window}).select(*_SLOT, as_other)
-        return asked.join(offers, _SLOT).where(condition)
 
-    occupancy = offered.groupBy(*_CELL, window).count()
+def _meet_in_crowds(asking: DataFrame, offered: DataFrame, condition: Column, search: Search) -> DataFrame:
+    """Pair by periods that tile the window in crowded cells, and as :func:`_meet_by_window` elsewhere."""
+    occupancy = offered.groupBy(*_CELL, _window_number(search)).count()
     crowded = Dimension.measure(
         occupancy.where(F.col("count") > search.crowded_cell_sales).select(*_CELL).distinct(), _CELL
     )
     if crowded.is_empty:
-        return meet_by_window(asking, offered)
+        return _meet_by_window(asking, offered, condition, search)
 
     asked = _periods_of_window(crowded.attach(asking, "left_semi"), search)
     offers = _periods_of_moment(crowded.attach(offered, "left_semi"))
     wanted = lookup(offers, asked.select(*_SLOT).distinct(), _SLOT, "left_semi")
-    first_per_spot = checkpoint(
-        top_per_key(wanted, [*_SLOT, "longitude", "latitude"], ["row_id"], search.count).select(*_SLOT, as_other)
-    )
-    elsewhere = meet_by_window(crowded.attach(asking, "left_anti"), crowded.attach(offered, "left_anti"))
-    return elsewhere.unionByName(salted_join(asked, first_per_spot, _SLOT, condition=condition))
+    first_per_spot = top_per_key(wanted, [*_SLOT, "longitude", "latitude"], ["row_id"], search.count)
+    in_crowds = salted_join(asked, checkpoint(first_per_spot.select(*_SLOT, _as_other())), _SLOT, condition=condition)
+    asking, offered = crowded.attach(asking, "left_anti"), crowded.attach(offered, "left_anti")
+    return union_by_name([in_crowds, _meet_by_window(asking, offered, condition, search)])
+
+
+def _as_other() -> Column:
+    return F.struct("row_id", *_SPOT_AND_MOMENT, "price_per_sq_ft").alias("other")
 
 
 def _periods_of_moment(sales: DataFrame) -> DataFrame:

@@ -50,9 +50,8 @@ def arrival_lags(sold_records: DataFrame) -> DataFrame:
         extract.rlike(r"^[0-9]{4}(?:0[1-9]|1[0-2])\z"),
         extract.substr(1, 4).try_cast("int") * 12 + extract.substr(5, 2).try_cast("int") - 1,
     )
-    arrivals = residential(sold_records).select(
-        "row_id", "listing_key", month_number(parse_timestamp("close_date")).alias("closed"), delivered.alias("delivered")
-    )
+    closed = month_number(parse_timestamp("close_date"))
+    arrivals = residential(sold_records).withColumns({"closed": closed, "delivered": delivered})
     # A sale without a key cannot be told from others, so each such row stands alone.
     first_arrivals = (
         where_present(arrivals, ["closed", "delivered"])

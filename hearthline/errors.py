@@ -1,17 +1,21 @@
 """The ways in which a job refuses its input."""
 
 
-class MissingInputError(FileNotFoundError):
+class RefusedInputError(Exception):
+    """Something is wrong with a job's input, as opposed to the job or the cluster."""
+
+
+class MissingInputError(RefusedInputError, FileNotFoundError):
     """A file or stored dataset that a job needs does not exist."""
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(RefusedInputError, ValueError):
     """An input lacks columns that a job needs."""
 
 
-class UnsupportedLayerError(ValueError):
+class UnsupportedLayerError(RefusedInputError, ValueError):
     """A district layer is unreadable or uses a coordinate system that points cannot be moved into."""
 
 
-class GateError(ValueError):
+class GateError(RefusedInputError, ValueError):
     """The data failed a quality gate, so nothing was published."""

@@ -87,5 +87,6 @@ def _signals() -> dict[str, Column]:
 
 def _city_centres(sales: DataFrame) -> DataFrame:
     middles = [estimated_quantiles(axis, 0.5, _RANK_ERROR).alias(f"city_{axis}") for axis in ("longitude", "latitude")]
-    cities = sales.where(usable_coordinates()).dropna(subset="city").groupBy("city").agg(F.count("*").alias("sales"), *middles)
+    located = sales.where(usable_coordinates()).dropna(subset="city")
+    cities = located.groupBy("city").agg(F.count("*").alias("sales"), *middles)
     return cities.where(F.col("sales") >= FEWEST_SALES_TO_PLACE_A_CITY).drop("sales")

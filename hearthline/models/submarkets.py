@@ -17,7 +17,8 @@ SETTLED_SHIFT = 0.02
 
 def with_submarket(sales: DataFrame, submarkets: int = SUBMARKETS, seed: int = 1) -> DataFrame:
     """The sales that have all :data:`TRAITS`, with their ``submarket``. Each trait weighs the same."""
-    moments = {f"{name}_mean": F.avg(name) for name in TRAITS} | {f"{name}_spread": F.stddev_pop(name) for name in TRAITS}
+    moments = {f"{name}_mean": F.avg(name) for name in TRAITS}
+    moments |= {f"{name}_spread": F.stddev_pop(name) for name in TRAITS}
     complete = sales.where(usable_coordinates()).dropna(subset=list(TRAITS))
     complete, found = measured_checkpoint(complete, **moments)
     varying = [name for name in TRAITS if found[f"{name}_spread"]]

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hearthline.errors import MissingColumnsError, MissingInputError
 from hearthline.functions.arithmetic import percent
+from hearthline.functions.columns import column
 from hearthline.functions.csv_fields import raw_fields, split_record
 from hearthline.scaling.joins import lookup
 from hearthline.schema import DATE_COLUMNS, NUMBER_COLUMNS
-from hearthline.sources.csv_files import field_positions, fields_by_name
+from hearthline.sources.csv_files import field_positions, select_fields
 from hearthline.sources.extracts import (
     DATASETS,
     DEFAULT_FEED,
@@ -115,6 +116,6 @@ def parse_lines(lines: DataFrame, files: DataFrame, names: Sequence[str]) -> Dat
         "file_id", "file_name", field_positions(header, names).alias("positions"), F.size(header).alias("width")
     )
     filled = F.size(F.array_compact(F.slice("fields", 1, F.col("width")))).cast("long")
-    return with_fields(lookup(lines, layouts, ["file_id"], "inner")).select(
-        "line_id", "file_name", *fields_by_name(names), filled.alias("filled_fields")
-    )
+    records = with_fields(lookup(lines, layouts, ["file_id"], "inner")).withColumn("filled_fields", filled)
+    parsed = select_fields(records, ["filled_fields", "line_id", "file_name"], names)
+    return parsed.select(*map(column, parsed.columns[1:]), "filled_fields")

@@ -38,8 +38,6 @@ STATUS_OK, STATUS_NO_VALUES, STATUS_NO_COLUMN = "OK", "NO NUMERIC VALUES", "COLU
 _BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
 _BOOLEAN_SYNTAX = "(?i:true|false)"
 
-_STATISTICS = ("min_value", "p01", "p05", "p10", "p25", "median_p50", "mean_value", "p75", "p90", "p95", "p99", "max_value")
-
 
 def column_profile(records: DataFrame, counted: Column | None = None) -> DataFrame:
     """One row per data column, from one pass: its real ``dtype``, and its nulls among the ``counted`` rows.
@@ -48,9 +46,9 @@ def column_profile(records: DataFrame, counted: Column | None = None) -> DataFra
     with the most nulls; ``index`` is the column's place in the table.
     """
     names = data_columns(records)
-    value, is_counted = F.col("value"), F.col("is_counted")
+    value, is_counted = F.col("value"), F.col("_counted")
     found = (
-        cells(records, names, [F.lit(True if counted is None else counted).alias("is_counted")])
+        cells(records.withColumn("_counted", F.lit(True if counted is None else counted)), names, ["_counted"])
         .groupBy("index")
         .agg(
             F.bit_and(_types_that_fit("value")).alias("fits"),
@@ -145,14 +143,14 @@ def distribution_summary(records: DataFrame, fields: Sequence[str] = DISTRIBUTIO
 
     name = F.get(F.lit(list(fields)), "index")
     count = F.when(name.isin(present), F.get("_counts", "index"))
-    statistics = {label: F.col("value")[index] for index, label in enumerate(points)}
-    statistics["mean_value"] = F.get("_means", "index")
+    statistics = [(label, F.col("value")[index]) for index, label in enumerate(points)]
+    statistics.insert(list(points).index("median_p50") + 1, ("mean_value", F.get("_means", "index")))
     return per_field.select(
         name.alias("field_name"),
         F.when(count > 0, STATUS_OK).when(count == 0, STATUS_NO_VALUES).otherwise(STATUS_NO_COLUMN).alias("status"),
         count.alias("value_count"),
         (F.col("_rows") - count).alias("missing_count"),
-        *[round_half_even(statistics[label], 2).alias(label) for label in _STATISTICS],
+        *[round_half_even(figure, 2).alias(label) for label, figure in statistics],
     )
 
 
@@ -190,9 +188,9 @@ def _types_that_fit(name: str) -> Column:
     integer = padded(r"[+-]?+\d++")
     # The first three tests settle nearly every value without converting it.
     return (
-        F.when(~text.rlike(padded(f"{NUMBER_SYNTAX}|{_BOOLEAN_SYNTAX}")), 0)
-        .when(text.rlike(r"^-?+\d{1,18}+\.\d*+\z"), _DOUBLE)
+        F.when(text.rlike(r"^-?+\d{1,18}+\.\d*+\z"), _DOUBLE)
         .when(text.rlike(r"^-?+\d{1,18}+\z"), _BIGINT | _DOUBLE)
+        .when(~text.rlike(padded(f"{NUMBER_SYNTAX}|{_BOOLEAN_SYNTAX}")), 0)
         .when(text.rlike(padded(_BOOLEAN_SYNTAX)), _BOOLEAN)
         .when(text.rlike(integer) & trim_text(text).try_cast("long").isNotNull(), _BIGINT | _DOUBLE)
         .when(parse_number(text).isNotNull(), _DOUBLE)

@@ -65,14 +65,16 @@ def monthly_rates(series: DataFrame) -> DataFrame:
     )
 
 
-def with_monthly_rate(records: DataFrame, rates: DataFrame, date_column: str = "close_date") -> DataFrame:
+def with_monthly_rate(
+    records: DataFrame, rates: DataFrame, date_column: str = "close_date", date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Type ``date_column`` and append its month and that month's rate; none is carried over a gap.
 
     :func:`monthly_rates` has at most one row per believable month, 7,008 in all, so it is broadcast and
     ``records``, which may be a stream, are neither shuffled nor multiplied.
     """
     require_columns(records, [date_column])
-    dated = with_types(records.drop(RATE_MONTH, RATE), [date_column], ())
+    dated = with_types(records.drop(RATE_MONTH, RATE), [date_column], (), date_formats=date_formats)
     return join_on(dated.withColumn(RATE_MONTH, month_key(date_column)), F.broadcast(rates), [RATE_MONTH], "left")
 
 

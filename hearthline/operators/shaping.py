@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.errors import MissingColumnsError
-from hearthline.functions.columns import ColumnOrName, any_flag, built_once, column
+from hearthline.functions.columns import any_flag, built_once, column
 from hearthline.functions.parsing import is_finite, parse_currency, parse_number, parse_timestamp
 from hearthline.schema import DATE_COLUMNS, NUMBER_COLUMNS, RATE
 
@@ -60,8 +60,8 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def select_or_null(records: DataFrame, names: Iterable[str]) -> DataFrame:
     """The columns ``names`` in that order, as null text where no extract delivered them."""
-    present = set(records.columns)
-    return records.select(*[column(name) if name in present else F.lit(None).cast("string").alias(name) for name in names])
+    present, absent = set(records.columns), F.lit(None).cast("string")
+    return records.select(*[column(name) if name in present else absent.alias(name) for name in names])
 
 
 def report_rows(frame: DataFrame, rows: Sequence[Mapping[str, Any]]) -> DataFrame:
@@ -73,7 +73,7 @@ def report_rows(frame: DataFrame, rows: Sequence[Mapping[str, Any]]) -> DataFram
     return frame.select(F.array(*structs).alias("rows")).select(F.inline("rows"))
 
 
-def cells(frame: DataFrame, names: Sequence[str], keep: Sequence[ColumnOrName] = ()) -> DataFrame:
+def cells(frame: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per value of the columns ``names``: ``keep``, the column's ``index`` in ``names``, ``value``.
 
     One expression on ``value`` then serves a table of any width.

@@ -41,6 +41,7 @@ class ChainInputs:
     layer_path: str
     feed: Feed = DEFAULT_FEED
     datasets: Sequence[str] = DATASETS
+    date_formats: Sequence[str] = ()
 
 
 class ChainError(RuntimeError):
@@ -67,7 +68,7 @@ def run_chain(
         "ingest": lambda: run_ingest(spark, inputs.extract_dir, folder, inputs.feed, inputs.datasets),
         "profile": lambda: run_profile(spark, inputs.extract_dir, folder, inputs.feed),
         "rates": lambda: _run_rates_for_sales(spark, inputs, folder),
-        "clean": lambda: run_clean(spark, folder),
+        "clean": lambda: run_clean(spark, folder, inputs.date_formats),
         "features": lambda: run_features(spark, folder, inputs.layer_path),
         "outliers": lambda: run_outliers(spark, folder),
     }
@@ -88,7 +89,7 @@ def run_chain(
 def _run_rates_for_sales(spark: SparkSession, inputs: ChainInputs, folder: str) -> None:
     """No later stage reads the listings, so a gap in their rates withholds them without ending the chain."""
     try:
-        run_rates(spark, folder, inputs.series_path, datasets=inputs.datasets)
+        run_rates(spark, folder, inputs.series_path, datasets=inputs.datasets, date_formats=inputs.date_formats)
     except RateGapError as gap:
         if gap.dataset == SOLD:
             raise

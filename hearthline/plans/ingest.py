@@ -40,8 +40,9 @@ def run_ingest(
     with RESIDENTIAL[SOLD].new_release(spark, folder) as release:
         audits = side_by_side(spark, *[partial(_load, release, *each) for each in chosen.items()])
         report = literal_table(spark, [row for audit in audits for row in audit], ROW_COUNTS_SCHEMA)
-        tables = {RESIDENTIAL[dataset].name for dataset in datasets}
-        export(release, {name: partial(release.read_table, name) for name in tables} | {ROW_COUNTS: lambda: report.coalesce(1)})
+        names = [RESIDENTIAL[dataset].name for dataset in datasets]
+        outputs = {name: partial(release.read_table, name) for name in names}
+        export(release, outputs | {ROW_COUNTS: lambda: report.coalesce(1)})
     return release
 
 

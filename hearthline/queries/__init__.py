@@ -3,3 +3,35 @@
 Queries that store something do so in a new folder under ``spark.checkpoint.dir``. To choose the place,
 call the job in :mod:`hearthline.plans` or :mod:`hearthline.streaming` that the query wraps.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+SUBJECTS = (
+    "extracts",
+    "profiling",
+    "rates",
+    "cleaning",
+    "features",
+    "districts",
+    "outliers",
+    "deliveries",
+    "markets",
+    "estimates",
+    "models",
+    "streams",
+)
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the modules in :data:`SUBJECTS`."""
+    modules = [importlib.import_module(f"{__name__}.{subject}") for subject in SUBJECTS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -47,8 +47,8 @@ def typed_null_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales that cleaning removes, and list the rules that each of them breaks."""
-    release = quarantine_sales(read_table(spark, data_dir, "sold_records", as_stored=True), work_folder(spark, "quarantine"))
-    rejected = release.read_table(REJECTED_SALES)
+    sold_records = read_table(spark, data_dir, "sold_records", as_stored=True)
+    rejected = quarantine_sales(sold_records, work_folder(spark, "quarantine")).read_table(REJECTED_SALES)
     return rejected.select("row_id", "extract_month", "listing_key", "broken_rules", "rule_count")
 
 

@@ -14,7 +14,7 @@ FROM (
         FROM chosen_files
         WHERE dataset = 'sold'
     )
-    LEFT JOIN parsed_lines USING (file_id)
+    LEFT JOIN named_records USING (file_id)
     GROUP BY ALL
 )
 WINDOW months AS (PARTITION BY column_name)

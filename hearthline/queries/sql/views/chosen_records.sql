@@ -1 +1 @@
-SELECT * FROM chosen_files JOIN parsed_lines USING (file_id)
+SELECT * FROM chosen_files JOIN named_records USING (file_id)

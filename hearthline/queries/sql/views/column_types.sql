@@ -7,5 +7,6 @@ SELECT
         WHEN bool_and(lower(trimmed) IN ('true', 'false')) THEN 'boolean'
         ELSE 'string'
     END AS dtype
-FROM read_cells
+FROM (SELECT column_name FROM (DESCRIBE sold_records) WHERE column_name NOT IN ('row_id', 'extract_month'))
+LEFT JOIN read_cells USING (column_name)
 GROUP BY column_name

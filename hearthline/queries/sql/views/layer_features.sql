@@ -2,7 +2,7 @@
 SELECT
     * EXCLUDE (geometry),
     CASE geometry ->> 'type'
-        WHEN 'Polygon' THEN [try_cast(geometry -> 'coordinates' AS DOUBLE[][][])]
+        WHEN 'Polygon' THEN nullif([try_cast(geometry -> 'coordinates' AS DOUBLE[][][])], [NULL])
         WHEN 'MultiPolygon' THEN try_cast(geometry -> 'coordinates' AS DOUBLE[][][][])
     END AS polygons,
     CASE WHEN polygons IS NOT NULL THEN geometry ->> 'type' END AS geometry_type

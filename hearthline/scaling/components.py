@@ -4,7 +4,11 @@ In each step every node joins the neighbour with the smallest hash. That removes
 the nodes whatever the graph's shape, so even one long chain takes logarithmically many steps.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.scaling.checkpoints import checkpoint, snapshot
@@ -39,36 +43,34 @@ def _between_two_nodes(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in links.columns]
-    offers = links.select(F.least(*ranked).alias("offer"), F.explode(F.array(*links.columns)).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.draw").alias("leader"))
-
+    """For each node, the one among itself and its neighbours that draws the smallest hash."""
 
-def _contract(links: DataFrame, leaders: Dimension) -> DataFrame:
-    for _ in links.columns:
-        links = leaders.attach(links).select(F.col("neighbour").alias("node"), F.col("leader").alias("neighbour"))
-    return links
+    def draw(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
 
+    winner = F.when(draw("node") < draw("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    offers = links.select(winner.alias("offer"), F.explode(F.array("node", "neighbour")).alias("end"))
+    return offers.groupBy(F.col("end").alias("node")).agg(F.min_by("offer", draw("offer")).alias("leader"))
 
-def _label_remainder(links: DataFrame) -> DataFrame:
-    """Finish with union-find once the links that are left have been counted and fit one task."""
 
-    def label(batches):
-        import pyarrow as pa
-
-        parent: dict[int, int] = {}
+def _contract(links: DataFrame, leaders: Dimension) -> DataFrame:
+    """The links between the leaders of both ends: one end is replaced, the ends swap, and so again."""
+    swapped = [F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")]
+    return leaders.attach(leaders.attach(links).select(*swapped)).select(*swapped)
 
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
 
-        for batch in batches:
-            for node, neighbour in zip(batch["node"].to_pylist(), batch["neighbour"].to_pylist(), strict=True):
-                parent[root(neighbour)] = root(node)
-        nodes = list(parent)
-        columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-        yield pa.record_batch(columns, names=["node", "component"])
+def _label_remainder(links: DataFrame) -> DataFrame:
+    """Finish in memory, by hooking and pointer jumping, once the links have been counted and fit one task."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+        nodes, places = np.unique(ends, return_inverse=True)
+        first, second = places.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[first] != root[second]).any():
+            np.minimum.at(root, np.maximum(root[first], root[second]), np.minimum(root[first], root[second]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch([nodes, nodes[root]], names=["node", "component"])
 
     return links.coalesce(1).mapInArrow(label, "node long, component long")

@@ -12,11 +12,13 @@ from pyspark.sql import types as T
 
 from hearthline.functions.columns import built_once, column
 from hearthline.scaling.checkpoints import measured_checkpoint
-from hearthline.settings import max_broadcast_bytes, max_group_rows
+from hearthline.settings import hot_key_rows, max_broadcast_bytes
 
 # The table of hot keys is broadcast, so it is cut at this many rows of three numbers. A key beyond
 # the cut holds less than a ten-thousandth of the work and is joined, in full, without salt.
 MAX_HOT_KEYS = 10_000
+# The most pieces into which one side of one key is cut.
+MAX_PIECES = 4096
 # A stream's hot keys cannot be counted in advance, so all of its keys are spread this many ways.
 STREAM_SALTS = 16
 
@@ -34,8 +36,8 @@ class Dimension:
     @classmethod
     def measure(cls, frame: DataFrame, keys: Sequence[str]) -> "Dimension":
         """Compute ``frame`` once and note how much memory its rows take."""
-        stored, measured = measured_checkpoint(frame, size=F.sum(_row_size(frame.schema)))
-        return cls(stored, tuple(keys), measured["size"] or 0)
+        stored, measured = measured_checkpoint(frame, size=broadcast_bytes(frame.schema))
+        return cls(stored, tuple(keys), measured["size"])
 
     @property
     def is_empty(self) -> bool:
@@ -98,21 +100,27 @@ def salted_join(
         left, right = left.withColumns(slices), right.withColumns(slices)
     else:
         hot = F.broadcast(_slices_of_hot_keys(left, right, keys, slice_right=how == "inner"))
-        is_hot = key_hash(keys) == F.col("_key_hash")
+        is_hot = _key_hash(keys) == F.col("_key_hash")
         left, right = (side.join(hot, is_hot, "left").drop("_key_hash") for side in (left, right))
     salts = ["_left_salt", "_right_salt"]
     left, right = _salted(left, "left", "right"), _salted(right, "right", "left")
     return join_on(left, right.hint("merge"), [*keys, *salts], how, condition).drop(*salts)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+@built_once
+def broadcast_bytes(schema: T.StructType) -> Column:
+    """Aggregate: about how much memory rows of this ``schema`` take as a broadcast table."""
+    return F.coalesce(F.sum(_size_in_memory(F.struct(*map(column, schema.names)), schema)), F.lit(0))
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for a key, to route its rows by. A collision only costs needless salt."""
     return F.xxhash64(*map(column, keys))
 
 
 def _slices_of_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], slice_right: bool) -> DataFrame:
-    limit = max_group_rows(left.sparkSession)
-    hashed = key_hash(keys).alias("_key_hash")
+    limit = hot_key_rows(left.sparkSession)
+    hashed = _key_hash(keys).alias("_key_hash")
     sides = left.select(hashed, F.lit(True).alias("is_left")).union(right.select(hashed, F.lit(False)))
     counts = sides.groupBy("_key_hash").agg(
         F.greatest(F.count_if("is_left"), F.lit(1.0)).alias("left_rows"),
@@ -120,7 +128,8 @@ def _slices_of_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     )
 
     def slices(own: str, other: str) -> Column:
-        return F.ceil(F.col(own) / F.greatest(limit / F.col(other), F.lit(math.sqrt(limit))))
+        rows_per_slice = F.greatest(limit / F.col(other), F.lit(math.sqrt(limit)))
+        return F.least(F.ceil(F.col(own) / rows_per_slice), F.lit(MAX_PIECES))
 
     pairs = F.col("left_rows") * F.col("right_rows")
     return (
@@ -152,12 +161,6 @@ def _salted(side: DataFrame, own: str, other: str) -> DataFrame:
     )
 
 
-@built_once
-def _row_size(schema: T.StructType) -> Column:
-    """About how many bytes a row takes in a broadcast table."""
-    return _size_in_memory(F.struct(*map(column, schema.names)), schema)
-
-
 def _size_in_memory(value: Column, dtype: T.DataType) -> Column:
     fixed = _fixed_size(dtype)
     if fixed is not None:

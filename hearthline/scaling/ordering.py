@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.columns import ColumnOrName, column
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint, snapshot
-from hearthline.scaling.joins import lookup
-from hearthline.settings import max_group_rows
-
-MAX_STRETCHES = 4096
+from hearthline.scaling.joins import MAX_PIECES, lookup
+from hearthline.settings import hot_key_rows
 
 _STRETCH = "_stretch"
 
@@ -41,11 +39,11 @@ def top_per_key(
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """``rows`` with their position in ``order``, from 1, in the column ``name``."""
     rows, count = snapshot(rows)
-    limit = max_group_rows(rows.sparkSession)
+    limit = hot_key_rows(rows.sparkSession)
     if count <= limit:
         return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     # Range boundaries are sampled, so they are fixed by a checkpoint before two plans rely on them.
-    ranged = rows.repartitionByRange(min(math.ceil(count / limit), MAX_STRETCHES), *order)
+    ranged = rows.repartitionByRange(min(math.ceil(count / limit), MAX_PIECES), *order)
     ranged = checkpoint(ranged.withColumn(_STRETCH, F.spark_partition_id()))
     earlier = F.sum("count").over(Window.orderBy(_STRETCH)) - F.col("count")
     offsets = ranged.groupBy(_STRETCH).count().select(_STRETCH, earlier.alias("_earlier"))
@@ -58,14 +56,14 @@ def split_long_sequences(rows: DataFrame, key: str, order: str) -> DataFrame:
 
     Rows are returned as they are if no key is hot; otherwise they gain a helper column.
     """
-    limit = max_group_rows(rows.sparkSession)
+    limit = hot_key_rows(rows.sparkSession)
     counts = rows.groupBy(key).agg(F.count("*").alias("_length")).where(F.col("_length") > limit)
     hot, measured = measured_checkpoint(counts, rows=F.sum("_length"))
     if measured["rows"] is None:
         return rows
     marked = lookup(rows, hot, [key])
     is_hot = F.col("_length").isNotNull()
-    stretches = min(math.ceil(measured["rows"] / limit), MAX_STRETCHES)
+    stretches = min(math.ceil(measured["rows"] / limit), MAX_PIECES)
     fractions = [index / stretches for index in range(1, stretches)]
     cuts = marked.where(is_hot).approxQuantile(order, fractions, 0.1 / stretches)
     bucketizer = Bucketizer(splits=sorted({-math.inf, *cuts, math.inf}), inputCol=order, outputCol=_STRETCH)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.scaling.checkpoints import measured_checkpoint, snapshot
-from hearthline.scaling.joins import lookup
+from hearthline.scaling.joins import Dimension, broadcast_bytes
 from hearthline.settings import max_group_rows
 
 BINS_PER_DOUBLING = 64
@@ -131,14 +131,17 @@ def _ranges_of_one_value(
         F.rint((value - low) / (high - low) * BINS_PER_RANGE)
     )
     while True:
-        ranges, unsettled = measured_checkpoint(ranges, largest=F.max(F.when(low < high, F.col("_size"))))
-        if unsettled["largest"] is None:
+        ranges, found = measured_checkpoint(
+            ranges, largest_open=F.max(F.when(low < high, F.col("_size"))), size=broadcast_bytes(ranges.schema)
+        )
+        if found["largest_open"] is None:
             return ranges
-        inside = lookup(values, ranges.where(low < high), series, "inner", value.between(low, high))
+        open_ranges = Dimension(ranges.where(low < high), tuple(series), found["size"])
+        inside = open_ranges.attach(values, "inner", value.between(low, high))
         parent = [*series, "_total", "_below"]
         narrowed = _bins_with_wanted_ranks(_histogram(inside, parent, finer), parent, fractions)
         ranges = ranges.where(low == high).unionByName(narrowed)
-        if unsettled["largest"] <= limit:
+        if found["largest_open"] <= limit:
             return ranges
 
 

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.hearthline.maxGroupRows"
+HOT_KEY_ROWS = "spark.hearthline.hotKeyRows"
 MAX_BROADCAST_BYTES = "spark.hearthline.maxBroadcastBytes"
 MAX_UNSPLIT_FILE_BYTES = "spark.hearthline.maxUnsplitFileBytes"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -18,10 +19,15 @@ _MEBIBYTE = 1 << 20
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task may sort or hold."""
+    """The most rows whose numbers a single task may hold in memory, to find a quantile or a component."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which one key of a join or window is cut into pieces of about this size."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size of a table that is sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * _MEBIBYTE)))
@@ -29,7 +35,7 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def max_unsplit_file_bytes(spark: SparkSession) -> int:
     """The largest CSV file that one task reads from end to end."""
-    return int(spark.conf.get(MAX_UNSPLIT_FILE_BYTES, str(512 * _MEBIBYTE)))
+    return int(spark.conf.get(MAX_UNSPLIT_FILE_BYTES, str(128 * _MEBIBYTE)))
 
 
 def shared_folder(spark: SparkSession) -> str:

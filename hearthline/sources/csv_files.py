@@ -14,14 +14,14 @@ from hearthline.functions.csv_fields import split_record, without_null_tokens
 from hearthline.schema import LOAD_ORDER
 from hearthline.settings import max_unsplit_file_bytes
 from hearthline.sources.csv_blocks import read_records_in_blocks
-from hearthline.sources.csv_headers import CsvFile, describe_csv
+from hearthline.sources.csv_headers import CsvFile, column_names, describe_csv
 
 
-def read_csv(spark: SparkSession, path: str, snake_case: bool = False, keep_order: bool = False) -> DataFrame:
-    """One headed CSV file, or folder of parts, as text columns; ``keep_order`` adds ``load_order``."""
+def read_csv(spark: SparkSession, path: str, snake_case: bool = False) -> DataFrame:
+    """One headed CSV file, or folder of parts, as text columns."""
     file = describe_csv(spark, path, snake_case)
-    named = [F.get("fields", index).alias(name) for index, name in enumerate(file.header)]
-    return scan_fields(spark, [file]).select(*named, *([LOAD_ORDER] if keep_order else []))
+    named = [F.get("fields", index).alias(name) for index, name in enumerate(column_names(file.header))]
+    return scan_fields(spark, [file]).select(*named)
 
 
 def scan_fields(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
@@ -45,10 +45,10 @@ def field_positions(header: Column, names: Sequence[str]) -> Column:
     return F.transform(F.lit(list(names)), lambda name: (F.array_position(header, name) - 1).cast("int"))
 
 
-def fields_by_name(names: Sequence[str]) -> list[Column]:
-    """One column per name, taken from ``fields`` by the :func:`field_positions` held in ``positions``."""
-    fields, positions = F.col("fields"), F.col("positions")
-    return [F.get(fields, positions[index]).alias(name) for index, name in enumerate(names)]
+def select_fields(records: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """``keep``, then a column per name, taken from ``fields`` by the :func:`field_positions` in ``positions``."""
+    fields = [f"get(fields, positions[{index}])" for index in range(len(names))]
+    return records.selectExpr(*keep, *fields).toDF(*keep, *column_names(names, keep))
 
 
 def _scan_whole(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:

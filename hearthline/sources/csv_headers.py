@@ -2,8 +2,9 @@
 
 import csv
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -37,23 +38,33 @@ def describe_csv(spark: SparkSession, path: str, snake_case: bool = False) -> Cs
         raise MissingInputError(f"No CSV file at {path}")
     status = filesystem.status(spark, path)
     found = _find_header(spark, _first_part(spark, path) if status.is_folder else path)
-    names = next(csv.reader([found["names"]]))
-    if snake_case:
-        names = [_WORD_START.sub("_", name).lower() for name in names]
-    return CsvFile(path, distinct_names(names), found["end"] or "\n", found["blank_lines"].count("\n"), status)
-
-
-def distinct_names(names: Iterable[str]) -> tuple[str, ...]:
-    """Column names that Spark can tell apart: a second ``a`` becomes ``a.1``, an empty one ``unnamed``."""
-    taken: dict[str, str] = {}
-    for name in names:
-        name = chosen = name or "unnamed"
-        repeats = 0
-        while chosen.lower() in taken:
-            repeats += 1
-            chosen = f"{name}.{repeats}"
-        taken[chosen.lower()] = chosen
-    return tuple(taken.values())
+    header = parse_header(found["names"], snake_case)
+    return CsvFile(path, header, found["end"] or "\n", found["blank_lines"].count("\n"), status)
+
+
+def parse_header(line: str, snake_case: bool = False) -> tuple[str, ...]:
+    """The names in a header line. A second ``a`` becomes ``a.1``, and an empty name ``unnamed``."""
+    taken: list[str] = []
+    for name in next(csv.reader([line])):
+        name = _WORD_START.sub("_", name).lower() if snake_case else name
+        taken.append(next(option for option in _options(name or "unnamed") if option not in taken))
+    return tuple(taken)
+
+
+def column_names(names: Sequence[str], reserved: Iterable[str] = ()) -> list[str]:
+    """Distinct ``names`` as Spark, which ignores case, can tell apart from each other and from ``reserved``.
+
+    A name that has to give way gets a suffix. One in lower case, as all known columns are, goes first.
+    """
+    taken, chosen = set(reserved), {}
+    for name in sorted(names, key=lambda each: each != each.lower()):
+        chosen[name] = next(option for option in _options(name) if option.lower() not in taken)
+        taken.add(chosen[name].lower())
+    return [chosen[name] for name in names]
+
+
+def _options(name: str) -> Iterator[str]:
+    return (f"{name}.{repeat}" if repeat else name for repeat in count())
 
 
 def _first_part(spark: SparkSession, folder: str) -> str:

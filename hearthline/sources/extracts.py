@@ -5,7 +5,6 @@ files (``file_id``, ``file_name``, ``header_line``) and their records (``file_id
 Either way at most one file per dataset and month is chosen, which bounds every table of files here.
 """
 
-import csv
 import logging
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,8 +17,8 @@ from hearthline.functions.csv_fields import split_record, without_null_tokens
 from hearthline.functions.dates import month_number_of
 from hearthline.schema import LOAD_ORDER
 from hearthline.sources import filesystem
-from hearthline.sources.csv_files import field_positions, fields_by_name, scan_fields
-from hearthline.sources.csv_headers import CsvFile, describe_csv, distinct_names
+from hearthline.sources.csv_files import field_positions, scan_fields, select_fields
+from hearthline.sources.csv_headers import CsvFile, describe_csv, parse_header
 from hearthline.sources.literals import literal_table
 
 logger = logging.getLogger(__name__)
@@ -108,7 +107,7 @@ def read_extracts(spark: SparkSession, extracts: Sequence[Extract]) -> DataFrame
     names = all_columns(extracts)
     records = scan_fields(spark, [extract.csv for extract in extracts])
     described = records.join(F.broadcast(manifest(spark, extracts, names)), "file_name")
-    return described.select("extract_month", "from_fallback", LOAD_ORDER, *fields_by_name(names))
+    return select_fields(described, ["extract_month", "from_fallback", LOAD_ORDER], names)
 
 
 def find_archived_extracts(
@@ -120,7 +119,7 @@ def find_archived_extracts(
     extracts = []
     for dataset in datasets:
         for month, name, from_fallback in feed.choose(dataset, present):
-            header = distinct_names(next(csv.reader([present[name].header_line])))
+            header = parse_header(present[name].header_line, feed.snake_case_headers)
             extracts.append(Extract(dataset, month, name, from_fallback, header, file_id=present[name].file_id))
     return extracts
 
@@ -131,9 +130,7 @@ def parse_archived_extracts(lines: DataFrame, extracts: Sequence[Extract], names
     Returns ``line_id``, ``dataset``, ``extract_month`` and the columns ``names`` as text.
     """
     files = F.broadcast(manifest(lines.sparkSession, extracts, names))
-    return with_fields(lines.join(files, "file_id")).select(
-        "line_id", "dataset", "extract_month", *fields_by_name(names)
-    )
+    return select_fields(with_fields(lines.join(files, "file_id")), ["line_id", "dataset", "extract_month"], names)
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

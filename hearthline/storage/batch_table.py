@@ -34,18 +34,19 @@ class BatchTable:
         rows = self._parts(current)
         return self.combine(rows) if self.combine and len(current.details["parts"]) > 1 else rows
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add a batch. One whose ``batch_id`` is not above the last one's is a replay, and is skipped."""
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        """Add a batch and return True, unless its ``batch_id`` shows that it has been added before."""
         current = current_release(self.spark, self.location)
         parts, last_id = (current.details["parts"], current.details["batch_id"]) if current else ([], -1)
         if batch_id is not None and batch_id <= last_id:
-            return
+            return False
         if self.combine and len(parts) >= self.max_parts:
             rows, parts = rows.unionByName(self._parts(current)), []
         with new_release(self.spark, self.location) as release:
             release.write_table(_ROWS, self.combine(rows) if self.combine else rows)
             release.details["parts"] = [*parts, release.number]
             release.details["batch_id"] = last_id if batch_id is None else batch_id
+        return True
 
     def _parts(self, current: Release) -> DataFrame:
         paths = [Release(self.spark, self.location, number).table_path(_ROWS) for number in current.details["parts"]]

@@ -52,7 +52,11 @@ def match_listings_to_sales(
 
 def _events(records: DataFrame, moment: str, price: str, is_sale: bool) -> DataFrame:
     return where_present(records, ["listing_key", moment]).select(
-        "listing_key", "row_id", F.col(moment).alias("moment"), F.col(price).alias("price"), F.lit(is_sale).alias("is_sale")
+        "listing_key",
+        "row_id",
+        F.col(moment).alias("moment"),
+        F.col(price).alias("price"),
+        F.lit(is_sale).alias("is_sale"),
     )
 
 

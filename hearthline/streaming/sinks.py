@@ -46,7 +46,9 @@ def upsert_rows(
     table = BatchTable(spark, f"{location}/table", combine)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        if not table.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id):
+            # A repeated batch is stored already, but must still run for an aggregate to restore its state.
+            batch.write.format("noop").mode("append").save()
 
     def read() -> DataFrame:
         return table.read().select(*stream.columns) if table.exists() else literal_table(spark, [], stream.schema)
