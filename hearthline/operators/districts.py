@@ -35,11 +35,12 @@ TIE_DEGREES = 1e-9
 
 def district_shapes(features: DataFrame) -> DataFrame:
     """The features that have a readable geometry, with their ``listed_rings`` and repaired ``rings``."""
-    require_columns(features, FEATURE_COLUMNS, "The district layer")
-    identity = F.col("feature_id" if "feature_id" in features.columns else "feature_no")
+    identity = "feature_no" if "feature_no" in features.columns else "feature_id"
+    require_columns(features, [identity, *FEATURE_COLUMNS], "The district layer")
     parsed = features.withColumn("polygons", polygons.parse_polygons("geometry_json"))
     readable = where_present(parsed, ["polygons"]).withColumn("listed_rings", polygons.listed_rings("polygons"))
-    return readable.withColumns({"shape": identity, "rings": polygons.repair_rings("listed_rings")}).drop("polygons")
+    repaired = readable.withColumns({"shape": F.col(identity), "rings": polygons.repair_rings("listed_rings")})
+    return repaired.drop("polygons")
 
 
 def named_districts(features: DataFrame, district_type: str = UNIFIED) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Reports on monthly extracts as delivered: row counts, completeness and drifting columns."""
+"""Reports on monthly extracts as delivered: completeness, cut-off records and drifting columns.
+
+The tables of chosen files that are broadcast here have at most one row per dataset and month.
+"""
 
 from collections.abc import Sequence
 
@@ -82,7 +85,7 @@ def extract_checks(lines: DataFrame, extracts: Sequence[Extract], feed: Feed = D
     )
     has_file = F.col("file_id").isNotNull()
     zero_filled = {name: F.when(has_file, F.coalesce(name, F.lit(0))) for name in ("record_count", "short_records")}
-    return expected.join(F.broadcast(counts), "file_id", "left").withColumns(zero_filled).drop("file_id", "width")
+    return expected.join(counts, "file_id", "left").withColumns(zero_filled).drop("file_id", "width")
 
 
 def null_drift(lines: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
@@ -96,7 +99,7 @@ def null_drift(lines: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
         .agg(F.count("*").alias("records"), F.count_if(F.get("fields", "position").isNull()).alias("nulls"))
     )
     grid = files.select("file_id", "extract_month", F.posexplode("positions").alias("index", "position"))
-    counted = grid.join(F.broadcast(filled), ["file_id", "index"], "left").fillna(0, ["records", "nulls"])
+    counted = grid.join(filled, ["file_id", "index"], "left").fillna(0, ["records", "nulls"])
     all_months = Window.partitionBy("index")
     return counted.select(
         "extract_month",

@@ -57,7 +57,7 @@ def column_profile(records: DataFrame, counted: Column | None = None) -> DataFra
         )
     )
     listed = literal_table(records.sparkSession, enumerate(names), "index int, column_name string")
-    columns = listed.join(F.broadcast(found), "index", "left").fillna({"fits": _DOUBLE}).fillna(0)
+    columns = listed.join(found, "index", "left").fillna({"fits": _DOUBLE}).fillna(0)
 
     fits = F.col("fits").bitwiseAND
     dtype = F.when(fits(_BIGINT) > 0, "bigint").when(fits(_DOUBLE) > 0, "double").when(fits(_BOOLEAN) > 0, "boolean")

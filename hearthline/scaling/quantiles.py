@@ -37,8 +37,8 @@ def exact_quantiles(
     A quantile interpolates linearly at position ``fraction * (n - 1)`` of the ``n`` sorted non-null
     values. The array is null if there are none. ``aggregates`` are further named aggregates per group.
 
-    ``frame`` is read more than once. Pass ``row_bound``, an upper bound of its rows, if it is already
-    cheap to read; without it, the frame is checkpointed and counted here.
+    ``frame`` is read more than once. Pass ``row_bound``, an upper bound of the rows in any group, if it is
+    already cheap to read; without it, the frame is checkpointed and counted here.
     """
     if row_bound is None:
         frame, row_bound = snapshot(frame if aggregates else frame.select(*by, *fields))

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Lets Spark drop a checkpoint once no DataFrame reads from it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run of the chain generates some 350 classes, and the default cache keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

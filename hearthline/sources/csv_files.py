@@ -53,9 +53,10 @@ def select_fields(records: DataFrame, keep: Sequence[str], names: Sequence[str])
 
 def _scan_whole(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
     slots = [f"field_{index}" for index in range(max(1, *(len(file.header) for file in files)))]
-    # Naming the line ending stops the parser from rewriting line breaks inside quoted fields.
-    records = spark.read.schema(", ".join(f"{slot} string" for slot in slots)).csv(
-        [file.path for file in files], header=True, multiLine=True, escape='"', lineSep=files[0].line_end
+    # Left to its defaults, the parser rewrites line breaks inside quoted fields and drops some NUL characters.
+    reader = spark.read.options(escape='"', charToEscapeQuoteEscaping='"', lineSep=files[0].line_end)
+    records = reader.schema(", ".join(f"{slot} string" for slot in slots)).csv(
+        [file.path for file in files], header=True, multiLine=True
     )
     origin = _origin(files[0], F.col("_metadata.file_path"), F.lit(0).cast("long"), F.monotonically_increasing_id())
     return records.select(*origin, F.array(*slots).alias("fields"))

@@ -46,7 +46,7 @@ def test_quoting_padding_null_tokens_and_ragged_records(spark, tmp_path, either_
 @pytest.mark.parametrize("block_bytes", [None, 997])
 def test_a_file_reads_the_same_whole_or_in_blocks(spark, tmp_path, line_end, block_bytes):
     chance = random.Random(4)
-    pieces = ["a", " ", '"', '""', ",", "\n", "\r\n", "\n\n", "\\", "é"]
+    pieces = ["a", " ", '"', '""', ",", "\n", "\r\n", "\n\n", "\\", "é", "\0"]
     records = [[str(n), *("".join(chance.choices(pieces, k=size)) for size in (n % 6, n % 7))] for n in range(900)]
     records[400][1] = f'a field of "many" blocks{line_end}' * 200
     folder = write(tmp_path, {"big.csv": line_end.join(["n,a,b", *map(csv_line, records), ""])})
