@@ -1,13 +1,13 @@
 """Comparable sales: an exact nearest-neighbour search in space, within a window of time.
 
-Sales meet through an equi-join on a grid cell and a period. Two things keep that join linear:
+Sales meet through an equi-join on a grid cell and a period. Three things keep that join linear:
 
 * Where sales are dense, the search starts with a small radius. A sale that finds enough neighbours is
   settled, and only the others go on to a wider one.
+* Sales at one spot and moment have the same comparables, so where cells are crowded only one of them asks.
 * In a crowded cell, such as a town centre on which many sales are piled, periods come in several
   lengths and a sale asks for exactly those that tile its window. All sales at one spot are equally far
-  away and ties go to the smaller ``row_id``, so each spot offers only its first few per period;
-  and sales at one spot and moment have the same comparables, so only one of them asks.
+  away and ties go to the smaller ``row_id``, so each spot need offer only its first few per period.
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.coordinates import CALIFORNIA, EARTH_RADIUS_M, great_circle_metres, usable_coordinates
 from hearthline.functions.dates import SECONDS_PER_DAY, epoch_seconds
-from hearthline.operators.shaping import union_by_name, where_present, where_typed
+from hearthline.operators.shaping import union_by_name, where_computed, where_present
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
 from hearthline.scaling.joins import Dimension, lookup, salted_join
 from hearthline.scaling.ordering import top_per_key
@@ -59,7 +59,7 @@ Meet = Callable[[DataFrame, DataFrame, Column, Search], DataFrame]
 
 def value_by_comparables(sales: DataFrame, search: Search = DEFAULT_SEARCH) -> DataFrame:
     """Value each located, dated sale at the median price per square foot of its nearest earlier sales."""
-    located = where_typed(sales, usable_coordinates()).withColumn("second", epoch_seconds("close_date"))
+    located = where_computed(sales, usable_coordinates()).withColumn("second", epoch_seconds("close_date"))
     eligible = checkpoint(where_present(located, ["second", "price_per_sq_ft"]).select(*_SUBJECT, "price_per_sq_ft"))
 
     density = _density(eligible, search.radius_m, search)
@@ -138,8 +138,9 @@ def _nearest_within(subjects: DataFrame, sales: DataFrame, radius: int, search:
     pairs = meet(asking, offered, could_match, search).select(
         F.col("row_id").alias("subject"), metres.alias("metres"), "other.row_id", "other.price_per_sq_ft"
     )
+    within_radius = where_computed(pairs, F.col("metres") <= radius)
     nearest = (
-        top_per_key(pairs.where(F.col("metres") <= radius), ["subject"], ["metres", "row_id"], search.count)
+        top_per_key(within_radius, ["subject"], ["metres", "row_id"], search.count)
         .groupBy("subject")
         .agg(F.sort_array(F.collect_list(F.struct("metres", "row_id", "price_per_sq_ft"))).alias("comparables"))
         .withColumnRenamed("subject", "row_id")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.coordinates import usable_coordinates
-from hearthline.operators.shaping import where_typed
+from hearthline.operators.shaping import where_computed
 from hearthline.scaling.checkpoints import measured_checkpoint
 from hearthline.scaling.components import connected_components
 from hearthline.scaling.joins import lookup
@@ -22,7 +22,7 @@ def find_hotspots(sales: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) ->
     """
     x, y, cell_sales = F.col("cell_x"), F.col("cell_y"), F.col("cell_sales")
     occupied = (
-        where_typed(sales, usable_coordinates())
+        where_computed(sales, usable_coordinates())
         .groupBy(
             F.floor(F.col("longitude") * cells_per_degree).alias("cell_x"),
             F.floor(F.col("latitude") * cells_per_degree).alias("cell_y"),

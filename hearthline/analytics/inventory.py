@@ -1,4 +1,4 @@
-"""Listings set against sales: supply and demand, and how listings convert."""
+"""Listings set against sales: supply and demand, how listings convert, and price cuts."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.analytics.segments import COUNTY
-from hearthline.functions.arithmetic import guarded_ratio, non_null_percent
+from hearthline.functions.arithmetic import guarded_ratio, non_null_percent, percent
 from hearthline.functions.dates import days_between, month_key, month_label, month_number, month_number_of
 from hearthline.operators.residential import residential
 from hearthline.operators.shaping import where_present, with_types
@@ -95,3 +95,15 @@ def listing_conversion(listing_records: DataFrame, sales: DataFrame) -> DataFram
         non_null_percent("sale").alias("conversion_percent"),
     ]
     return exact_medians(outcomes, ["days_to_close", "close_to_ask"], [COUNTY, "listing_month"], aggregates=counts)
+
+
+def price_changes(history: DataFrame) -> DataFrame:
+    """Per extract month of a status history: how many asking prices were cut or raised, and the median cut."""
+    change, price = F.col("price_change"), F.col("list_price")
+    changes = history.where((change != 0) & (price > 0) & (price - change > 0)).select(
+        F.col("from_month").alias("extract_month"),
+        F.when(change < 0, -change).alias("cut_dollars"),
+        F.when(change < 0, percent(-change, price - change)).alias("cut_percent"),
+    )
+    counts = [F.count("cut_dollars").alias("price_cuts"), F.count_if(F.isnull("cut_dollars")).alias("price_raises")]
+    return exact_medians(changes, ["cut_dollars", "cut_percent"], ["extract_month"], aggregates=counts)

@@ -14,10 +14,20 @@ from hearthline.operators.shaping import cells, report_rows
 from hearthline.scaling.checkpoints import checkpoint
 
 _SAFETY_FACTOR = 4
+_TASKS_PER_CORE = 2
 # 2^14 registers give a standard error of 0.8 percent, so an error of 5 percent is six of them away.
 _HLL_BITS = 14
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """``rows`` in a few tasks per core, without a shuffle.
+
+    A group's sketches, one from every task, are merged in a single place. This makes their number depend
+    on the size of the cluster and not on that of the data.
+    """
+    return rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def estimated_quantiles(field: str, fractions: float | Sequence[float], rank_error: float) -> Column:
     """Aggregate: values of ``field`` whose ranks are within ``rank_error * n`` of the ``fractions``."""
     return F.percentile_approx(field, fractions, round(_SAFETY_FACTOR / rank_error))
@@ -35,7 +45,7 @@ def estimated_distribution(records: DataFrame, fields: Sequence[str], rank_error
             F.max(name).alias("max_value"),
         ).alias(name)
 
-    return cells(records.agg(*map(figures, fields)), fields).select(
+    return cells(for_sketching(records).agg(*map(figures, fields)), fields).select(
         "value.field_name",
         "value.value_count",
         "value.min_value",
@@ -47,7 +57,8 @@ def estimated_distribution(records: DataFrame, fields: Sequence[str], rank_error
 def estimated_thresholds(sales: DataFrame, fields: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """One row per field with estimated quartiles, their fences, and the exact count outside those."""
     values = checkpoint(sales.select(*fields))
-    quartiles = values.agg(*[estimated_quantiles(name, QUARTILES, rank_error) for name in fields]).first()
+    estimates = [estimated_quantiles(name, QUARTILES, rank_error) for name in fields]
+    quartiles = for_sketching(values).agg(*estimates).first()
     fences = {name: Fence(*(pair or (None, None))) for name, pair in zip(fields, quartiles, strict=True)}
     rows = [
         {
@@ -69,7 +80,7 @@ def estimated_medians(
 ) -> DataFrame:
     """Per group of ``by``, its exact number of sales and the estimated ``median_<field>`` of each field."""
     medians = [estimated_quantiles(name, 0.5, rank_error).alias(f"median_{name}") for name in fields]
-    return sales.groupBy(*by).agg(F.count("*").alias("sold_records"), *medians)
+    return for_sketching(sales).groupBy(*by).agg(F.count("*").alias("sold_records"), *medians)
 
 
 def estimated_distinct(records: DataFrame, by: str, **counted: str) -> DataFrame:
@@ -82,7 +93,7 @@ def estimated_distinct(records: DataFrame, by: str, **counted: str) -> DataFrame
         # The sketch skips empty text, which is a value here, so it is given hashes.
         return F.hll_sketch_agg(F.when(F.col(source).isNotNull(), F.xxhash64(source)), _HLL_BITS)
 
-    groups = records.groupBy(by).agg(
+    groups = for_sketching(records).groupBy(by).agg(
         F.count("*").alias("record_count"), *[sketch(source).alias(name) for name, source in counted.items()]
     )
     total = groups.agg(

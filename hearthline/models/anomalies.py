@@ -7,7 +7,7 @@ robust standard deviations of that signal over all sales. The score is the lengt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.analytics.sketches import estimated_quantiles
+from hearthline.analytics.sketches import estimated_quantiles, for_sketching
 from hearthline.functions.arithmetic import guarded_ratio
 from hearthline.functions.coordinates import great_circle_metres, usable_coordinates
 from hearthline.models.valuation import HOME_COLUMNS, fit_area_model, fit_price_model
@@ -55,7 +55,8 @@ def score_anomalies(sales: DataFrame, threshold: float = ANOMALY_SCORE) -> DataF
     raw = _signals()
     signals = checkpoint(expected.select("row_id", "listing_key", *[raw[name].alias(name) for name in raw]))
 
-    usual = signals.agg(*[estimated_quantiles(name, _ONE_DEVIATION, _RANK_ERROR).alias(name) for name in raw]).first()
+    middles = [estimated_quantiles(name, _ONE_DEVIATION, _RANK_ERROR).alias(name) for name in raw]
+    usual = for_sketching(signals).agg(*middles).first()
     deviations = {}
     for name in raw:
         low, centre, high = usual[name] or (0.0, 0.0, 0.0)
@@ -88,5 +89,5 @@ def _signals() -> dict[str, Column]:
 def _city_centres(sales: DataFrame) -> DataFrame:
     middles = [estimated_quantiles(axis, 0.5, _RANK_ERROR).alias(f"city_{axis}") for axis in ("longitude", "latitude")]
     located = sales.where(usable_coordinates()).dropna(subset="city")
-    cities = located.groupBy("city").agg(F.count("*").alias("sales"), *middles)
+    cities = for_sketching(located).groupBy("city").agg(F.count("*").alias("sales"), *middles)
     return cities.where(F.col("sales") >= FEWEST_SALES_TO_PLACE_A_CITY).drop("sales")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthline.analytics.segments import COUNTY
 from hearthline.functions.dates import month_label, month_number, month_number_of
-from hearthline.operators.shaping import report_rows, where_typed
+from hearthline.operators.shaping import report_rows, where_computed
 from hearthline.scaling.checkpoints import checkpoint
 
 
@@ -26,7 +26,7 @@ def forecast_sales(sales: DataFrame, first_month: str, last_month: str, horizon:
     ahead = range(history.stop, history.stop + horizon)
     month, count = F.col("month"), F.col("count")
     dated = sales.dropna(subset=COUNTY).select(COUNTY, month_number("close_date").alias("month"))
-    counts = checkpoint(where_typed(dated, month.between(history.start, ahead[-1])).groupBy(COUNTY, "month").count())
+    counts = checkpoint(where_computed(dated, month.between(history.start, ahead[-1])).groupBy(COUNTY, "month").count())
 
     market = dict(counts.where(month < history.stop).groupBy("month").agg(F.sum(count)).collect())
     expected = market_forecast({number: market.get(number, 0) for number in history}, ahead)

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import percent
-from hearthline.functions.columns import any_flag, built_once, flag
+from hearthline.functions.columns import any_flag, built_once, column, flag
 from hearthline.functions.coordinates import CALIFORNIA, Region, usable_coordinates
 from hearthline.functions.parsing import parse_number
 from hearthline.operators.residential import residential
-from hearthline.operators.shaping import report_rows, where_typed, with_types
+from hearthline.operators.shaping import report_rows, where_computed, with_types
 from hearthline.schema import CONTACT_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS, RATE, RATE_MONTH, data_columns
 
 
@@ -33,6 +33,7 @@ class Rule(NamedTuple):
         return flag(self.compare(F.col(self.field) if number is None else number, self.limit))
 
 
+# The labels are those that readers of the cleaning summary look for.
 VALIDITY_RULES = (
     Rule("ClosePrice <= 0", "close_price", operator.le),
     Rule("LivingArea <= 0", "living_area", operator.le),
@@ -74,6 +75,27 @@ def with_quality_flags(sales: DataFrame, region: Region = CALIFORNIA) -> DataFra
     return with_coordinate_flags(with_timeline_flags(sales), region)
 
 
+def coordinate_repairs(sales: DataFrame, region: Region = CALIFORNIA) -> DataFrame:
+    """The sales whose unusable position falls into ``region`` once a common slip is undone.
+
+    ``latitude`` and ``longitude`` are the repaired ones, and ``slip`` says what was wrong.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    readings = {
+        "longitude sign": (latitude, -longitude),
+        "latitude sign": (-latitude, longitude),
+        "swapped": (longitude, latitude),
+        "swapped and longitude sign": (longitude, -latitude),
+    }
+    options = [
+        F.struct(F.lit(slip).alias("slip"), north.alias("latitude"), east.alias("longitude"))
+        for slip, (north, east) in readings.items()
+    ]
+    others = [column(name) for name in sales.columns if name not in ("latitude", "longitude")]
+    unusable = where_computed(sales, ~usable_coordinates(region))
+    return unusable.select(*others, F.inline(F.array(*options))).where(usable_coordinates(region))
+
+
 @built_once
 def is_invalid(rules: Sequence[Rule] = VALIDITY_RULES) -> Column:
     """Whether a sale breaks any of ``rules``. Never null."""
@@ -87,7 +109,7 @@ def drop_contact_columns(records: DataFrame) -> DataFrame:
 
 def valid_sales(sales: DataFrame, rules: Sequence[Rule] = VALIDITY_RULES) -> DataFrame:
     """The sales that break none of ``rules``, without contact columns."""
-    return drop_contact_columns(where_typed(sales, ~is_invalid(rules)))
+    return drop_contact_columns(where_computed(sales, ~is_invalid(rules)))
 
 
 def cleaned_sales(sold_records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from hearthline.functions.coordinates import (
     usable_coordinates,
     web_mercator,
 )
-from hearthline.operators.shaping import report_rows, require_columns, where_present, where_typed
+from hearthline.operators.shaping import report_rows, require_columns, where_computed, where_present
 from hearthline.operators.spatial import Extent, with_enclosing_shapes, with_nearby_shapes
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
 
@@ -85,7 +85,7 @@ def describe_repairs(shapes: DataFrame) -> DataFrame:
 def projected_points(homes: DataFrame, region: Region = CALIFORNIA) -> DataFrame:
     """The homes with usable coordinates, with their Web Mercator position in ``x_m`` and ``y_m``."""
     x, y = web_mercator(F.col("longitude"), F.col("latitude"))
-    return where_typed(homes, usable_coordinates(region)).withColumns({"x_m": x, "y_m": y})
+    return where_computed(homes, usable_coordinates(region)).withColumns({"x_m": x, "y_m": y})
 
 
 def with_matches(
@@ -141,10 +141,18 @@ def with_district_per_layer(homes: DataFrame, features: DataFrame) -> DataFrame:
     return with_district(per_layer, named_districts(features), F.col("crs"), ["file_name", "crs"]).drop("crs")
 
 
+def district_moves(homes: DataFrame, current: DataFrame, earlier_features: DataFrame) -> DataFrame:
+    """Per earlier layer, the homes counted by ``earlier_district`` and ``current_district`` where those differ."""
+    now = with_district(homes, current).withColumnRenamed("district_name", "current_district")
+    both = with_district_per_layer(now, earlier_features).withColumnRenamed("district_name", "earlier_district")
+    moved = where_computed(both, ~F.col("earlier_district").eqNullSafe(F.col("current_district")))
+    return moved.groupBy("file_name", "earlier_district", "current_district").agg(F.count("*").alias("sold_records"))
+
+
 def containing_features(homes: DataFrame, features: DataFrame) -> DataFrame:
     """One row per home with usable coordinates and feature around it; nulls for a home inside none."""
     label = F.struct("feature_id", "district_type", "district_name")
-    matched = with_matches(where_typed(homes, usable_coordinates()), district_shapes(features), label)
+    matched = with_matches(where_computed(homes, usable_coordinates()), district_shapes(features), label)
     return matched.select(*homes.columns, F.inline_outer("matches"))
 
 
@@ -188,7 +196,7 @@ def nearest_districts(homes: DataFrame, districts: DataFrame, reach: float = NEA
     """The homes with usable coordinates but no district, with the closest one within ``reach`` degrees."""
     districts = checkpoint(districts.select("shape", "district_name", "rings"))
     name = F.col("district_name")
-    unmatched = with_matches(where_typed(homes, usable_coordinates()), districts, name).where(F.size("matches") == 0)
+    unmatched = with_matches(where_computed(homes, usable_coordinates()), districts, name).where(F.size("matches") == 0)
     measured = with_nearby_shapes(
         unmatched, F.col("longitude"), F.col("latitude"), districts, name, Extent(*CALIFORNIA), reach
     ).withColumn("distance_degrees", F.array_min("nearby.distance"))

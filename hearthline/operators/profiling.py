@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import percent, round_half_even
-from hearthline.functions.columns import built_once, flag
+from hearthline.functions.columns import built_once, column, flag
 from hearthline.functions.parsing import NUMBER_SYNTAX, parse_currency, parse_number, parse_timestamp
 from hearthline.functions.text import label_missing, padded, trim_text
 from hearthline.operators.residential import is_residential, reads_as_residential
@@ -47,8 +47,10 @@ def column_profile(records: DataFrame, counted: Column | None = None) -> DataFra
     """
     names = data_columns(records)
     value, is_counted = F.col("value"), F.col("_counted")
+    as_text = {name: column(name).cast("string") for name, dtype in records.dtypes if dtype != "string"}
+    marked = records.withColumns({**as_text, "_counted": F.lit(True if counted is None else counted)})
     found = (
-        cells(records.withColumn("_counted", F.lit(True if counted is None else counted)), names, ["_counted"])
+        cells(marked, names, ["_counted"])
         .groupBy("index")
         .agg(
             F.bit_and(_types_that_fit("value")).alias("fits"),

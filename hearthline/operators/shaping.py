@@ -39,18 +39,18 @@ def with_types(
     return records.withColumns(typed)
 
 
-def where_typed(rows: DataFrame, condition: Column) -> DataFrame:
-    """``rows.where(condition)``, for a condition on columns that were just parsed from text.
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)``, for a condition on columns that were costly to compute, such as parsed text.
 
-    Catalyst moves a plain filter below the parsing by copying it, once per mention of a column, although
-    no scan can use such a filter. It cannot do that to a generated column, so here each value is parsed once.
+    Catalyst moves a plain filter below that work by copying it, once per mention of a column, although no
+    scan can use such a filter. It cannot do that to a generated column, so here the work is done once.
     """
     return rows.withColumn("_kept", F.explode(F.array(condition))).where("_kept").drop("_kept")
 
 
 def where_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """The rows that have a value in all of ``names``, filtered as by :func:`where_typed`."""
-    return where_typed(rows, ~any_flag(column(name).isNull() for name in names))
+    """The rows that have a value in all of ``names``, filtered as by :func:`where_computed`."""
+    return where_computed(rows, ~any_flag(column(name).isNull() for name in names))
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

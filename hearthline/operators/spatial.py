@@ -54,6 +54,10 @@ class Grid(NamedTuple):
         """A generator of the rows from one y to another."""
         return F.explode(F.sequence(self.row_of(south), self.row_of(north)))
 
+    def partition_by_row(self, edges: DataFrame) -> DataFrame:
+        """Bring each ``_row`` together. This is the only shuffle that building the cells takes."""
+        return edges.repartition(min(self.rows, edges.sparkSession.sparkContext.defaultParallelism), "_row")
+
 
 def with_enclosing_shapes(
     points: DataFrame,
@@ -73,7 +77,7 @@ def with_enclosing_shapes(
     pieces = (
         _edges(shapes, label, layer_keys)
         .withColumn("_row", grid.each_row(F.col("edge.y1"), F.col("edge.y2")))
-        .repartition("_row")
+        .transform(grid.partition_by_row)
         .groupBy(*layer_keys, "_row", "shape", "label")
         .agg(F.min("west").alias("west"), F.max("east").alias("east"), F.collect_list("edge").alias("edges"))
         .withColumn("_column", grid.each_column(F.col("west"), F.col("east")))
@@ -91,7 +95,7 @@ def with_nearby_shapes(
     pieces = (
         _edges(shapes, label, ())
         .withColumn("_row", grid.each_row(F.col("edge.y1") - margin, F.col("edge.y2") + margin))
-        .repartition("_row")
+        .transform(grid.partition_by_row)
         .withColumn("_column", grid.each_column(F.col("west") - margin, F.col("east") + margin))
         .groupBy("_row", "_column", "label")
         .agg(F.collect_list("edge").alias("edges"))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.operators import cleaning
+from hearthline.operators.districts import with_district
 from hearthline.operators.rates import with_monthly_rate
 from hearthline.operators.residential import residential
 from hearthline.operators.shaping import with_types
 from hearthline.plans.clean import run_clean
 from hearthline.plans.datasets import CLEANED, RATED
 from hearthline.plans.upkeep import REJECTED_SALES, quarantine_sales
-from hearthline.queries.inputs import load_rates, load_sales, load_whole_records
+from hearthline.queries.inputs import load_districts, load_rates, load_sales, load_whole_records
 from hearthline.schema import DATE_COLUMNS, NUMBER_COLUMNS, RATE, RATE_MONTH
 from hearthline.settings import work_folder
 from hearthline.sources.extracts import SOLD
@@ -29,6 +30,13 @@ def coordinate_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("row_id", "latitude", "longitude", *cleaning.COORDINATE_FLAGS)
 
 
+def repairable_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales whose coordinates are merely swapped or of wrong sign, with the district they would get."""
+    repaired = cleaning.coordinate_repairs(load_sales(spark, data_dir))
+    located = with_district(repaired, load_districts(spark, data_dir))
+    return located.select("row_id", "listing_key", "slip", "latitude", "longitude", "district_name")
+
+
 def quality_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many Residential sales carry each timeline and coordinate flag."""
     sales = with_types(residential(read_table(spark, data_dir, "sold_records")))

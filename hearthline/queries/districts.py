@@ -38,6 +38,12 @@ def assign_districts_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("file_name", "row_id", "district_name", "name_count")
 
 
+def district_border_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cleaned sales have changed district since each earlier edition, and from which to which."""
+    earlier = layer_features(read_table(spark, data_dir, "district_files"))
+    return districts.district_moves(_sale_points(spark, data_dir), load_districts(spark, data_dir), earlier)
+
+
 def ambiguous_district_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales that lie in differently named districts of one type."""
     features = read_table(spark, data_dir, "district_features")

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics import inventory, price_indexes, segments, trends
 from hearthline.analytics.comparables import value_by_comparables
+from hearthline.analytics.deliveries import status_history
 from hearthline.analytics.hotspots import find_hotspots
 from hearthline.analytics.segments import COUNTY, MARKET_MEDIANS
 from hearthline.operators.districts import with_district
+from hearthline.operators.residential import residential
 from hearthline.queries.inputs import (
     FIRST_MONTH,
     LAST_MONTH,
@@ -67,6 +69,11 @@ def listing_to_sale_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.listing_conversion(read_table(spark, data_dir, "listing_records"), load_sales(spark, data_dir))
 
 
+def monthly_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how deeply Residential asking prices were cut in each extract, an early sign of a slow market."""
+    return inventory.price_changes(status_history(residential(read_table(spark, data_dir, "listing_records"))))
+
+
 def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale valued by the five nearest sales of the 180 days before it, within 1,600 metres."""
     return value_by_comparables(load_measured_sales(spark, data_dir))

@@ -7,7 +7,7 @@ from hearthline.functions.columns import flag
 from hearthline.functions.dates import month_number, month_number_of
 from hearthline.models import anomalies, bidding, submarkets, valuation
 from hearthline.models.forecast import forecast_sales
-from hearthline.operators.shaping import where_typed
+from hearthline.operators.shaping import where_computed
 from hearthline.plans.datasets import log_report
 from hearthline.queries.inputs import (
     FIRST_MONTH,
@@ -47,8 +47,8 @@ def impute_living_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated area for the sales that lack one and, as a check, for the recent and undated ones."""
     sales = load_sales(spark, data_dir)
     is_example = flag(_in_history()) & F.col("living_area").isNotNull()
-    model = valuation.fit_area_model(where_typed(sales, is_example))
-    estimated = model.predict(where_typed(sales, ~is_example), "estimated_area")
+    model = valuation.fit_area_model(where_computed(sales, is_example))
+    estimated = model.predict(where_computed(sales, ~is_example), "estimated_area")
     return estimated.select("row_id", "living_area", "estimated_area")
 
 
@@ -89,8 +89,8 @@ def _price_estimates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def _bidding_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = bidding.with_outcome(load_measured_sales(spark, data_dir))
-    model = bidding.BiddingModel.fit(where_typed(sales, _in_history()))
-    return model.predict(where_typed(sales, ~_in_history())).select("row_id", "above_list", "probability")
+    model = bidding.BiddingModel.fit(where_computed(sales, _in_history()))
+    return model.predict(where_computed(sales, ~_in_history())).select("row_id", "above_list", "probability")
 
 
 def _submarket_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plain DuckDB statements of what the queries return, against which the tests check the Spark plans.
 
-A statement may use the loaded tables, and any view in ``views/`` by the name of its file.
+A statement may read the loaded tables, and any view in ``views/`` by the name of its file. ``{{name}}``
+stands for the text of ``snippets/<name>.sql``.
 """
 
 import re
@@ -10,17 +11,24 @@ FOLDER = Path(__file__).parent
 
 
 def statement(name: str, folder: Path = FOLDER) -> str:
-    """The SQL in ``<name>.sql`` as one statement, with the views that it uses defined in front of it."""
-    available = {path.stem: path.read_text() for home in (FOLDER, folder) for path in home.glob("views/*.sql")}
+    """The SQL in ``<folder>/<name>.sql`` as one statement, with the views it uses defined in front of it."""
+    available = {path.stem: path for home in (FOLDER, folder) for path in home.glob("views/*.sql")}
     used: dict[str, str] = {}
 
-    def gather(sql: str) -> None:
-        for word in re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql):
-            if word in available and word not in used:
-                gather(available[word])
-                used[word] = available[word]
+    def load(path: Path) -> str:
+        sql = _with_snippets(path)
+        for source in re.findall(r"(?:FROM|JOIN)\s+(\w+)", sql):
+            if source in available and source not in used:
+                used[source] = load(available[source])
+        return sql
 
-    body = (folder / f"{name}.sql").read_text()
-    gather(body)
+    body = load(folder / f"{name}.sql")
     views = ",\n".join(f"{view} AS (\n{sql})" for view, sql in used.items())
     return f"WITH {views}\nSELECT * FROM (\n{body})" if used else body
+
+
+def _with_snippets(path: Path) -> str:
+    def snippet(mention: re.Match) -> str:
+        return _with_snippets(FOLDER / "snippets" / f"{mention[1]}.sql").strip()
+
+    return re.sub(r"\{\{(\w+)\}\}", snippet, path.read_text())

@@ -14,6 +14,6 @@ FROM (
         count(*) OVER (PARTITION BY extract_month, column_name, text) AS copies
     FROM read_cells
     WHERE is_date
-        OR regexp_matches(column_name, '_price$|^living_area|^lot_size|^bedrooms|^bathrooms|^days_on|^year_built|itude$')
+        OR regexp_matches(column_name, '_price$|^(living|lot|bedrooms|bathrooms|days|year)_|itude$')
 )
 GROUP BY ALL

@@ -1,19 +1,7 @@
 SELECT
-    row_id, county_or_parish,
-    coalesce(close_price NOT BETWEEN p[1] - 1.5 * (p[2] - p[1]) AND p[2] + 1.5 * (p[2] - p[1]), false)
-        AS close_price_outlier_flag,
-    coalesce(living_area NOT BETWEEN a[1] - 1.5 * (a[2] - a[1]) AND a[2] + 1.5 * (a[2] - a[1]), false)
-        AS living_area_outlier_flag,
-    coalesce(days_on_market NOT BETWEEN d[1] - 1.5 * (d[2] - d[1]) AND d[2] + 1.5 * (d[2] - d[1]), false)
-        AS days_on_market_outlier_flag,
-    close_price_outlier_flag OR living_area_outlier_flag OR days_on_market_outlier_flag AS any_iqr_outlier_flag,
-    p[1] - 1.5 * (p[2] - p[1]) AS price_lower_bound,
-    p[2] + 1.5 * (p[2] - p[1]) AS price_upper_bound
-FROM (
-    SELECT
-        *,
-        quantile_cont(close_price, [0.25, 0.75]) OVER (PARTITION BY county_or_parish) AS p,
-        quantile_cont(living_area, [0.25, 0.75]) OVER (PARTITION BY county_or_parish) AS a,
-        quantile_cont(days_on_market, [0.25, 0.75]) OVER (PARTITION BY county_or_parish) AS d
-    FROM cleaned_sales
-)
+    row_id,
+    county_or_parish,
+    COLUMNS('_outlier_flag$'),
+    price_fences[1] AS price_lower_bound,
+    price_fences[2] AS price_upper_bound
+FROM county_flagged_sales

@@ -1,9 +1,6 @@
 SELECT
     row_id,
-    CASE WHEN COLUMNS(* EXCLUDE (row_id)) NOT IN (
-        '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
-        '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
-    ) THEN COLUMNS(* EXCLUDE (row_id)) END
+    CASE WHEN COLUMNS(* EXCLUDE (row_id)) NOT IN ({{null_tokens}}) THEN COLUMNS(* EXCLUDE (row_id)) END
 FROM (
     SELECT row_id, listing_key, property_type, county_or_parish, close_price, list_office_name, public_remarks
     FROM sold_records

@@ -16,7 +16,10 @@ WITH RECURSIVE passes AS (
             IF len([i FOR i IN [1, 2, 3] IF sale[i] < next_bounds[i][1] OR sale[i] > next_bounds[i][2]]) = 0
         ]
     FROM (
-        SELECT round_no, remaining, [[q[1] - 1.5 * (q[2] - q[1]), q[2] + 1.5 * (q[2] - q[1])] FOR q IN quartiles] AS next_bounds
+        SELECT
+            round_no,
+            remaining,
+            [[q[1] - 1.5 * (q[2] - q[1]), q[2] + 1.5 * (q[2] - q[1])] FOR q IN quartiles] AS next_bounds
         FROM (
             SELECT *, (
                 SELECT [

@@ -7,7 +7,7 @@ WITH RECURSIVE mentions AS (
     FROM (
         SELECT row_id, regexp_replace(
             COLUMNS('listing_key|parcel_number|unparsed_address|postal_code'),
-            '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'
+            {{padding_pattern}}, '', 'g'
         ) AS '\0'
         FROM sold_records
     )

@@ -5,7 +5,7 @@ SELECT
     row_number() OVER (ORDER BY row_count DESC, label) AS frequency_rank
 FROM (
     SELECT
-        regexp_replace(property_type, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS trimmed,
+        regexp_replace(property_type, {{padding_pattern}}, '', 'g') AS trimmed,
         CASE WHEN trimmed IS NULL THEN '(missing)' WHEN trimmed = '' THEN '(blank)' ELSE trimmed END AS label
     FROM sold_records
 )

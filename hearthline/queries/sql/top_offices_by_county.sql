@@ -8,7 +8,7 @@ SELECT
 FROM (
     SELECT
         *,
-        lower(regexp_replace(list_office_name, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS office,
+        lower(regexp_replace(list_office_name, {{padding_pattern}}, '', 'g')) AS office,
         count(*) OVER (PARTITION BY county_or_parish) AS county_sales
     FROM cleaned_sales
 )

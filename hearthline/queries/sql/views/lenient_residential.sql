@@ -1,3 +1,3 @@
 -- The raw sold records whose property type is residential in any case and padding.
 SELECT * FROM sold_records
-WHERE lower(regexp_replace(property_type, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) = 'residential'
+WHERE lower(regexp_replace(property_type, {{padding_pattern}}, '', 'g')) = 'residential'

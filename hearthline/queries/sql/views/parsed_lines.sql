@@ -6,10 +6,7 @@ FROM (
         string_split(header_line, ',') AS header,
         regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS written,
         [
-            CASE WHEN field NOT IN (
-                '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
-                '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
-            ) THEN field END
+            CASE WHEN field NOT IN ({{null_tokens}}) THEN field END
             FOR field IN [IF(text[1] = '"', replace(text[2:-2], '""', '"'), text) FOR text IN written]
         ] AS fields
     FROM extract_lines JOIN extract_files USING (file_id)

@@ -1,9 +1,5 @@
 SELECT
-    try_cast(regexp_extract(
-        observation_date, '^[\pZ\t-\r\x85]*(\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)[\pZ\t-\r\x85]*$', 1
-    ) AS TIMESTAMP) AS rate_date,
-    nullif(nullif(try_cast(regexp_extract(
-        rate_percent, '^[\pZ\t-\r\x85]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\pZ\t-\r\x85]*$', 1
-    ) AS DOUBLE), 'inf'), '-inf') AS rate
+    try_cast(regexp_extract(observation_date, {{date_pattern}}, 1) AS TIMESTAMP) AS rate_date,
+    nullif(nullif(try_cast(regexp_extract(rate_percent, {{number_pattern}}, 1) AS DOUBLE), 'inf'), '-inf') AS rate
 FROM weekly_rates
 WHERE year(rate_date) BETWEEN 1678 AND 2261 AND rate IS NOT NULL

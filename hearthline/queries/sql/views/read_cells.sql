@@ -1,14 +1,10 @@
 -- Every delivered value under each way of reading it.
 SELECT
     *,
-    regexp_replace(text, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS trimmed,
+    regexp_replace(text, {{padding_pattern}}, '', 'g') AS trimmed,
+    nullif(nullif(try_cast(regexp_extract(text, {{number_pattern}}, 1) AS DOUBLE), 'inf'), '-inf') AS number,
     nullif(nullif(try_cast(regexp_extract(
-        text, '^[\pZ\t-\r\x85]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\pZ\t-\r\x85]*$', 1
-    ) AS DOUBLE), 'inf'), '-inf') AS number,
-    nullif(nullif(try_cast(regexp_extract(
-        translate(text, '$,', ''), '^[\pZ\t-\r\x85]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\pZ\t-\r\x85]*$', 1
+        translate(text, '$,', ''), {{number_pattern}}, 1
     ) AS DOUBLE), 'inf'), '-inf') AS money,
-    try_cast(regexp_extract(
-        text, '^[\pZ\t-\r\x85]*(\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?)[\pZ\t-\r\x85]*$', 1
-    ) AS TIMESTAMP) AS moment
+    try_cast(regexp_extract(text, {{date_pattern}}, 1) AS TIMESTAMP) AS moment
 FROM sold_cells

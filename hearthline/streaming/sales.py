@@ -10,7 +10,7 @@ from hearthline.operators.features import with_market_metrics
 from hearthline.operators.outliers import Fence, Fences, as_double, find_fences
 from hearthline.operators.rates import with_monthly_rate
 from hearthline.operators.residential import residential
-from hearthline.operators.shaping import report_rows, where_present, where_typed, with_types
+from hearthline.operators.shaping import report_rows, where_computed, where_present, with_types
 from hearthline.scaling.checkpoints import checkpoint
 from hearthline.schema import RATE, data_columns
 from hearthline.storage.releases import current_release, new_release
@@ -34,8 +34,8 @@ def clean_arrivals(
     judged = drop_contact_columns(with_market_metrics(with_quality_flags(rated))).withColumn("outcome", outcome)
     is_clean = F.col("outcome") == CLEAN
     return (
-        append_rows(where_typed(judged, is_clean), f"{folder}/clean", interval),
-        append_rows(where_typed(judged, ~is_clean), f"{folder}/quarantine", interval),
+        append_rows(where_computed(judged, is_clean), f"{folder}/clean", interval),
+        append_rows(where_computed(judged, ~is_clean), f"{folder}/quarantine", interval),
     )
 
 
