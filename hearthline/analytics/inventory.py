@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.analytics.segments import COUNTY
 from hearthline.functions.arithmetic import guarded_ratio, non_null_percent, percent
 from hearthline.functions.dates import days_between, month_key, month_label, month_number, month_number_of
 from hearthline.operators.residential import residential
 from hearthline.operators.shaping import where_present, with_types
 from hearthline.scaling.ordering import latest_per_key
 from hearthline.scaling.quantiles import exact_medians
+from hearthline.schema import COUNTY
 
 OPEN_STATUSES = ("Active", "Pending")
 

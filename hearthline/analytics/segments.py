@@ -11,8 +11,8 @@ from hearthline.scaling.checkpoints import checkpoint
 from hearthline.scaling.joins import join_on, lookup
 from hearthline.scaling.ordering import top_per_key
 from hearthline.scaling.quantiles import exact_medians
+from hearthline.schema import COUNTY
 
-COUNTY = "county_or_parish"
 MARKET_MEDIANS = ("close_price", "price_per_sq_ft", "price_ratio", "days_on_market")
 ROLLUP_LEVELS = (COUNTY, "property_sub_type", "close_year")
 ROLLUP_MEDIANS = ("close_price", "price_per_sq_ft", "days_on_market")

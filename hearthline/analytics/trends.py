@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.analytics.segments import COUNTY, MARKET_MEDIANS
+from hearthline.analytics.segments import MARKET_MEDIANS
 from hearthline.functions.arithmetic import round_half_even
 from hearthline.functions.dates import month_label, month_number
 from hearthline.scaling.quantiles import exact_medians
-from hearthline.schema import RATE, RATE_MONTH
+from hearthline.schema import COUNTY, RATE, RATE_MONTH
 
 ROLLING_MEDIANS = ("close_price", "price_per_sq_ft")
 FEWEST_CORRELATED_MONTHS = 3

@@ -2,17 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.analytics.segments import COUNTY
 from hearthline.functions.arithmetic import guarded_ratio
 from hearthline.functions.columns import built_once
 from hearthline.models.inputs import Terms, input_columns, plausible, season
 from hearthline.models.regression import PlaceEffects
 from hearthline.operators.shaping import where_present
-from hearthline.scaling.checkpoints import measured_checkpoint
+from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
+from hearthline.schema import COUNTY
 
 # All that the model reads of a sale it scores.
 SIGNING_COLUMNS = (
@@ -52,7 +52,9 @@ class BiddingModel:
         counties = PlaceEffects.fit(examples, F.col("label") - seen["share"], [COUNTY], COUNTY_PRIOR_SALES)
         terms = Terms.of(examples, _inputs())
         vectors = _with_inputs(examples, counties).select("label", terms.vector())
-        return cls(seen["share"], counties, terms.weighted_by(LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)))
+        # With so few terms, Newton's method needs a fraction of the passes that a gradient method does.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(checkpoint(vectors))
+        return cls(seen["share"], counties, terms.weighted_by(regression))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Append ``probability``; it is null only if there was nothing to learn from."""

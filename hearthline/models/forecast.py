@@ -11,10 +11,10 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.analytics.segments import COUNTY
 from hearthline.functions.dates import month_label, month_number, month_number_of
 from hearthline.operators.shaping import report_rows, where_computed
 from hearthline.scaling.checkpoints import checkpoint
+from hearthline.schema import COUNTY
 
 
 def forecast_sales(sales: DataFrame, first_month: str, last_month: str, horizon: int = 6) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.analytics.segments import COUNTY
 from hearthline.functions.dates import month_number
 from hearthline.functions.parsing import parse_number
 from hearthline.models.inputs import plausible, season
@@ -11,6 +10,7 @@ from hearthline.models.regression import FittedLogLinear, LogLinear
 from hearthline.scaling.checkpoints import snapshot
 from hearthline.scaling.joins import lookup
 from hearthline.scaling.quantiles import exact_medians
+from hearthline.schema import COUNTY
 
 # All that the models read of a sale, apart from its price.
 HOME_COLUMNS = (

@@ -6,23 +6,23 @@ and ``longitude``; those outside the market's region match no district.
 """
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.errors import GateError
+from hearthline.errors import GateError, UnsupportedLayerError
 from hearthline.functions import polygons
 from hearthline.functions.coordinates import (
     CALIFORNIA,
     DEGREES,
+    WEB_MERCATOR,
     Region,
     project_point,
     usable_coordinates,
     web_mercator,
 )
 from hearthline.operators.shaping import report_rows, require_columns, where_computed, where_present
-from hearthline.operators.spatial import Extent, with_enclosing_shapes, with_nearby_shapes
+from hearthline.operators.spatial import MATCHES, NEARBY, Extent, with_enclosing_shapes, with_nearby_shapes
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
 
 logger = logging.getLogger(__name__)
@@ -32,6 +32,8 @@ FEATURE_COLUMNS = ("district_type", "district_name", "geometry_json")
 NEAR_DEGREES = 0.05
 TIE_DEGREES = 1e-9
 
+_LAYER = ("file_name", "crs")
+
 
 def district_shapes(features: DataFrame) -> DataFrame:
     """The features that have a readable geometry, with their ``listed_rings`` and repaired ``rings``."""
@@ -88,39 +90,17 @@ def projected_points(homes: DataFrame, region: Region = CALIFORNIA) -> DataFrame
     return where_computed(homes, usable_coordinates(region)).withColumns({"x_m": x, "y_m": y})
 
 
-def with_matches(
-    homes: DataFrame,
-    shapes: DataFrame,
-    label: Column,
-    crs: str | Column = DEGREES,
-    layer_keys: Sequence[str] = (),
-    region: Region = CALIFORNIA,
-) -> DataFrame:
-    """Append ``matches``, the ``label`` of each shape around the home once it is moved into ``crs``."""
-    x, y = F.when(usable_coordinates(region), F.col("longitude")), F.col("latitude")
-    extent = Extent(*region)
-    if isinstance(crs, Column) or crs != DEGREES:
-        west, south, east, north = map(F.lit, region)
-        x, y = project_point(x, y, F.lit(crs))
-        extent = Extent(*project_point(west, south, F.lit(crs)), *project_point(east, north, F.lit(crs)))
-    return with_enclosing_shapes(homes, x, y, shapes, label, extent, layer_keys)
-
-
 def with_district(
-    homes: DataFrame,
-    districts: DataFrame,
-    crs: str | Column = DEGREES,
-    layer_keys: Sequence[str] = (),
-    region: Region = CALIFORNIA,
+    homes: DataFrame, districts: DataFrame, region: Region = CALIFORNIA, per_layer: bool = False
 ) -> DataFrame:
     """Append each home's ``district_name`` among :func:`named_districts`, keeping exactly its one row.
 
     ``name_count`` is the number of different names that match. If it is above 1, the smallest is given.
-    ``homes`` may be a stream.
+    ``homes`` may be a stream. With ``per_layer``, their ``file_name`` and ``crs`` say which layer is meant.
     """
-    matched = with_matches(homes, districts, F.col("district_name"), crs, layer_keys, region)
-    names = {"district_name": F.array_min("matches"), "name_count": F.size(F.array_distinct("matches")).cast("long")}
-    return matched.withColumns(names).drop("matches")
+    matched = _with_matches(homes, districts, F.col("district_name"), region, per_layer)
+    names = {"district_name": F.array_min(MATCHES), "name_count": F.size(F.array_distinct(MATCHES)).cast("long")}
+    return matched.withColumns(names).drop(MATCHES)
 
 
 def with_district_per_layer(homes: DataFrame, features: DataFrame) -> DataFrame:
@@ -128,8 +108,8 @@ def with_district_per_layer(homes: DataFrame, features: DataFrame) -> DataFrame:
 
     Layers in an unsupported coordinate system are logged and left out.
     """
-    needed = features.select("file_name", "crs", "feature_no", *FEATURE_COLUMNS)
-    features, found = measured_checkpoint(needed, layers=F.collect_set(F.struct("file_name", "crs")))
+    needed = features.select(*_LAYER, "feature_no", *FEATURE_COLUMNS)
+    features, found = measured_checkpoint(needed, layers=F.collect_set(F.struct(*_LAYER)))
     systems = {}
     for name, crs in sorted(found["layers"]):
         if crs is None:
@@ -137,8 +117,8 @@ def with_district_per_layer(homes: DataFrame, features: DataFrame) -> DataFrame:
         else:
             systems[name] = crs
     layers = F.map_from_arrays(F.lit(list(systems)), F.lit(list(systems.values()))).cast("map<string, string>")
-    per_layer = homes.select("*", F.explode(layers).alias("file_name", "crs"))
-    return with_district(per_layer, named_districts(features), F.col("crs"), ["file_name", "crs"]).drop("crs")
+    in_each_layer = homes.select("*", F.explode(layers).alias(*_LAYER))
+    return with_district(in_each_layer, named_districts(features), per_layer=True).drop("crs")
 
 
 def district_moves(homes: DataFrame, current: DataFrame, earlier_features: DataFrame) -> DataFrame:
@@ -152,15 +132,15 @@ def district_moves(homes: DataFrame, current: DataFrame, earlier_features: DataF
 def containing_features(homes: DataFrame, features: DataFrame) -> DataFrame:
     """One row per home with usable coordinates and feature around it; nulls for a home inside none."""
     label = F.struct("feature_id", "district_type", "district_name")
-    matched = with_matches(where_computed(homes, usable_coordinates()), district_shapes(features), label)
-    return matched.select(*homes.columns, F.inline_outer("matches"))
+    matched = _with_matches(where_computed(homes, usable_coordinates()), district_shapes(features), label)
+    return matched.select(*homes.columns, F.inline_outer(MATCHES))
 
 
 def ambiguous_matches(homes: DataFrame, features: DataFrame) -> DataFrame:
     """One row per home and district type under which the home lies in differently named districts."""
     shapes = district_shapes(features.dropna(subset=["district_type", "district_name"]))
-    matches = F.col("matches")
-    per_type = with_matches(homes, shapes, F.struct("district_type", "district_name")).withColumn(
+    matches = F.col(MATCHES)
+    per_type = _with_matches(homes, shapes, F.struct("district_type", "district_name")).withColumn(
         "district_type", F.explode_outer(F.array_distinct(matches["district_type"]))
     )
     of_type = F.filter(matches, lambda match: match["district_type"] == F.col("district_type"))
@@ -194,13 +174,16 @@ def require_same_row_count(before: int, after: int) -> None:
 
 def nearest_districts(homes: DataFrame, districts: DataFrame, reach: float = NEAR_DEGREES) -> DataFrame:
     """The homes with usable coordinates but no district, with the closest one within ``reach`` degrees."""
+    if _coordinate_system(districts) != DEGREES:
+        raise UnsupportedLayerError("Distances to districts can be measured only in a layer that is in degrees")
     districts = checkpoint(districts.select("shape", "district_name", "rings"))
     name = F.col("district_name")
-    unmatched = with_matches(where_computed(homes, usable_coordinates()), districts, name).where(F.size("matches") == 0)
+    matched = _with_matches(where_computed(homes, usable_coordinates()), districts, name)
+    unmatched = matched.where(F.size(MATCHES) == 0)
     measured = with_nearby_shapes(
         unmatched, F.col("longitude"), F.col("latitude"), districts, name, Extent(*CALIFORNIA), reach
-    ).withColumn("distance_degrees", F.array_min("nearby.distance"))
-    tied = F.filter("nearby", lambda shape: shape["distance"] <= F.col("distance_degrees") + TIE_DEGREES)
+    ).withColumn("distance_degrees", F.array_min(F.col(NEARBY)["distance"]))
+    tied = F.filter(NEARBY, lambda shape: shape["distance"] <= F.col("distance_degrees") + TIE_DEGREES)
     return measured.select(*homes.columns, F.array_min(tied["label"]).alias("nearest_district"), "distance_degrees")
 
 
@@ -224,3 +207,26 @@ def mapping_summary(assigned: DataFrame, districts: DataFrame) -> DataFrame:
         return report_rows(frame, [{"check_name": label, "row_count": count} for label, count in counts.items()])
 
     return report(assigned, of_homes).unionByName(report(districts, of_districts))
+
+
+def _with_matches(
+    homes: DataFrame, shapes: DataFrame, label: Column, region: Region = CALIFORNIA, per_layer: bool = False
+) -> DataFrame:
+    """Append the ``label`` of each shape around the home, once that is moved into the shapes' plane."""
+    x, y = F.when(usable_coordinates(region), F.col("longitude")), F.col("latitude")
+    extent = Extent(*region)
+    if per_layer or _coordinate_system(shapes) == WEB_MERCATOR:
+        crs = F.col("crs") if per_layer else F.lit(WEB_MERCATOR)
+        west, south, east, north = map(F.lit, region)
+        x, y = project_point(x, y, crs)
+        extent = Extent(*project_point(west, south, crs), *project_point(east, north, crs))
+    return with_enclosing_shapes(homes, x, y, shapes, label, extent, _LAYER if per_layer else ())
+
+
+def _coordinate_system(shapes: DataFrame) -> str:
+    if "crs" not in shapes.columns:
+        return DEGREES
+    layers = shapes.select(*[name for name in _LAYER if name in shapes.columns]).distinct().take(2)
+    if len(layers) > 1 or any(layer.crs not in (DEGREES, WEB_MERCATOR) for layer in layers):
+        raise UnsupportedLayerError(f"Expected one layer, in degrees or Web Mercator, but found {layers}")
+    return layers[0].crs if layers else DEGREES

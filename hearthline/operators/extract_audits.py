@@ -13,19 +13,9 @@ from hearthline.functions.arithmetic import percent
 from hearthline.functions.columns import column
 from hearthline.functions.csv_fields import raw_fields, split_record
 from hearthline.scaling.joins import lookup
-from hearthline.schema import DATE_COLUMNS, NUMBER_COLUMNS
+from hearthline.schema import DATASETS, DATE_COLUMNS, LISTING, NUMBER_COLUMNS, SOLD
 from hearthline.sources.csv_files import field_positions, select_fields
-from hearthline.sources.extracts import (
-    DATASETS,
-    DEFAULT_FEED,
-    LISTING,
-    SOLD,
-    Extract,
-    Feed,
-    all_columns,
-    manifest,
-    with_fields,
-)
+from hearthline.sources.extracts import DEFAULT_FEED, Extract, Feed, all_columns, manifest, with_fields
 from hearthline.sources.literals import literal_table
 
 REQUIRED_COLUMNS = {

@@ -1,7 +1,7 @@
 """Outliers by the interquartile rule: values more than 1.5 IQR beyond a field's exact quartiles."""
 
-from collections.abc import Mapping, Sequence
-from itertools import count
+import math
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,37 +128,36 @@ def with_segment_outlier_flags(sales: DataFrame, by: str, fields: Sequence[str]
 
 
 def trim_until_stable(sales: DataFrame, fields: Sequence[str] = OUTLIER_FIELDS) -> DataFrame:
-    """Remove outliers and find new fences until nothing is removed; one row per pass.
+    """Remove outliers and find new fences until nothing is removed; one row per pass, with its fences."""
+    rows_in, fences = zip(*_trimming_passes(sales, fields), strict=True)
+    rows_out = [*rows_in[1:], rows_in[-1]]
+    report = [
+        (index + 1, rows, rows - rows_out[index], *_bounds(fences[index]).values())
+        for index, rows in enumerate(rows_in)
+    ]
+    bounds = ", ".join(f"{name} double" for name in _bounds(fences[0]))
+    return literal_table(sales.sparkSession, report, f"round_no long, rows_in long, rows_removed long, {bounds}")
+
+
+def _trimming_passes(sales: DataFrame, fields: Sequence[str]) -> Iterator[tuple[int, Fences]]:
+    """Each pass's number of rows and fences.
 
     The rows of a pass are those within the tightest bounds so far, so every pass filters the same
     checkpoint and the plan does not grow. A pass is the last if its extremes lie within its fences.
     """
     sales, rows = snapshot(sales.select(*fields))
-    tightest = dict.fromkeys(fields, (float("-inf"), float("inf")))
-    passes: list[tuple[int, int, Fences]] = []
-    for number in count(1):
-        outside = any_flag(flag(~F.col(name).between(*bounds)) for name, bounds in tightest.items())
-        found = exact_quantiles(
-            sales.where(~outside), fields, (0, *QUARTILES, 1), aggregates=[F.count("*").alias("_rows")], row_bound=rows
-        ).first()
-        rows, fences, is_stable = found["_rows"], dict.fromkeys(fields, Fence(None, None)), True
-        for name in fields:
-            if found[name] is not None:
-                least, q1, q3, greatest = found[name]
-                fence = fences[name] = Fence(q1, q3)
-                tightest[name] = max(tightest[name][0], fence.lower), min(tightest[name][1], fence.upper)
-                is_stable &= not (least < fence.lower or greatest > fence.upper)
-        passes.append((number, rows, fences))
-        if is_stable:
-            break
-
-    rows_out = [rows_in for _, rows_in, _ in passes[1:]] + [rows]
-    report = [
-        (number, rows_in, rows_in - left, *_bounds(fences).values())
-        for (number, rows_in, fences), left in zip(passes, rows_out, strict=True)
-    ]
-    bound_columns = ", ".join(f"{name} double" for name in _bounds(fences))
-    return literal_table(sales.sparkSession, report, f"round_no long, rows_in long, rows_removed long, {bound_columns}")
+    floors, ceilings = dict.fromkeys(fields, -math.inf), dict.fromkeys(fields, math.inf)
+    size = F.count("*").alias("_rows")
+    while True:
+        left = sales.where(~any_flag(flag(~F.col(name).between(floors[name], ceilings[name])) for name in fields))
+        found = exact_quantiles(left, fields, (0, *QUARTILES, 1), aggregates=[size], row_bound=rows).first()
+        rows, filled = found["_rows"], [name for name in fields if found[name]]
+        fences = {name: Fence(*found[name][1:3]) if name in filled else Fence(None, None) for name in fields}
+        yield rows, fences
+        if not any(found[name][0] < fences[name].lower or found[name][-1] > fences[name].upper for name in filled):
+            return
+        floors |= {name: max(floors[name], fences[name].lower) for name in filled}
+        ceilings |= {name: min(ceilings[name], fences[name].upper) for name in filled}
 
 
 def _bounds(fences: Fences) -> dict:

@@ -11,8 +11,7 @@ from hearthline.functions.arithmetic import round_half_even
 from hearthline.functions.dates import month_key
 from hearthline.operators.shaping import require_columns, where_present, with_types
 from hearthline.scaling.joins import join_on
-from hearthline.schema import RATE, RATE_MONTH
-from hearthline.sources.extracts import LISTING, SOLD
+from hearthline.schema import LISTING, RATE, RATE_MONTH, SOLD
 
 # The date that decides a record's rate. Sales come first, because they are published first.
 RATE_DATES = {SOLD: "close_date", LISTING: "listing_contract_date"}

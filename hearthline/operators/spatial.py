@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from hearthline.functions.columns import built_once
 from hearthline.functions.polygons import distance_to_edge, edge_between, encloses
 from hearthline.scaling.joins import Dimension
+from hearthline.settings import polygon_grid_rows
+
+MATCHES, NEARBY = "_matches", "_nearby"
 
 # Containment depends only on the edges at a point's own height, so its cells are wide and flat.
-CONTAINMENT_CELLS = (8, 768)
+CONTAINMENT_COLUMNS = 8
 NEARNESS_CELLS = (128, 128)
 
 
@@ -68,12 +71,12 @@ def with_enclosing_shapes(
     extent: Extent,
     layer_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Append ``matches``: the ``label`` of every shape that the point is inside; empty if ``x`` is null.
+    """Append :data:`MATCHES`: the ``label`` of every shape that the point is inside; empty if ``x`` is null.
 
     A point on a border or in a hole is not inside. With ``layer_keys``, a point is compared only with the
     shapes that agree with it in those columns.
     """
-    grid = Grid(extent, *CONTAINMENT_CELLS)
+    grid = Grid(extent, CONTAINMENT_COLUMNS, polygon_grid_rows(shapes.sparkSession))
     pieces = (
         _edges(shapes, label, layer_keys)
         .withColumn("_row", grid.each_row(F.col("edge.y1"), F.col("edge.y2")))
@@ -84,13 +87,13 @@ def with_enclosing_shapes(
         .drop("shape")
     )
     located = _with_pieces(points, x, y, pieces, grid, layer_keys)
-    return located.withColumn("matches", _enclosing_labels()).drop("_x", "_y", "_pieces")
+    return located.withColumn(MATCHES, _enclosing_labels()).drop("_x", "_y", "_pieces")
 
 
 def with_nearby_shapes(
     points: DataFrame, x: Column, y: Column, shapes: DataFrame, label: Column, extent: Extent, reach: float
 ) -> DataFrame:
-    """Append ``nearby``: a ``struct<distance, label>`` for each label with an edge within ``reach``."""
+    """Append :data:`NEARBY`: a ``struct<distance, label>`` for each label with an edge within ``reach``."""
     grid, margin = Grid(extent, *NEARNESS_CELLS), _beyond(reach)
     pieces = (
         _edges(shapes, label, ())
@@ -101,7 +104,7 @@ def with_nearby_shapes(
         .agg(F.collect_list("edge").alias("edges"))
     )
     located = _with_pieces(points, x, y, pieces, grid, ())
-    return located.withColumn("nearby", _nearby_labels(reach)).drop("_x", "_y", "_pieces")
+    return located.withColumn(NEARBY, _nearby_labels(reach)).drop("_x", "_y", "_pieces")
 
 
 def _edges(shapes: DataFrame, label: Column, layer_keys: Sequence[str]) -> DataFrame:

@@ -14,7 +14,8 @@ from hearthline.plans.ingest import run_ingest
 from hearthline.plans.outliers import run_outliers
 from hearthline.plans.profile import run_profile
 from hearthline.plans.rates import run_rates
-from hearthline.sources.extracts import DATASETS, DEFAULT_FEED, SOLD, Feed
+from hearthline.schema import DATASETS, SOLD
+from hearthline.sources.extracts import DEFAULT_FEED, Feed
 
 logger = logging.getLogger(__name__)
 

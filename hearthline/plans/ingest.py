@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from hearthline.operators.extract_audits import require_complete_extracts
 from hearthline.operators.residential import is_residential, residential
 from hearthline.operators.shaping import require_columns
-from hearthline.plans.datasets import RESIDENTIAL, export, side_by_side
-from hearthline.sources.extracts import DATASETS, DEFAULT_FEED, SOLD, Extract, Feed, find_extracts, read_extracts
+from hearthline.plans.datasets import RESIDENTIAL
+from hearthline.plans.outputs import export, side_by_side
+from hearthline.schema import DATASETS, SOLD
+from hearthline.sources.extracts import DEFAULT_FEED, Extract, Feed, find_extracts, read_extracts
 from hearthline.sources.literals import literal_table
 from hearthline.storage.releases import Release
 

@@ -5,9 +5,11 @@ from pyspark.sql import SparkSession
 from hearthline.operators import profiling
 from hearthline.operators.residential import reads_as_residential
 from hearthline.operators.shaping import require_columns, with_types
-from hearthline.plans.datasets import PROFILED, export, log_report, side_by_side
+from hearthline.plans.datasets import PROFILED
+from hearthline.plans.outputs import export, log_report, side_by_side
 from hearthline.scaling.checkpoints import checkpoint
-from hearthline.sources.extracts import DEFAULT_FEED, SOLD, Feed, find_extracts, read_extracts
+from hearthline.schema import SOLD
+from hearthline.sources.extracts import DEFAULT_FEED, Feed, find_extracts, read_extracts
 from hearthline.storage.releases import Release
 from hearthline.storage.scratch import scratch_table
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.cleaning import drop_contact_columns, rejected_sales
 from hearthline.operators.residential import residential
-from hearthline.plans.datasets import side_by_side
+from hearthline.plans.outputs import side_by_side
 from hearthline.scaling.ordering import latest_per_key
-from hearthline.sources.extracts import DEFAULT_FEED, SOLD, Extract, Feed, find_extracts, read_extracts
+from hearthline.schema import SOLD
+from hearthline.sources.extracts import DEFAULT_FEED, Extract, Feed, find_extracts, read_extracts
 from hearthline.storage.batch_table import BatchTable
 from hearthline.storage.monthly_table import MonthlyTable
 from hearthline.storage.releases import Release, new_release

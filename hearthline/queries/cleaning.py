@@ -11,9 +11,8 @@ from hearthline.plans.clean import run_clean
 from hearthline.plans.datasets import CLEANED, RATED
 from hearthline.plans.upkeep import REJECTED_SALES, quarantine_sales
 from hearthline.queries.inputs import load_districts, load_rates, load_sales, load_whole_records
-from hearthline.schema import DATE_COLUMNS, NUMBER_COLUMNS, RATE, RATE_MONTH
+from hearthline.schema import DATE_COLUMNS, NUMBER_COLUMNS, RATE, RATE_MONTH, SOLD
 from hearthline.settings import work_folder
-from hearthline.sources.extracts import SOLD
 from hearthline.sources.tables import read_table
 
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics import sketches
 from hearthline.analytics.sampling import stratified_sample
-from hearthline.analytics.segments import COUNTY
 from hearthline.operators.outliers import OUTLIER_FIELDS
 from hearthline.operators.residential import reads_as_residential
 from hearthline.operators.shaping import union_by_name, with_types
 from hearthline.queries.inputs import load_measured_sales, load_sales
-from hearthline.schema import NUMBER_COLUMNS
+from hearthline.schema import COUNTY, NUMBER_COLUMNS
 from hearthline.sources.tables import read_table
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hearthline.operators import extract_audits
 from hearthline.plans.upkeep import EXPORTED_SALES, export_sales
 from hearthline.queries.inputs import load_whole_records
+from hearthline.schema import SOLD
 from hearthline.settings import work_folder
-from hearthline.sources.extracts import SOLD, find_archived_extracts
+from hearthline.sources.extracts import find_archived_extracts
 from hearthline.sources.tables import read_table
 
 

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.errors import GateError
 from hearthline.operators import features
 from hearthline.operators.cleaning import cleaned_sales, with_quality_flags
-from hearthline.operators.districts import with_district
 from hearthline.operators.shaping import with_types
 from hearthline.plans.datasets import CLEANED, ENRICHED
 from hearthline.plans.features import enrich, run_features
-from hearthline.queries.inputs import load_districts, load_measured_sales, load_whole_records
+from hearthline.queries.inputs import load_enriched_sales, load_whole_records
 from hearthline.settings import work_folder
 from hearthline.sources.tables import read_table, table_path
 
@@ -26,17 +25,17 @@ def market_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 25 cleaned sales that have every metric and a district."""
-    return features.complete_sample(_enriched_sales(spark, data_dir))
+    return features.complete_sample(load_enriched_sales(spark, data_dir))
 
 
 def county_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's sales, median prices and durations, and school district coverage."""
-    return features.segment_summary(_enriched_sales(spark, data_dir))
+    return features.segment_summary(load_enriched_sales(spark, data_dir))
 
 
 def metric_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of cleaned sales that have each engineered column."""
-    return features.completeness_summary(_enriched_sales(spark, data_dir))
+    return features.completeness_summary(load_enriched_sales(spark, data_dir))
 
 
 def engineer_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,3 @@ def engineer_market_features(spark: SparkSession, data_dir: str) -> DataFrame:
         logger.warning("The enriched sales were not published: %s", refusal)
         enriched = enrich(CLEANED.read(spark, folder), read_table(spark, data_dir, "district_features"))
     return enriched.select("row_id", "listing_key", "county_or_parish", *features.ENGINEERED_COLUMNS)
-
-
-def _enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_district(load_measured_sales(spark, data_dir), load_districts(spark, data_dir))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.operators.cleaning import cleaned_sales
-from hearthline.operators.districts import named_districts
+from hearthline.operators.districts import named_districts, with_district
 from hearthline.operators.features import with_market_metrics
 from hearthline.operators.outliers import without_outliers
 from hearthline.operators.rates import monthly_rates
@@ -46,3 +46,8 @@ def load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of the current Unified districts."""
     return named_districts(read_table(spark, data_dir, "district_features"))
+
+
+def load_enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales with their market metrics and their district."""
+    return with_district(load_measured_sales(spark, data_dir), load_districts(spark, data_dir))

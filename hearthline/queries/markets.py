@@ -6,27 +6,26 @@ from hearthline.analytics import inventory, price_indexes, segments, trends
 from hearthline.analytics.comparables import value_by_comparables
 from hearthline.analytics.deliveries import status_history
 from hearthline.analytics.hotspots import find_hotspots
-from hearthline.analytics.segments import COUNTY, MARKET_MEDIANS
-from hearthline.operators.districts import with_district
+from hearthline.analytics.segments import MARKET_MEDIANS
+from hearthline.operators.outliers import without_outliers
 from hearthline.operators.residential import residential
 from hearthline.queries.inputs import (
     FIRST_MONTH,
     LAST_MONTH,
     load_analysis_set,
-    load_districts,
+    load_enriched_sales,
     load_measured_sales,
     load_rates,
     load_sales,
 )
-from hearthline.scaling.checkpoints import snapshot
+from hearthline.schema import COUNTY
 from hearthline.sources.tables import read_table
 
 
 def district_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """School districts compared by price, selling speed and premium over the surrounding county."""
-    sales, _ = load_analysis_set(spark, data_dir, [COUNTY, "latitude", "longitude", *MARKET_MEDIANS])
-    located = with_district(sales, load_districts(spark, data_dir)).select("district_name", COUNTY, *MARKET_MEDIANS)
-    return segments.district_markets(*snapshot(located))
+    sales, rows = without_outliers(load_enriched_sales(spark, data_dir), ["district_name", COUNTY, *MARKET_MEDIANS])
+    return segments.district_markets(sales, rows)
 
 
 def market_segment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hearthline.functions.dates import month_number, month_number_of
 from hearthline.models import anomalies, bidding, submarkets, valuation
 from hearthline.models.forecast import forecast_sales
 from hearthline.operators.shaping import where_computed
-from hearthline.plans.datasets import log_report
+from hearthline.plans.outputs import log_report
 from hearthline.queries.inputs import (
     FIRST_MONTH,
     LAST_HISTORY_MONTH,

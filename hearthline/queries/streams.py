@@ -23,7 +23,7 @@ def stream_ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Residential sale from the clean table or the quarantine, with the outcome that put it there."""
-    arrivals = stream_table(spark, data_dir, "sold_records")
+    arrivals = stream_table(spark, data_dir, "sold_records", spread=True)
     outputs = sales.clean_arrivals(arrivals, load_rates(spark, data_dir), work_folder(spark, "clean-arrivals"))
     flags = ["negative_timeline_flag", "invalid_coordinates_flag"]
     stored = union_by_name(output.drain() for output in outputs)
@@ -58,7 +58,7 @@ def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_district_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts and mean asking prices of the Residential listings per school district."""
-    arrivals = stream_table(spark, data_dir, "listing_records")
+    arrivals = stream_table(spark, data_dir, "listing_records", spread=True)
     folder = work_folder(spark, "district-listings")
     return listings.total_by_district(arrivals, load_districts(spark, data_dir), folder).drain()
 

@@ -95,6 +95,8 @@ def salted_join(
     A hot key's left rows are dealt into slices, and so, for an inner join, are its right rows. Every
     left slice meets every right slice under a join key of its own. Other keys are not copied at all.
     """
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"Both sides must have the same types in {list(keys)}, or equal keys would hash apart.")
     if left.isStreaming:
         slices = {"_left_slices": F.lit(STREAM_SALTS), "_right_slices": F.lit(1)}
         left, right = left.withColumns(slices), right.withColumns(slices)
@@ -103,7 +105,7 @@ def salted_join(
         is_hot = _key_hash(keys) == F.col("_key_hash")
         left, right = (side.join(hot, is_hot, "left").drop("_key_hash") for side in (left, right))
     salts = ["_left_salt", "_right_salt"]
-    left, right = _salted(left, "left", "right"), _salted(right, "right", "left")
+    left, right = _salted(left, keys, "left", "right"), _salted(right, keys, "right", "left")
     return join_on(left, right.hint("merge"), [*keys, *salts], how, condition).drop(*salts)
 
 
@@ -144,15 +146,15 @@ def _slices_of_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     )
 
 
-def _salted(side: DataFrame, own: str, other: str) -> DataFrame:
+def _salted(side: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Give each row one of its own side's salts, and a copy for each of the other side's.
 
-    The salt depends on the row and its input partition, not on chance or row order, so a repeated task
-    sends every row where the lost one did. The partition keeps identical rows from staying together.
+    The salt comes from the row's input partition and its first other column, usually an id. It does not
+    depend on chance or row order, so a repeated task sends every row where the lost one did.
     """
-    content = [column(name) for name, dtype in side.dtypes if "map<" not in dtype]
+    identity = column(next(name for name in side.columns if name not in keys))
     own_slices, other_slices = F.col(f"_{own}_slices"), F.col(f"_{other}_slices")
-    dealt = F.when(own_slices > 1, F.pmod(F.xxhash64(F.spark_partition_id(), *content), own_slices))
+    dealt = F.when(own_slices > 1, F.pmod(F.xxhash64(F.spark_partition_id(), identity), own_slices))
     copies = F.sequence(F.lit(0).cast("long"), F.coalesce(other_slices, F.lit(1)) - 1)
     return (
         side.withColumn(f"_{own}_salt", dealt.otherwise(0))

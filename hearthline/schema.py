@@ -1,7 +1,11 @@
-"""Names of the columns that the jobs give a meaning to. All other columns pass through untouched."""
+"""The two datasets, and the columns that the jobs give a meaning to. All other columns pass through untouched."""
 
 from pyspark.sql import DataFrame
 
+LISTING, SOLD = "listing", "sold"
+DATASETS = (LISTING, SOLD)
+
+COUNTY = "county_or_parish"
 DATE_COLUMNS = (
     "close_date",
     "purchase_contract_date",

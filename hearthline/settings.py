@@ -13,6 +13,7 @@ MAX_GROUP_ROWS = "spark.hearthline.maxGroupRows"
 HOT_KEY_ROWS = "spark.hearthline.hotKeyRows"
 MAX_BROADCAST_BYTES = "spark.hearthline.maxBroadcastBytes"
 MAX_UNSPLIT_FILE_BYTES = "spark.hearthline.maxUnsplitFileBytes"
+POLYGON_GRID_ROWS = "spark.hearthline.polygonGridRows"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _MEBIBYTE = 1 << 20
@@ -38,6 +39,11 @@ def max_unsplit_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_UNSPLIT_FILE_BYTES, str(128 * _MEBIBYTE)))
 
 
+def polygon_grid_rows(spark: SparkSession) -> int:
+    """Into how many strips a layer is cut. A point is tested against the edges of one strip only."""
+    return int(spark.conf.get(POLYGON_GRID_ROWS, "768"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which outlives any executor.
 

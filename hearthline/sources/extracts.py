@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hearthline.errors import MissingInputError
 from hearthline.functions.csv_fields import split_record, without_null_tokens
 from hearthline.functions.dates import month_number_of
-from hearthline.schema import LOAD_ORDER
+from hearthline.schema import DATASETS, LOAD_ORDER, SOLD
 from hearthline.sources import filesystem
 from hearthline.sources.csv_files import field_positions, scan_fields, select_fields
 from hearthline.sources.csv_headers import CsvFile, describe_csv, parse_header
@@ -23,9 +23,6 @@ from hearthline.sources.literals import literal_table
 
 logger = logging.getLogger(__name__)
 
-LISTING, SOLD = "listing", "sold"
-DATASETS = (LISTING, SOLD)
-
 # A stand-in for a missing sold file has this suffix, and ends in columns that are not part of the data.
 FALLBACK_SUFFIX = "_filled"
 FALLBACK_EXTRA_COLUMNS = 2

@@ -76,18 +76,25 @@ def read_table(
     """
     path = table_path(data_dir, name)
     rows = (spark.read if as_stored else spark.read.schema(table_schema(name))).parquet(path)
-    if spread:
-        file, cores = filesystem.status(spark, path), spark.sparkContext.defaultParallelism
-        tasks = min(cores, file.size // _BYTES_WORTH_A_TASK)
-        if not file.is_folder and file.size < _SMALL_FILE_BYTES and tasks > 1:
-            return rows.repartition(tasks, rows.columns[0])
-    return rows
+    return _spread_if_small(rows, path) if spread else rows
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None, spread: bool = False
+) -> DataFrame:
     """A table as a stream: the rows it has now, then those of every file added to its folder."""
     reader = spark.readStream.schema(table_schema(name))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return _spread_if_small(rows, table_path(data_dir, name)) if spread else rows
+
+
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    file = filesystem.status(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, file.size // _BYTES_WORTH_A_TASK)
+    if file.is_folder or file.size >= _SMALL_FILE_BYTES or tasks <= 1:
+        return rows
+    return rows.repartition(tasks, rows.columns[0])

@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame
 
 from hearthline.operators.residential import residential
-from hearthline.sources.extracts import (
-    DATASETS,
-    DEFAULT_FEED,
-    Feed,
-    all_columns,
-    find_archived_extracts,
-    parse_archived_extracts,
-)
+from hearthline.schema import DATASETS
+from hearthline.sources.extracts import DEFAULT_FEED, Feed, all_columns, find_archived_extracts, parse_archived_extracts
 from hearthline.streaming.sinks import StreamOutput, append_rows
 
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.errors import GateError
+from hearthline.errors import GateError, UnsupportedLayerError
 from hearthline.functions import polygons
 from hearthline.operators import districts
 from hearthline.operators.spatial import Extent, with_enclosing_shapes
@@ -108,6 +108,16 @@ def test_each_layer_is_matched_in_its_own_plane_or_reported(spark, caplog):
     assert sorted(tuples(assigned, "file_name", "district_name")) == [("degrees", "Old"), ("metres", "New")]
     assert "albers" in caplog.text
 
+    def alone(*names):
+        return districts.named_districts(read.where(F.col("file_name").isin(*names)))
+
+    assert districts.with_district(homes(spark, (-119.5, 35.5)), alone("metres")).first().district_name == "New"
+    for unusable in (alone("albers"), alone("degrees", "metres")):
+        with pytest.raises(UnsupportedLayerError, match="Expected one layer"):
+            districts.with_district(homes(spark), unusable)
+    with pytest.raises(UnsupportedLayerError, match="in degrees"):
+        districts.nearest_districts(homes(spark), alone("metres"))
+
 
 def test_the_nearest_district_is_within_reach_and_ties_go_to_the_smaller_name(spark, either_plan):
     layer = features(

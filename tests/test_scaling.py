@@ -85,6 +85,24 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, tiny_limits):
         assert max(rows for _, rows in per_task.collect()) < 4000 / 4
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+
+
+def test_a_repeated_task_salts_every_row_as_the_lost_one_did(spark, tiny_limits):
+    facts = spark.range(2000, numPartitions=4).withColumn("key", F.least("id", F.lit(1)))
+
+    def placement(rows):
+        joined = salted_join(rows, spark.range(2).toDF("key"), ["key"])
+        return dict(tuples(joined, "id", F.spark_partition_id()))
+
+    # A repeated task may see its rows in another order.
+    reordered = snapshot(facts.sortWithinPartitions(F.desc("id"))).frame
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert placement(reordered) == placement(facts)
+
+
 def test_a_dimension_is_broadcast_only_while_its_measured_size_allows(spark, capsys):
     wide = spark.range(10).withColumn("notes", F.array(F.struct(F.repeat(F.col("id").cast("string"), 1000))))
     dimension = Dimension.measure(wide, ["id"])

@@ -11,9 +11,10 @@ from hearthline.errors import MissingColumnsError, MissingInputError, Unsupporte
 from hearthline.operators.districts import describe_geometries
 from hearthline.operators.extract_audits import require_complete_extracts
 from hearthline.operators.profiling import with_inferred_types
+from hearthline.schema import LISTING, SOLD
 from hearthline.sources.csv_files import read_csv, scan_fields
 from hearthline.sources.csv_headers import describe_csv
-from hearthline.sources.extracts import LISTING, SOLD, Feed, find_extracts, month_range, read_extracts
+from hearthline.sources.extracts import Feed, find_extracts, month_range, read_extracts
 from hearthline.sources.geojson import read_district_layer, read_geojson
 from tests.awkward_tables import collection, csv_line, islands, polygon, square
 from tests.support import configured, tuples

@@ -16,7 +16,7 @@ from hearthline.plans.features import run_features
 from hearthline.plans.outliers import run_outliers
 from hearthline.plans.profile import run_profile
 from hearthline.plans.rates import publish_rated, run_rates
-from hearthline.sources.extracts import LISTING, SOLD
+from hearthline.schema import LISTING, SOLD
 from hearthline.sources.literals import literal_table
 from hearthline.sources.tables import TABLE_COLUMNS
 from tests.awkward_tables import collection, csv_line, in_mercator, polygon, square
@@ -27,6 +27,8 @@ JANUARY = sales(
     {"close_price": "$1,200"}, {}, {"property_type": " residential"}, {"living_area": "0"}, {"latitude": "0"}
 )
 FEBRUARY = [{**sale, "listing_key": f"F{sale['row_id']}"} for sale in sales({}, {"close_price": "9000000"}, {})]
+# Names that Spark, or a helper column of some stage, could mistake for its own.
+UNKNOWN_COLUMNS = ["extra.note", "matches", "value", "index", "fields", "count", "rows", "file_name"]
 AROUND_THE_SALES = square(-120, 35, 1)
 
 
@@ -45,7 +47,7 @@ def exported(folder, name):
 def inputs(tmp_path_factory):
     folder = tmp_path_factory.mktemp("inputs")
     write_extract(folder / "Sold202401.csv", HEADER, JANUARY)
-    write_extract(folder / "Sold202402_filled.csv", ["extra.note", *reversed(HEADER), "a", "b"], FEBRUARY)
+    write_extract(folder / "Sold202402_filled.csv", [*UNKNOWN_COLUMNS, *reversed(HEADER), "a", "b"], FEBRUARY)
     write_extract(folder / "Sold202403.csv", HEADER, [])
     write_extract(folder / "Listing202401.csv", ["property_type", "listing_contract_date"], JANUARY)
     (folder / "rates.csv").write_text("observation_date,MORTGAGE\n2024-01-04,6.5\n2024-03-07,7\n2024-03-14,.\n")
@@ -83,14 +85,14 @@ def test_the_profile_is_lenient_where_the_chain_is_strict(finished):
     assert (profiled["K1"], cleaned["K1"]) == ("1200.0", "")
     assert set(profiled) - set(cleaned) == {"K3", "K4"}
     assert [row["property_type"] for row in exported(finished, "property_types")] == ["Residential", "residential"]
-    assert exported(finished, "filter_summary")[0]["columns_before_filter"] == "33"
+    assert exported(finished, "filter_summary")[0]["columns_before_filter"] == str(len(HEADER) + len(UNKNOWN_COLUMNS))
 
 
 def test_the_analysis_dataset_has_every_column_but_the_contact_ones(finished):
     rows = {row["listing_key"]: row for row in exported(finished, "analysis_sales")}
     assert set(rows) == {"K1", "K2", "K5", "F1", "F3"}
     expected = {"rate_30yr_fixed": "7.0", "district_name": "Alder Unified", "any_iqr_outlier_flag": "false"}
-    assert "extra.note" in rows["K2"]
+    assert set(UNKNOWN_COLUMNS) <= set(rows["K2"])
     assert expected.items() <= rows["K2"].items()
     assert not {"list_agent_email", "unparsed_address", "load_order", "a", "name_count"} & set(rows["K2"])
     assert len(exported(finished, "flagged_sales")) == 6
