@@ -3,7 +3,7 @@
 Sales meet through an equi-join on a grid cell and a period. Three things keep that join linear:
 
 * Where sales are dense, the search starts with a small radius. A sale that finds enough neighbours is
-  settled, and only the others go on to a wider one.
+  settled, and only the others go on to a wider one, or to the full one as soon as that is affordable.
 * Sales at one spot and moment have the same comparables, so where cells are crowded only one of them asks.
 * In a crowded cell, such as a town centre on which many sales are piled, periods come in several
   lengths and a sale asks for exactly those that tile its window. All sales at one spot are equally far
@@ -21,15 +21,15 @@ from hearthline.functions.coordinates import CALIFORNIA, EARTH_RADIUS_M, great_c
 from hearthline.functions.dates import SECONDS_PER_DAY, epoch_seconds
 from hearthline.operators.shaping import union_by_name, where_computed, where_present
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
-from hearthline.scaling.joins import Dimension, lookup, salted_join
+from hearthline.scaling.joins import Dimension, lookup, never_broadcast, salted_join
 from hearthline.scaling.ordering import top_per_key
+from hearthline.scaling.periods import PERIOD_KEY, in_periods_around, in_periods_tiling
 
 RADIUS_GROWTH = 3
 
-# Period lengths in seconds, from one second to 64 days; each divides the next.
-_PERIOD_LENGTHS = (1, 10, 60, 600, 3600, 21_600, *(days * SECONDS_PER_DAY for days in (1, 4, 16, 64)))
 _CELL = ["cell_x", "cell_y"]
-_SLOT = [*_CELL, "period_length", "period"]
+_WINDOW_SLOT = [*_CELL, "period"]
+_SLOT = [*_CELL, *PERIOD_KEY]
 _SPOT_AND_MOMENT = ["longitude", "latitude", "second"]
 _SUBJECT = ["row_id", *_SPOT_AND_MOMENT, "living_area"]
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
@@ -37,13 +37,14 @@ _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a comparable. The last two fields tune the plan and never change its result."""
+    """What counts as a comparable. The last three fields tune the plan and never change its result."""
 
     count: int = 5
     radius_m: int = 1600
     days: int = 180
     spots_per_cell: int = 64
     crowded_cell_sales: int = 1024
+    comparisons_per_sale: int = 1024
 
     @property
     def window_seconds(self) -> int:
@@ -99,7 +100,9 @@ def _radii(sales: DataFrame, density: Row, search: Search) -> list[int]:
     """The radii to search, starting from one at which a typical spot shares its cell with few others."""
     radii = [search.radius_m]
     while density.typical_spots > search.spots_per_cell and radii[0] > 0:
-        radii.insert(0, radii[0] // RADIUS_GROWTH)
+        # A step divides a cell's area by the square of the growth, so it takes at least this many.
+        steps = math.ceil(math.log(density.typical_spots / search.spots_per_cell, RADIUS_GROWTH**2))
+        radii = sorted({*radii, *(radii[0] // RADIUS_GROWTH**step for step in range(1, steps + 1))})
         density = _density(sales, radii[0], search)
     return radii
 
@@ -115,27 +118,43 @@ def _widening_search(subjects: DataFrame, sales: DataFrame, radii: list[int], se
         subjects = found.where(~is_settled)
         if not remaining["rows"]:
             return union_by_name(settled)
+        if _full_radius_is_affordable(subjects, sales, search):
+            meet = _meet_with_salt
+            break
     return union_by_name([*settled, _nearest_within(subjects, sales, radii[-1], search, meet)])
 
 
+def _full_radius_is_affordable(subjects: DataFrame, sales: DataFrame, search: Search) -> bool:
+    """Whether comparing ``subjects`` with all sales of their widest cells is linear in the number of sales."""
+    asked, offers = _by_window(*_in_cells(subjects, sales, search.radius_m), search)
+    sides = asked.select(*_WINDOW_SLOT, F.lit(True).alias("asks")).union(offers.select(*_WINDOW_SLOT, F.lit(False)))
+    slots = sides.groupBy(*_WINDOW_SLOT).agg(F.count_if("asks").alias("asks"), F.count_if(~sides.asks).alias("offers"))
+    affordable = F.sum(F.col("asks").cast("double") * F.col("offers")) <= F.sum("offers") * search.comparisons_per_sale
+    return slots.agg(affordable).first()[0]
+
+
+def _in_cells(subjects: DataFrame, sales: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Each subject in all cells that ``radius`` reaches from it, and each sale in its own."""
+    reach_x, reach_y = _reach_in_degrees(radius)
+    asking = (
+        subjects.select("row_id", *_SPOT_AND_MOMENT)
+        .withColumn("cell_x", F.explode(_cells_around(F.col("longitude"), reach_x)))
+        .withColumn("cell_y", F.explode(_cells_around(F.col("latitude"), reach_y)))
+    )
+    return asking, sales.withColumns(_own_cell(radius))
+
+
 def _nearest_within(subjects: DataFrame, sales: DataFrame, radius: int, search: Search, meet: Meet) -> DataFrame:
     """``subjects`` with the sorted array of their nearest ``comparables`` within ``radius`` metres."""
-    subjects = subjects.select(*_SUBJECT)
     reach_x, reach_y = _reach_in_degrees(radius)
     longitude, latitude, other = F.col("longitude"), F.col("latitude"), F.col("other")
-    asking = (
-        subjects.drop("living_area")
-        .withColumn("cell_x", F.explode(_cells_around(longitude, reach_x)))
-        .withColumn("cell_y", F.explode(_cells_around(latitude, reach_y)))
-    )
-    offered = sales.withColumns(_own_cell(radius)).drop("living_area")
     could_match = (
         (F.col("second") - other["second"]).between(1, search.window_seconds)
         & (F.abs(longitude - other["longitude"]) <= reach_x)
         & (F.abs(latitude - other["latitude"]) <= reach_y)
     )
     metres = F.rint(great_circle_metres(longitude, latitude, other["longitude"], other["latitude"])).cast("long")
-    pairs = meet(asking, offered, could_match, search).select(
+    pairs = meet(*_in_cells(subjects, sales, radius), could_match, search).select(
         F.col("row_id").alias("subject"), metres.alias("metres"), "other.row_id", "other.price_per_sq_ft"
     )
     within_radius = where_computed(pairs, F.col("metres") <= radius)
@@ -145,15 +164,26 @@ def _nearest_within(subjects: DataFrame, sales: DataFrame, radius: int, search:
         .agg(F.sort_array(F.collect_list(F.struct("metres", "row_id", "price_per_sq_ft"))).alias("comparables"))
         .withColumnRenamed("subject", "row_id")
     )
-    return subjects.join(nearest, "row_id", "left").withColumn("comparables", F.coalesce("comparables", F.array()))
+    found = subjects.select(*_SUBJECT).join(never_broadcast(nearest), "row_id", "left")
+    return found.withColumn("comparables", F.coalesce("comparables", F.array()))
 
 
-def _meet_by_window(asking: DataFrame, offered: DataFrame, condition: Column, search: Search) -> DataFrame:
-    """Pair by periods as long as the window, two of which cover it."""
+def _by_window(asking: DataFrame, offered: DataFrame, search: Search) -> tuple[DataFrame, DataFrame]:
+    """Both sides by periods as long as the window, two of which cover it."""
     window = _window_number(search)
     asked = asking.withColumn("period", F.explode(F.array(window - 1, window)))
-    offers = offered.select(*_CELL, window.alias("period"), _as_other())
-    return asked.join(offers, [*_CELL, "period"]).where(condition)
+    return asked, offered.select(*_CELL, window.alias("period"), _as_other())
+
+
+def _meet_by_window(asking: DataFrame, offered: DataFrame, condition: Column, search: Search) -> DataFrame:
+    """Pair :func:`_by_window`, where no cell is crowded."""
+    asked, offers = _by_window(asking, offered, search)
+    return asked.join(never_broadcast(offers), _WINDOW_SLOT).where(condition)
+
+
+def _meet_with_salt(asking: DataFrame, offered: DataFrame, condition: Column, search: Search) -> DataFrame:
+    """Pair :func:`_by_window`, where few ask in the crowded cells."""
+    return salted_join(*_by_window(asking, offered, search), _WINDOW_SLOT, condition=condition)
 
 
 def _meet_in_crowds(asking: DataFrame, offered: DataFrame, condition: Column, search: Search) -> DataFrame:
@@ -165,8 +195,9 @@ def _meet_in_crowds(asking: DataFrame, offered: DataFrame, condition: Column, se
     if crowded.is_empty:
         return _meet_by_window(asking, offered, condition, search)
 
-    asked = _periods_of_window(crowded.attach(asking, "left_semi"), search)
-    offers = _periods_of_moment(crowded.attach(offered, "left_semi"))
+    second = F.col("second")
+    asked = in_periods_tiling(crowded.attach(asking, "left_semi"), second - search.window_seconds, second)
+    offers = in_periods_around(crowded.attach(offered, "left_semi"), second)
     wanted = lookup(offers, asked.select(*_SLOT).distinct(), _SLOT, "left_semi")
     first_per_spot = top_per_key(wanted, [*_SLOT, "longitude", "latitude"], ["row_id"], search.count)
     in_crowds = salted_join(asked, checkpoint(first_per_spot.select(*_SLOT, _as_other())), _SLOT, condition=condition)
@@ -178,32 +209,6 @@ def _as_other() -> Column:
     return F.struct("row_id", *_SPOT_AND_MOMENT, "price_per_sq_ft").alias("other")
 
 
-def _periods_of_moment(sales: DataFrame) -> DataFrame:
-    """Each sale once per period length, with the ``period`` in which it closed."""
-    lengths = sales.withColumn("period_length", F.explode(F.lit(list(_PERIOD_LENGTHS))))
-    return lengths.withColumn("period", F.floor(F.col("second") / F.col("period_length")))
-
-
-def _periods_of_window(sales: DataFrame, search: Search) -> DataFrame:
-    """Each sale once per period that lies in its window while the next longer period around it does not."""
-    start, end = F.col("second") - search.window_seconds, F.col("second")
-    lengths = F.lit(list(_PERIOD_LENGTHS))
-    length, longer = F.col("period_length"), F.get(lengths, F.col("level") + 1)
-    first, stop = F.ceil(start / length), F.floor(end / length)
-    # The run of this length's periods that longer ones cover; empty for the longest, where these are null.
-    covered_from = F.least(F.ceil(start / longer) * (longer / length).cast("long"), stop)
-    covered_until = F.greatest(F.floor(end / longer) * (longer / length).cast("long"), covered_from)
-
-    def run(low: Column, high: Column) -> Column:
-        return F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array())
-
-    return (
-        sales.select("*", F.posexplode(lengths).alias("level", "period_length"))
-        .withColumn("period", F.explode(F.concat(run(first, covered_from), run(covered_until, stop))))
-        .drop("level")
-    )
-
-
 def _window_number(search: Search) -> Column:
     return F.floor(F.col("second") / search.window_seconds)
 

@@ -9,6 +9,7 @@ from hearthline.functions.arithmetic import guarded_ratio, non_null_percent, per
 from hearthline.functions.dates import days_between, month_key, month_label, month_number, month_number_of
 from hearthline.operators.residential import residential
 from hearthline.operators.shaping import where_present, with_types
+from hearthline.scaling.joins import never_broadcast
 from hearthline.scaling.ordering import latest_per_key
 from hearthline.scaling.quantiles import exact_medians
 from hearthline.schema import COUNTY
@@ -80,7 +81,7 @@ def listing_conversion(listing_records: DataFrame, sales: DataFrame) -> DataFram
     final_sales = latest_per_key(keyed_sales, ["listing_key"]).withColumnRenamed("row_id", "sale")
     outcomes = (
         current_listings(listing_records, ["original_list_price"])
-        .join(final_sales, "listing_key", "left")
+        .join(never_broadcast(final_sales), "listing_key", "left")
         .select(
             COUNTY,
             month_key("listing_contract_date").alias("listing_month"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.text import normalize_text, null_if_empty, trim_text
 from hearthline.scaling.checkpoints import checkpoint
 from hearthline.scaling.components import connected_components
-from hearthline.scaling.joins import lookup
+from hearthline.scaling.joins import lookup, never_broadcast
 
 
 def parcel_key() -> Column:
@@ -38,7 +38,7 @@ def link_homes(sold_records: DataFrame) -> DataFrame:
     linked = lookup(members, homes, ["component"]).withColumnRenamed("node", "row_id")
     return (
         sold_records.select("row_id")
-        .join(linked, "row_id", "left")
+        .join(never_broadcast(linked), "row_id", "left")
         .select(
             "row_id",
             F.coalesce("home_id", "row_id").alias("home_id"),

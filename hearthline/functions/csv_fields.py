@@ -7,7 +7,7 @@ padding are data. The patterns are possessive, so they run in linear time on tex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import ColumnOrName, column
+from hearthline.functions.columns import ColumnOrName, built_once, column
 
 # What spreadsheets and data-frame tools write for a missing value.
 NULL_TOKENS = (
@@ -38,14 +38,18 @@ _ENCLOSING_QUOTES = r'^"([^"]*+(?:""[^"]*+)*+)"?+'
 _UNCLOSED_LAST_FIELD = rf'^(?:{_QUOTED_RUNS}(?!")[^,]*+,)*+{_QUOTED_RUNS}"[^"]*+\z'
 
 
-def raw_fields(record: ColumnOrName) -> Column:
-    """The fields of one record as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(F.lit(","), column(record)), F.lit(_FIELD_AFTER_COMMA))
-
-
+@built_once
 def split_record(record: ColumnOrName) -> Column:
     """The text of each field of one record, with its quoting undone."""
-    return F.transform(raw_fields(record), _unquote)
+    record = column(record)
+    return F.when(record.contains('"'), F.transform(_as_written(record), _unquote)).otherwise(F.split(record, ","))
+
+
+def field_count(record: ColumnOrName) -> Column:
+    """The number of fields in one record."""
+    record = column(record)
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_as_written(record))).otherwise(commas + 1)
 
 
 def without_null_tokens(fields: Column) -> Column:
@@ -53,9 +57,14 @@ def without_null_tokens(fields: Column) -> Column:
     return F.transform(fields, lambda field: F.when(~field.isin(*NULL_TOKENS), field))
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record ends within a quoted field, so that the record goes on."""
-    return line.contains('"') & line.rlike(_UNCLOSED_LAST_FIELD)
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a line of a file ends within a quoted field, so that its record goes on in the next line."""
+    completed = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), completed.rlike(_UNCLOSED_LAST_FIELD)).otherwise(starts_inside)
+
+
+def _as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
 
 
 def _unquote(field: Column) -> Column:

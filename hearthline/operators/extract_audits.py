@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.errors import MissingColumnsError, MissingInputError
 from hearthline.functions.arithmetic import percent
 from hearthline.functions.columns import column
-from hearthline.functions.csv_fields import raw_fields, split_record
+from hearthline.functions.csv_fields import field_count, split_record
 from hearthline.scaling.joins import lookup
 from hearthline.schema import DATASETS, DATE_COLUMNS, LISTING, NUMBER_COLUMNS, SOLD
 from hearthline.sources.csv_files import field_positions, select_fields
@@ -70,7 +70,7 @@ def extract_checks(lines: DataFrame, extracts: Sequence[Extract], feed: Feed = D
         .groupBy("file_id")
         .agg(
             F.count("*").alias("record_count"),
-            F.count_if(F.size(raw_fields("line_text")) < F.col("width")).alias("short_records"),
+            F.count_if(field_count("line_text") < F.col("width")).alias("short_records"),
         )
     )
     has_file = F.col("file_id").isNotNull()

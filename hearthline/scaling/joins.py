@@ -83,6 +83,11 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that Spark's estimate of its size is not trusted."""
+    return frame.hint("merge")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -106,7 +111,7 @@ def salted_join(
         left, right = (side.join(hot, is_hot, "left").drop("_key_hash") for side in (left, right))
     salts = ["_left_salt", "_right_salt"]
     left, right = _salted(left, keys, "left", "right"), _salted(right, keys, "right", "left")
-    return join_on(left, right.hint("merge"), [*keys, *salts], how, condition).drop(*salts)
+    return join_on(left, never_broadcast(right), [*keys, *salts], how, condition).drop(*salts)
 
 
 @built_once

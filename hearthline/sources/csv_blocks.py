@@ -47,7 +47,10 @@ def _with_relative_state(lines: DataFrame) -> DataFrame:
     """Add the quote state ``before`` and ``after`` each line as a function of the state at its block's start."""
     text = F.col("text")
     effects = lines.withColumns(
-        {"from_outside": ends_inside_quotes(text), "from_inside": ends_inside_quotes(F.concat(F.lit('"'), text))}
+        {
+            "from_outside": ends_inside_quotes(text, starts_inside=False),
+            "from_inside": ends_inside_quotes(text, starts_inside=True),
+        }
     )
     numbered = effects.withColumn("number", F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("line")))
     return _chain_effects(numbered, _BLOCK, "line").select(

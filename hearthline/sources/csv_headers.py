@@ -12,7 +12,8 @@ from hearthline.errors import MissingInputError
 from hearthline.sources import filesystem
 
 _HEADER_SEARCH_BYTES = (1 << 12, 1 << 16, 1 << 22)
-_HEADER = re.compile(r'(?P<blank_lines>(?:\r?\n)*+)(?P<names>(?:"[^"]*+"|[^"\r\n]++)*+)(?P<end>\r?\n|\r(?=.))?', re.S)
+_NAME = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_HEADER = re.compile(rf"(?P<blank_lines>(?:\r?\n)*+)(?P<names>{_NAME}(?:,{_NAME})*+)(?P<end>\r?\n|\r(?=.))?")
 _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 
 

@@ -40,8 +40,12 @@ def metres_between(a, b):
 
 @pytest.mark.parametrize(
     "search",
-    [Search(), Search(spots_per_cell=4), Search(spots_per_cell=8, crowded_cell_sales=12)],
-    ids=["one radius", "widening radius", "crowded cells"],
+    [
+        pytest.param(Search(spots_per_cell=500), id="one radius"),
+        pytest.param(Search(), id="small radius, then the full one"),
+        pytest.param(Search(spots_per_cell=8, crowded_cell_sales=12, comparisons_per_sale=0), id="crowded cells"),
+        pytest.param(Search(spots_per_cell=4, comparisons_per_sale=0), id="every radius"),
+    ],
 )
 def test_comparables_equal_those_of_comparing_all_pairs(spark, search):
     chance = random.Random(6)

@@ -124,6 +124,7 @@ def test_splitting_a_record_undoes_any_csv_quoting(spark, records):
     styles = csv.QUOTE_MINIMAL, csv.QUOTE_ALL
     expected = {csv_line(fields, style): fields for fields in records for style in styles}
     assert evaluate(spark, csv_fields.split_record, list(expected)) == expected
+    assert list(evaluate(spark, csv_fields.field_count, list(expected)).values()) == list(map(len, expected.values()))
 
 
 def test_stray_quotes_are_data_and_long_fields_are_whole(spark):

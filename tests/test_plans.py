@@ -45,6 +45,10 @@ def test_the_monthly_rates_are_broadcast(plan_of):
     assert "BroadcastHashJoin" in plan_of("attach_monthly_rates")
 
 
+def test_sales_are_never_broadcast_to_one_another(plan_of):
+    assert "Broadcast" not in plan_of("comparable_sales")
+
+
 def test_top_rows_are_cut_before_they_are_shuffled(plan_of):
     assert "TakeOrderedAndProject" in plan_of("complete_feature_sample")
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_offices_by_county"))

@@ -16,6 +16,7 @@ from hearthline.scaling.checkpoints import snapshot
 from hearthline.scaling.components import connected_components
 from hearthline.scaling.joins import Dimension, lookup, salted_join
 from hearthline.scaling.ordering import latest_per_key, number_rows, split_long_sequences, with_neighbours
+from hearthline.scaling.periods import PERIOD_KEY, in_periods_around, in_periods_tiling
 from hearthline.scaling.quantiles import exact_medians, exact_quantiles
 from hearthline.sources.literals import literal_table
 from tests.support import assert_same_rows, configured, physical_plan, tuples
@@ -135,6 +136,17 @@ def test_the_latest_row_wins_whole_with_its_nulls(spark):
     assert tuples(latest_per_key(rows, ["key"], n=F.sum("n"))) == [("a", 2, None, 6)]
 
 
+def test_a_moment_shares_one_period_with_each_span_it_lies_in(spark):
+    chance = random.Random(8)
+    starts = [chance.randrange(-10**7, 10**7) for _ in range(40)]
+    spans = [(start, start + chance.choice([0, 1, 59, 86_400, 15_552_000])) for start in [0, 86_400, *starts]]
+    moments = sorted({edge + step for span in spans for edge in span for step in (-1, 0, 1)})
+    tiled = in_periods_tiling(literal_table(spark, spans, "start long, end long"), F.col("start"), F.col("end"))
+    placed = in_periods_around(literal_table(spark, zip(moments), "moment long"), F.col("moment"))
+    expected = [(start, end, moment) for start, end in spans for moment in moments if start <= moment < end]
+    assert sorted(tuples(tiled.join(placed, list(PERIOD_KEY)), "start", "end", "moment")) == sorted(expected)
+
+
 def test_components_follow_long_chains_and_large_stars(spark, either_plan):
     chain = random.Random(3).sample(range(-100, 100), 90)
     links = [*pairwise(chain), *((1000, leaf) for leaf in range(1001, 1100)), (2000, 2001), (2001, 2000), (7000, 7000)]

@@ -59,8 +59,8 @@ def test_a_file_reads_the_same_whole_or_in_blocks(spark, tmp_path, line_end, blo
 
 
 def test_awkward_header_names_stay_apart(spark, tmp_path):
-    folder = write(tmp_path, {"h.csv": 'City,city,a,a,,"x,\ny"\n1,2,3,4,5,6\n'})
-    expected = {"City.1": "1", "city": "2", "a": "3", "a.1": "4", "unnamed": "5", "x,\ny": "6"}
+    folder = write(tmp_path, {"h.csv": 'City,city,a,a,,"x,\ny",9" bar\n1,2,3,4,5,6,7\n'})
+    expected = {"City.1": "1", "city": "2", "a": "3", "a.1": "4", "unnamed": "5", "x,\ny": "6", '9" bar': "7"}
     assert read_csv(spark, f"{folder}/h.csv").first().asDict() == expected
 
 
