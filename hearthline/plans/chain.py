@@ -102,4 +102,4 @@ def _is_finished(spark: SparkSession, folder: str, stage: str) -> bool:
     if output is None or stage not in STAGE_INPUTS:
         return output is not None
     source = STAGE_INPUTS[stage].current_release(spark, folder)
-    return source is not None and output.details.get(BUILT_FROM) == source.number
+    return source is not None and output.details.get(BUILT_FROM) == source.identity

@@ -8,6 +8,7 @@ an interrupted run is never seen. Earlier releases are left for the owner's rete
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -36,6 +37,11 @@ class Release:
     number: int
     details: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def identity(self) -> str:
+        """Tells the release from any other, even one of the same number after its location was emptied."""
+        return self.details["identity"]
+
     @property
     def path(self) -> str:
         """The release's folder."""
@@ -86,7 +92,8 @@ class Release:
 @contextmanager
 def new_release(spark: SparkSession, location: str) -> Iterator[Release]:
     """A release to write into. It is published if the block ends normally, and removed if it raises."""
-    release = Release(spark, location, max(_release_numbers(spark, location), default=0) + 1)
+    number = max(_release_numbers(spark, location), default=0) + 1
+    release = Release(spark, location, number, {"identity": uuid.uuid4().hex})
     folder = filesystem.NewFolder(spark, release.path)
     try:
         yield release

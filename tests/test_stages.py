@@ -119,6 +119,13 @@ def test_a_stopped_chain_resumes_and_redoes_only_what_is_stale(spark, inputs, fi
     assert sorted(map(str, exported(folder, ANALYSIS.name))) == sorted(map(str, exported(finished, ANALYSIS.name)))
 
 
+def test_resuming_notices_a_new_input_under_an_old_release_number(spark, inputs, tmp_path):
+    run_chain(spark, inputs, str(tmp_path), ["ingest", "rates"])
+    (tmp_path / "ingest").rename(tmp_path / "archived")
+    statuses = run_chain(spark, inputs, str(tmp_path), ["ingest", "rates"], resume=True)
+    assert statuses == {"ingest": "done", "rates": "done"}
+
+
 def test_a_listing_without_a_rate_does_not_stop_the_chain(spark, inputs, tmp_path):
     (tmp_path / "rates.csv").write_text("date,rate\n2024-03-07,7\n")
     only_march = ChainInputs(inputs.extract_dir, str(tmp_path / "rates.csv"), inputs.layer_path)
