@@ -1,8 +1,12 @@
-"""Reliable checkpoints that measure what they store in the same pass."""
+"""Reliable checkpoints, and measurements of what they store.
+
+The stored rows are aggregated in a job of their own. An ``Observation`` would save that job, but it leaves the
+session unserialisable, so that the caller's MLlib models could no longer be applied.
+"""
 
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.settings import shared_folder
@@ -23,9 +27,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def measured_checkpoint(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """A :func:`checkpoint` of ``frame``, and the values of ``aggregates`` over its rows."""
-    observation = Observation()
+    stored = checkpoint(frame)
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(frame.observe(observation, *named)), observation.get
+    return stored, stored.agg(*named).collect()[0].asDict()
 
 
 def snapshot(frame: DataFrame) -> Snapshot:
