@@ -38,17 +38,24 @@ def top_per_key(
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """``rows`` with their position in ``order``, from 1, in the column ``name``."""
+    return running_sum(rows, order, F.lit(1), name)
+
+
+def running_sum(rows: DataFrame, order: Sequence[ColumnOrName], value: ColumnOrName, name: str) -> DataFrame:
+    """``rows`` with the sum of the non-null ``value`` over all rows up to each in ``order``, in the column ``name``."""
     rows, count = snapshot(rows)
     limit = hot_key_rows(rows.sparkSession)
+    total = F.sum(column(value))
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if count <= limit:
-        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        return rows.withColumn(name, total.over(so_far))
     # Range boundaries are sampled, so they are fixed by a checkpoint before two plans rely on them.
     ranged = rows.repartitionByRange(min(math.ceil(count / limit), MAX_PIECES), *order)
     ranged = checkpoint(ranged.withColumn(_STRETCH, F.spark_partition_id()))
-    earlier = F.sum("count").over(Window.orderBy(_STRETCH)) - F.col("count")
-    offsets = ranged.groupBy(_STRETCH).count().select(_STRETCH, earlier.alias("_earlier"))
-    position = F.col("_earlier") + F.row_number().over(Window.partitionBy(_STRETCH).orderBy(*order))
-    return lookup(ranged, offsets, [_STRETCH]).withColumn(name, position).drop(_STRETCH, "_earlier")
+    earlier = F.sum("_total").over(Window.orderBy(_STRETCH)) - F.col("_total")
+    offsets = ranged.groupBy(_STRETCH).agg(total.alias("_total")).select(_STRETCH, earlier.alias("_earlier"))
+    summed = F.col("_earlier") + total.over(so_far.partitionBy(_STRETCH))
+    return lookup(ranged, offsets, [_STRETCH]).withColumn(name, summed).drop(_STRETCH, "_earlier")
 
 
 def split_long_sequences(rows: DataFrame, key: str, order: str) -> DataFrame:

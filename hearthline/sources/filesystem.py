@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(resolved)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toUri().toASCIIString()
+
+
 def status(spark: SparkSession, path: str) -> FileStatus:
     """The status of an existing ``path``."""
     system, resolved = _resolve(spark, path)
