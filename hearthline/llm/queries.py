@@ -4,11 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.llm import quality
+from hearthline.llm.decontamination import find_contamination
 from hearthline.llm.exact_dedup import exact_duplicates
+from hearthline.llm.jaccard_join import jaccard_components
 from hearthline.llm.language_id import fit_text_classifier, identify_languages
+from hearthline.llm.language_model import train_language_model
 from hearthline.llm.license_rules import BASE_RULES, RULES
 from hearthline.llm.licenses import label_list, scan_licenses
-from hearthline.llm.tables import read_documents, read_labels
+from hearthline.llm.lm_scoring import score_documents
+from hearthline.llm.mixing import fit_mixture
+from hearthline.llm.tables import read_benchmark, read_documents, read_labels
+from hearthline.llm.token_shards import write_token_shards
+from hearthline.llm.vocabulary import load_vocabulary
+from hearthline.llm.word_counts import count_words
+from hearthline.settings import work_folder
+
+# In the training mix English weighs twice as much as each other language.
+LANGUAGE_WEIGHTS = {"en": 2.0}
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -46,6 +58,40 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word counts and under the attention model, learned from six folds."""
+    documents = read_documents(spark, data_dir)
+    training = documents.where(~held_out(7, 2))
+    counts = count_words(training)
+    scores = score_documents(documents, train_language_model(training, counts, load_vocabulary()), counts)
+    train_tokens = F.lit(counts.total).cast("long").alias("train_tokens")
+    return scores.select(
+        "doc_id", held_out(7, 2), "n_tokens", "n_known", train_tokens, "base_score", "score", "n_subwords", "perplexity"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items, where, and with how many edits."""
+    return find_contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a similarity of 90 percent between three-word shingles."""
+    return jaccard_components(read_documents(spark, data_dir), n=3, min_percent=90)
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to train on each document so that the languages get their target shares of the tokens."""
+    documents = read_documents(spark, data_dir)
+    classifier = fit_text_classifier(documents, "lang")
+    return fit_mixture(documents, classifier, load_vocabulary(), LANGUAGE_WEIGHTS, other_weight=1.0).plan()
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token shards to the shared folder, and list the sequences in them."""
+    return write_token_shards(read_documents(spark, data_dir), load_vocabulary(), work_folder(spark, "token-shards"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, by a model that has not seen the labels of one fold in five."""
     documents = read_documents(spark, data_dir)
