@@ -57,8 +57,16 @@ def without_null_tokens(fields: Column) -> Column:
     return F.transform(fields, lambda field: F.when(~field.isin(*NULL_TOKENS), field))
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+def without_line_end(record: ColumnOrName) -> Column:
+    """A record without the carriage return of a CRLF line ending. One file may mix that with plain LF."""
+    record = column(record)
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
+@built_once
+def ends_inside_quotes(line: ColumnOrName, starts_inside: bool) -> Column:
     """Whether a line of a file ends within a quoted field, so that its record goes on in the next line."""
+    line = column(line)
     completed = F.concat(F.lit('"'), line) if starts_inside else line
     return F.when(line.contains('"'), completed.rlike(_UNCLOSED_LAST_FIELD)).otherwise(starts_inside)
 

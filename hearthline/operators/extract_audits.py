@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 from hearthline.errors import MissingColumnsError, MissingInputError
 from hearthline.functions.arithmetic import percent
 from hearthline.functions.columns import column
-from hearthline.functions.csv_fields import field_count, split_record
+from hearthline.functions.csv_fields import field_count, split_record, without_line_end
 from hearthline.scaling.joins import lookup
 from hearthline.schema import DATASETS, DATE_COLUMNS, LISTING, NUMBER_COLUMNS, SOLD
 from hearthline.sources.csv_files import field_positions, select_fields
-from hearthline.sources.extracts import DEFAULT_FEED, Extract, Feed, all_columns, manifest, with_fields
+from hearthline.sources.extracts import (
+    DEFAULT_FEED,
+    Extract,
+    Feed,
+    all_columns,
+    archived_records,
+    manifest,
+    with_fields,
+)
 from hearthline.sources.literals import literal_table
 
 REQUIRED_COLUMNS = {
@@ -65,7 +73,7 @@ def extract_checks(lines: DataFrame, extracts: Sequence[Extract], feed: Feed = D
         "file_id long, width int",
     )
     counts = (
-        lines.where(F.col("line_text") != "")
+        archived_records(lines)
         .join(F.broadcast(expected), "file_id")
         .groupBy("file_id")
         .agg(
@@ -104,7 +112,7 @@ def null_drift(lines: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
 
 def parse_lines(lines: DataFrame, files: DataFrame, names: Sequence[str]) -> DataFrame:
     """Every record of an archive, stray files too, with its fields ``names`` and how many are filled."""
-    header = split_record("header_line")
+    header = split_record(without_line_end("header_line"))
     layouts = files.select(
         "file_id", "file_name", field_positions(header, names).alias("positions"), F.size(header).alias("width")
     )

@@ -4,11 +4,14 @@ FROM (
     SELECT
         *,
         string_split(header_line, ',') AS header,
-        regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS written,
+        regexp_extract_all(',' || regexp_replace(line_text, '\r$', ''), ',((?:"(?:[^"]|"")*")?[^,]*)', 1) AS written,
         [
             CASE WHEN field NOT IN ({{null_tokens}}) THEN field END
-            FOR field IN [IF(text[1] = '"', replace(text[2:-2], '""', '"'), text) FOR text IN written]
+            FOR field IN [
+                IF(text[1] = '"', replace(regexp_replace(text, '^"((?:[^"]|"")*)"', '\1'), '""', '"'), text)
+                FOR text IN written
+            ]
         ] AS fields
     FROM extract_lines JOIN extract_files USING (file_id)
-    WHERE line_text <> ''
+    WHERE line_text NOT IN ('', chr(13))
 )

@@ -1,7 +1,7 @@
 """Size limits and the shared working folder, all read from the Spark session's configuration.
 
-A limit never changes a result. It only chooses between a short plan, which is safe below the limit,
-and a plan that spreads the same work over the cluster.
+A limit on rows or broadcasts never changes a result. It only chooses between a short plan, which is safe
+below the limit, and a plan that spreads the same work over the cluster.
 """
 
 import tempfile
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.hearthline.maxGroupRows"
 HOT_KEY_ROWS = "spark.hearthline.hotKeyRows"
 MAX_BROADCAST_BYTES = "spark.hearthline.maxBroadcastBytes"
-MAX_UNSPLIT_FILE_BYTES = "spark.hearthline.maxUnsplitFileBytes"
+MAX_RECORD_BYTES = "spark.hearthline.maxRecordBytes"
 POLYGON_GRID_ROWS = "spark.hearthline.polygonGridRows"
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -34,9 +34,9 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * _MEBIBYTE)))
 
 
-def max_unsplit_file_bytes(spark: SparkSession) -> int:
-    """The largest CSV file that one task reads from end to end."""
-    return int(spark.conf.get(MAX_UNSPLIT_FILE_BYTES, str(128 * _MEBIBYTE)))
+def max_record_bytes(spark: SparkSession) -> int:
+    """The longest CSV record with line breaks in it. A longer one is refused, as a quote that was never closed."""
+    return int(spark.conf.get(MAX_RECORD_BYTES, str(4 * _MEBIBYTE)))
 
 
 def polygon_grid_rows(spark: SparkSession) -> int:

@@ -1,43 +1,46 @@
 """Headed CSV files, read as text and aligned by column name.
 
 Spark aligns the files of one scan by position, which silently swaps values when a month's columns come
-in another order. So fields are read by position, and every file's own header then says which is which.
+in another order. So fields are read by position, and every file's or part's own header says which is which.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.csv_fields import split_record, without_null_tokens
 from hearthline.schema import LOAD_ORDER
-from hearthline.settings import max_unsplit_file_bytes
-from hearthline.sources.csv_blocks import read_records_in_blocks
-from hearthline.sources.csv_headers import CsvFile, column_names, describe_csv
+from hearthline.sources.csv_headers import CsvFile, CsvPart, column_names, describe_csv
+from hearthline.sources.csv_records import read_records
+from hearthline.sources.literals import literal_table
 
 
 def read_csv(spark: SparkSession, path: str, snake_case: bool = False) -> DataFrame:
     """One headed CSV file, or folder of parts, as text columns."""
-    file = describe_csv(spark, path, snake_case)
-    named = [F.get("fields", index).alias(name) for index, name in enumerate(column_names(file.header))]
-    return scan_fields(spark, [file]).select(*named)
+    return read_described_csv(spark, describe_csv(spark, path, snake_case), keep=[])
 
 
-def scan_fields(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """The records of ``files`` as ``file_name``, ``load_order`` and the array ``fields``.
+def read_described_csv(spark: SparkSession, file: CsvFile, keep: Sequence[str] = (LOAD_ORDER,)) -> DataFrame:
+    """The columns ``keep`` of :func:`scan_fields`, then a text column for each name in the file's header."""
+    described = [(part.name, part.header) for part in file.parts]
+    headers = literal_table(spark, described, "part string, header array<string>")
+    # There is one row for each part, and all parts have been listed here already.
+    layouts = F.broadcast(headers.select("part", field_positions(F.col("header"), file.header).alias("positions")))
+    return select_fields(scan_fields(spark, file.parts).join(layouts, "part"), keep, file.header)
 
-    Empty fields and null tokens are null. ``load_order`` sorts records by path, then by place in the file.
+
+def scan_fields(spark: SparkSession, parts: Sequence[CsvPart]) -> DataFrame:
+    """The records of ``parts`` as the ``part``'s name, ``load_order`` and the array ``fields``.
+
+    Empty fields and null tokens are null. ``load_order`` sorts records by name, then by place in the part.
     """
-    limit = max_unsplit_file_bytes(spark)
-    alike: dict[tuple, list[CsvFile]] = defaultdict(list)
-    for file in files:
-        scan = _scan_in_blocks if file.status.size > limit and not file.status.is_folder else _scan_whole
-        alike[scan, file.line_end, file.lines_before_header, file.status.is_folder].append(file)
-    records, *others = (scan(spark, group) for (scan, *_), group in alike.items())
-    for other in others:
-        records = records.unionByName(other)
-    return records.withColumn("fields", without_null_tokens(F.col("fields")))
+    line_ends = sorted({part.line_end for part in parts})
+    scans = [read_records(spark, [part for part in parts if part.line_end == line_end]) for line_end in line_ends]
+    order = F.struct(F.col("part").alias("file"), "block", "line").alias(LOAD_ORDER)
+    fields = without_null_tokens(split_record("text")).alias("fields")
+    return reduce(DataFrame.union, scans).select("part", order, fields)
 
 
 def field_positions(header: Column, names: Sequence[str]) -> Column:
@@ -49,28 +52,3 @@ def select_fields(records: DataFrame, keep: Sequence[str], names: Sequence[str])
     """``keep``, then a column per name, taken from ``fields`` by the :func:`field_positions` in ``positions``."""
     fields = [f"get(fields, positions[{index}])" for index in range(len(names))]
     return records.selectExpr(*keep, *fields).toDF(*keep, *column_names(names, keep))
-
-
-def _scan_whole(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    slots = [f"field_{index}" for index in range(max(1, *(len(file.header) for file in files)))]
-    # Left to its defaults, the parser rewrites line breaks inside quoted fields and drops some NUL characters.
-    reader = spark.read.options(escape='"', charToEscapeQuoteEscaping='"', lineSep=files[0].line_end)
-    records = reader.schema(", ".join(f"{slot} string" for slot in slots)).csv(
-        [file.path for file in files], header=True, multiLine=True
-    )
-    origin = _origin(files[0], F.col("_metadata.file_path"), F.lit(0).cast("long"), F.monotonically_increasing_id())
-    return records.select(*origin, F.array(*slots).alias("fields"))
-
-
-def _scan_in_blocks(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    records = read_records_in_blocks(spark, [file.path for file in files], files[0].line_end)
-    is_header = (F.col("block") == 0) & (F.col("line") == files[0].lines_before_header + 1)
-    origin = _origin(files[0], F.col("path"), F.col("block"), F.col("line"))
-    return records.where(~is_header).select(*origin, split_record("text").alias("fields"))
-
-
-def _origin(like: CsvFile, url: Column, block: Column, line: Column) -> list[Column]:
-    relative_url = F.substring_index(url, "/", -2 if like.status.is_folder else -1)
-    name = F.url_decode(F.replace(F.substring_index(relative_url, "/", 1), F.lit("+"), F.lit("%2B")))
-    order = F.struct(relative_url.alias("file"), block.alias("block"), line.alias("line"))
-    return [name.alias("file_name"), order.alias(LOAD_ORDER)]

@@ -18,29 +18,48 @@ _WORD_START = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])")
 
 
 @dataclass(frozen=True)
-class CsvFile:
-    """A headed UTF-8 CSV file, or a folder of parts that all start with the same header."""
+class CsvPart:
+    """One physical file of headed UTF-8 CSV. Its ``name`` includes that of its folder, if that is the CSV.
+
+    Lines end in ``line_end``: a line feed, with or without a carriage return before it, or a bare carriage return.
+    """
 
     path: str
+    name: str
     header: tuple[str, ...]
+    as_written: tuple[str, ...]
     line_end: str
     lines_before_header: int
     status: filesystem.FileStatus
 
+
+@dataclass(frozen=True)
+class CsvFile:
+    """A CSV file, or a folder of parts that each have a header of their own."""
+
+    parts: tuple[CsvPart, ...]
+
     @property
-    def name(self) -> str:
-        """The last segment of the path."""
-        return self.path.rstrip("/").rpartition("/")[2]
+    def header(self) -> tuple[str, ...]:
+        """The columns of all parts, in order of first appearance."""
+        return tuple(dict.fromkeys(name for part in self.parts for name in part.header))
 
 
 def describe_csv(spark: SparkSession, path: str, snake_case: bool = False) -> CsvFile:
-    """Read just the header of ``path``. With ``snake_case``, ``ClosePrice`` is named ``close_price``."""
+    """Read just the headers at ``path``. With ``snake_case``, ``ClosePrice`` is named ``close_price``."""
     if not filesystem.exists(spark, path):
         raise MissingInputError(f"No CSV file at {path}")
-    status = filesystem.status(spark, path)
-    found = _find_header(spark, _first_part(spark, path) if status.is_folder else path)
-    header = parse_header(found["names"], snake_case)
-    return CsvFile(path, header, found["end"] or "\n", found["blank_lines"].count("\n"), status)
+    segments = 2 if filesystem.status(spark, path).is_folder else 1
+    parts = []
+    for part_path, status in filesystem.list_entries(spark, path).items():
+        if not status.is_folder and not part_path.rpartition("/")[2].startswith(("_", ".")):
+            found = _find_header(spark, part_path)
+            headers = parse_header(found["names"], snake_case), parse_header(found["names"])
+            name, line_end = "/".join(part_path.split("/")[-segments:]), "\r" if found["end"] == "\r" else "\n"
+            parts.append(CsvPart(part_path, name, *headers, line_end, found["blank_lines"].count("\n"), status))
+    if not parts:
+        raise MissingInputError(f"No CSV at {path} that Spark reads; it skips names that start with _ or a dot")
+    return CsvFile(tuple(parts))
 
 
 def parse_header(line: str, snake_case: bool = False) -> tuple[str, ...]:
@@ -68,13 +87,6 @@ def _options(name: str) -> Iterator[str]:
     return (f"{name}.{repeat}" if repeat else name for repeat in count())
 
 
-def _first_part(spark: SparkSession, folder: str) -> str:
-    for name in filesystem.list_names(spark, folder):
-        if not name.startswith(("_", ".")):
-            return f"{folder}/{name}"
-    raise MissingInputError(f"No CSV parts in {folder}")
-
-
 def _find_header(spark: SparkSession, path: str) -> re.Match:
     for size in _HEADER_SEARCH_BYTES:
         start = filesystem.read_start(spark, path, size)

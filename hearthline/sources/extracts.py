@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.errors import MissingInputError
-from hearthline.functions.csv_fields import split_record, without_null_tokens
+from hearthline.functions.csv_fields import split_record, without_line_end, without_null_tokens
 from hearthline.functions.dates import month_number_of
 from hearthline.schema import DATASETS, LOAD_ORDER, SOLD
 from hearthline.sources import filesystem
@@ -26,6 +26,8 @@ logger = logging.getLogger(__name__)
 # A stand-in for a missing sold file has this suffix, and ends in columns that are not part of the data.
 FALLBACK_SUFFIX = "_filled"
 FALLBACK_EXTRA_COLUMNS = 2
+# What reading adds in front of each record.
+EXTRACT_TAGS = ("extract_month", "from_fallback", LOAD_ORDER)
 
 
 def month_range(first: str, last: str) -> tuple[str, ...]:
@@ -75,8 +77,13 @@ class Extract:
 
     @property
     def columns(self) -> tuple[str, ...]:
-        """The header, less a fallback file's trailing columns, whatever their names."""
-        return self.header[:-FALLBACK_EXTRA_COLUMNS] if self.from_fallback else self.header
+        """The columns that hold data, in any part of the file."""
+        headers = [part.header for part in self.csv.parts] if self.csv else [self.header]
+        return tuple(dict.fromkeys(name for header in headers for name in self.data_in(header)))
+
+    def data_in(self, header: tuple[str, ...]) -> tuple[str, ...]:
+        """``header``, less a fallback file's trailing columns, whatever their names."""
+        return header[:-FALLBACK_EXTRA_COLUMNS] if self.from_fallback else header
 
 
 def all_columns(extracts: Sequence[Extract]) -> list[str]:
@@ -102,9 +109,14 @@ def read_extracts(spark: SparkSession, extracts: Sequence[Extract]) -> DataFrame
     where a file lacks the column. Repeated records all stay.
     """
     names = all_columns(extracts)
-    records = scan_fields(spark, [extract.csv for extract in extracts])
-    described = records.join(F.broadcast(manifest(spark, extracts, names)), "file_name")
-    return select_fields(described, ["extract_month", "from_fallback", LOAD_ORDER], names)
+    parts = [(extract, part) for extract in extracts for part in extract.csv.parts]
+    layouts = literal_table(
+        spark,
+        [(part.name, extract.month, extract.from_fallback, extract.data_in(part.header)) for extract, part in parts],
+        "part string, extract_month string, from_fallback boolean, columns array<string>",
+    ).withColumn("positions", field_positions(F.col("columns"), names))
+    records = scan_fields(spark, [part for _, part in parts])
+    return select_fields(records.join(F.broadcast(layouts), "part"), EXTRACT_TAGS, names)
 
 
 def find_archived_extracts(
@@ -130,10 +142,14 @@ def parse_archived_extracts(lines: DataFrame, extracts: Sequence[Extract], names
     return select_fields(with_fields(lines.join(files, "file_id")), ["line_id", "dataset", "extract_month"], names)
 
 
+def archived_records(lines: DataFrame) -> DataFrame:
+    """The non-empty ``lines`` of an archive, as they would be read from their file."""
+    return lines.withColumn("line_text", without_line_end("line_text")).where(F.col("line_text") != "")
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
-    """The non-empty ``lines`` of an archive, each split into the array ``fields``."""
-    fields = without_null_tokens(split_record("line_text"))
-    return lines.where(F.col("line_text") != "").withColumn("fields", fields)
+    """The :func:`archived_records`, each split into the array ``fields``."""
+    return archived_records(lines).withColumn("fields", without_null_tokens(split_record("line_text")))
 
 
 def manifest(spark: SparkSession, extracts: Sequence[Extract], names: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """File metadata through Hadoop's file system API, so that any path Spark can read works here too."""
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -28,8 +29,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 def status(spark: SparkSession, path: str) -> FileStatus:
     """The status of an existing ``path``."""
     system, resolved = _resolve(spark, path)
-    found = system.getFileStatus(resolved)
-    return FileStatus(found.isDirectory(), found.getLen(), found.getModificationTime())
+    return _status_of(system.getFileStatus(resolved))
+
+
+def list_entries(spark: SparkSession, path: str) -> dict[str, FileStatus]:
+    """The full path and status of an existing file, or of everything in an existing folder, sorted by path."""
+    system, resolved = _resolve(spark, path)
+    return dict(sorted((entry.getPath().toString(), _status_of(entry)) for entry in system.listStatus(resolved)))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -56,15 +62,31 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that readers see either whole or not at all."""
-    draft = f"{path}.draft"
-    system, resolved = _resolve(spark, draft)
+    """Write a small text file, of which readers see either the earlier or the whole new content."""
+    draft = f"{path}.{uuid.uuid4().hex[:12]}.draft"
+    write_file(spark, draft, text.encode())
+    replace(spark, draft, path)
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
+    system, resolved = _resolve(spark, path)
     stream = system.create(resolved, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    rename(spark, draft, path)
+
+
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` to ``target``, which is either new or a file whose content it thereby becomes."""
+    (system, moved), resolved = _resolve(spark, source), _path(spark, target)
+    if not system.rename(moved, resolved):
+        # HDFS renames onto an existing file only through its newer interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(moved, resolved, options)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -72,7 +94,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     system, resolved = _resolve(spark, target)
     if system.exists(resolved):
         raise FileExistsError(target)
-    if not system.rename(_resolve(spark, source)[1], resolved):
+    if not system.rename(_path(spark, source), resolved):
         raise OSError(f"Could not rename {source} to {target}")
 
 
@@ -91,6 +113,14 @@ class NewFolder:
         self._system.delete(self._resolved, True)
 
 
+def _status_of(found) -> FileStatus:
+    return FileStatus(found.isDirectory(), found.getLen(), found.getModificationTime())
+
+
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _resolve(spark: SparkSession, path: str):
-    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    resolved = _path(spark, path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -14,7 +14,7 @@ TINY_LIMITS = {
     settings.MAX_GROUP_ROWS: "20",
     settings.HOT_KEY_ROWS: "20",
     settings.MAX_BROADCAST_BYTES: "0",
-    settings.MAX_UNSPLIT_FILE_BYTES: "0",
+    "spark.sql.files.openCostInBytes": "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -39,6 +39,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder of the sample tables of a scale, such as ``"0.01"``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda scale: f"{os.environ['TEST_DATA_DIR']}/sf{scale}"
 
 

@@ -9,7 +9,7 @@ import pytest
 from hearthline import settings
 from hearthline.errors import MissingColumnsError, MissingInputError, UnsupportedLayerError
 from hearthline.operators.districts import describe_geometries
-from hearthline.operators.extract_audits import require_complete_extracts
+from hearthline.operators.extract_audits import parse_lines, require_complete_extracts
 from hearthline.operators.profiling import with_inferred_types
 from hearthline.schema import LISTING, SOLD
 from hearthline.sources.csv_files import read_csv, scan_fields
@@ -17,7 +17,7 @@ from hearthline.sources.csv_headers import describe_csv
 from hearthline.sources.extracts import Feed, find_extracts, month_range, read_extracts
 from hearthline.sources.geojson import read_district_layer, read_geojson
 from tests.awkward_tables import collection, csv_line, islands, polygon, square
-from tests.support import configured, tuples
+from tests.support import configured, physical_plan, table, tuples
 
 QUARTER = Feed(month_range("202401", "202403"))
 
@@ -29,10 +29,14 @@ def write(folder, files):
     return str(folder)
 
 
+def in_blocks_of(spark, block_bytes):
+    return configured(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)} if block_bytes else {})
+
+
 def test_quoting_padding_null_tokens_and_ragged_records(spark, tmp_path, either_plan):
     lines = ["", "a,b,c", '"x, ""y""", pad ,back\\', "", '"two\nlines","NA",#N/A', "short", "1,2,3,4", '5" pipe,"",é']
-    folder = write(tmp_path, {"a+b 1%.csv": "\N{ZERO WIDTH NO-BREAK SPACE}" + "\n".join(lines)})
-    records = read_csv(spark, f"{folder}/a+b 1%.csv")
+    folder = write(tmp_path, {"a+b [1]%.csv": "\N{ZERO WIDTH NO-BREAK SPACE}" + "\n".join(lines)})
+    records = read_csv(spark, f"{folder}/a+b [1]%.csv")
     assert records.columns == ["a", "b", "c"]
     assert set(tuples(records)) == {
         ('x, "y"', " pad ", "back\\"),
@@ -50,14 +54,66 @@ def test_a_file_reads_the_same_whole_or_in_blocks(spark, tmp_path, line_end, blo
     pieces = ["a", " ", '"', '""', ",", "\n", "\r\n", "\n\n", "\\", "é", "\0"]
     records = [[str(n), *("".join(chance.choices(pieces, k=size)) for size in (n % 6, n % 7))] for n in range(900)]
     records[400][1] = f'a field of "many" blocks{line_end}' * 200
-    folder = write(tmp_path, {"big.csv": line_end.join(["n,a,b", *map(csv_line, records), ""])})
-    in_blocks = {settings.MAX_UNSPLIT_FILE_BYTES: "0", "spark.sql.files.maxPartitionBytes": str(block_bytes)}
-    with configured(spark, in_blocks if block_bytes else {}):
-        found = sorted(tuples(scan_fields(spark, [describe_csv(spark, f"{folder}/big.csv")]), "load_order", "fields"))
+    folder = write(tmp_path, {"big.csv/part-0": line_end.join(["n,a,b", *map(csv_line, records), ""])})
+    with in_blocks_of(spark, block_bytes):
+        scanned = scan_fields(spark, describe_csv(spark, f"{folder}/big.csv").parts)
+        found = sorted(tuples(scanned, "load_order", "fields"))
     assert [fields for _, fields in found] == [[text or None for text in record] for record in records]
     assert (len({order.block for order, _ in found}) > 10) == bool(block_bytes)
 
 
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("block_bytes", [None, 23])
+def test_sloppy_quotes_and_mixed_line_endings_read_alike_everywhere(spark, tmp_path, header_end, block_bytes):
+    expected = {
+        '"Residential" ,k': ("Residential ", "k"),
+        '"Big" house,"x" \r': ("Big house", "x "),
+        'k,"Residential"\r': ("k", "Residential"),
+        "k,Residential": ("k", "Residential"),
+        '"kept\r\nbreak","kept\r"': ("kept\r\nbreak", "kept\r"),
+    }
+    lines = [f"{line}\n" for line in [*expected, "\r"]]
+    texts = {"file.csv": lines, "parts.csv/0": lines[:2], "parts.csv/1": lines[2:]}
+    folder = write(tmp_path, {name: "".join([f"a,b{header_end}", *own]) for name, own in texts.items()})
+    with in_blocks_of(spark, block_bytes):
+        for name in ("file.csv", "parts.csv"):
+            assert sorted(tuples(read_csv(spark, f"{folder}/{name}"))) == sorted(expected.values())
+    archived = table(spark, "extract_lines", [{"file_id": 1, "line_text": line[:-1]} for line in lines])
+    files = table(spark, "extract_files", [{"file_id": 1, "header_line": f"a,b{header_end[:-1]}"}])
+    assert sorted(tuples(parse_lines(archived, files, ["a", "b"]), "a", "b")) == sorted(expected.values())
+
+
+def test_bare_carriage_returns_may_end_the_lines(spark, tmp_path):
+    folder = write(tmp_path, {"old.csv": 'a,b\r1,"two\rlines"\r3,4'})
+    assert tuples(read_csv(spark, f"{folder}/old.csv")) == [("1", "two\rlines"), ("3", "4")]
+
+
+@pytest.mark.parametrize("block_bytes", [None, 300])
+@pytest.mark.parametrize(("rest", "limit"), [("", "100000"), ("", "200"), ('closed at last"\n', "700")])
+def test_a_quote_that_stays_open_is_refused_with_its_place(spark, tmp_path, block_bytes, rest, limit):
+    folder = write(tmp_path, {"open.csv": 'a,b\n1,"opened\n' + "2,swallowed\n" * 80 + rest})
+    with in_blocks_of(spark, block_bytes), configured(spark, {settings.MAX_RECORD_BYTES: limit}):
+        with pytest.raises(Exception, match="open.csv: a quote .*after byte 0 is not closed"):
+            read_csv(spark, f"{folder}/open.csv").collect()
+
+
+def test_only_the_loose_ends_of_blocks_are_shuffled(spark, tmp_path, capsys):
+    folder = write(tmp_path, {"big.csv": "a\n" + '"two\nlines"\n' * 200})
+    with in_blocks_of(spark, 500):
+        records = read_csv(spark, f"{folder}/big.csv")
+        assert tuples(records) == [("two\nlines",)] * 200
+        assert " Exchange " not in physical_plan(records, capsys).partition("FileScan text")[0]
+
+
+def test_each_part_follows_its_own_header(spark, tmp_path):
+    parts = {"0": "lat,lon,x,y\n34,-118,0,0\n", "1": "lon,lat,new,y,x\n-119,35,n,0,0\n", "_SUCCESS": "", "empty": ""}
+    folder = write(tmp_path, {f"Sold202401_filled.csv/{name}": text for name, text in parts.items()})
+    expected = [("34", "-118", None), ("35", "-119", "n")]
+    assert sorted(tuples(read_csv(spark, f"{folder}/Sold202401_filled.csv"), "lat", "lon", "new")) == expected
+    records = read_extracts(spark, find_extracts(spark, folder, SOLD, QUARTER))
+    assert sorted(tuples(records, *records.columns[3:])) == expected
+
+
 def test_awkward_header_names_stay_apart(spark, tmp_path):
     folder = write(tmp_path, {"h.csv": 'City,city,a,a,,"x,\ny",9" bar\n1,2,3,4,5,6,7\n'})
     expected = {"City.1": "1", "city": "2", "a": "3", "a.1": "4", "unnamed": "5", "x,\ny": "6", '9" bar': "7"}
