@@ -1,4 +1,4 @@
-"""Listings set against sales: supply and demand, how listings convert, and price cuts."""
+"""Listings set against sales: supply and demand, how and how fast listings convert, and price cuts."""
 
 from collections.abc import Sequence
 
@@ -6,15 +6,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import guarded_ratio, non_null_percent, percent
-from hearthline.functions.dates import days_between, month_key, month_label, month_number, month_number_of
+from hearthline.functions.dates import (
+    days_between,
+    month_key,
+    month_label,
+    month_number,
+    month_number_of,
+    timestamp_literal,
+)
 from hearthline.operators.residential import residential
-from hearthline.operators.shaping import where_present, with_types
+from hearthline.operators.shaping import where_computed, where_present, with_types
 from hearthline.scaling.joins import never_broadcast
 from hearthline.scaling.ordering import latest_per_key
 from hearthline.scaling.quantiles import exact_medians
-from hearthline.schema import COUNTY
+from hearthline.schema import COUNTY, DATE_COLUMNS, data_columns
 
 OPEN_STATUSES = ("Active", "Pending")
+CLOSED_STATUS = "Closed"
 
 
 def current_listings(listing_records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -98,6 +106,57 @@ def listing_conversion(listing_records: DataFrame, sales: DataFrame) -> DataFram
     return exact_medians(outcomes, ["days_to_close", "close_to_ask"], [COUNTY, "listing_month"], aggregates=counts)
 
 
+def survival_curves(listing_records: DataFrame, as_of: str) -> DataFrame:
+    """Per county and age in days at which a listing sold, the share that is still unsold (Kaplan and Meier, 1958).
+
+    A listing that was withdrawn, or is still open on the day ``as_of``, counts as at risk for as long as it was on
+    the market. Listings are counted by age before the shuffle, so a county's window has a row per day, not per listing.
+    """
+    status, changed = F.col("standard_status"), F.col("contract_status_change_date")
+    last_seen = F.when(status.isin(*OPEN_STATUSES), timestamp_literal(as_of)).otherwise(changed)
+    listings = current_listings(listing_records, ["standard_status", "contract_status_change_date"])
+    aged = listings.withColumn("age_days", days_between("listing_contract_date", last_seen))
+    ages = where_computed(aged, F.col("age_days") >= 0).groupBy(COUNTY, "age_days").agg(
+        F.count("*").alias("leaving"), F.count_if(status == CLOSED_STATUS).alias("sold_count")
+    )
+    county = Window.partitionBy(COUNTY)
+    at_risk = F.sum("leaving").over(county.orderBy(F.desc("age_days"))).alias("at_risk")
+    unsold = F.product(1 - F.col("sold_count") / F.col("at_risk")).over(county.orderBy("age_days"))
+    steps = ages.select(COUNTY, "age_days", at_risk, "sold_count").where("sold_count > 0")
+    return steps.withColumn("unsold_share", unsold)
+
+
+def reconcile_feeds(listing_records: DataFrame, sold_records: DataFrame) -> DataFrame:
+    """Per listing key, a ``finding`` on its latest records in both feeds, and the ``differing_fields`` between them.
+
+    Numbers compare by value, dates by day and text as it is; a missing or unreadable value differs from nothing.
+    Both sides are cut to one row per key before they are joined, so repeats neither count nor skew.
+    """
+    shared = sorted(set(data_columns(listing_records)) & set(data_columns(sold_records)) - {"listing_key"})
+
+    def latest(records: DataFrame, name: str, *own: str) -> DataFrame:
+        keyed = records.dropna(subset="listing_key").select("listing_key", "row_id", *own, *shared)
+        facts = [F.col(field).cast("date").alias(field) if field in DATE_COLUMNS else field for field in shared]
+        typed = with_types(latest_per_key(keyed, ["listing_key"]))
+        return typed.select("listing_key", F.struct("row_id", *own, *facts).alias(name))
+
+    listings, sales = latest(listing_records, "listing", "standard_status"), latest(sold_records, "sale")
+    is_closed = F.col("listing.standard_status") == CLOSED_STATUS
+    finding = (
+        F.when(F.isnull("listing"), "sale_without_listing")
+        .when(F.isnull("sale"), F.when(is_closed, "closed_without_sale").otherwise("unsold"))
+        .otherwise(F.when(is_closed, "matched").otherwise("sold_not_closed"))
+    )
+    differing = F.concat_ws(",", *[F.when(F.col("listing")[field] != F.col("sale")[field], field) for field in shared])
+    return listings.join(sales, "listing_key", "full").select(
+        "listing_key",
+        F.col("listing.row_id").alias("listing_row_id"),
+        F.col("sale.row_id").alias("sold_row_id"),
+        finding.alias("finding"),
+        F.when(F.isnotnull("listing") & F.isnotnull("sale"), differing).alias("differing_fields"),
+    )
+
+
 def price_changes(history: DataFrame) -> DataFrame:
     """Per extract month of a status history: how many asking prices were cut or raised, and the median cut."""
     change, price = F.col("price_change"), F.col("list_price")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics import deliveries
+from hearthline.analytics.inventory import reconcile_feeds
 from hearthline.analytics.linkage import link_homes
 from hearthline.queries.inputs import load_districts, load_rates
 from hearthline.sources.tables import read_table
@@ -10,7 +11,7 @@ from hearthline.sources.tables import read_table
 
 def stage_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly extract's rows after every stage: where they are dropped, and that none are added."""
-    sold_records = read_table(spark, data_dir, "sold_records", spread=True)
+    sold_records = read_table(spark, data_dir, "sold_records")
     return deliveries.stage_counts(sold_records, load_rates(spark, data_dir), load_districts(spark, data_dir))
 
 
@@ -29,6 +30,11 @@ def listing_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.status_history(read_table(spark, data_dir, "listing_records"))
 
 
+def reconcile_listings_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two feeds checked against each other: what only one of them knows, and where they disagree."""
+    return reconcile_feeds(read_table(spark, data_dir, "listing_records"), read_table(spark, data_dir, "sold_records"))
+
+
 def link_property_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home that each sold record belongs to, by shared listing keys, parcels and addresses."""
-    return link_homes(read_table(spark, data_dir, "sold_records", spread=True))
+    return link_homes(read_table(spark, data_dir, "sold_records"))

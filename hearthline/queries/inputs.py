@@ -14,18 +14,20 @@ from hearthline.sources.extracts import DEFAULT_FEED
 from hearthline.sources.tables import read_table
 
 FIRST_MONTH, LAST_MONTH = DEFAULT_FEED.months[0], DEFAULT_FEED.months[-1]
+# The first day that the extracts say nothing about.
+DAY_AFTER_LAST_MONTH = "2026-07-01"
 # Models and fences learn from the history, and are applied to what came after it.
 LAST_HISTORY_MONTH, FIRST_RECENT_MONTH = "202512", "202601"
 
 
 def load_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sold records with every column they have, for queries that work on all of them."""
-    return read_table(spark, data_dir, "sold_records", as_stored=True, spread=True)
+    return read_table(spark, data_dir, "sold_records", as_stored=True)
 
 
 def load_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales."""
-    return cleaned_sales(read_table(spark, data_dir, "sold_records", spread=True))
+    return cleaned_sales(read_table(spark, data_dir, "sold_records"))
 
 
 def load_measured_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hearthline.analytics.segments import MARKET_MEDIANS
 from hearthline.operators.outliers import without_outliers
 from hearthline.operators.residential import residential
 from hearthline.queries.inputs import (
+    DAY_AFTER_LAST_MONTH,
     FIRST_MONTH,
     LAST_MONTH,
     load_analysis_set,
@@ -68,6 +69,11 @@ def listing_to_sale_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.listing_conversion(read_table(spark, data_dir, "listing_records"), load_sales(spark, data_dir))
 
 
+def listing_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each county's listings stay unsold, counting the open and withdrawn ones too."""
+    return inventory.survival_curves(read_table(spark, data_dir, "listing_records"), DAY_AFTER_LAST_MONTH)
+
+
 def monthly_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how deeply Residential asking prices were cut in each extract, an early sign of a slow market."""
     return inventory.price_changes(status_history(residential(read_table(spark, data_dir, "listing_records"))))
