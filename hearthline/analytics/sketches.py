@@ -14,18 +14,20 @@ from hearthline.operators.shaping import cells, report_rows
 from hearthline.scaling.checkpoints import checkpoint
 
 _SAFETY_FACTOR = 4
-_TASKS_PER_CORE = 2
+# The most partial sketches of one group that meet in one task.
+MAX_MERGED_SKETCHES = 4096
+_HLL_SALTS = 64
 # 2^14 registers give a standard error of 0.8 percent, so an error of 5 percent is six of them away.
 _HLL_BITS = 14
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """``rows`` in a few tasks per core, without a shuffle.
+def for_sketching(rows: DataFrame, *names: str) -> DataFrame:
+    """The columns ``names`` of a scan, in few enough partitions that one task can merge a sketch from each.
 
-    A group's sketches, one from every task, are merged in a single place. This makes their number depend
-    on the size of the cluster and not on that of the data.
+    The scan keeps all its tasks. Only if those are too many are the few parsed values dealt out anew.
     """
-    return rows.coalesce(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    values = rows.select(*names)
+    return values.repartition(MAX_MERGED_SKETCHES) if values.rdd.getNumPartitions() > MAX_MERGED_SKETCHES else values
 
 
 def estimated_quantiles(field: str, fractions: float | Sequence[float], rank_error: float) -> Column:
@@ -45,7 +47,7 @@ def estimated_distribution(records: DataFrame, fields: Sequence[str], rank_error
             F.max(name).alias("max_value"),
         ).alias(name)
 
-    return cells(for_sketching(records).agg(*map(figures, fields)), fields).select(
+    return cells(for_sketching(records, *fields).agg(*map(figures, fields)), fields).select(
         "value.field_name",
         "value.value_count",
         "value.min_value",
@@ -58,7 +60,7 @@ def estimated_thresholds(sales: DataFrame, fields: Sequence[str], rank_error: fl
     """One row per field with estimated quartiles, their fences, and the exact count outside those."""
     values = checkpoint(sales.select(*fields))
     estimates = [estimated_quantiles(name, QUARTILES, rank_error) for name in fields]
-    quartiles = for_sketching(values).agg(*estimates).first()
+    quartiles = for_sketching(values, *fields).agg(*estimates).first()
     fences = {name: Fence(*(pair or (None, None))) for name, pair in zip(fields, quartiles, strict=True)}
     rows = [
         {
@@ -80,7 +82,7 @@ def estimated_medians(
 ) -> DataFrame:
     """Per group of ``by``, its exact number of sales and the estimated ``median_<field>`` of each field."""
     medians = [estimated_quantiles(name, 0.5, rank_error).alias(f"median_{name}") for name in fields]
-    return for_sketching(sales).groupBy(*by).agg(F.count("*").alias("sold_records"), *medians)
+    return for_sketching(sales, *by, *fields).groupBy(*by).agg(F.count("*").alias("sold_records"), *medians)
 
 
 def estimated_distinct(records: DataFrame, by: str, **counted: str) -> DataFrame:
@@ -93,13 +95,16 @@ def estimated_distinct(records: DataFrame, by: str, **counted: str) -> DataFrame
         # The sketch skips empty text, which is a value here, so it is given hashes.
         return F.hll_sketch_agg(F.when(F.col(source).isNotNull(), F.xxhash64(source)), _HLL_BITS)
 
-    groups = for_sketching(records).groupBy(by).agg(
+    # Sketches are merged in two levels, so no task meets one from every task of the scan.
+    salted = records.withColumn("_salt", F.spark_partition_id() % _HLL_SALTS).groupBy(by, "_salt").agg(
         F.count("*").alias("record_count"), *[sketch(source).alias(name) for name, source in counted.items()]
     )
-    total = groups.agg(
+    merged = [
         F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"),
         *[F.hll_union_agg(name).alias(name) for name in counted],
-    )
+    ]
+    groups = checkpoint(salted.groupBy(by).agg(*merged))
+    total = groups.agg(*merged)
     both = groups.withColumn("is_total", F.lit(False)).unionByName(
         total.withColumn("is_total", F.lit(True)), allowMissingColumns=True
     )

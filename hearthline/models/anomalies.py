@@ -56,7 +56,7 @@ def score_anomalies(sales: DataFrame, threshold: float = ANOMALY_SCORE) -> DataF
     signals = checkpoint(expected.select("row_id", "listing_key", *[raw[name].alias(name) for name in raw]))
 
     middles = [estimated_quantiles(name, _ONE_DEVIATION, _RANK_ERROR).alias(name) for name in raw]
-    usual = for_sketching(signals).agg(*middles).first()
+    usual = for_sketching(signals, *raw).agg(*middles).first()
     deviations = {}
     for name in raw:
         low, centre, high = usual[name] or (0.0, 0.0, 0.0)
@@ -88,6 +88,6 @@ def _signals() -> dict[str, Column]:
 
 def _city_centres(sales: DataFrame) -> DataFrame:
     middles = [estimated_quantiles(axis, 0.5, _RANK_ERROR).alias(f"city_{axis}") for axis in ("longitude", "latitude")]
-    located = sales.where(usable_coordinates()).dropna(subset="city")
-    cities = for_sketching(located).groupBy("city").agg(F.count("*").alias("sales"), *middles)
+    located = for_sketching(sales.where(usable_coordinates()).dropna(subset="city"), "city", "longitude", "latitude")
+    cities = located.groupBy("city").agg(F.count("*").alias("sales"), *middles)
     return cities.where(F.col("sales") >= FEWEST_SALES_TO_PLACE_A_CITY).drop("sales")

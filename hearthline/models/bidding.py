@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.arithmetic import guarded_ratio
@@ -12,6 +12,7 @@ from hearthline.models.inputs import Terms, input_columns, plausible, season
 from hearthline.models.regression import PlaceEffects
 from hearthline.operators.shaping import where_present
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
+from hearthline.scaling.ordering import running_sum
 from hearthline.schema import COUNTY
 
 # All that the model reads of a sale it scores.
@@ -24,8 +25,6 @@ SIGNING_COLUMNS = (
     "days_on_market",
 )
 COUNTY_PRIOR_SALES = 20
-# Probabilities that agree to this many steps are ties on the ROC curve, which bounds the curve's length.
-ROC_STEPS = 10_000
 
 
 def with_outcome(sales: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ class BiddingModel:
         if seen["share"] in (None, 0.0, 1.0):
             return cls(seen["share"])
         counties = PlaceEffects.fit(examples, F.col("label") - seen["share"], [COUNTY], COUNTY_PRIOR_SALES)
-        terms = Terms.of(examples, _inputs())
+        terms = Terms.of(_inputs())
         vectors = _with_inputs(examples, counties).select("label", terms.vector())
         # With so few terms, Newton's method needs a fraction of the passes that a gradient method does.
         regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(checkpoint(vectors))
@@ -65,18 +64,18 @@ class BiddingModel:
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """One row with the area under the ROC curve, and the mean probability beside the true share."""
-    steps = scored.groupBy(F.rint(F.col("probability") * ROC_STEPS).alias("step")).agg(
+    """One row with the exact area under the ROC curve, and the mean probability beside the true share."""
+    steps = scored.groupBy("probability").agg(
         F.count_if("above_list").alias("above"),
         F.count_if(~F.col("above_list")).alias("others"),
         F.sum("probability").alias("expected"),
     )
     above, others = F.col("above"), F.col("others")
-    outranked = F.sum(others).over(Window.orderBy("step")) - others / 2
+    outranked = F.col("others_so_far") - others / 2
     sales = F.sum(above + others)
-    return steps.withColumn("outranked", outranked).agg(
+    return running_sum(steps, ["probability"], "others", "others_so_far").agg(
         F.coalesce(sales, F.lit(0)).alias("scored_sales"),
-        F.try_divide(F.sum(above * F.col("outranked")), F.sum(above).cast("double") * F.sum(others)).alias("roc_area"),
+        F.try_divide(F.sum(above * outranked), F.sum(above).cast("double") * F.sum(others)).alias("roc_area"),
         F.try_divide(F.sum("expected"), sales).alias("mean_probability"),
         F.try_divide(F.sum(above), sales).alias("share_above_list"),
     )

@@ -5,14 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import ColumnOrName, built_once, column
 
 FEATURES = "features"
-# A category has a weight for this many of its commonest values. The rest share the intercept.
-CATEGORY_LEVELS = 16
 
 
 @built_once
@@ -40,17 +38,10 @@ class Terms:
     columns: tuple[Column, ...]
 
     @classmethod
-    def of(cls, examples: DataFrame, inputs: Mapping[str, Column], category: str | None = None) -> "Terms":
-        """Each input with an indicator of its absence, and an indicator per common value of ``category``.
-
-        From the first kind of indicator the model itself learns what to put in place of a missing value.
-        """
+    def of(cls, inputs: Mapping[str, Column]) -> "Terms":
+        """Each input, and an indicator of its absence from which the model learns what to put in its place."""
         values = [F.coalesce(name, F.lit(0.0)) for name in inputs]
-        indicators = [F.isnull(name) for name in inputs]
-        if category is not None:
-            common = examples.groupBy(category).count().orderBy(F.desc("count"), category).take(CATEGORY_LEVELS)
-            indicators += [column(category).eqNullSafe(level) for level, _ in common[1:]]
-        return cls((*values, *[indicator.cast("double") for indicator in indicators]))
+        return cls((*values, *[F.isnull(name).cast("double") for name in inputs]))
 
     def vector(self) -> Column:
         """The terms as MLlib's ``features`` column."""

@@ -1,7 +1,7 @@
-"""A log-linear regression on a home's traits, with shrunken effects for the places it lies in.
+"""A log-linear regression on a home's traits, with shrunken effects for its category and the places it lies in.
 
-The traits are few, so their normal equations are summed in one pass. Places are too many for that; their
-effects are group means of what the traits leave unexplained, kept as tables and looked up by key.
+The traits are few, so their normal equations are summed in one pass. Categories and places may be too many
+for that; their effects are group means of what the traits leave unexplained, kept as tables and looked up by key.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hearthline.models.inputs import Terms, input_columns
 from hearthline.operators.shaping import where_present
 from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
-from hearthline.scaling.joins import Dimension
+from hearthline.scaling.joins import Dimension, lookup
 
 # Just enough to keep the equations solvable when a trait is constant or repeats another.
 RIDGE = 1e-4
@@ -73,14 +73,24 @@ class LogLinear:
             known.select("label", *inputs, self.category, *self.places), lowest=F.min("label"), highest=F.max("label")
         )
         if seen["lowest"] is None:
-            return FittedLogLinear({}, PlaceEffects(()), F.lit(None).cast("double"))
-        terms = Terms.of(examples, inputs, self.category)
-        regression = LinearRegression(solver="normal", regParam=RIDGE).fit(examples.select("label", terms.vector()))
-        from_traits = terms.weighted_by(regression)
-        residual = _clamp(F.col("label") - from_traits, -LARGEST_RESIDUAL, LARGEST_RESIDUAL)
-        effects = PlaceEffects.fit(examples, residual, self.places, self.prior_rows)
-        estimate = F.exp(_clamp(from_traits + F.col("_place"), seen["lowest"], seen["highest"]))
-        return FittedLogLinear(inputs, effects, estimate)
+            return FittedLogLinear({}, PlaceEffects(()), PlaceEffects(()), F.lit(None).cast("double"))
+        from_traits = self._fit_traits(examples, Terms.of(inputs))
+        categories = PlaceEffects.fit(examples, F.col("label") - from_traits, [self.category], self.prior_rows)
+        placeless = from_traits + F.col("_category")
+        residual = _clamp(F.col("label") - placeless, -LARGEST_RESIDUAL, LARGEST_RESIDUAL)
+        places = PlaceEffects.fit(categories.attach(examples, "_category"), residual, self.places, self.prior_rows)
+        estimate = F.exp(_clamp(placeless + F.col("_place"), seen["lowest"], seen["highest"]))
+        return FittedLogLinear(inputs, categories, places, estimate)
+
+    def _fit_traits(self, examples: DataFrame, terms: Terms) -> Column:
+        """Weigh the traits by how they vary within categories, so that none stands in for a category's effect."""
+        names = [f"term_{index}" for index in range(len(terms.columns))]
+        values = examples.select(self.category, "label", *terms.columns).toDF("category", "label", *names)
+        means = values.groupBy("category").agg(*[F.avg(name).alias(f"mean_{name}") for name in ("label", *names)])
+        label, *centred = (F.expr(f"{name} - mean_{name}") for name in ("label", *names))
+        within = lookup(values, means, ["category"]).select(label.alias("label"), Terms(tuple(centred)).vector())
+        weighted = terms.weighted_by(LinearRegression(solver="normal", regParam=RIDGE).fit(within))
+        return weighted + examples.agg(F.avg(F.col("label") - weighted)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -88,12 +98,13 @@ class FittedLogLinear:
     """A fitted :class:`LogLinear`."""
 
     inputs: Mapping[str, Column]
-    effects: PlaceEffects
+    categories: PlaceEffects
+    places: PlaceEffects
     estimate: Column
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Append the estimate as ``name``. It stays within the range seen in training, or is null without any."""
-        prepared = self.effects.attach(rows, "_place").withColumns(self.inputs)
+        prepared = self.places.attach(self.categories.attach(rows, "_category"), "_place").withColumns(self.inputs)
         return prepared.select(*rows.columns, self.estimate.alias(name))
 
 

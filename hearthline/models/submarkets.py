@@ -1,18 +1,25 @@
-"""Submarkets: k-means clusters of sales that are alike in location, price and size."""
+"""Submarkets: k-means clusters of sales that are alike in location, price and size.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+MLlib's k-means starts from a sample that depends on how the rows are partitioned. Here the start is chosen by the
+points' hashes, and their coordinates are whole numbers, whose sums are the same in any order.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.coordinates import usable_coordinates
-from hearthline.models.inputs import FEATURES
-from hearthline.scaling.checkpoints import measured_checkpoint
+from hearthline.scaling.checkpoints import checkpoint, measured_checkpoint
 
 TRAITS = ("latitude", "longitude", "close_price", "living_area")
 SUBMARKETS = 8
-# Fitting stops once no centre moves by more than this many standard deviations.
-SETTLED_SHIFT = 0.02
+# Fitting stops once no centre moves by more than this many standard deviations, or after this many passes.
+SETTLED_SHIFT, MAX_PASSES = 0.02, 100
+# The centres start from the best of some clusterings of this many points. Every pass after that reads all sales.
+STARTING_POINTS = 4096
+
+_STEPS_PER_DEVIATION = 10_000
+_STARTS = 5
 
 
 def with_submarket(sales: DataFrame, submarkets: int = SUBMARKETS, seed: int = 1) -> DataFrame:
@@ -25,13 +32,52 @@ def with_submarket(sales: DataFrame, submarkets: int = SUBMARKETS, seed: int = 1
     if not varying:
         return complete.withColumn("submarket", F.lit(0).cast("long"))
 
-    standardised = [(F.col(name) - found[f"{name}_mean"]) / found[f"{name}_spread"] for name in varying]
-    points = complete.withColumn(FEATURES, array_to_vector(F.array(*standardised)))
-    model = KMeans(k=submarkets, seed=seed, tol=SETTLED_SHIFT, maxIter=100).fit(points)
-    return model.transform(points).select(*complete.columns, F.col("prediction").cast("long").alias("submarket"))
+    def standardised(name: str) -> Column:
+        # The last digits of a sum of doubles depend on its order, so they are dropped.
+        mean, spread = (float(f"{found[f'{name}_{moment}']:.8g}") for moment in ("mean", "spread"))
+        return F.round((F.col(name) - mean) / spread * _STEPS_PER_DEVIATION).cast("long")
+
+    axes = [f"_axis_{name}" for name in varying]
+    points = checkpoint(complete.withColumns(dict(zip(axes, map(standardised, varying), strict=True))))
+    start = points.select(*axes).orderBy(F.xxhash64(F.lit(seed), *axes), *axes).take(STARTING_POINTS)
+    centres = _starting_centres(np.array(start, np.float64), submarkets, np.random.default_rng(seed))
+    for _ in range(MAX_PASSES):
+        before = centres.copy()
+        totals = points.groupBy(_nearest(centres, axes)).agg(F.count("*"), *map(F.sum, axes))
+        for number, rows, *sums in totals.collect():
+            centres[number] = np.divide(sums, rows)
+        if np.linalg.norm(centres - before, axis=1).max() <= SETTLED_SHIFT * _STEPS_PER_DEVIATION:
+            break
+    return points.withColumn("submarket", _nearest(centres, axes)).drop(*axes)
 
 
 def submarket_centres(clustered: DataFrame) -> DataFrame:
     """Each submarket's number of sales and its centre, in the traits' own units."""
     centre = [F.avg(name).alias(f"mean_{name}") for name in TRAITS]
     return clustered.groupBy("submarket").agg(F.count("*").alias("sold_records"), *centre)
+
+
+def _nearest(centres: np.ndarray, axes: list[str]) -> Column:
+    """The number of the centre that is nearest to a row, the first on a tie."""
+    squares = [[f"pow({axis} - {at:.3f}D, 2)" for axis, at in zip(axes, centre, strict=True)] for centre in centres]
+    distances = F.expr(f"array({', '.join(' + '.join(terms) for terms in squares)})")
+    return F.array_position(distances, F.array_min(distances)) - 1
+
+
+def _starting_centres(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """The tightest of a few k-means++ clusterings; it has fewer centres if there are fewer distinct points."""
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def clustering() -> np.ndarray:
+        centres = points[[random.integers(len(points))]]
+        while len(centres) < count and (gaps := squared_distances(centres).min(axis=1)).any():
+            centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
+        nearest = None
+        while not np.array_equal(nearest, nearest := squared_distances(centres).argmin(axis=1)):
+            for number in np.unique(nearest):
+                centres[number] = points[nearest == number].mean(axis=0)
+        return centres
+
+    return min((clustering() for _ in range(_STARTS)), key=lambda centres: squared_distances(centres).min(axis=1).sum())

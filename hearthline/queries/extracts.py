@@ -23,7 +23,7 @@ def parse_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
         "latitude",
         "longitude",
     ]
-    lines = read_table(spark, data_dir, "extract_lines", spread=True)
+    lines = read_table(spark, data_dir, "extract_lines")
     return extract_audits.parse_lines(lines, read_table(spark, data_dir, "extract_files"), fields)
 
 

@@ -4,10 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from hearthline.schema import CONTACT_COLUMNS, DATE_COLUMNS, NUMBER_COLUMNS
-from hearthline.sources import filesystem
-
-_BYTES_WORTH_A_TASK = 300 << 10
-_SMALL_FILE_BYTES = 16 << 20
 
 _RECORD_IDENTITY = ("row_id", "extract_month", "listing_key", "property_type", "county_or_parish")
 
@@ -65,36 +61,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, *, as_stored: bool = False, spread: bool = False
-) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, *, as_stored: bool = False) -> DataFrame:
     """A table's declared columns, for which no job has to find out the schema.
 
     ``as_stored`` gives the columns it really has instead, for jobs that check them or pass unknown ones on.
-    ``spread`` is for jobs that do much work per row: a table that is one small file, and would keep only
-    one core busy, is then dealt out to the others. Larger tables are never shuffled for this.
     """
-    path = table_path(data_dir, name)
-    rows = (spark.read if as_stored else spark.read.schema(table_schema(name))).parquet(path)
-    return _spread_if_small(rows, path) if spread else rows
+    return (spark.read if as_stored else spark.read.schema(table_schema(name))).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None, spread: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream: the rows it has now, then those of every file added to its folder."""
     reader = spark.readStream.schema(table_schema(name))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    rows = reader.parquet(table_path(data_dir, f"{{{name}}}"))
-    return _spread_if_small(rows, table_path(data_dir, name)) if spread else rows
-
-
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    file = filesystem.status(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, file.size // _BYTES_WORTH_A_TASK)
-    if file.is_folder or file.size >= _SMALL_FILE_BYTES or tasks <= 1:
-        return rows
-    return rows.repartition(tasks, rows.columns[0])
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -78,6 +78,31 @@ def test_submarkets_are_tight_and_settled(spark, sample_tables):
     assert sum(row.sold_records for row in models.submarket_profiles(spark, data_dir).collect()) == len(sold)
 
 
+def test_submarkets_do_not_depend_on_partitioning(spark, sample_tables):
+    homes, _ = load_analysis_set(spark, sample_tables("0.01"), ["row_id", *submarkets.TRAITS])
+    layouts = homes, homes.repartition(3), homes.repartition(11, "row_id")
+    first, *others = (sorted(tuples(submarkets.with_submarket(each), "row_id", "submarket")) for each in layouts)
+    assert others == [first, first]
+
+
+def test_each_of_many_subtypes_has_its_own_price_level(spark):
+    prices = {f"Type {number}": 100_000 * 1.1**number for number in range(30)}
+    changes = [{"property_sub_type": name, "close_price": str(price)} for name, price in prices.items()]
+    homes = measured(spark, *changes * 60)
+    estimated = fit_price_model(homes).predict(measured(spark, *changes), "estimate")
+    assert dict(tuples(estimated, "property_sub_type", "estimate")) == pytest.approx(prices, rel=0.08)
+
+
+def test_the_roc_area_is_the_share_of_rightly_ranked_pairs(spark, either_plan):
+    chance = np.random.default_rng(3)
+    probabilities, is_above = 0.5 + chance.integers(0, 150, 400) * 1e-9, chance.random(400) < 0.4
+    scored = literal_table(
+        spark, zip(probabilities.tolist(), is_above.tolist()), "probability double, above_list boolean"
+    )
+    pairwise = (1 + np.sign(probabilities[is_above, None] - probabilities[~is_above]).mean()) / 2
+    assert ranking_quality(scored).first().roc_area == pytest.approx(pairwise, abs=1e-12)
+
+
 def test_the_forecast_beats_repeating_december(spark, sample_tables):
     every = as_pandas(load_measured_sales(spark, sample_tables("0.1")))
     forecast = as_pandas(models.forecast_county_sales(spark, sample_tables("0.1")))

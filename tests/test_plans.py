@@ -12,7 +12,7 @@ QUERIES = catalogue()
 
 @pytest.fixture
 def plan_of(spark, sample_tables, capsys):
-    return lambda name: physical_plan(QUERIES[name](spark, sample_tables("0.001")), capsys)
+    return lambda name: physical_plan(QUERIES[name](spark, sample_tables("0.1")), capsys)
 
 
 @pytest.mark.parametrize(
@@ -49,6 +49,11 @@ def test_sales_are_never_broadcast_to_one_another(plan_of):
     assert "Broadcast" not in plan_of("comparable_sales")
 
 
+@pytest.mark.parametrize("name", ["approx_numeric_distribution", "approx_segment_medians"])
+def test_sketches_leave_the_scan_all_its_tasks(plan_of, name):
+    assert not re.search(r"Coalesce \d", plan_of(name))
+
+
 def test_top_rows_are_cut_before_they_are_shuffled(plan_of):
     assert "TakeOrderedAndProject" in plan_of("complete_feature_sample")
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("top_offices_by_county"))
