@@ -15,6 +15,7 @@ from hearthline.plans.outliers import run_outliers
 from hearthline.plans.profile import run_profile
 from hearthline.plans.rates import run_rates
 from hearthline.queries import catalogue
+from hearthline.schema import LISTING, SOLD
 from hearthline.session import build_session
 from hearthline.sources.extracts import DEFAULT_FEED, Feed, month_range
 from hearthline.storage.releases import new_release
@@ -48,9 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--first-month", default=DEFAULT_FEED.months[0], help="as yyyyMM (default: %(default)s)")
     feed.add_argument("--last-month", default=DEFAULT_FEED.months[-1], help="as yyyyMM (default: %(default)s)")
     feed.add_argument("--file-prefix", default="", help="what file names have in front of Listing or Sold")
-    feed.add_argument("--snake-case", action="store_true", help="read a header such as ClosePrice as close_price")
+    feed.add_argument("--snake-case", action="store_true", help="the feed spells close_price as ClosePrice")
     dates = argparse.ArgumentParser(add_help=False)
     dates.add_argument("--date-format", action="append", default=[], help="a further date pattern, e.g. MM/dd/yyyy")
+    plain = argparse.ArgumentParser(add_help=False)
+    plain.add_argument("--input", help="start from the sales in this headed CSV, not from the stage before")
 
     parser = argparse.ArgumentParser(prog="hearthline", description="Residential market analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -72,29 +75,26 @@ def _parser() -> argparse.ArgumentParser:
         [feed, data],
         lambda spark, given: run_profile(spark, given.extracts, given.data, _feed(given)),
     )
-    command(
-        "rates",
-        "add the monthly mortgage rate, if every row has one",
-        [data, series, dates],
-        lambda spark, given: run_rates(spark, given.data, given.rates, given.output, date_formats=given.date_format),
-    ).add_argument("--output", help="publish here instead of in the data folder")
+    rates = command("rates", "add the monthly mortgage rate, if every row has one", [data, plain, series, dates], _rate)
+    rates.add_argument("--listings", help="start from the listings in this headed CSV")
+    rates.add_argument("--output", help="publish here instead of in the data folder")
     command(
         "clean",
         "type and flag the sales, and remove impossible ones",
-        [data, dates],
-        lambda spark, given: run_clean(spark, given.data, given.date_format, given.currency),
+        [data, plain, dates],
+        lambda spark, given: run_clean(spark, given.data, given.date_format, given.currency, given.input),
     ).add_argument("--currency", action="store_true", help="read text such as $1,200 as a number")
     command(
         "features",
         "add market metrics and the school district",
-        [data, layer],
-        lambda spark, given: run_features(spark, given.data, given.districts),
+        [data, plain, layer],
+        lambda spark, given: run_features(spark, given.data, given.districts, given.input),
     )
     command(
         "outliers",
         "flag outliers and publish the analysis dataset",
-        [data],
-        lambda spark, given: run_outliers(spark, given.data),
+        [data, plain],
+        lambda spark, given: run_outliers(spark, given.data, input_csv=given.input),
     )
     chain = command("chain", "run all six stages", [feed, series, layer, data, dates], _run_chain)
     chain.add_argument("--resume", action="store_true", help="reuse the stages that have finished")
@@ -109,6 +109,11 @@ def _feed(given: argparse.Namespace) -> Feed:
     return Feed(month_range(given.first_month, given.last_month), given.file_prefix, given.snake_case)
 
 
+def _rate(spark: SparkSession, given: argparse.Namespace) -> None:
+    csv_paths = {dataset: path for dataset, path in ((SOLD, given.input), (LISTING, given.listings)) if path}
+    run_rates(spark, given.data, given.rates, given.output, date_formats=given.date_format, input_csvs=csv_paths)
+
+
 def _run_chain(spark: SparkSession, given: argparse.Namespace) -> None:
     inputs = ChainInputs(given.extracts, given.rates, given.districts, _feed(given), date_formats=given.date_format)
     run_chain(spark, inputs, given.data, resume=given.resume)

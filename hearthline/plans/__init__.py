@@ -1,5 +1,6 @@
 """The batch jobs: six preparation stages, the chain that runs them, and upkeep of stored tables.
 
-Every stage takes the same data folder. It reads the datasets that earlier stages have published there
-and publishes its own, as Parquet for the next stage and as headed CSV, together with its reports.
+Every stage takes the same data folder. It reads the datasets that earlier stages have published there, or
+a plain ``input_csv`` in their place, and publishes its own at fixed paths: as Parquet for the next stage, and as
+headed CSV under the feed's column names, together with its reports.
 """

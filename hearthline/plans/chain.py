@@ -9,11 +9,12 @@ from pyspark.sql import SparkSession
 from hearthline.operators.rates import RateGapError
 from hearthline.plans.clean import run_clean
 from hearthline.plans.datasets import ANALYSIS, BUILT_FROM, CLEANED, ENRICHED, PROFILED, RATED, RESIDENTIAL
+from hearthline.plans.delivery import Delivery
 from hearthline.plans.features import run_features
-from hearthline.plans.ingest import run_ingest
+from hearthline.plans.ingest import ingest_delivery
 from hearthline.plans.outliers import run_outliers
-from hearthline.plans.profile import run_profile
-from hearthline.plans.rates import run_rates
+from hearthline.plans.profile import profile_delivery
+from hearthline.plans.rates import rates_are_settled, run_rates
 from hearthline.schema import DATASETS, SOLD
 from hearthline.sources.extracts import DEFAULT_FEED, Feed
 
@@ -32,6 +33,26 @@ STAGE_OUTPUTS = {
 }
 STAGE_INPUTS = {"rates": RESIDENTIAL[SOLD], "clean": RATED[SOLD], "features": CLEANED, "outliers": ENRICHED}
 
+# Every CSV output, by the folder under the data folder in which each run leaves it as ``<name>.csv``.
+CSV_OUTPUTS = {
+    "ingest": ("residential_listings", "residential_sales", "row_counts"),
+    "profile": (
+        "column_types",
+        "property_types",
+        "filter_summary",
+        "null_counts",
+        "mostly_null_columns",
+        "numeric_distribution",
+        "profiled_sales",
+    ),
+    "rates/monthly": ("monthly_mortgage_rates",),
+    "rates/sold": ("rated_sales",),
+    "rates/listing": ("rated_listings",),
+    "clean": ("date_consistency", "geographic_quality", "cleaning_summary", "typed_nulls", "cleaned_sales"),
+    "features": ("enriched_sales", "complete_sample", "county_summary", "metric_completeness", "district_mapping"),
+    "outliers": ("iqr_thresholds", "before_and_after", "flagged_sales", "analysis_sales"),
+}
+
 
 @dataclass(frozen=True)
 class ChainInputs:
@@ -65,25 +86,27 @@ def run_chain(
     With ``resume``, a stage is reused if it has a published output that was computed from the current
     output of the stage before it. The raw inputs are then taken to be unchanged.
     """
+    delivery = Delivery(spark, inputs.extract_dir, inputs.feed)
     jobs = {
-        "ingest": lambda: run_ingest(spark, inputs.extract_dir, folder, inputs.feed, inputs.datasets),
-        "profile": lambda: run_profile(spark, inputs.extract_dir, folder, inputs.feed),
+        "ingest": lambda: ingest_delivery(delivery, folder, inputs.datasets),
+        "profile": lambda: profile_delivery(delivery, folder),
         "rates": lambda: _run_rates_for_sales(spark, inputs, folder),
         "clean": lambda: run_clean(spark, folder, inputs.date_formats),
         "features": lambda: run_features(spark, folder, inputs.layer_path),
         "outliers": lambda: run_outliers(spark, folder),
     }
     statuses = dict.fromkeys(stages, NOT_RUN)
-    for stage in stages:
-        if resume and _is_finished(spark, folder, stage):
-            statuses[stage] = REUSED
-        else:
-            try:
-                jobs[stage]()
-            except Exception as reason:
-                raise ChainError(stage, reason, statuses | {stage: FAILED}) from reason
-            statuses[stage] = DONE
-        logger.info("Stage %s: %s", stage, statuses[stage])
+    with delivery:
+        for stage in stages:
+            if resume and _is_finished(spark, folder, stage, inputs.datasets):
+                statuses[stage] = REUSED
+            else:
+                try:
+                    jobs[stage]()
+                except Exception as reason:
+                    raise ChainError(stage, reason, statuses | {stage: FAILED}) from reason
+                statuses[stage] = DONE
+            logger.info("Stage %s: %s", stage, statuses[stage])
     return statuses
 
 
@@ -97,7 +120,9 @@ def _run_rates_for_sales(spark: SparkSession, inputs: ChainInputs, folder: str)
         logger.warning("The rated listings were not published: %s", gap)
 
 
-def _is_finished(spark: SparkSession, folder: str, stage: str) -> bool:
+def _is_finished(spark: SparkSession, folder: str, stage: str, datasets: Sequence[str]) -> bool:
+    if stage == "rates" and not rates_are_settled(spark, folder, datasets):
+        return False
     output = STAGE_OUTPUTS[stage].current_release(spark, folder)
     if output is None or stage not in STAGE_INPUTS:
         return output is not None

@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.operators.extract_audits import require_complete_extracts
 from hearthline.operators.residential import is_residential, residential
-from hearthline.operators.shaping import require_columns
-from hearthline.plans.datasets import RESIDENTIAL
+from hearthline.plans.datasets import HEADERS, RESIDENTIAL
+from hearthline.plans.delivery import Delivery
 from hearthline.plans.outputs import export, side_by_side
 from hearthline.schema import DATASETS, SOLD
-from hearthline.sources.extracts import DEFAULT_FEED, Extract, Feed, find_extracts, read_extracts
+from hearthline.sources.extracts import DEFAULT_FEED, Feed
 from hearthline.sources.literals import literal_table
 from hearthline.storage.releases import Release
 
@@ -36,27 +36,33 @@ def run_ingest(
     A missing month is logged and skipped, and a column that a file lacks is null, unless ``strict`` is
     set. A dataset without any file always fails.
     """
-    chosen = {dataset: find_extracts(spark, extract_dir, dataset, feed) for dataset in datasets}
-    if strict:
-        require_complete_extracts([extract for extracts in chosen.values() for extract in extracts], datasets, feed)
+    with Delivery(spark, extract_dir, feed) as delivery:
+        if strict:
+            require_complete_extracts([each for name in datasets for each in delivery.extracts(name)], datasets, feed)
+        return ingest_delivery(delivery, folder, datasets)
+
+
+def ingest_delivery(delivery: Delivery, folder: str, datasets: Sequence[str] = DATASETS) -> Release:
+    """:func:`run_ingest` on files whose parsed records another stage may go on to use."""
+    spark = delivery.spark
+    headers = {name: header for dataset in datasets for name, header in delivery.headers(dataset).items()}
     with RESIDENTIAL[SOLD].new_release(spark, folder) as release:
-        audits = side_by_side(spark, *[partial(_load, release, *each) for each in chosen.items()])
+        release.details[HEADERS] = headers
+        audits = side_by_side(spark, *[partial(_load, release, delivery, dataset) for dataset in datasets])
         report = literal_table(spark, [row for audit in audits for row in audit], ROW_COUNTS_SCHEMA)
-        names = [RESIDENTIAL[dataset].name for dataset in datasets]
-        outputs = {name: partial(release.read_table, name) for name in names}
-        export(release, outputs | {ROW_COUNTS: lambda: report.coalesce(1)})
+        release.write_csv(ROW_COUNTS, report.coalesce(1))
     return release
 
 
-def _load(release: Release, dataset: str, extracts: Sequence[Extract]) -> list[tuple]:
-    """Store one dataset and return its audit rows, which are counted during that single read of the files."""
-    records = read_extracts(release.spark, extracts)
-    require_columns(records, ["property_type"], f"Every {dataset} extract")
-    months = [extract.month for extract in extracts]
-    per_month = [F.count_if(F.col("extract_month") == month).alias(month) for month in months]
-    observation = Observation()
-    counted = records.observe(observation, F.count_if(is_residential()).alias("kept"), *per_month)
-    release.write_table(RESIDENTIAL[dataset].name, residential(counted))
-    counts = observation.get
-    total = sum(counts[month] for month in months)
-    return [(dataset, month, counts[month], total, counts["kept"]) for month in months]
+def _load(release: Release, delivery: Delivery, dataset: str) -> list[tuple]:
+    """Write one dataset as a table and as CSV, and return its audit rows."""
+    records, name = delivery.records(dataset), RESIDENTIAL[dataset].name
+    counts, *_ = side_by_side(
+        release.spark,
+        records.groupBy("extract_month").agg(F.count("*"), F.count_if(is_residential())).collect,
+        lambda: release.write_table(name, residential(records)),
+        lambda: export(release, {name: lambda: residential(records)}, {}),
+    )
+    read, kept = {month: rows for month, rows, _ in counts}, sum(rows for *_, rows in counts)
+    months = [extract.month for extract in delivery.extracts(dataset)]
+    return [(dataset, month, read.get(month, 0), sum(read.values()), kept) for month in months]

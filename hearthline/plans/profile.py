@@ -4,14 +4,14 @@ from pyspark.sql import SparkSession
 
 from hearthline.operators import profiling
 from hearthline.operators.residential import reads_as_residential
-from hearthline.operators.shaping import require_columns, with_types
-from hearthline.plans.datasets import PROFILED
-from hearthline.plans.outputs import export, log_report, side_by_side
+from hearthline.operators.shaping import with_types
+from hearthline.plans.datasets import HEADERS, PROFILED
+from hearthline.plans.delivery import Delivery
+from hearthline.plans.outputs import export, log_report
 from hearthline.scaling.checkpoints import checkpoint
 from hearthline.schema import SOLD
-from hearthline.sources.extracts import DEFAULT_FEED, Feed, find_extracts, read_extracts
+from hearthline.sources.extracts import DEFAULT_FEED, Feed
 from hearthline.storage.releases import Release
-from hearthline.storage.scratch import scratch_table
 
 
 def run_profile(spark: SparkSession, extract_dir: str, folder: str, feed: Feed = DEFAULT_FEED) -> Release:
@@ -19,17 +19,18 @@ def run_profile(spark: SparkSession, extract_dir: str, folder: str, feed: Feed =
 
     Case and padding of the property type are ignored here, and money text is read as a number.
     """
-    raw = read_extracts(spark, find_extracts(spark, extract_dir, SOLD, feed))
-    require_columns(raw, ["property_type"], "Every sold extract")
-    with scratch_table(raw) as records, PROFILED.new_release(spark, folder) as release:
-        typed = with_types(records.where(reads_as_residential()), (), profiling.DISTRIBUTION_FIELDS, currency=True)
-        kept, columns = side_by_side(
-            spark,
-            lambda: release.write_table(PROFILED.name, typed),
-            lambda: checkpoint(profiling.column_profile(records, reads_as_residential())),
-        )
-        outputs = {
-            PROFILED.name: lambda: kept,
+    with Delivery(spark, extract_dir, feed) as delivery:
+        return profile_delivery(delivery, folder)
+
+
+def profile_delivery(delivery: Delivery, folder: str) -> Release:
+    """:func:`run_profile` on files that another stage may have parsed already."""
+    records = delivery.records(SOLD)
+    kept = with_types(records.where(reads_as_residential()), (), profiling.DISTRIBUTION_FIELDS, currency=True)
+    columns = checkpoint(profiling.column_profile(records, reads_as_residential()))
+    with PROFILED.new_release(delivery.spark, folder) as release:
+        release.details[HEADERS] = delivery.headers(SOLD)
+        reports = {
             "column_types": lambda: profiling.column_types(columns),
             "property_types": lambda: profiling.category_frequency(records).orderBy("frequency_rank"),
             "filter_summary": lambda: profiling.filter_summary(records),
@@ -37,6 +38,6 @@ def run_profile(spark: SparkSession, extract_dir: str, folder: str, feed: Feed =
             "mostly_null_columns": lambda: profiling.mostly_null_columns(columns),
             "numeric_distribution": lambda: profiling.distribution_summary(kept),
         }
-        export(release, outputs)
+        export(release, {PROFILED.name: lambda: kept}, reports)
     log_report("Columns with the most nulls", profiling.top_null_columns(columns))
     return release

@@ -1,5 +1,6 @@
 """Jobs that keep stored sales up to date between full runs, and hand records back to their source."""
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,8 @@ def sync_sold_months(table: MonthlyTable, extract_dir: str, feed: Feed = DEFAULT
 
 
 def _fingerprint(extract: Extract) -> dict:
-    status = extract.csv.status
-    return {"file_name": extract.file_name, "size": status.size, "modified_ms": status.modified_ms}
+    parts = [(part.name, part.status.size, part.status.modified_ms) for part in extract.csv.parts]
+    return {"file_name": extract.file_name, "parts": hashlib.sha256(repr(parts).encode()).hexdigest()}
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def _latest_versions(records: DataFrame) -> DataFrame:
 
 
 def export_sales(sold_records: DataFrame, location: str) -> Release:
-    """Publish the records, without contact columns, as CSV that replaces any earlier export."""
+    """Publish the records, without contact columns, as ``<location>/sales.csv``, in place of an earlier export."""
     with new_release(sold_records.sparkSession, location) as release:
         release.write_csv(EXPORTED_SALES, drop_contact_columns(sold_records))
     return release

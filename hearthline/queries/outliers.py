@@ -8,8 +8,8 @@ from hearthline.operators.cleaning import cleaned_sales, with_quality_flags
 from hearthline.operators.districts import with_district
 from hearthline.operators.outliers import OUTLIER_FIELDS
 from hearthline.operators.rates import with_monthly_rate
-from hearthline.plans.datasets import ENRICHED
-from hearthline.plans.outliers import FLAGGED_SALES, run_outliers
+from hearthline.plans.datasets import ENRICHED, FLAGGED
+from hearthline.plans.outliers import run_outliers
 from hearthline.queries.inputs import load_analysis_set, load_districts, load_rates, load_sales, load_whole_records
 from hearthline.scaling.checkpoints import snapshot
 from hearthline.schema import RATE
@@ -34,7 +34,7 @@ def flag_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the outlier stage on the cleaned sales and return every sale's flags."""
     folder = work_folder(spark, "outliers")
     ENRICHED.publish(with_quality_flags(cleaned_sales(load_whole_records(spark, data_dir))), folder)
-    return run_outliers(spark, folder).read_table(FLAGGED_SALES).select("row_id", *OUTLIER_FIELDS, *_FLAGS)
+    return run_outliers(spark, folder).read_table(FLAGGED.name).select("row_id", *OUTLIER_FIELDS, *_FLAGS)
 
 
 def county_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

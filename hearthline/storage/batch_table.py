@@ -1,53 +1,98 @@
 """A Parquet table that grows batch by batch, each batch arriving whole and only once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthline.storage.releases import Release, current_release, new_release, require_release
+from hearthline.scaling.joins import Dimension
+from hearthline.storage.increments import Increments
+from hearthline.storage.releases import Release
 
 _ROWS = "rows"
+_BUCKET = "_bucket"
+_BUCKETS = 1 << 20
+# Keys from more buckets than this touch nearly every page, so listing them would not shorten the scan.
+_MAX_LISTED_BUCKETS = 4096
 
 
-@dataclass(frozen=True)
 class BatchTable:
-    """The batches published at ``location``, by a single writer.
+    """The batches published at ``location``, by a single writer, in at most ``max_parts`` parts.
 
-    Without ``combine`` the table is their union. With it the table is keyed: ``combine`` reduces rows to
-    one per key, and must give the same result however they are split into batches. An upsert then costs
-    only as much as its batch, and the table is rewritten once ``max_parts`` batches have gathered.
+    Without ``combine`` the table is their union. With it the table is keyed: ``combine`` reduces rows to one per
+    key, and must give the same result however they are split into batches. A batch costs about its own size: when
+    there are too many parts the youngest are folded into one, which takes in an older part only once it is as large.
+    With ``clustered_by``, parts are sorted by a hash of that column, for :meth:`read_matching`.
     """
 
-    spark: SparkSession
-    location: str
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    max_parts: int = 16
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        max_parts: int = 16,
+        clustered_by: str | None = None,
+    ) -> None:
+        self.spark, self.combine, self.max_parts, self.clustered_by = spark, combine, max_parts, clustered_by
+        self._increments = Increments(spark, location)
 
     def exists(self) -> bool:
         """Whether any batch has been published."""
-        return current_release(self.spark, self.location) is not None
+        return self._increments.newest() is not None
+
+    def parts(self) -> list[int]:
+        """The numbers of the increments that hold the table's rows."""
+        return self._increments.require_newest().details["parts"]
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        current = require_release(self.spark, self.location)
-        rows = self._parts(current)
-        return self.combine(rows) if self.combine and len(current.details["parts"]) > 1 else rows
+        return self._read_where(F.lit(True))
+
+    def read_matching(self, others: DataFrame) -> DataFrame:
+        """The rows whose ``clustered_by`` value occurs in ``others``. For few values, only their pages are read."""
+        keys = Dimension.measure(others.select(self.clustered_by).distinct(), [self.clustered_by])
+        buckets = [str(bucket) for bucket, in keys.frame.select(self._bucket()).take(_MAX_LISTED_BUCKETS + 1)]
+        is_listed = F.expr(f"{_BUCKET} IN ({', '.join(buckets or ['NULL'])})")
+        candidates = self._read_where(is_listed) if len(buckets) <= _MAX_LISTED_BUCKETS else self.read()
+        return keys.attach(candidates, "left_semi")
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         """Add a batch and return True, unless its ``batch_id`` shows that it has been added before."""
-        current = current_release(self.spark, self.location)
+        current = self._increments.newest()
         parts, last_id = (current.details["parts"], current.details["batch_id"]) if current else ([], -1)
         if batch_id is not None and batch_id <= last_id:
             return False
-        if self.combine and len(parts) >= self.max_parts:
-            rows, parts = rows.unionByName(self._parts(current)), []
-        with new_release(self.spark, self.location) as release:
-            release.write_table(_ROWS, self.combine(rows) if self.combine else rows)
-            release.details["parts"] = [*parts, release.number]
-            release.details["batch_id"] = last_id if batch_id is None else batch_id
+        kept = _unfolded(parts) if len(parts) >= self.max_parts else parts
+        if folded := parts[len(kept) :]:
+            rows = rows.unionByName(self._rows_of(current, folded).drop(_BUCKET))
+        rows = self.combine(rows) if self.combine else rows
+        if self.clustered_by:
+            rows = rows.withColumn(_BUCKET, self._bucket())
+            rows = (rows.hint("rebalance", _BUCKET) if folded else rows).sortWithinPartitions(_BUCKET)
+        with self._increments.add() as (number, release):
+            release.write_table(_ROWS, rows)
+            release.details |= {"parts": [*kept, number], "batch_id": last_id if batch_id is None else batch_id}
+        if folded:
+            # The parts that were folded just now stay until the next fold, for readers that are still at work.
+            self._increments.discard_own_except([*parts, number])
         return True
 
-    def _parts(self, current: Release) -> DataFrame:
-        paths = [Release(self.spark, self.location, number).table_path(_ROWS) for number in current.details["parts"]]
+    def _read_where(self, condition: Column) -> DataFrame:
+        current = self._increments.require_newest()
+        rows = self._rows_of(current, current.details["parts"]).where(condition).drop(_BUCKET)
+        return self.combine(rows) if self.combine and len(current.details["parts"]) > 1 else rows
+
+    def _rows_of(self, current: Release, parts: list[int]) -> DataFrame:
+        paths = [Release(self.spark, self._increments.path(number)).table_path(_ROWS) for number in parts]
         return self.spark.read.schema(current.table_schema(_ROWS)).parquet(*paths)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.clustered_by), F.lit(_BUCKETS)).cast("int")
+
+
+def _unfolded(parts: list[int]) -> list[int]:
+    """The oldest of ``parts``, which a fold leaves alone. A part holds the batches since the part before it."""
+    bounds, kept = [0, *parts], len(parts) - 1
+    while kept and bounds[kept] - bounds[kept - 1] <= parts[-1] + 1 - bounds[kept]:
+        kept -= 1
+    return parts[:kept]

@@ -9,40 +9,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.operators.shaping import union_by_name
-from hearthline.storage.releases import current_release, new_release, published_release, require_release
+from hearthline.storage.increments import Increments
+from hearthline.storage.releases import require_release
 
 _ROWS = "rows"
 
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """Records by ``extract_month``. Each release says which release holds the rows of each month."""
+    """Records by ``extract_month``. Each increment says which increment holds the rows of each month."""
 
     spark: SparkSession
     location: str
 
+    @property
+    def _increments(self) -> Increments:
+        return Increments(self.spark, self.location)
+
     def sources(self) -> dict[str, Any]:
         """For each stored month, the description of its source that was given to :meth:`replace_months`."""
-        current = current_release(self.spark, self.location)
+        current = self._increments.newest()
         return current.details["sources"] if current else {}
 
     def read(self) -> DataFrame:
         """The current rows of all months, with columns aligned by name."""
-        current = require_release(self.spark, self.location)
+        current = self._increments.require_newest()
         months_in = defaultdict(list)
         for month, number in current.details["held_in"].items():
             months_in[number].append(month)
         parts = []
         for number, months in sorted(months_in.items()):
-            holder = published_release(self.spark, self.location, number)
+            holder = require_release(self.spark, self._increments.path(number))
             parts.append(holder.read_table(_ROWS).where(F.col("extract_month").isin(months)))
         return union_by_name(parts)
 
     def replace_months(self, rows: DataFrame, sources: Mapping[str, Any]) -> None:
         """Make ``rows`` the whole content of the months in ``sources``; a month without rows is emptied."""
-        current = current_release(self.spark, self.location)
+        current = self._increments.newest()
         earlier = current.details if current else {"sources": {}, "held_in": {}}
-        with new_release(self.spark, self.location) as release:
+        with self._increments.add() as (number, release):
             release.write_table(_ROWS, rows, partition_by="extract_month")
             release.details["sources"] = {**earlier["sources"], **sources}
-            release.details["held_in"] = {**earlier["held_in"], **dict.fromkeys(sources, release.number)}
+            release.details["held_in"] = {**earlier["held_in"], **dict.fromkeys(sources, number)}

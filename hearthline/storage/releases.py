@@ -1,20 +1,25 @@
-"""Publishing by numbered releases.
+"""Publishing outputs at fixed paths.
 
-Spark's overwrite mode removes the old output before the new one exists, so a failed job leaves nothing.
-Here every run writes a folder of its own under the output's location, and marks it as published as its
-last step. Readers take the newest marked folder, so a rerun replaces the output at a single moment and
-an interrupted run is never seen. Earlier releases are left for the owner's retention policy.
+Spark's overwrite mode removes the old output before the new one exists, so a failed job leaves nothing. Here a run
+writes all its outputs to a draft folder. Only when that is complete does each part take its numbered place under
+the output's fixed path, replacing the earlier part of that number. Nothing is removed and nothing piles up: where an
+earlier run wrote more parts, the surplus ones are replaced by parts without rows.
 """
 
+import csv
+import io
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthline.errors import MissingInputError
@@ -22,31 +27,27 @@ from hearthline.sources import filesystem
 from hearthline.sources.csv_files import read_csv
 
 MARKER = "_PUBLISHED"
-# A CSV part with quoted line breaks is read by one task, so parts are kept to a modest size.
+# Most readers give a CSV part with quoted line breaks to one task, so parts are kept to a modest size.
 CSV_ROWS_PER_PART = 500_000
 
-_RELEASE_NAME = re.compile(r"release-(\d+)")
+_PART_NAME = re.compile(r"part-\d{6,}\.(csv|parquet)")
 
 
-@dataclass(frozen=True)
+@dataclass
 class Release:
-    """One version of an output: a folder of Parquet tables and CSV exports, with JSON ``details``."""
+    """What one run of a job wrote: a folder of Parquet tables and CSV exports, with JSON ``details``."""
 
     spark: SparkSession
-    location: str
-    number: int
-    details: dict[str, Any] = field(default_factory=dict)
+    path: str
+    details: dict[str, Any] = field(default_factory=lambda: {"identity": uuid.uuid4().hex})
+    # For each folder that this run has written, a way to make a part of it without rows.
+    blank_parts: dict[str, Callable[[], bytes]] = field(default_factory=dict)
 
     @property
     def identity(self) -> str:
-        """Tells the release from any other, even one of the same number after its location was emptied."""
+        """Tells the release from any other, also from an earlier one at the same path."""
         return self.details["identity"]
 
-    @property
-    def path(self) -> str:
-        """The release's folder."""
-        return f"{self.location}/release-{self.number:06d}"
-
     def table_path(self, name: str) -> str:
         """The folder of the Parquet table ``name``."""
         return f"{self.path}/{name}.parquet"
@@ -56,9 +57,10 @@ class Release:
         return f"{self.path}/{name}.csv"
 
     def write_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store ``rows`` as Parquet and return the stored table."""
+        """Store ``rows`` as Parquet and return the stored table, which can be read until the release is published."""
         rows.write.parquet(self.table_path(name), partitionBy=partition_by)
         self.details.setdefault("schemas", {})[name] = rows.schema.jsonValue()
+        self.blank_parts[f"{name}.parquet"] = partial(_blank_table, rows.schema)
         return self.read_table(name)
 
     def table_schema(self, name: str) -> StructType:
@@ -83,40 +85,44 @@ class Release:
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
+        self.blank_parts[f"{name}.csv"] = partial(_header_line, rows.columns)
 
     def read_csv(self, name: str) -> DataFrame:
         """The CSV export ``name``, as text columns."""
         return read_csv(self.spark, self.csv_path(name))
 
+    def mark_published(self) -> None:
+        """Store the details, from when on :func:`current_release` finds the release."""
+        filesystem.write_note(self.spark, f"{self.path}/{MARKER}", json.dumps(self.details))
+
 
 @contextmanager
 def new_release(spark: SparkSession, location: str) -> Iterator[Release]:
-    """A release to write into. It is published if the block ends normally, and removed if it raises."""
-    number = max(_release_numbers(spark, location), default=0) + 1
-    release = Release(spark, location, number, {"identity": uuid.uuid4().hex})
-    folder = filesystem.NewFolder(spark, release.path)
+    """A release to write into. If the block ends normally, its outputs replace those at ``location``.
+
+    If it raises, they stay as they were. While parts change places, which moves no data, the location counts as
+    unpublished, so that no job builds on a replacement that was cut short. Other files there are never touched.
+    """
+    draft = filesystem.NewFolder(spark, f"{location}/_draft-{uuid.uuid4().hex[:12]}")
+    release = Release(spark, draft.path)
     try:
         yield release
-    except BaseException:
-        folder.discard()
-        raise
-    filesystem.write_note(spark, f"{release.path}/{MARKER}", json.dumps(release.details))
-
-
-def published_release(spark: SparkSession, location: str, number: int) -> Release | None:
-    """The release of this ``number`` at ``location``, if it was published."""
-    marker = f"{Release(spark, location, number).path}/{MARKER}"
-    if not filesystem.exists(spark, marker):
-        return None
-    return Release(spark, location, number, json.loads(filesystem.read_note(spark, marker)))
+        moves = [move for output in release.blank_parts for move in _moves_into_place(release, output, location)]
+        if filesystem.exists(spark, f"{location}/{MARKER}"):
+            filesystem.write_note(spark, f"{location}/{MARKER}", "")
+        for source, target in moves:
+            filesystem.replace(spark, source, target)
+        release.path = location
+        release.mark_published()
+    finally:
+        draft.discard()
 
 
 def current_release(spark: SparkSession, location: str) -> Release | None:
-    """The newest published release at ``location``, if there is one."""
-    for number in sorted(_release_numbers(spark, location), reverse=True):
-        if release := published_release(spark, location, number):
-            return release
-    return None
+    """The release that is published at ``location``, if there is one."""
+    marker = f"{location}/{MARKER}"
+    note = filesystem.read_note(spark, marker) if filesystem.exists(spark, marker) else ""
+    return Release(spark, location, json.loads(note)) if note else None
 
 
 def require_release(spark: SparkSession, location: str) -> Release:
@@ -127,6 +133,28 @@ def require_release(spark: SparkSession, location: str) -> Release:
     return release
 
 
-def _release_numbers(spark: SparkSession, location: str) -> list[int]:
-    matches = map(_RELEASE_NAME.fullmatch, filesystem.list_names(spark, location))
-    return [int(match[1]) for match in matches if match]
+def _moves_into_place(draft: Release, output: str, location: str) -> list[tuple[str, str]]:
+    """Number the parts of one output in the draft, and list the moves that will publish them."""
+    spark, source, target = draft.spark, f"{draft.path}/{output}", f"{location}/{output}"
+    written = [name for name in filesystem.list_names(spark, source) if name.startswith("part-")]
+    parts = [f"part-{number:06d}.{output.rpartition('.')[2]}" for number in range(len(written))]
+    for name, part in zip(written, parts, strict=True):
+        filesystem.replace(spark, f"{source}/{name}", f"{source}/{part}")
+    if not filesystem.exists(spark, target):
+        return [(source, target)]
+    for surplus in sorted(set(filter(_PART_NAME.fullmatch, filesystem.list_names(spark, target))) - set(parts)):
+        filesystem.write_file(spark, f"{source}/{surplus}", draft.blank_parts[output]())
+        parts.append(surplus)
+    return [(f"{source}/{part}", f"{target}/{part}") for part in parts]
+
+
+def _blank_table(schema: StructType) -> bytes:
+    content = io.BytesIO()
+    pq.write_table(to_arrow_schema(schema).empty_table(), content)
+    return content.getvalue()
+
+
+def _header_line(names: list[str]) -> bytes:
+    content = io.StringIO()
+    csv.writer(content, lineterminator="\n").writerow(names)
+    return content.getvalue().encode()

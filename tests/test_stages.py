@@ -4,21 +4,25 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from hearthline.cli import main
 from hearthline.errors import GateError, MissingColumnsError, MissingInputError
 from hearthline.operators.cleaning import cleaned_sales
 from hearthline.operators.rates import RateGapError, monthly_rates
-from hearthline.plans.chain import ChainError, ChainInputs, run_chain
+from hearthline.plans.chain import CSV_OUTPUTS, ChainError, ChainInputs, run_chain
 from hearthline.plans.clean import run_clean
-from hearthline.plans.datasets import ANALYSIS, CLEANED, ENRICHED, RATED
+from hearthline.plans.datasets import ANALYSIS, CLEANED, ENRICHED, RATED, StageInput
 from hearthline.plans.features import run_features
+from hearthline.plans.headers import camel_case
 from hearthline.plans.outliers import run_outliers
 from hearthline.plans.profile import run_profile
 from hearthline.plans.rates import publish_rated, run_rates
 from hearthline.schema import LISTING, SOLD
 from hearthline.sources.literals import literal_table
 from hearthline.sources.tables import TABLE_COLUMNS
+from hearthline.storage.releases import Release
 from tests.awkward_tables import collection, csv_line, in_mercator, polygon, square
 from tests.support import sales, table, tuples
 
@@ -38,9 +42,9 @@ def write_extract(path, header, records):
 
 
 def exported(folder, name):
-    """The rows of the newest CSV output ``name``, read without the library."""
-    newest = max(Path(folder).rglob(f"{name}.csv"))
-    return [row for part in sorted(newest.glob("part-*")) for row in csv.DictReader(part.read_text().splitlines())]
+    """The rows of the CSV output ``name``, read without the library."""
+    [output] = Path(folder).rglob(f"{name}.csv")
+    return [row for part in sorted(output.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +71,9 @@ def finished(spark, inputs, tmp_path_factory):
 def test_the_chain_writes_all_27_outputs_with_headers(finished):
     outputs = [path for path in Path(finished).rglob("*.csv") if path.is_dir()]
     assert len(outputs) == 27
+    assert set(outputs) == {
+        Path(finished, place, f"{name}.csv") for place in CSV_OUTPUTS for name in CSV_OUTPUTS[place]
+    }
     assert all(min(output.glob("part-*")).read_text()[0].isalpha() for output in outputs)
 
 
@@ -119,7 +126,7 @@ def test_a_stopped_chain_resumes_and_redoes_only_what_is_stale(spark, inputs, fi
     assert sorted(map(str, exported(folder, ANALYSIS.name))) == sorted(map(str, exported(finished, ANALYSIS.name)))
 
 
-def test_resuming_notices_a_new_input_under_an_old_release_number(spark, inputs, tmp_path):
+def test_resuming_notices_a_new_input_at_the_old_path(spark, inputs, tmp_path):
     run_chain(spark, inputs, str(tmp_path), ["ingest", "rates"])
     (tmp_path / "ingest").rename(tmp_path / "archived")
     statuses = run_chain(spark, inputs, str(tmp_path), ["ingest", "rates"], resume=True)
@@ -130,18 +137,78 @@ def test_a_listing_without_a_rate_does_not_stop_the_chain(spark, inputs, tmp_pat
     (tmp_path / "rates.csv").write_text("date,rate\n2024-03-07,7\n")
     only_march = ChainInputs(inputs.extract_dir, str(tmp_path / "rates.csv"), inputs.layer_path)
     assert run_chain(spark, only_march, str(tmp_path), ["ingest", "rates"]) == {"ingest": "done", "rates": "done"}
-    assert sorted(path.name for path in (tmp_path / "rates").iterdir()) == ["monthly", "sold"]
+    assert sorted(path.name for path in (tmp_path / "rates").glob("*/")) == ["monthly", "sold"]
+    assert run_chain(spark, only_march, str(tmp_path), ["ingest", "rates"], resume=True)["rates"] == "reused"
+
+
+def test_a_crash_between_the_two_rated_datasets_resumes_to_all_outputs(spark, inputs, tmp_path, monkeypatch):
+    def write_all_but_the_listings(release, name, rows, write=Release.write_csv):
+        if name == RATED[LISTING].name:
+            raise OSError("made-up failure")
+        write(release, name, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(ChainError, match="made-up failure"):
+        patch.setattr(Release, "write_csv", write_all_but_the_listings)
+        run_chain(spark, inputs, str(tmp_path))
+    assert list(run_chain(spark, inputs, str(tmp_path), resume=True).values()) == ["reused"] * 2 + ["done"] * 4
+    assert len(list(tmp_path.rglob("*.csv/"))) == 27
+
+
+def test_stages_started_from_plain_csv_write_what_the_chain_does_under_the_feeds_names(spark, inputs, tmp_path):
+    header = [*map(camel_case, HEADER), "MLSAreaMajor", "odd.name"]
+    records = [
+        {camel_case(name): text for name, text in sale.items()} | {"odd.name": " x"} for sale in JANUARY + FEBRUARY
+    ]
+    write_extract(tmp_path / "Sold202401.csv", header, records)
+    write_extract(tmp_path / "Listing202401.csv", ["PropertyType", "ListingContractDate"], records)
+    write_extract(tmp_path / "plain.csv", header, [sale for sale in records if sale["PropertyType"] == "Residential"])
+    series, layer = ["--rates", inputs.series_path], ["--districts", inputs.layer_path]
+    assert main(
+        ["chain", "--extracts", str(tmp_path), "--snake-case", *series, *layer, "--data", f"{tmp_path}/chain"]
+    ) == 0
+
+    source = f"{tmp_path}/plain.csv"
+    stages = {
+        "rates": (RATED[SOLD], series),
+        "clean": (CLEANED, []),
+        "features": (ENRICHED, layer),
+        "outliers": (ANALYSIS, []),
+    }
+    for stage, (dataset, options) in stages.items():
+        assert main([stage, "--input", source, "--data", f"{tmp_path}/{stage}", *options]) == 0
+        source, rows = dataset.csv_path(f"{tmp_path}/{stage}"), exported(tmp_path / stage, dataset.name)
+        of_chain = [list(row.items())[2:] for row in exported(tmp_path / "chain", dataset.name)]
+        assert sorted(list(row.items()) for row in rows) == sorted(of_chain)
+    kept = [name for name in header if name not in ("ListAgentEmail", "UnparsedAddress")]
+    assert list(rows[0])[: len(kept)] == kept and rows[0]["odd.name"] == " x"
+    assert {
+        "Year", "Month", "YrMo", "PricePerSqFt", "DistrictName", "ClosePrice_outlier_flag", "year_month"
+    } < set(rows[0])
+
+
+def test_missing_columns_are_named_as_the_feed_spells_them(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("LivingArea,Other\n1,2\n")
+    with pytest.raises(MissingColumnsError, match="ClosePrice, DaysOnMarket$"):
+        run_outliers(spark, str(tmp_path), input_csv=f"{tmp_path}/plain.csv")
+    with pytest.raises(MissingInputError, match="absent.csv"):
+        run_clean(spark, str(tmp_path), input_csv=f"{tmp_path}/absent.csv")
+
+
+def test_the_callers_own_models_still_work_after_the_chain(spark, finished):
+    examples = spark.range(20).selectExpr("id % 2 AS label", "array(double(id % 2)) AS values")
+    examples = examples.withColumn("features", array_to_vector("values"))
+    assert LogisticRegression(maxIter=2).fit(examples).transform(examples).where("prediction = label").count() == 20
 
 
 def test_a_sale_without_a_rate_withholds_both_datasets_and_keeps_the_earlier_ones(spark, tmp_path):
     rates = monthly_rates(literal_table(spark, [("2024-01-04", "6"), ("2024-03-07", "7")], "a string, b string"))
-    covered = table(spark, "sold_records", sales({}))
+    covered = StageInput(table(spark, "sold_records", sales({})))
     with_gaps = table(spark, "sold_records", sales({}, {"close_date": "2024-02-01"}, {"close_date": None}))
     publish_rated({SOLD: covered}, rates, str(tmp_path))
     with pytest.raises(RateGapError, match=r"2 of 3 sold rows have no rate \(2024-02: 1, NaT: 1\)") as gap:
-        publish_rated({SOLD: with_gaps, LISTING: covered}, rates, str(tmp_path))
+        publish_rated({SOLD: StageInput(with_gaps), LISTING: covered}, rates, str(tmp_path))
     assert gap.value.coverage[LISTING].missing_rates == 0
-    assert [str(path.relative_to(tmp_path)) for path in tmp_path.glob("rates/*/*")] == ["rates/sold/release-000001"]
+    assert sorted(path.name for path in tmp_path.glob("rates/*/*/")) == ["rated_sales.csv", "rated_sales.parquet"]
     assert tuples(RATED[SOLD].read(spark, str(tmp_path)), "rate_30yr_fixed") == [(7.0,)]
 
 

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthline.errors import MissingInputError
-from hearthline.plans.upkeep import REJECTED_SALES, CurrentSales, quarantine_sales, sync_sold_months
+from hearthline.plans.upkeep import REJECTED_SALES, CurrentSales, export_sales, quarantine_sales, sync_sold_months
 from hearthline.scaling.ordering import latest_per_key
-from hearthline.sources.filesystem import NewFolder
+from hearthline.sources import filesystem
 from hearthline.sources.literals import literal_table
 from hearthline.storage.batch_table import BatchTable
 from hearthline.storage.monthly_table import MonthlyTable
-from hearthline.storage.releases import new_release, require_release
-from tests.support import sales, table, tuples
+from hearthline.storage.releases import current_release, new_release, require_release
+from tests.support import physical_plan, sales, table, tuples
 
 
 def publish(rows, location):
@@ -38,22 +38,54 @@ def test_a_failed_run_leaves_only_the_earlier_output(spark, tmp_path):
     publish(spark.range(5), str(tmp_path))
     with pytest.raises(Exception, match="made-up failure"):
         publish(failing(spark.range(9), "id"), str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["release-000001"]
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["_PUBLISHED", "rows.parquet"]
     assert require_release(spark, str(tmp_path)).read_table("rows").count() == 5
 
 
+def test_any_reader_gets_each_exported_row_once_and_reruns_take_no_more_room(spark, tmp_path):
+    def files():
+        return {path.relative_to(tmp_path): path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()}
+
+    export_sales(spark.range(0, 90, 1, 3), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("mine")
+    first = files()
+    for rows, parts in ((10, 1), (90, 3)):
+        export_sales(spark.range(0, rows, 1, parts), str(tmp_path))
+        exported = spark.read.csv(str(tmp_path / "sales.csv"), header=True)
+        assert sorted(int(row.id) for row in exported.collect()) == list(range(rows))
+    with pytest.raises(Exception, match="made-up failure"):
+        export_sales(failing(spark.range(9), "id"), str(tmp_path))
+    assert files() == first
+
+
+def test_a_replacement_that_is_cut_short_counts_as_unpublished(spark, tmp_path, monkeypatch):
+    def replace_all_but_the_second_part(session, source, target, replace=filesystem.replace):
+        if target == f"{tmp_path}/rows.parquet/part-000001.parquet":
+            raise OSError("made-up failure")
+        replace(session, source, target)
+
+    publish(spark.range(0, 6, 1, 3), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(filesystem, "replace", replace_all_but_the_second_part)
+        publish(spark.range(10, 16, 1, 3), str(tmp_path))
+    assert current_release(spark, str(tmp_path)) is None
+    publish(spark.range(0, 2, 1, 1), str(tmp_path))
+    assert require_release(spark, str(tmp_path)).read_table("rows").count() == 2
+
+
 def test_what_a_killed_run_left_is_neither_read_nor_removed(spark, tmp_path):
-    publish(spark.range(5), str(tmp_path))
+    stored = BatchTable(spark, str(tmp_path))
+    stored.merge(spark.range(5))
     spark.range(1).write.parquet(str(tmp_path / "release-000002/rows.parquet"))
-    assert require_release(spark, str(tmp_path)).number == 1
-    publish(spark.range(3), str(tmp_path))
-    assert require_release(spark, str(tmp_path)).number == 3
+    assert stored.parts() == [1]
+    stored.merge(spark.range(3))
+    assert (stored.parts(), stored.read().count()) == ([1, 3], 8)
     assert (tmp_path / "release-000002/rows.parquet").exists()
 
 
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        NewFolder(spark, str(tmp_path))
+        filesystem.NewFolder(spark, str(tmp_path))
 
 
 def test_a_keyed_table_skips_replays_and_folds_its_batches(spark, tmp_path):
@@ -62,7 +94,20 @@ def test_a_keyed_table_skips_replays_and_folds_its_batches(spark, tmp_path):
         rows = [("all", batch_id, 1), (f"only {batch_id}", batch_id, 1)]
         stored.merge(literal_table(spark, rows, "key string, row_id long, n long"), batch_id)
     assert sorted(tuples(stored.read())) == [("all", 3, 4), *[(f"only {n}", n, 1) for n in range(4)]]
-    assert require_release(spark, str(tmp_path)).details["parts"] == [3, 4]
+    assert stored.parts() == [3, 4]
+
+
+def test_fifty_batches_leave_few_parts_and_a_lookup_reads_only_its_buckets(spark, tmp_path, capsys):
+    BatchTable(spark, str(tmp_path), clustered_by="id").merge(spark.range(0, 2, 1, 1), 0)
+    stored = BatchTable(spark, str(tmp_path), max_parts=5, clustered_by="id")
+    for batch_id in range(1, 50):
+        stored.merge(spark.range(2 * batch_id, 2 * batch_id + 2, 1, 1), batch_id)
+        assert len(stored.parts()) <= 5 and len(list(tmp_path.iterdir())) <= 11
+    assert (tmp_path / "release-000001").exists()
+    assert sorted(row.id for row in stored.read().collect()) == list(range(100))
+    matching = stored.read_matching(spark.range(98, 103))
+    assert "PushedFilters: [In(_bucket" in physical_plan(matching, capsys)
+    assert sorted(tuples(matching)) == [(98,), (99,)]
 
 
 def test_current_sales_survive_any_order_a_replay_and_an_interruption(spark, tmp_path):
@@ -99,6 +144,16 @@ def test_only_redelivered_months_are_replaced_and_only_once(spark, tmp_path):
     assert len(list(Path(stored.location).rglob("extract_month=202401"))) == 1
 
 
+def test_a_rewritten_part_replaces_its_month(spark, tmp_path):
+    part = tmp_path / "extracts/Sold202401.csv/part-1"
+    part.parent.mkdir(parents=True)
+    stored = MonthlyTable(spark, str(tmp_path / "sales"))
+    for key in ("first", "amended"):
+        part.write_text(f"property_type,key\nResidential,{key}\n")
+        assert sync_sold_months(stored, str(tmp_path / "extracts")) == ["202401"]
+        assert tuples(stored.read(), "key") == [(key,)]
+
+
 def test_the_quarantine_keeps_raw_values_beside_the_reasons(spark, tmp_path):
     impossible = {"close_price": " 0.0 ", "bedrooms_total": "-1", "list_price": "TBD"}
     records = table(spark, "sold_records", sales({}, impossible))
