@@ -1,6 +1,6 @@
 """Comparable sales: an exact nearest-neighbour search in space, within a window of time.
 
-Sales meet through an equi-join on a grid cell and a period. Three things keep that join linear:
+Sales meet through an equi-join on a grid cell and a period. Four things keep that join linear:
 
 * Where sales are dense, the search starts with a small radius. A sale that finds enough neighbours is
   settled, and only the others go on to a wider one, or to the full one as soon as that is affordable.
@@ -8,6 +8,8 @@ Sales meet through an equi-join on a grid cell and a period. Three things keep t
 * In a crowded cell, such as a town centre on which many sales are piled, periods come in several
   lengths and a sale asks for exactly those that tile its window. All sales at one spot are equally far
   away and ties go to the smaller ``row_id``, so each spot need offer only its first few per period.
+* Distances round to whole metres, so the same holds for a pile of spots that lie centimetres apart. It offers
+  its first few per period, and more only to the sales that cannot yet be sure of having the smallest ids.
 """
 
 import math
@@ -26,6 +28,7 @@ from hearthline.scaling.ordering import top_per_key
 from hearthline.scaling.periods import PERIOD_KEY, in_periods_around, in_periods_tiling
 
 RADIUS_GROWTH = 3
+OFFER_GROWTH = 8
 
 _CELL = ["cell_x", "cell_y"]
 _WINDOW_SLOT = [*_CELL, "period"]
@@ -37,7 +40,7 @@ _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a comparable. The last three fields tune the plan and never change its result."""
+    """What counts as a comparable. The last four fields tune the plan and never change its result."""
 
     count: int = 5
     radius_m: int = 1600
@@ -45,6 +48,7 @@ class Search:
     spots_per_cell: int = 64
     crowded_cell_sales: int = 1024
     comparisons_per_sale: int = 1024
+    first_pile_offers: int = 16
 
     @property
     def window_seconds(self) -> int:
@@ -112,7 +116,10 @@ def _widening_search(subjects: DataFrame, sales: DataFrame, radii: list[int], se
     is_settled = F.size("comparables") == search.count
     settled = []
     for radius in radii[:-1]:
-        found = _nearest_within(subjects, sales, radius, search, meet)
+        if radius:
+            found = _nearest_within(subjects, sales, radius, search, meet)
+        else:
+            found = _nearest_in_piles(subjects, sales, search)
         found, remaining = measured_checkpoint(found, rows=F.count_if(~is_settled))
         settled.append(found.where(is_settled))
         subjects = found.where(~is_settled)
@@ -146,16 +153,56 @@ def _in_cells(subjects: DataFrame, sales: DataFrame, radius: int) -> tuple[DataF
 
 def _nearest_within(subjects: DataFrame, sales: DataFrame, radius: int, search: Search, meet: Meet) -> DataFrame:
     """``subjects`` with the sorted array of their nearest ``comparables`` within ``radius`` metres."""
+    pairs = meet(*_in_cells(subjects, sales, radius), _could_match(radius, search), search)
+    return _nearest_among(pairs, subjects, radius, search)
+
+
+def _nearest_in_piles(subjects: DataFrame, sales: DataFrame, search: Search) -> DataFrame:
+    """:func:`_nearest_within` no distance at all, where nothing but the ``row_id`` decides.
+
+    Each cell and period offers only its smallest ids. Below the smallest id that any of a subject's periods holds
+    back, it has seen every sale; if that leaves it with too few, it asks again for more.
+    """
+    second, depth, answered = F.col("second"), search.first_pile_offers, []
+    while True:
+        asking, offered = _in_cells(subjects, sales, 0)
+        asked = in_periods_tiling(asking, second - search.window_seconds, second)
+        wanted = lookup(in_periods_around(offered, second), asked.select(*_SLOT).distinct(), _SLOT, "left_semi")
+        offers = checkpoint(top_per_key(wanted, _SLOT, ["row_id"], depth + 1))
+        held_back = offers.where(F.col("rank") > depth).select(*_SLOT, F.col("row_id").alias("unseen"))
+        unseen = lookup(asked, held_back, _SLOT, "inner")
+        horizons = checkpoint(unseen.groupBy("row_id").agg(F.min("unseen").alias("unseen")))
+
+        asked = asked.join(never_broadcast(horizons), "row_id", "left")
+        is_certain = F.col("unseen").isNull() | (F.col("other.row_id") < F.col("unseen"))
+        others = offers.select(*_SLOT, _as_other())
+        pairs = salted_join(asked, others, _SLOT, condition=is_certain & _could_match(0, search))
+        found = _nearest_among(pairs, subjects, 0, search).join(never_broadcast(horizons), "row_id", "left")
+        is_open = F.col("unseen").isNotNull() & (F.size("comparables") < search.count)
+        found, remaining = measured_checkpoint(found, rows=F.count_if(is_open))
+        answered.append(found.where(~is_open).drop("unseen"))
+        if not remaining["rows"]:
+            return union_by_name(answered)
+        subjects, depth = found.where(is_open), depth * OFFER_GROWTH
+
+
+def _could_match(radius: int, search: Search) -> Column:
     reach_x, reach_y = _reach_in_degrees(radius)
-    longitude, latitude, other = F.col("longitude"), F.col("latitude"), F.col("other")
-    could_match = (
-        (F.col("second") - other["second"]).between(1, search.window_seconds)
-        & (F.abs(longitude - other["longitude"]) <= reach_x)
-        & (F.abs(latitude - other["latitude"]) <= reach_y)
+    return (
+        (F.col("second") - F.col("other.second")).between(1, search.window_seconds)
+        & (F.abs(F.col("longitude") - F.col("other.longitude")) <= reach_x)
+        & (F.abs(F.col("latitude") - F.col("other.latitude")) <= reach_y)
     )
-    metres = F.rint(great_circle_metres(longitude, latitude, other["longitude"], other["latitude"])).cast("long")
-    pairs = meet(*_in_cells(subjects, sales, radius), could_match, search).select(
-        F.col("row_id").alias("subject"), metres.alias("metres"), "other.row_id", "other.price_per_sq_ft"
+
+
+def _nearest_among(pairs: DataFrame, subjects: DataFrame, radius: int, search: Search) -> DataFrame:
+    """``subjects`` with the nearest ``comparables`` among the ``other`` sales that they are paired with."""
+    metres = great_circle_metres(*map(F.col, ("longitude", "latitude", "other.longitude", "other.latitude")))
+    pairs = pairs.select(
+        F.col("row_id").alias("subject"),
+        F.rint(metres).cast("long").alias("metres"),
+        "other.row_id",
+        "other.price_per_sq_ft",
     )
     within_radius = where_computed(pairs, F.col("metres") <= radius)
     nearest = (

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from hearthline.analytics.linkage import parcel_key
 from hearthline.functions.dates import month_number, month_number_of
 from hearthline.operators.shaping import where_present
-from hearthline.scaling.checkpoints import snapshot
-from hearthline.scaling.joins import lookup
-from hearthline.scaling.quantiles import exact_medians
+from hearthline.scaling.checkpoints import checkpoint
+from hearthline.scaling.repeated_medians import MeasuredGroups
 from hearthline.sources.literals import literal_table
 
 POLISH_SWEEPS = 5
@@ -26,13 +25,13 @@ def mix_adjusted_index(sales: DataFrame, sweeps: int = POLISH_SWEEPS) -> DataFra
     Each sweep sets the city effects, then the month effects, to the median of what the other leaves.
     """
     values = sales.select("city", "yr_mo", F.log("price_per_sq_ft").alias("value"))
-    values, rows = snapshot(where_present(values, values.columns))
+    values = checkpoint(where_present(values, values.columns))
+    cities, months = (MeasuredGroups.of(values, factor) for factor in ("city", "yr_mo"))
     unexplained = values.withColumn("rest", F.col("value"))
-    for factor in ("city", "yr_mo") * (sweeps - 1) + ("city",):
-        effects = exact_medians(unexplained, ["rest"], [factor], row_bound=rows)
-        unexplained = lookup(values, effects, [factor]).withColumn("rest", F.col("value") - F.col("median_rest"))
-    counts = [F.count("*").alias("sold_records")]
-    months = exact_medians(unexplained, ["rest"], ["yr_mo"], aggregates=counts, row_bound=rows)
+    for groups in (cities, months) * sweeps:
+        effects = groups.medians(unexplained, "rest")
+        unexplained = effects.attach(values).withColumn("rest", F.col("value") - F.col("median_rest"))
+    months = months.sizes.attach(effects.frame).withColumnRenamed("_size", "sold_records")
     # The window sees one row per month, so at most 7,008.
     since_start = F.col("median_rest") - F.first("median_rest").over(Window.orderBy("yr_mo"))
     return months.select("yr_mo", "sold_records", (100 * F.exp(since_start)).alias("price_index"))

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` gathers a group's values in one task, which fails once a county, or the whole
 table, is large. An approximation would change which sales count as outliers. So groups are measured
-first. If all are small, each is sorted in a task. Otherwise no values are shuffled at all: histograms,
+first. Each small one is sorted in a task. Of a large one no values are shuffled at all: histograms,
 which combine on the map side, narrow down the range that holds each wanted rank until a single value
 is left in it. That takes two to four passes, and both ways give the same doubles.
 """
@@ -43,9 +43,16 @@ def exact_quantiles(
     if row_bound is None:
         frame, row_bound = snapshot(frame if aggregates else frame.select(*by, *fields))
     limit = max_group_rows(frame.sparkSession)
-    if row_bound <= limit or (by and largest_group(frame, by) <= limit):
+    if row_bound <= limit:
         return _by_sorting(frame, fields, fractions, by, aggregates)
-    return _by_narrowing(frame, fields, fractions, by, aggregates, limit)
+    if not by:
+        return _by_narrowing(frame, fields, fractions, by, aggregates, limit)
+    large = Dimension.measure(frame.groupBy(*by).agg(F.count("*").alias("_size")).where(f"_size > {limit}"), by)
+    if large.is_empty:
+        return _by_sorting(frame, fields, fractions, by, aggregates)
+    of_small = _by_sorting(large.attach(frame, "left_anti"), fields, fractions, by, aggregates)
+    of_large = _by_narrowing(large.attach(frame, "left_semi"), fields, fractions, by, aggregates, limit)
+    return of_small.unionByName(of_large)
 
 
 def exact_medians(
@@ -62,11 +69,6 @@ def exact_medians(
     return groups.select(*others, *[F.col(name)[0].alias(f"median_{name}") for name in fields])
 
 
-def largest_group(frame: DataFrame, by: Sequence[str]) -> int:
-    """The number of rows in the largest group of ``by``."""
-    return frame.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-
-
 def _by_sorting(
     frame: DataFrame,
     fields: Sequence[str],

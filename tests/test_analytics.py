@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.analytics import sketches
+from hearthline import settings
+from hearthline.analytics import comparables, sketches
 from hearthline.analytics.comparables import Search, value_by_comparables
 from hearthline.analytics.price_indexes import resale_index
 from hearthline.analytics.sampling import stratified_sample
@@ -21,9 +22,10 @@ from hearthline.operators.residential import reads_as_residential
 from hearthline.operators.shaping import with_types
 from hearthline.queries import estimates, markets
 from hearthline.queries.inputs import load_measured_sales, load_sales
+from hearthline.queries.sql import statement
 from hearthline.sources.literals import literal_table
 from hearthline.sources.tables import read_table
-from tests.support import assert_same_rows, read_rows, sales, table, tuples
+from tests.support import assert_matches_sql, assert_same_rows, configured, count_jobs, read_rows, sales, table, tuples
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -56,7 +58,34 @@ def test_comparables_equal_those_of_comparing_all_pairs(spark, search):
         seconds = chance.choice([0, 0, 1, 86_399, chance.randrange(86_400)])
         closed = datetime(2024, 1, 1) + timedelta(days=20 * chance.randrange(20), seconds=seconds)
         homes.append((row_id, *spot, closed, 1000.0, chance.uniform(200, 900)))
+    assert_same_rows(valued(spark, homes, search), valued_by_all_pairs(homes))
 
+
+def test_a_pile_of_jittered_spots_is_searched_exactly_with_linearly_many_pairs(spark, monkeypatch):
+    def pile(size):
+        chance = random.Random(size)
+        for row_id in chance.sample(range(10**6), size):
+            spot = -120 + chance.uniform(-5e-6, 5e-6), 36 + chance.uniform(-4e-6, 4e-6)
+            yield row_id, *spot, datetime(2024, 1, 1) + timedelta(days=chance.randrange(3)), 1000.0, chance.random()
+
+    def count_pairs(pairs, *others, nearest_among=comparables._nearest_among):
+        compared[-1] += pairs.count()
+        return nearest_among(pairs, *others)
+
+    monkeypatch.setattr(comparables, "_nearest_among", count_pairs)
+    compared, homes = [0], list(pile(600))
+    assert_same_rows(valued(spark, homes, Search()), valued_by_all_pairs(homes))
+    compared.append(0)
+    valued(spark, pile(8 * len(homes)), Search())
+    assert compared[1] < 12 * compared[0]
+
+
+def valued(spark, homes, search):
+    schema = "row_id long, longitude double, latitude double, close_date timestamp_ntz, living_area double, "
+    return tuples(value_by_comparables(literal_table(spark, homes, schema + "price_per_sq_ft double"), search))
+
+
+def valued_by_all_pairs(homes):
     expected = []
     for row_id, *spot, closed, area, _ in homes:
         recent = [other for other in homes if timedelta(0) < closed - other[3] <= timedelta(days=180)]
@@ -66,9 +95,16 @@ def test_comparables_equal_those_of_comparing_all_pairs(spark, search):
             expected.append((row_id, len(nearest), nearest[0][1], nearest[-1][0], price, price * area))
         else:
             expected.append((row_id, 0, None, None, None, None))
-    schema = "row_id long, longitude double, latitude double, close_date timestamp_ntz, living_area double, "
-    frame = literal_table(spark, homes, schema + "price_per_sq_ft double")
-    assert_same_rows(tuples(value_by_comparables(frame, search)), expected)
+    return expected
+
+
+def test_the_mix_adjusted_index_takes_few_jobs_when_groups_are_large(spark, sample_tables):
+    def check():
+        index = markets.mix_adjusted_price_index(spark, sample_tables("0.01"))
+        assert_matches_sql(index, sample_tables("0.01"), statement("mix_adjusted_price_index"))
+
+    with configured(spark, {settings.MAX_GROUP_ROWS: "30"}):
+        assert count_jobs(spark, check) < 90
 
 
 def test_the_resale_index_is_the_least_squares_fit_of_all_pairs(spark, data_dir):
@@ -167,6 +203,12 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
             assert estimate == pytest.approx(len({record[name] for record in groups[group]} - {None}), rel=0.05, abs=2)
 
 
+def test_only_too_many_sketches_are_dealt_out_anew(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MAX_MERGED_SKETCHES", 150)
+    for tasks, merged in ((100, 100), (200, 150)):
+        assert sketches.for_sketching(spark.range(0, 10, 1, tasks), "id").rdd.getNumPartitions() == merged
+
+
 def test_empty_text_is_a_distinct_value_and_null_is_not(spark):
     records = literal_table(spark, [("a", ""), ("b", None)], "county string, office string")
     counts = sketches.estimated_distinct(records, "county", offices="office")

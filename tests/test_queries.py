@@ -17,6 +17,7 @@ SIZE_SENSITIVE = [
     "county_market_summary",
     "link_property_records",
     "listing_status_history",
+    "mix_adjusted_price_index",
     "numeric_distribution",
     "stream_district_listings",
     "stream_listing_sale_matches",
