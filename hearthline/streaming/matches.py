@@ -2,7 +2,8 @@
 
 Either side may come any time later, so nothing can be forgotten. A stream-stream join would keep all
 rows in its state store and a hot key in one partition of it. Here the rows seen so far are a narrow
-Parquet table instead, and each batch is joined to them with salt wherever that batch needs it.
+Parquet table instead, clustered by key. A batch reads only the rows of its own keys, and is joined to them
+with salt wherever that batch needs it.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from hearthline.operators.cleaning import cleaned_sales
 from hearthline.operators.residential import residential
 from hearthline.operators.shaping import where_present, with_types
 from hearthline.scaling.checkpoints import checkpoint
-from hearthline.scaling.joins import lookup, salted_join
+from hearthline.scaling.joins import salted_join
 from hearthline.sources.literals import literal_table
 from hearthline.storage.batch_table import BatchTable
 from hearthline.streaming.sinks import StreamOutput, start
@@ -26,20 +27,20 @@ def match_listings_to_sales(
 ) -> StreamOutput:
     """Append each pair of a Residential listing record and a cleaned sale of it within a year, once."""
     spark = listing_records.sparkSession
-    seen, matches = BatchTable(spark, f"{folder}/seen"), BatchTable(spark, f"{folder}/table")
+    seen = BatchTable(spark, f"{folder}/seen", clustered_by="listing_key")
+    matches = BatchTable(spark, f"{folder}/table")
     arrivals = _events(with_types(residential(listing_records)), "listing_contract_date", "list_price", is_sale=False)
     arrivals = arrivals.union(_events(cleaned_sales(sold_records), "close_date", "close_price", is_sale=True))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        seen.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        events = seen.read()
-        new = events.where(F.col("batch_id") == batch_id)
-        if batch_id == 0:
+        new = checkpoint(batch)
+        if seen.exists():
+            earlier = checkpoint(seen.read_matching(new))
+            matches.merge(_pairs(new, earlier.union(new)).union(_pairs(earlier, new)), batch_id)
+        else:
             matches.merge(_pairs(new, new), batch_id)
-            return
-        earlier = events.where(F.col("batch_id") < batch_id)
-        earlier = checkpoint(lookup(earlier, new.select("listing_key").distinct(), ["listing_key"], "left_semi"))
-        matches.merge(_pairs(new, earlier.union(new)).union(_pairs(earlier, new)), batch_id)
+        # The matches are stored first, so a batch that is repeated after a crash never meets itself.
+        seen.merge(new, batch_id)
 
     def read() -> DataFrame:
         if matches.exists():

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import content_digest
+from hearthline.functions.columns import column, content_digest
 from hearthline.functions.dates import month_key
 from hearthline.operators.cleaning import cleaned_sales, drop_contact_columns, is_invalid, with_quality_flags
 from hearthline.operators.features import with_market_metrics
@@ -12,13 +12,14 @@ from hearthline.operators.rates import with_monthly_rate
 from hearthline.operators.residential import residential
 from hearthline.operators.shaping import report_rows, where_computed, where_present, with_types
 from hearthline.scaling.checkpoints import checkpoint
+from hearthline.scaling.joins import lookup
 from hearthline.schema import RATE, data_columns
+from hearthline.sources.literals import literal_table
+from hearthline.storage.batch_table import BatchTable
 from hearthline.storage.releases import current_release, new_release
-from hearthline.streaming.sinks import StreamOutput, append_rows, keep_totals
+from hearthline.streaming.sinks import StreamOutput, append_rows, keep_totals, start
 
 CLEAN, NO_RATE, INVALID = "clean", "no_rate", "invalid"
-# Copies of one record are first thinned out in this many groups, so they never all meet in one task.
-COPY_GROUPS = 256
 
 
 def clean_arrivals(
@@ -55,15 +56,27 @@ def total_by_county_month(sold_records: DataFrame, folder: str, interval: str |
 
 
 def drop_copies(sold_records: DataFrame, folder: str, interval: str | None = None) -> StreamOutput:
-    """Append each distinct record when it is first seen. The state holds digests, not records."""
-    identified = sold_records.withColumns(
-        {
-            "_content": content_digest(data_columns(sold_records)),
-            "_group": F.pmod(F.xxhash64("row_id"), F.lit(COPY_GROUPS)),
-        }
-    )
-    distinct = identified.dropDuplicates(["_content", "_group"]).dropDuplicates(["_content"])
-    return append_rows(distinct.drop("_content", "_group"), folder, interval)
+    """Append each distinct record when it is first seen.
+
+    Copies within a batch are thinned out before its one shuffle. The only state is the digest that is stored
+    beside each record, by which the table is clustered.
+    """
+    spark = sold_records.sparkSession
+    table = BatchTable(spark, f"{folder}/table", clustered_by="_content")
+    identified = sold_records.withColumn("_content", content_digest(data_columns(sold_records)))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        first = F.min_by(F.struct(*map(column, sold_records.columns)), "row_id")
+        records = batch.groupBy("_content").agg(first.alias("_first")).select("_first.*", "_content")
+        if table.exists():
+            records = checkpoint(records)
+            records = lookup(records, table.read_matching(records).select("_content"), ["_content"], "left_anti")
+        table.merge(records, batch_id)
+
+    def read() -> DataFrame:
+        return table.read().drop("_content") if table.exists() else literal_table(spark, [], sold_records.schema)
+
+    return StreamOutput(start(identified.writeStream.foreachBatch(append_new), folder, interval), read)
 
 
 def alert_on_outliers(
