@@ -8,7 +8,8 @@ Spark may split get a first pass: each block notes its loose ends for both cases
 import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby, pairwise
 from urllib.parse import unquote
 
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.csv_fields import ends_inside_quotes, without_line_end
 from hearthline.scaling.checkpoints import checkpoint
-from hearthline.scaling.joins import Dimension
 from hearthline.settings import max_record_bytes
 from hearthline.sources.csv_headers import CsvPart
 
@@ -41,21 +41,33 @@ def read_records(spark: SparkSession, parts: Sequence[CsvPart]) -> DataFrame:
     """
     headers = {"/".join(part.path.split("/")[-2:]): (part.name, part.lines_before_header) for part in parts}
     scan = _Scan(headers, parts[0].line_end.encode(), max_record_bytes(spark))
-    lines = _lines(spark, parts)
     smallest_block = min(spark._jconf.filesMaxPartitionBytes(), spark._jconf.filesOpenCostInBytes())
+    scans = []
+    if unsplit := [part for part in parts if part.status.size <= smallest_block]:
+        scans.append(_lines(spark, unsplit).mapInArrow(scan.records_within_blocks, _RECORDS))
     if splittable := [part for part in parts if part.status.size > smallest_block]:
-        ends = checkpoint(_lines(spark, splittable).mapInArrow(scan.loose_ends, _LOOSE_ENDS))
-        outcomes = ends.select(*_BLOCK, "if_inside", F.col("tail").isNotNull().alias("ends_inside"))
-        starts = outcomes.groupBy("url").applyInArrow(_block_starts, "url string, block long, starts_inside boolean")
-        starts = Dimension.measure(starts, _BLOCK)
-        true_ends = starts.attach(ends).where("if_inside = starts_inside").repartition("url")
-        across_blocks = true_ends.sortWithinPartitions(*_BLOCK).mapInArrow(scan.records_across_blocks, _RECORDS)
-        records = starts.attach(lines).mapInArrow(scan.records_within_blocks, _RECORDS).union(across_blocks)
-    else:
-        records = lines.withColumn("starts_inside", F.lit(False)).mapInArrow(scan.records_within_blocks, _RECORDS)
+        scans.append(_records_of_split_files(_pinned(_lines(spark, splittable)), scan))
+    records = reduce(DataFrame.union, scans)
     return records.withColumn("text", without_line_end(F.col("text").cast("string"))).where("text != ''")
 
 
+def _records_of_split_files(lines: DataFrame, scan: "_Scan") -> DataFrame:
+    ends = checkpoint(lines.mapInArrow(scan.loose_ends, _LOOSE_ENDS))
+    outcomes = ends.select(*_BLOCK, "if_inside", F.col("tail").isNotNull().alias("ends_inside"))
+    starts = outcomes.groupBy("url").applyInArrow(_block_starts, "url string, block long, if_inside boolean")
+    # There is one start for each block, and the scan itself keeps a list of those.
+    true_ends = ends.join(F.broadcast(starts), [*_BLOCK, "if_inside"]).repartition("url")
+    scan = replace(scan, starting_inside=frozenset(map(tuple, starts.where("if_inside").select(*_BLOCK).collect())))
+    across_blocks = true_ends.sortWithinPartitions(*_BLOCK).mapInArrow(scan.records_across_blocks, _RECORDS)
+    return lines.mapInArrow(scan.records_within_blocks, _RECORDS).union(across_blocks)
+
+
+def _pinned(lines: DataFrame) -> DataFrame:
+    """``lines`` in blocks that stay as they are. Spark otherwise cuts them anew for each job, by the cores it has."""
+    spark = lines.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.javaRDD(), lines._jdf.schema()), spark)
+
+
 def _lines(spark: SparkSession, parts: Sequence[CsvPart]) -> DataFrame:
     """Each line, and whether it ends inside quotes if it starts outside them and if it starts inside."""
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", part.path) for part in parts]
@@ -80,7 +92,7 @@ def _block_starts(outcomes: pa.Table) -> pa.Table:
     """Whether each block of one file starts inside quotes, from two flags per block."""
     outcomes = outcomes.sort_by([("block", "ascending"), ("if_inside", "ascending")])
     after = _inside_after(*np.asarray(outcomes["ends_inside"]).reshape(-1, 2).T, starts_inside=False)
-    return outcomes[::2].select(_BLOCK).append_column("starts_inside", pa.array([False, *after[:-1]]))
+    return outcomes[::2].select(_BLOCK).append_column("if_inside", pa.array([False, *after[:-1]]))
 
 
 class _Joiner:
@@ -117,6 +129,7 @@ class _Scan:
     headers: dict[str, tuple[str, int]]
     line_end: bytes
     limit: int
+    starting_inside: frozenset[tuple[str, int]] = frozenset()
 
     def loose_ends(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (url, block), runs in groupby(_runs(batches), key=lambda lines: _first(lines, *_BLOCK)):
@@ -129,16 +142,17 @@ class _Scan:
             yield pa.record_batch({"url": [url] * 2, "block": [block] * 2, "if_inside": [False, True]} | texts | facts)
 
     def records_within_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = groupby(_runs(batches), key=lambda lines: _first(lines, *_BLOCK, "starts_inside", "is_whole_file"))
-        for (url, block, starts_inside, is_whole_file), runs in blocks:
-            joiner = _Joiner(bool(starts_inside), self.line_end, self.limit)
+        blocks = groupby(_runs(batches), key=lambda lines: _first(lines, *_BLOCK, "is_whole_file"))
+        for (url, block, is_whole_file), runs in blocks:
+            joiner = _Joiner((url, block) in self.starting_inside, self.line_end, self.limit)
             for lines in runs:
                 numbers, texts = joiner.feed(lines)
                 if joiner.too_long:
-                    raise self._unclosed(url, block)
+                    break
                 yield self._records(url, block, numbers, texts)
-            if is_whole_file and joiner.tail is not None:
-                raise self._unclosed(url, block, joiner.tail_line)
+            # In a file of several blocks, only the pass over their loose ends knows where such a record began.
+            if is_whole_file and (joiner.too_long or joiner.tail is not None):
+                raise self._unclosed(url, block, None if joiner.too_long else joiner.tail_line)
 
     def records_across_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for url, blocks in groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["url"]):

@@ -102,7 +102,15 @@ def test_only_the_loose_ends_of_blocks_are_shuffled(spark, tmp_path, capsys):
     with in_blocks_of(spark, 500):
         records = read_csv(spark, f"{folder}/big.csv")
         assert tuples(records) == [("two\nlines",)] * 200
-        assert " Exchange " not in physical_plan(records, capsys).partition("FileScan text")[0]
+        assert " Exchange " not in physical_plan(records, capsys).partition("Scan ExistingRDD")[0]
+
+
+def test_small_parts_beside_a_large_one_and_a_change_of_cores_move_no_block(spark, tmp_path):
+    parts = {f"mixed.csv/{number}": "a\n" + '"two\nlines"\n' * (3 if number else 900) for number in range(9)}
+    with configured(spark, {"spark.sql.files.openCostInBytes": "200"}):
+        records = read_csv(spark, f"{write(tmp_path, parts)}/mixed.csv")
+        with configured(spark, {"spark.sql.files.minPartitionNum": "37"}):
+            assert tuples(records) == [("two\nlines",)] * 924
 
 
 def test_each_part_follows_its_own_header(spark, tmp_path):
