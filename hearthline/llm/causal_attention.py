@@ -1,16 +1,16 @@
 """A one-layer, one-head causal self-attention network that predicts the class of the next subword.
 
 With one head the query and key projections are one matrix, and the value projection is part of the next layer.
-Arrays have the windows of a batch as their last axis, so every step runs over long contiguous rows.
+Arrays have the windows of a batch as their last axis, so every step runs over long contiguous rows. The causal
+mask is a staircase, and is applied by slicing: no work is spent on the keys that it hides from a query.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from hearthline.llm.arrays import softmax
-
 
 @dataclass(frozen=True)
 class NetworkShape:
@@ -27,15 +27,15 @@ class NetworkShape:
     window: int = 16
     stride: int = 12
 
-    def distances(self) -> np.ndarray:
-        """How far each key (column) lies behind each query (row); negative for the future, which is masked."""
-        return np.arange(self.window - self.stride, self.window)[:, None] - np.arange(self.window)
+    def unmasked_keys(self) -> range:
+        """For each query of a window, how many keys it may see: those up to its own position."""
+        return range(self.window - self.stride + 1, self.window + 1)
 
 
 class _Activations(NamedTuple):
     inputs: np.ndarray
     queries: np.ndarray
-    attention: np.ndarray
+    attention: list[np.ndarray]
     features: np.ndarray
     hidden: np.ndarray
     probabilities: np.ndarray
@@ -84,25 +84,33 @@ class CausalAttention:
         d_logits.ravel()[self._cells(classes)] -= 1
         d_logits *= counted.ravel() / d_logits.dtype.type(counted.size)
         d_hidden = weights["output"].T @ d_logits
-        d_hidden *= np.sign(hidden)
-        d_own, d_mixed = np.split(weights["hidden"].T @ d_hidden, 2)
-        own, mixed = np.split(features, 2)
-
-        d_scores = np.einsum("dqb,dkb->qkb", d_mixed.reshape(queries.shape), inputs)
-        d_scores -= np.einsum("dn,dn->n", d_mixed, mixed).reshape(shape.stride, 1, -1)
-        d_scores *= attention
-        d_queries = np.einsum("qkb,dkb->dqb", d_scores, inputs).reshape(own.shape)
-        d_inputs = np.einsum("qkb,dqb->dkb", attention, d_mixed.reshape(queries.shape))
-        d_inputs += np.einsum("qkb,dqb->dkb", d_scores, queries)
-        d_inputs[:, -shape.stride :] += (d_own + weights["query_key"].T @ d_queries).reshape(queries.shape)
-
-        distances = np.maximum(shape.distances(), 0).ravel()
+        d_hidden *= hidden > 0
+        d_own, d_mixed = (weights["hidden"].T @ d_hidden).reshape(2, *queries.shape)
+        own, mixed = features.reshape(2, *queries.shape)
+
+        # A key acts on a query twice, through its score and as a value; both ways back are summed in one product.
+        shares = np.empty((shape.window, shape.stride, 2, windows.shape[1]), inputs.dtype)
+        d_queries, d_distances = np.empty_like(queries), np.zeros(shape.window)
+        for query, keys in enumerate(shape.unmasked_keys()):
+            d_scores = np.einsum("db,dkb->kb", d_mixed[:, query], inputs[:, :keys])
+            d_scores -= np.einsum("db,db->b", d_mixed[:, query], mixed[:, query])
+            d_scores *= attention[query]
+            np.einsum("kb,dkb->db", d_scores, inputs[:, :keys], out=d_queries[:, query])
+            d_distances[keys - 1 :: -1] += d_scores.sum(axis=1)
+            shares[:keys, query, 0], shares[:keys, query, 1] = d_scores, attention[query]
+        pulls, d_inputs = np.stack([queries, d_mixed], axis=2), np.empty_like(inputs)
+        for key in range(shape.window):
+            first_query = max(key - shape.window + shape.stride, 0)
+            np.einsum("qwb,dqwb->db", shares[key, first_query:], pulls[:, first_query:], out=d_inputs[:, key])
+        own, d_queries = own.reshape(shape.width, -1), d_queries.reshape(shape.width, -1)
+        d_inputs[:, -shape.stride :] += d_own + (weights["query_key"].T @ d_queries).reshape(queries.shape)
+
         return {
             "embedding": np.array(
                 [np.bincount(windows.ravel(), row.ravel(), shape.symbols) for row in d_inputs], inputs.dtype
             ),
             "query_key": d_queries @ own.T,
-            "distance_bias": np.bincount(distances, d_scores.sum(axis=2).ravel(), shape.window),
+            "distance_bias": d_distances,
             "hidden": d_hidden @ features.T,
             "hidden_bias": d_hidden.sum(axis=1, keepdims=True),
             "output": d_logits @ hidden.T,
@@ -112,23 +120,43 @@ class CausalAttention:
     def _forward(self, windows: np.ndarray) -> _Activations:
         shape, weights = self.shape, self.weights
         inputs = weights["embedding"].take(windows, axis=1)
-        own = inputs[:, -shape.stride :].reshape(shape.width, -1)
-        queries = (weights["query_key"] @ own).reshape(shape.width, shape.stride, -1)
+        features = np.empty((2 * shape.width, shape.stride * windows.shape[1]), inputs.dtype)
+        own, mixed = features.reshape(2, shape.width, shape.stride, -1)
+        own[:] = inputs[:, -shape.stride :]
+        queries = (weights["query_key"] @ features[: shape.width]).reshape(own.shape)
+
+        attention = []
+        for query, keys in enumerate(shape.unmasked_keys()):
+            scores = np.einsum("db,dkb->kb", queries[:, query], inputs[:, :keys])
+            scores += weights["distance_bias"][keys - 1 :: -1, None]
+            attention.append(_softmax(scores))
+            np.einsum("kb,dkb->db", attention[query], inputs[:, :keys], out=mixed[:, query])
 
-        distances = shape.distances()
-        scores = np.einsum("dqb,dkb->qkb", queries, inputs)
-        scores += np.where(distances >= 0, weights["distance_bias"][distances], -np.inf)[:, :, None]
-        attention = softmax(scores, axis=1)
-
-        features = np.concatenate([own, np.einsum("qkb,dkb->dqb", attention, inputs).reshape(own.shape)])
         hidden = weights["hidden"] @ features
         hidden += weights["hidden_bias"]
-        np.maximum(hidden, 0, out=hidden)
+        np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
         logits = weights["output"] @ hidden
         logits += weights["output_bias"]
-        return _Activations(inputs, queries, attention, features, hidden, softmax(logits, axis=0))
+        return _Activations(inputs, queries, attention, features, hidden, _softmax(logits))
 
     @staticmethod
     def _cells(classes: np.ndarray) -> np.ndarray:
         """Where each position's class lies in the flattened array of classes by positions."""
         return classes.ravel() * classes.size + np.arange(classes.size)
+
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Probabilities along the first axis; ``logits`` are overwritten.
+
+    In single precision the exponential is linear between powers of two, which is just a matter of reading an integer
+    as a float (Schraudolph, 1999). Training and scoring use the same function, and the result still adds up to one.
+    """
+    logits -= logits.max(axis=0)
+    if logits.dtype == np.float32:
+        logits *= (1 << 23) / math.log(2)
+        logits += 127 << 23
+        odds = np.maximum(logits, np.zeros_like(logits[0]), out=logits).astype(np.int32).view(np.float32)
+    else:
+        odds = np.exp(logits)
+    odds *= 1 / odds.sum(axis=0)
+    return odds

@@ -15,16 +15,18 @@ from hearthline.llm.causal_attention import CausalAttention, NetworkShape
 from hearthline.llm.fitting import Adam
 from hearthline.llm.subword_classes import SubwordClasses, as_pieces, fit_subword_classes
 from hearthline.llm.tables import doc_id, uniform_draw
-from hearthline.llm.texts import LARGE_BLOCK_BYTES, lower_words, text_blocks, whole_text
+from hearthline.llm.texts import lower_words, text_blocks, whole_text
 from hearthline.llm.vocabulary import Vocabulary
-from hearthline.llm.word_counts import WordCounts
+from hearthline.llm.word_counts import WORD_BLOCK_BYTES, WordCounts
 
 # One pass over the corpus in phases: the share of it that has been seen at the end of each, and its learning rate.
 # Short early phases bring all shards to one valley, in which their weights can be averaged.
 PHASES = ((1 / 64, 0.04), (1 / 8, 0.03), (1.0, 0.015))
 WORDS_PER_SHARD = 2_500_000
 
-_BATCH_WINDOWS = 512
+_BATCH_WINDOWS = 2048
+# A small block is learned in smaller batches, so that a small corpus gets enough steps too.
+_LEAST_STEPS, _LEAST_WINDOWS = 192, 64
 
 
 class Windows(NamedTuple):
@@ -76,10 +78,12 @@ class LanguageModel:
 
     def learn(self, windows: Windows, optimiser: Adam, rate: float) -> None:
         """Take gradient steps on all ``windows``, each once; a batch draws evenly from all texts."""
-        stride, batches = self.network.shape.stride, -(-len(windows.starts) // _BATCH_WINDOWS)
+        stride, count = self.network.shape.stride, len(windows.starts)
+        batches = max(math.ceil(count / _BATCH_WINDOWS), min(count // _LEAST_WINDOWS, _LEAST_STEPS))
         for batch in range(batches):
             _, symbols, counted = self._batch(windows, slice(batch, None, batches))
-            optimiser.step(self.network.gradients(symbols[:-1], self.classes.class_of[symbols[-stride:]], counted), rate)
+            classes = self.classes.class_of.take(symbols[-stride:])
+            optimiser.step(self.network.gradients(symbols[:-1], classes, counted), rate)
 
     def _batch(self, windows: Windows, chosen: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids and symbols of some windows, one further than their inputs, and which successors count."""
@@ -118,7 +122,7 @@ def _train_phase(model: LanguageModel, shards: DataFrame, rate: float) -> Langua
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(model, network=model.network.with_flat(model.network.flat()))
         optimiser = Adam(own.network.weights)
-        for _, texts in text_blocks(batches, LARGE_BLOCK_BYTES):
+        for _, texts in text_blocks(batches, WORD_BLOCK_BYTES):
             words = lower_words(texts)
             own.learn(own.windows(words.values.dictionary_encode(), words.offsets), optimiser, rate)
         if optimiser.steps:

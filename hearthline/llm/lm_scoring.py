@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from hearthline.llm.arrays import offsets_of, segment_sums
 from hearthline.llm.language_model import LanguageModel
 from hearthline.llm.tables import doc_id
-from hearthline.llm.texts import LARGE_BLOCK_BYTES, lower_words, text_blocks, whole_text
-from hearthline.llm.word_counts import END, MAX_FREQUENT_WORDS, WordCounts
+from hearthline.llm.texts import lower_words, text_blocks, whole_text
+from hearthline.llm.word_counts import END, MAX_FREQUENT_WORDS, WORD_BLOCK_BYTES, WordCounts
 from hearthline.scaling.joins import never_broadcast
 
 _SUMS = "n_tokens long, n_known long, log_counts double, score double, n_subwords long"
@@ -66,7 +66,7 @@ def _score_in_tasks(rows: DataFrame, model: LanguageModel, counts: WordCounts, f
     ends = counts.table.where(F.col("word") == END).agg(F.sum("count")).first()[0] or 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches, LARGE_BLOCK_BYTES):
+        for block, texts in text_blocks(batches, WORD_BLOCK_BYTES):
             words, offsets = lower_words(texts)
             coded = words.dictionary_encode()
             found = frequent["count"].take(pc.index_in(coded.dictionary, frequent["word"])).fill_null(0).to_numpy()

@@ -60,8 +60,9 @@ def fit_subword_classes(counts: WordCounts, vocabulary: Vocabulary, shape: Netwo
         class_of[kind] = first_class + (np.cumsum(mass[kind]) - mass[kind]) * half // mass[kind].sum()
     class_mass = np.bincount(class_of, mass, shape.classes)
 
-    is_frequent = [F.expr(f"{side} IN ({', '.join(map(str, frequent))})") for side in ("previous", "following")]
-    previous, following, count = (column.to_numpy() for column in pairs.where(is_frequent[0] & is_frequent[1]).toArrow())
+    listed = ", ".join(map(str, frequent))
+    frequent_pairs = pairs.where(f"previous IN ({listed}) AND following IN ({listed})").toArrow()
+    previous, following, count = (column.to_numpy() for column in frequent_pairs.columns)
     after = np.tile(_PRIOR_WEIGHT * mass / class_mass[class_of], (shape.symbols, 1))
     after[symbol_of[previous], symbol_of[following]] += count
     after /= (after @ np.eye(shape.classes)[class_of])[:, class_of]

@@ -6,11 +6,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 
-from hearthline.llm.arrays import offsets_of, ranges, segment_sums
-from hearthline.llm.texts import from_utf8, utf8
+from hearthline.llm.arrays import offsets_of, segment_sums
+from hearthline.llm.texts import from_utf8, packed, utf8
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 # The vocabulary's pre-tokens: contractions, runs of letters, digits or signs with a leading space, and white space.
@@ -19,7 +18,7 @@ PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # No piece holds a space after a sign, so this can stand between pieces that are encoded in one call.
 _SEPARATOR = "\x7f \x7f"
 # The last byte but one of the white space characters beyond ASCII.
-_IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+_IS_IN_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
 
 
 class Vocabulary:
@@ -32,6 +31,8 @@ class Vocabulary:
         self._encoding = tiktoken.Encoding(
             "corpus", pat_str=PRE_TOKEN_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: self.end_id}
         )
+        self._token_bytes = np.zeros(self.size, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
         self.starts_word = np.zeros(self.size, bool)
         self.starts_word[[self.end_id, *(rank for token, rank in ranks.items() if token[:1] == b" ")]] = True
 
@@ -58,18 +59,18 @@ class Vocabulary:
         self, pieces: pa.StringArray, order: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of texts that are given as segments of ``order``, which indexes ``pieces``."""
-        ids, id_offsets = self.encode_pieces(pieces)
-        lengths = np.diff(id_offsets)[order]
-        return ids[ranges(id_offsets[order], lengths)], offsets_of(lengths)[offsets]
+        data, byte_offsets = utf8(packed(*self.encode_pieces(pieces)).take(order))
+        return data.view(self.dtype), byte_offsets[offsets] // self.dtype.itemsize
 
     def encode_pieces(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of ``pieces``, in none of which a space follows an ASCII sign."""
-        if not len(pieces):
-            return np.empty(0, self.dtype), np.zeros(1, np.int64)
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), _SEPARATOR)[0].as_py()
-        ids = self._encoding.encode_to_numpy(joined + _SEPARATOR, allowed_special="all")
-        ends = np.flatnonzero(ids == self.end_id)
-        return np.delete(ids, ends).astype(self.dtype), np.append(0, ends - np.arange(len(ends)))
+        """The ids and offsets of non-empty ``pieces``, in none of which a space follows an ASCII sign."""
+        data, offsets = utf8(pieces)
+        unsafe = offsets[1:-1][~_is_boundary(data, offsets[1:-1])]
+        separator = np.frombuffer(_SEPARATOR.encode(), np.uint8)
+        joined = np.insert(data, np.repeat(unsafe, len(separator)), np.tile(separator, len(unsafe)))
+        ids = self._encoding.encode_to_numpy(joined.tobytes().decode() + _SEPARATOR, allowed_special="all")
+        ids = ids[ids != self.end_id].astype(self.dtype)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
@@ -81,12 +82,17 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
 
 def _pieces(texts: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before spaces that follow something other than white space, which no pre-token reaches across."""
+    """Texts cut at every :func:`_is_boundary`, and the offset of each text among the pieces."""
     data, offsets = utf8(texts)
-    spaces = np.flatnonzero(data[2:] == 32) + 2
-    before = data[spaces - 1]
+    spaces = np.flatnonzero(data == 32)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (before > 32) & ((before < 128) | ~np.isin(data[spaces - 2], _IN_WIDE_SPACE))
+    is_cut[spaces] = _is_boundary(data, spaces)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return from_utf8(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
+def _is_boundary(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a space stands at each of ``places`` after something other than white space. No pre-token spans that."""
+    before, before_that = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
+    return (data[places] == 32) & (before > 32) & ((before < 128) | ~_IS_IN_WIDE_SPACE[before_that])

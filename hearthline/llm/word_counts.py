@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.tables import stored
-from hearthline.llm.texts import LARGE_BLOCK_BYTES, lower_words, text_blocks, whole_text
+from hearthline.llm.texts import lower_words, text_blocks, whole_text
 
 # Every text ends with this token, which no word can equal.
 END = ""
 MAX_FREQUENT_WORDS = 250_000
 MAX_FREQUENT_WORD_BYTES = 64
+# Words are counted and encoded once per block, and take little memory there, so these blocks are large.
+WORD_BLOCK_BYTES = 20 << 20
 
 
 class WordCounts(NamedTuple):
@@ -39,7 +41,7 @@ def count_words(documents: DataFrame) -> WordCounts:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches, LARGE_BLOCK_BYTES):
+        for _, texts in text_blocks(batches, WORD_BLOCK_BYTES):
             yield pa.record_batch(pc.value_counts(lower_words(texts).values).flatten(), names=["word", "count"])
             yield pa.record_batch({"word": [END], "count": [len(texts)]})
 

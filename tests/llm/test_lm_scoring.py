@@ -26,18 +26,26 @@ def sentences(seed, count):
 def random_network():
     network = CausalAttention.untrained(SHAPE, np.full(SHAPE.classes, 1 / SHAPE.classes))
     random = np.random.default_rng(0)
-    return CausalAttention(SHAPE, {name: random.normal(0, 0.5, values.shape) for name, values in network.weights.items()})
+    return CausalAttention(
+        SHAPE, {name: random.normal(0, 0.5, values.shape) for name, values in network.weights.items()}
+    )
+
+
+def normalised(logits):
+    """The network's softmax, whose exponential is linear between powers of two."""
+    whole, fraction = np.divmod((logits - logits.max()).astype(np.float64) / math.log(2), 1)
+    odds = 2**whole * (1 + fraction)
+    return odds / odds.sum()
 
 
 def class_probabilities(network, context):
     """What follows the symbols ``context``, computed for that one position without any mask."""
     weights = network.weights
     inputs = weights["embedding"][:, context].T
-    scores = np.exp(inputs @ weights["query_key"] @ inputs[-1] + weights["distance_bias"][: len(context)][::-1])
-    features = np.concatenate([inputs[-1], scores @ inputs / scores.sum()])
+    attention = normalised(inputs @ weights["query_key"] @ inputs[-1] + weights["distance_bias"][: len(context)][::-1])
+    features = np.concatenate([inputs[-1], attention @ inputs])
     hidden = np.maximum(weights["hidden"] @ features + weights["hidden_bias"][:, 0], 0)
-    odds = np.exp(weights["output"] @ hidden + weights["output_bias"][:, 0])
-    return odds / odds.sum()
+    return normalised(weights["output"] @ hidden + weights["output_bias"][:, 0])
 
 
 def next_log10(model, history, position):
@@ -86,7 +94,9 @@ def test_gradients_match_finite_differences():
 
 @pytest.mark.parametrize("frequent_words", [1, 50, 100_000])
 def test_every_token_is_scored_once_from_its_past_only(spark, trained, training_texts, frequent_words):
-    rows = [*enumerate([*ODD_TEXTS, *(prose(100 + size, size) for size in (1, 2, 3, 40))]), (None, "ba new"), (3, "one")]
+    rows = [
+        *enumerate([*ODD_TEXTS, *(prose(100 + size, size) for size in (1, 2, 3, 40))]), (None, "ba new"), (3, "one")
+    ]
     scores = score_documents(corpus(spark, rows), *trained, frequent_words).collect()
     assert len(scores) == len(rows) - 1
 
@@ -97,13 +107,17 @@ def test_every_token_is_scored_once_from_its_past_only(spark, trained, training_
     for row in scores:
         counts = [seen[token] for token in tokens(texts[row.doc_id])]
         assert (row.n_tokens, row.n_known) == (len(counts), np.count_nonzero(counts))
-        assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (seen.total() + len(seen) + 1)) for n in counts))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((n + 1) / (seen.total() + len(seen) + 1)) for n in counts)
+        )
         assert (row.score, row.n_subwords) == pytest.approx(brute_force_score(trained[0], texts[row.doc_id]), rel=1e-5)
 
 
 def test_probabilities_add_up_to_one(trained, vocabulary):
     for position in range(5):
-        assert (10 ** next_log10(trained[0], vocabulary.encode(prose(position, 9)), position)).sum() == pytest.approx(1, 1e-4)
+        assert (
+            10 ** next_log10(trained[0], vocabulary.encode(prose(position, 9)), position)
+        ).sum() == pytest.approx(1, 1e-4)
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, vocabulary, trained, training_texts):
