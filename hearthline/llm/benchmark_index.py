@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hearthline.llm.arrays import offsets_of, ranges
+from hearthline.llm.arrays import offsets_of, owners_of, ranges
 from hearthline.llm.edit_distance import WalkHasher, best_alignment, calibrated_hasher, scrambled
 from hearthline.llm.texts import Words, plain_words
 
+MAX_WINDOW_WORDS = 64
+
 _GRAM_SIZES = (3, 2)
 # The most symbols, over all walks, that are embedded at once.
 _EMBEDDED_SYMBOLS = 1 << 21
@@ -39,7 +41,7 @@ class _KeySieve:
 
 
 class _SizeClass(NamedTuple):
-    """Items that allow the same number of ``edits``, by sorted key. Its windows are as long as the shortest."""
+    """Items or pieces that allow the same number of ``edits``, by sorted key. Windows match the shortest."""
 
     hasher: WalkHasher
     edits: int
@@ -49,7 +51,11 @@ class _SizeClass(NamedTuple):
 
 
 class BenchmarkIndex:
-    """Finds an item of n words where a text has it within ``n * max_edit_percent // 100`` word edits."""
+    """Finds an item of n words where a text has it within ``n * max_edit_percent // 100`` word edits.
+
+    Walks over long windows rarely stay together, so an item of over ``MAX_WINDOW_WORDS`` is indexed in equal pieces.
+    One of those has no more than its share of the edits, and leads to the verification of the whole item.
+    """
 
     def __init__(self, items: pa.StringArray, max_edit_percent: int, recall: float) -> None:
         words, self._offsets = _folded_words(items)
@@ -59,8 +65,15 @@ class BenchmarkIndex:
         self.sizes = np.diff(self._offsets)
         self._edits = self.sizes * max_edit_percent // 100
         self._grams = {size: _KeySieve(_grams(self._symbols[self._ids], size)) for size in _GRAM_SIZES}
-        kinds = np.where(self._edits > 0, -self._edits, self.sizes)
-        self._classes = [self._size_class(np.flatnonzero(kinds == kind), recall) for kind in np.unique(kinds) if kind]
+
+        pieces = -(-self.sizes // MAX_WINDOW_WORDS)
+        owners, numbers = owners_of(offsets_of(pieces)), ranges(np.zeros_like(pieces), pieces)
+        sizes, edits = self.sizes[owners] // pieces[owners], self._edits[owners] // pieces[owners]
+        starts, kinds = self._offsets[owners] + numbers * sizes, np.where(edits > 0, -edits, sizes)
+        self._classes = []
+        for alike in (kinds == kind for kind in np.unique(kinds)):
+            hasher = calibrated_hasher(int(sizes[alike].min()), allowed := int(edits[alike][0]), recall)
+            self._classes.append(self._size_class(hasher, allowed, starts[alike], owners[alike]))
 
     def search(self, texts: pa.StringArray) -> list[Match]:
         """The verified matches, by text and item."""
@@ -76,11 +89,9 @@ class BenchmarkIndex:
                 best[text, item] = min(match, best.get((text, item), match))
         return sorted(best.values())
 
-    def _size_class(self, items: np.ndarray, recall: float) -> _SizeClass:
-        edits = int(self._edits[items[0]])
-        hasher = calibrated_hasher(int(self.sizes[items].min()), edits, recall)
+    def _size_class(self, hasher: WalkHasher, edits: int, starts: np.ndarray, items: np.ndarray) -> _SizeClass:
         keys, owners = [], []
-        for chunk, windows in _window_chunks(self._symbols[self._ids], self._offsets[items], hasher):
+        for chunk, windows in _window_chunks(self._symbols[self._ids], starts, hasher):
             is_telling = hasher.is_telling(windows)
             keys.append(hasher.keys(windows)[is_telling])
             owners.append(items[chunk][is_telling.nonzero()[1]].astype(np.int32))

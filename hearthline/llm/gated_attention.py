@@ -73,7 +73,9 @@ class GatedAttention:
         }
 
 
-def fit_gated_attention(instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray, seed: int = 0) -> GatedAttention:
+def fit_gated_attention(
+    instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray, seed: int = 0
+) -> GatedAttention:
     """Learn from bags labelled 0 or 1. Without any bag, the model scores everything 0.5."""
     random = np.random.default_rng(seed)
     weights = {

@@ -279,7 +279,7 @@ reserved ; wszelkie ; wszelkie prawa zastrzeżone
 reserved ; reserved ; all (?:other rights|rights are) reserved
 no-reproduction ; reproduced ; no part of this ... may be reproduced
 no-reproduction ; rewritten ; may not be published broadcast rewritten or redistributed
-no-reproduction ; prohibited ; unauthori[sz]ed (?:copying|reproduction|distribution)(?: ... | )is (?:strictly )?prohibited
+no-reproduction ; prohibited ; unauthori[sz]ed (?:copying|reproduction|distribution) ... is (?:strictly )?prohibited
 no-reproduction ; written ; may not be (?:copied|reproduced) ... written (?:permission|consent)
 no-reproduction ; nachdruck ; nachdruck (?:verboten|nur mit genehmigung)
 no-reproduction ; interdite ; reproduction (?:même partielle )?(?:est )?interdite

@@ -14,6 +14,7 @@ from hearthline.llm.gated_attention import GatedAttention, fit_gated_attention
 from hearthline.llm.passages import FEATURES, describe_passages
 from hearthline.llm.tables import doc_id
 from hearthline.llm.texts import block_slices, text_function
+from hearthline.scaling.joins import never_broadcast
 
 # Documents that score at least this are taken for good. It is below one half since losing a good one costs more.
 THRESHOLD = 0.3
@@ -34,7 +35,7 @@ def fit_quality_model(
     """
     judged = labels.select(doc_id(), F.col("quality").cast("int").alias("label")).where(F.col("label").isin(0, 1))
     # Labels may cover far more documents than are given, so those of absent ones must not use up the sample.
-    present = judged.distinct().join(documents.select(doc_id()).distinct().hint("merge"), "doc_id")
+    present = judged.distinct().join(never_broadcast(documents.select(doc_id()).distinct()), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id"), "label").limit(max_training_documents)
     labelled = documents.select(doc_id(), "text").join(F.broadcast(chosen), "doc_id")
     texts, targets = training_sample(labelled, max_training_bytes, balanced=False)

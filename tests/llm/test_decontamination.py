@@ -68,6 +68,15 @@ def test_no_match_is_false_and_the_recall_is_reached():
     assert len(found) >= TARGET_RECALL * len(expected) > 400
 
 
+@pytest.mark.parametrize("length", [65, 200, 5000])
+def test_a_long_item_is_found_by_its_pieces_but_verified_whole(length):
+    item, chance = made_up_words(length, length), random.Random(length)
+    index = BenchmarkIndex(pa.array([" ".join(item)]), MAX_EDIT_PERCENT, TARGET_RECALL)
+    texts = [[*made_up_words(1, 50), *edited(item, length // 10, chance)], item[: length * 2 // 3], item]
+    found = index.search(pa.array(map(" ".join, texts)))
+    assert [match.text for match in found] == [0, 2] and found[1][2:] == (0, 0, length - 1)
+
+
 @pytest.mark.parametrize("max_block_bytes", [1 << 20, 1200])
 def test_items_are_found_wherever_and_however_they_are_written(spark, max_block_bytes):
     question, other = f"Straße, {prose(1, 29)}?", prose(2, 40)
@@ -84,8 +93,12 @@ def test_items_are_found_wherever_and_however_they_are_written(spark, max_block_
         (None, "a Zebra: quartz-violin"),
     ]
     documents, benchmark = corpus(spark, rows).coalesce(1), corpus(spark, items, ITEMS)
-    expected = [(1, 7, 30, 0, 0, 29)] * 2 + [(2, 7, 30, 0, 300_000, 300_029), (3, 8, 40, 2, 1, 40), (None, None, 3, 0, 1, 3)]
-    assert Counter(tuples(find_contamination(documents, benchmark, max_block_bytes=max_block_bytes))) == Counter(expected)
+    expected = [(1, 7, 30, 0, 0, 29)] * 2 + [
+        (2, 7, 30, 0, 300_000, 300_029), (3, 8, 40, 2, 1, 40), (None, None, 3, 0, 1, 3)
+    ]
+    assert Counter(
+        tuples(find_contamination(documents, benchmark, max_block_bytes=max_block_bytes))
+    ) == Counter(expected)
     clean = remove_contaminated(documents, benchmark, max_block_bytes=max_block_bytes)
     assert clean.columns == documents.columns
     assert sorted(row.doc_id for row in clean.collect()) == [4, 5, *range(100, 100 + len(ODD_TEXTS))]

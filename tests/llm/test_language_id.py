@@ -30,7 +30,9 @@ def predictions(spark, model, texts):
 
 def test_unseen_texts_get_their_language(spark, model):
     texts, names = zip(*samples(range(500, 560), 25))
-    assert [(name, rejected) for name, _, rejected in predictions(spark, model, texts)] == [(name, False) for name in names]
+    assert [
+        (name, rejected) for name, _, rejected in predictions(spark, model, texts)
+    ] == [(name, False) for name in names]
 
 
 def test_scores_are_calibrated_and_doubtful_words_are_rejected(spark, model):
@@ -61,7 +63,9 @@ def test_odd_rows_each_get_an_answer_without_a_shuffle(spark, model, capsys):
 
 def test_more_languages_than_dimensions():
     scripts = {f"l{number:02d}": " ".join(chr(0x4E00 + 5 * number + at) for at in range(8)) for number in range(20)}
-    texts, names = zip(*((prose(seed, 40, syllables=parts), name) for seed in range(10) for name, parts in scripts.items()))
+    texts, names = zip(
+        *((prose(seed, 40, syllables=parts), name) for seed in range(10) for name, parts in scripts.items())
+    )
     model = fit_subword_classifier(pa.array(texts), list(names))
     unseen = pa.array([prose(99, 30, syllables=parts) for parts in scripts.values()])
     assert [model.labels[best] for best in model.posteriors(unseen).argmax(axis=1)] == list(scripts)

@@ -46,8 +46,12 @@ def test_targets_out_of_reach_get_the_least_squares(spark, soft):
 
 def test_a_lopsided_corpus_is_resampled_to_its_weights(spark, vocabulary, capsys):
     names = ["web"] * 1400 + ["books"] * 400 + ["code"] * 200
-    rows = [(number, prose(number, 20 + number % 40, syllables=SOURCES[name]), name) for number, name in enumerate(names)]
-    rows += [*((-1 - number, text, None) for number, text in enumerate(ODD_TEXTS[:-1])), (None, "bako", None), rows[1500]]
+    rows = [
+        (number, prose(number, 20 + number % 40, syllables=SOURCES[name]), name) for number, name in enumerate(names)
+    ]
+    rows += [
+        *((-1 - number, text, None) for number, text in enumerate(ODD_TEXTS[:-1])), (None, "bako", None), rows[1500]
+    ]
     documents = corpus(spark, rows, LABELLED)
     weights = {"web": 5, "books": 3, "unknown": 9}
     mixture = fit_mixture(documents, fit_text_classifier(documents, "source"), vocabulary, weights, other_weight=2)

@@ -43,7 +43,9 @@ def test_gradients_match_finite_differences():
     weights = {name: random.normal(0, 0.4, values.shape) for name, values in untrained.weights.items()}
 
     def loss(name, shift):
-        scores = GatedAttention(untrained.centre, weights | {name: weights[name] + shift}).judge(instances, offsets).scores
+        scores = GatedAttention(
+            untrained.centre, weights | {name: weights[name] + shift}
+        ).judge(instances, offsets).scores
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for name, gradient in GatedAttention(untrained.centre, weights).gradients(instances, offsets, labels).items():

@@ -90,7 +90,9 @@ def test_held_out_labels_are_never_learned_from(spark, tmp_path):
         labels = [(n, (n + (flipped and in_fold(n, 5, 0))) % 2) for n in range(60)]
         (tmp_path / str(flipped)).mkdir()
         data_dir = write_corpus(tmp_path / str(flipped), documents=documents, labels=labels)
-        results.append([tuples(query(spark, data_dir)) for query in (queries.quality_scores, queries.document_languages)])
+        results.append(
+            [tuples(query(spark, data_dir)) for query in (queries.quality_scores, queries.document_languages)]
+        )
     assert results[0] == results[1]
 
 
@@ -113,7 +115,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_tables, vocabular
     for row in mixed:
         tokens[row.lang] += len(vocabulary.encode(row.text)) + 1
     assert set(mixed) < set(clean)
-    assert [tokens[lang] / tokens.total() for lang in ("en", "de", "es", "fr")] == pytest.approx([0.4] + [0.2] * 3, abs=0.04)
+    assert [
+        tokens[lang] / tokens.total() for lang in ("en", "de", "es", "fr")
+    ] == pytest.approx([0.4] + [0.2] * 3, abs=0.04)
     assert sum(row.n_tokens for row in index) == tokens.total()
     assert {doc_id for row in index for doc_id in row.doc_ids} == {row.doc_id for row in mixed}
 
