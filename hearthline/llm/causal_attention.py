@@ -52,6 +52,8 @@ class CausalAttention:
     def untrained(cls, shape: NetworkShape, class_shares: np.ndarray, seed: int = 0) -> "CausalAttention":
         """A network that predicts ``class_shares`` whatever the context."""
         random = np.random.default_rng(seed)
+        # The logarithm that undoes the exponential of the softmax below.
+        mantissas, exponents = np.frexp(np.maximum(class_shares / class_shares.max(), 1e-12))
         weights = {
             "embedding": random.normal(0, 0.3, (shape.width, shape.symbols)),
             "query_key": random.normal(0, 0.1, (shape.width, shape.width)),
@@ -59,7 +61,7 @@ class CausalAttention:
             "hidden": random.normal(0, shape.width**-0.5, (shape.hidden, 2 * shape.width)),
             "hidden_bias": np.full((shape.hidden, 1), 0.2),
             "output": np.zeros((shape.classes, shape.hidden)),
-            "output_bias": np.log(np.maximum(class_shares, 1e-12))[:, None],
+            "output_bias": (exponents + 2 * mantissas - 2)[:, None] * math.log(2),
         }
         return cls(shape, {name: values.astype(np.float32) for name, values in weights.items()})
 

@@ -65,8 +65,9 @@ class Vocabulary:
     def encode_pieces(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of non-empty ``pieces``, in none of which a space follows an ASCII sign."""
         data, offsets = utf8(pieces)
-        unsafe = offsets[1:-1][~_is_boundary(data, offsets[1:-1])]
-        separator = np.frombuffer(_SEPARATOR.encode(), np.uint8)
+        seams, separator = offsets[1:-1], np.frombuffer(_SEPARATOR.encode(), np.uint8)
+        # Pieces need separating only where they could run together, into a pre-token or into a false separator.
+        unsafe = seams[~_is_boundary(data, seams) | (data[seams - 1] == separator[0])]
         joined = np.insert(data, np.repeat(unsafe, len(separator)), np.tile(separator, len(unsafe)))
         ids = self._encoding.encode_to_numpy(joined.tobytes().decode() + _SEPARATOR, allowed_special="all")
         ids = ids[ids != self.end_id].astype(self.dtype)

@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ long_tricky_text = st.builds(lambda text, times: text * times, tricky_text, st.i
 
 @settings(max_examples=200, deadline=None)
 @given(texts=st.lists(tricky_text | st.text(), max_size=6))
+@example(texts=["\x7f ", "a\x7f \x7fb \x7f"])
 def test_encoding_by_blocks_equals_encoding_each_text(vocabulary, texts):
     ids, offsets = vocabulary.encode_block(pa.array(texts, pa.string()))
     expected = [vocabulary.encode(text) for text in texts]
