@@ -14,7 +14,8 @@ from hearthline.llm.tables import doc_id, stored
 from hearthline.llm.texts import whole_text
 from hearthline.scaling.checkpoints import checkpoint
 from hearthline.scaling.components import connected_components
-from hearthline.scaling.joins import Dimension, lookup, never_broadcast
+from hearthline.scaling.joins import Dimension, lookup, never_broadcast, salted_join
+from hearthline.storage.scratch import scratch_table
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -38,15 +39,15 @@ def jaccard_components(
     rows = documents.select(doc_id(), whole_text()).dropna(subset="doc_id")
     marked = stored(mark_loners(rows, n, min_percent), "shingle-counts")
     suspects = lookup(rows, marked.where(~F.col("is_loner")).select("doc_id"), ["doc_id"], "left_semi")
-    suspects = stored(shingle_sets(suspects, n), "shingle-sets")
-
-    members = suspects.groupBy("doc_id").agg(F.max(F.struct("size", "digest")).alias("set")).select("doc_id", "set.*")
-    members = checkpoint(members)
-    classes = members.groupBy("digest", "size").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-    contents = suspects.groupBy("digest").agg(F.first("shingles").alias("shingles"))
-    sets = stored(classes.join(never_broadcast(contents), "digest"), "distinct-sets")
-
-    linked = lookup(members, _set_results(sets, checkpoint(join_sets(sets, min_percent, tile_tokens))), ["digest"])
+    with scratch_table(shingle_sets(suspects, n)) as shingled:
+        members = shingled.groupBy("doc_id").agg(F.max(F.struct("size", "digest")).alias("set"))
+        members = checkpoint(members.select("doc_id", "set.*"))
+        classes = members.groupBy("digest", "size").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+        # Copies collapse on the map side, so a set crosses this shuffle at most once from each task.
+        contents = shingled.groupBy("digest").agg(F.first("shingles").alias("shingles"))
+        with scratch_table(classes.join(never_broadcast(contents), "digest")) as sets:
+            links = checkpoint(join_sets(sets, min_percent, tile_tokens))
+            linked = salted_join(members, checkpoint(_set_results(sets, links)), ["digest"])
     loners = marked.where("is_loner").select("doc_id", "size", "doc_id", F.lit(0))
     return linked.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links").union(loners)
 

@@ -6,6 +6,8 @@ joins few blocks however long it is. Blocks are cut into tiles, and pairs of til
 pair of sets that meets in several blocks counts in the first only.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,6 +21,7 @@ from hearthline.scaling.joins import lookup, never_broadcast, salted_join
 TILE_TOKENS = 1 << 18
 # What a set weighs in a tile besides its tokens, which bounds the number of sets and so the size of the bitmaps.
 _SET_TOKENS = 256
+_LINKS = "set_id long, neighbour long, links long"
 
 
 def join_sets(sets: DataFrame, percent: int, tile_tokens: int = TILE_TOKENS) -> DataFrame:
@@ -34,7 +37,7 @@ def join_sets(sets: DataFrame, percent: int, tile_tokens: int = TILE_TOKENS) ->
         return _join_tiles(members, percent)
 
     members = _tile_pairs(places, tile_tokens).join(never_broadcast(sets.select("set_id", "shingles")), "set_id")
-    compared = members.groupBy("block", "low", "high").applyInArrow(join_tiles, "set_id long, neighbour long, links long")
+    compared = members.groupBy("block", "low", "high").applyInArrow(join_tiles, _LINKS)
 
     central = places.where(F.col("family") == F.col("block")).select("set_id", "block", "copies")
     hubs = central.groupBy("block").agg(F.min("set_id").alias("neighbour"), F.sum("copies").alias("total"))
@@ -42,18 +45,44 @@ def join_sets(sets: DataFrame, percent: int, tile_tokens: int = TILE_TOKENS) ->
     return compared.union(implied)
 
 
-def _places_in_blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """A row for each set and ``block`` that it joins, with its ``earlier`` blocks and the first of all, its ``home``."""
-    tokens = sets.select("set_id", F.explode("shingles").alias("shingle"))
+def _leading_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``set_id`` and ``block`` for the tokens that can be the first which a set shares with a similar one.
+
+    Any one order of all tokens will do, and no more than the first few of a set matter. So only a low part of the
+    hash range is counted, and goes first, rarest token first. The other tokens follow by their hash, and each is a
+    block of its own; hardly any set but a tiny one gets that far.
+    """
+    last_counted = (min(2 * (100 - percent) + 10, 100) << 64) // 100 - (1 << 63) - 1
+    counted = F.filter("shingles", lambda shingle: shingle <= last_counted)
+    tokens = sets.select("set_id", F.explode(counted).alias("shingle"))
     shared = tokens.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("set_id").alias("leader"))
     shared = stored(shared.where("frequency > 1"), "shared-shingles")
     runs = salted_join(tokens, shared, ["shingle"]).groupBy("set_id", "frequency", "leader").count()
-    runs = runs.join(never_broadcast(sets.drop("shingles")), "set_id")
 
-    # The rarest token that two similar sets share has all their other shared tokens after it.
+    # The first token that two similar sets share has all their other shared tokens after it.
+    leading = F.expr(f"size - ({percent} * size + 99) div 100 + 1")
+    parted = sets.withColumns({"counted": F.size(counted), "leading": leading})
+    runs = runs.join(never_broadcast(parted.select("set_id", "counted", "leading")), "set_id")
     from_here_on = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("leader")))
-    rarest = runs.withColumn("remaining", from_here_on).where(100 * F.col("remaining") >= percent * F.col("size"))
-    joined = rarest.groupBy("set_id", "size", "copies").agg(F.sort_array(F.collect_set("leader")).alias("blocks"))
+    of_counted = runs.withColumn("before", F.col("counted") - from_here_on).where("before < leading")
+    beyond = F.slice("shingles", F.col("counted") + 1, (F.col("leading") - F.col("counted")).cast("int"))
+    of_others = parted.where("leading > counted").select("set_id", F.explode(beyond))
+    return of_counted.select("set_id", F.col("leader").alias("block")).union(of_others)
+
+
+def _places_in_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each set and ``block`` that it joins, with its ``earlier`` blocks and the first of all, its ``home``.
+
+    A set stays out of a block in which no other has nearly its size, as is usual where a token is shared by chance.
+    """
+    size_class = F.floor(F.log("size") / math.log(100.1 / percent)).alias("size_class")
+    described = sets.select("set_id", "size", "copies", size_class)
+    wanted = checkpoint(_leading_blocks(sets, percent).distinct().join(never_broadcast(described), "set_id"))
+    nearby = wanted.select("block", F.explode(F.expr("sequence(size_class - 1, size_class + 1)")).alias("size_class"))
+    with_company = nearby.groupBy("block", "size_class").count().where("count > 1").drop("count")
+    joined = lookup(wanted, with_company, ["block", "size_class"], "left_semi")
+
+    joined = joined.groupBy("set_id", "size", "copies").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
     return joined.select("*", F.posexplode("blocks").alias("place", "block")).select(
         "set_id",
         "size",

@@ -15,7 +15,7 @@ from hearthline.llm.texts import lower_words, packed, text_blocks, utf8, word_ha
 _BLOCK_BYTES = 2 << 20
 _BYTES_PER_WORD = 6
 _SHINGLES_PER_BUCKET = 2_000_000
-_MIN_BUCKETS = 32
+_MIN_BUCKETS = 64
 _PARCEL_FIELDS = ("keys", "owners", "owned", "shared", "sized", "sizes")
 
 
@@ -32,7 +32,7 @@ def shingle_hashes(texts: pa.StringArray, n: int) -> tuple[np.ndarray, np.ndarra
         combined += padded[place : place + len(combined)] * factor
 
     counts = np.maximum(word_counts - n + 1, word_counts > 0)
-    hashes = mix64(combined[ranges(word_offsets[:-1] + (n - 1) * np.arange(len(texts)), counts)])
+    hashes = mix64(combined[ranges(word_offsets[:-1] + (n - 1) * np.arange(len(texts)), counts)]).view(np.int64)
     offsets = offsets_of(counts)
     for own in np.split(hashes, offsets[1:-1]):
         own.sort()
@@ -43,7 +43,7 @@ def shingle_hashes(texts: pa.StringArray, n: int) -> tuple[np.ndarray, np.ndarra
 
 
 def shingle_sets(rows: DataFrame, n: int) -> DataFrame:
-    """``doc_id``, ``size``, the sorted ``shingles`` and their SHA-256 ``digest`` for rows of ``doc_id`` and ``text``."""
+    """``doc_id``, ``size``, the sorted ``shingles`` and their SHA-256 ``digest`` for each of ``rows``."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in text_blocks(batches, _BLOCK_BYTES):
@@ -52,7 +52,7 @@ def shingle_sets(rows: DataFrame, n: int) -> DataFrame:
                 {
                     "doc_id": block["doc_id"],
                     "size": np.diff(offsets),
-                    "shingles": pa.ListArray.from_arrays(offsets, hashes.view(np.int64)),
+                    "shingles": pa.ListArray.from_arrays(offsets, hashes),
                     "digest": [hashlib.sha256(own).digest() for own in np.split(hashes, offsets[1:-1])],
                 }
             )
@@ -64,16 +64,15 @@ def mark_loners(rows: DataFrame, n: int, percent: int) -> DataFrame:
     """Per ``doc_id`` the ``size`` of its set, and whether it ``is_loner``: proved less similar than ``percent`` to all.
 
     A set that reaches that similarity shares at least ``percent`` of its shingles, so more than the rest being
-    found nowhere else is such a proof. For an original text, a part of the hash range already holds enough of
-    them. Only that part is shuffled, at four bytes a shingle; a text without proof is merely compared in full.
+    found nowhere else is such a proof. Shingles are shuffled in packed arrays, at four bytes each, to buckets whose
+    number grows with the corpus. A text without proof is merely compared in full.
     """
-    examined = min(3 * (100 - percent) + 2, 100) / 100
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes * examined / _BYTES_PER_WORD / _SHINGLES_PER_BUCKET), _MIN_BUCKETS)
+    buckets = max(math.ceil(text_bytes / _BYTES_PER_WORD / _SHINGLES_PER_BUCKET), _MIN_BUCKETS)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in text_blocks(batches, _BLOCK_BYTES):
-            yield _parcels(block["doc_id"].to_numpy(), *shingle_hashes(texts, n), examined, buckets)
+            yield _parcels(block["doc_id"].to_numpy(), *shingle_hashes(texts, n), buckets)
 
     parcels = rows.mapInArrow(deal, "bucket long, " + ", ".join(f"{name} binary" for name in _PARCEL_FIELDS))
     counts = parcels.groupBy("bucket").applyInArrow(_count_unshared, "doc_id long, size long, unshared long")
@@ -82,27 +81,24 @@ def mark_loners(rows: DataFrame, n: int, percent: int) -> DataFrame:
     return counts.groupBy("doc_id").agg(F.max("size").alias("size"), is_loner.alias("is_loner"))
 
 
-def _parcels(
-    doc_ids: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, examined: float, buckets: int
-) -> pa.RecordBatch:
+def _parcels(doc_ids: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row of packed arrays for each bucket to which a block of documents has something to send.
 
     ``keys`` are shingles that the block has once, in runs of ``owned`` for each of their ``owners``. Those it has
     more often are ``shared`` and sent once, so a common shingle weighs no more than a rare one. Each document's
     size travels with one parcel. Hashes are cut to 32 bits in a bucket; a collision can only cost a proof.
     """
-    chosen = np.flatnonzero(hashes >> np.uint64(48) < examined * (1 << 16))
-    chosen = chosen[np.argsort(hashes[chosen])]
-    runs = run_offsets(hashes[chosen])
+    order = np.argsort(hashes)
+    runs = run_offsets(hashes[order])
     is_single = np.diff(runs) == 1
 
     def by_bucket(places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bucket = ((values[places] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+        bucket = (values[places] >> 32) % buckets
         return np.divmod(np.sort(bucket << 32 | places), 1 << 32)
 
-    single_buckets, singles = by_bucket(chosen[runs[:-1][is_single]], hashes)
-    shared_buckets, shared = by_bucket(chosen[runs[:-1][~is_single]], hashes)
-    size_buckets, sized = by_bucket(np.arange(len(doc_ids)), mix64(doc_ids))
+    single_buckets, singles = by_bucket(order[runs[:-1][is_single]], hashes)
+    shared_buckets, shared = by_bucket(order[runs[:-1][~is_single]], hashes)
+    size_buckets, sized = by_bucket(np.arange(len(doc_ids)), mix64(doc_ids).view(np.int64))
     owners = owners_of(offsets)[singles]
     owner_runs = run_offsets(single_buckets << 32 | owners)
     owner_buckets = single_buckets[owner_runs[:-1]]

@@ -72,5 +72,6 @@ def similar_pairs(left: list[Level], right: list[Level], percent: int) -> Iterat
         if not depth:
             yield ones, others
             continue
-        ones, others = (FAN_OUT * ones[:, None] + _LEFT_CHILD).ravel(), (FAN_OUT * others[:, None] + _RIGHT_CHILD).ravel()
+        ones = (FAN_OUT * ones[:, None] + _LEFT_CHILD).ravel()
+        others = (FAN_OUT * others[:, None] + _RIGHT_CHILD).ravel()
         pending += [(depth - 1, ones[at : at + chunk], others[at : at + chunk]) for at in range(0, len(ones), chunk)]

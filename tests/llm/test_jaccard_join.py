@@ -59,10 +59,14 @@ def tangled_texts():
     return list(enumerate(texts, -20))
 
 
-@pytest.mark.parametrize(("n", "percent", "tile_tokens"), [(3, 90, TILE_TOKENS), (3, 90, 4000), (5, 80, 3000), (1, 50, 9000)])
+@pytest.mark.parametrize(
+    ("n", "percent", "tile_tokens"), [(3, 90, TILE_TOKENS), (3, 90, 4000), (5, 80, 3000), (1, 50, 9000)]
+)
 def test_components_and_link_counts_are_exact(spark, n, percent, tile_tokens):
     rows = tangled_texts()
-    assert sorted(tuples(jaccard_components(corpus(spark, rows), n, percent, tile_tokens))) == brute_force(rows, n, percent)
+    assert sorted(
+        tuples(jaccard_components(corpus(spark, rows), n, percent, tile_tokens))
+    ) == brute_force(rows, n, percent)
 
 
 def test_the_plans_for_large_inputs_agree(spark, tiny_limits):
@@ -108,7 +112,9 @@ def test_dual_traversal_finds_exactly_the_similar_pairs(sets, percent):
     expected = [pair for pair in combinations(range(len(sets)), 2) if is_similar(sets[pair[0]], sets[pair[1]], percent)]
 
     def pairs(left, right, shift):
-        return sorted(pair for ones, others in similar_pairs(left, right, percent) for pair in zip(ones, others + shift))
+        return sorted(
+            pair for ones, others in similar_pairs(left, right, percent) for pair in zip(ones, others + shift)
+        )
 
     whole, cut = signature_tree(bitmaps, sizes), len(sets) // 5 + 1
     assert pairs(whole, whole, 0) == expected
@@ -118,7 +124,16 @@ def test_dual_traversal_finds_exactly_the_similar_pairs(sets, percent):
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (9, text.upper()), (4, other), (6, None), (7, ""), (None, text)]
+    rows = [
+        (5, text),
+        (3, f"{text} more"),
+        (3, f"{text} more"),
+        (9, text.upper()),
+        (4, other),
+        (6, None),
+        (7, ""),
+        (None, text),
+    ]
     documents = corpus(spark, rows)
     kept = remove_near_duplicates(documents)
     assert kept.columns == documents.columns
