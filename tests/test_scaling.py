@@ -12,12 +12,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hearthline import settings as limits
+from hearthline.scaling import quantiles
 from hearthline.scaling.checkpoints import snapshot
 from hearthline.scaling.components import connected_components
 from hearthline.scaling.joins import Dimension, lookup, salted_join
 from hearthline.scaling.ordering import latest_per_key, number_rows, split_long_sequences, with_neighbours
 from hearthline.scaling.periods import PERIOD_KEY, in_periods_around, in_periods_tiling
 from hearthline.scaling.quantiles import exact_medians, exact_quantiles
+from hearthline.scaling.repeated_medians import MeasuredGroups
 from hearthline.sources.literals import literal_table
 from tests.support import assert_same_rows, configured, physical_plan, tuples
 
@@ -51,10 +53,30 @@ def test_both_quantile_plans_give_the_same_doubles(spark, values):
         assert exact_quantiles(frame.repartition(3), ["value"], FRACTIONS).first() == by_sorting
 
 
-def test_a_hot_group_is_never_gathered(spark, tiny_limits, capsys):
-    medians = exact_medians(spark.range(1000).withColumn("group", F.col("id") % 2), ["id"], ["group"])
-    assert "collect_list" not in physical_plan(medians, capsys)
-    assert sorted(tuples(medians)) == [(0, 499.0), (1, 500.0)]
+def test_a_hot_group_is_never_gathered(spark, tiny_limits, monkeypatch):
+    def note_groups(frame, *others, by_sorting=quantiles._by_sorting):
+        gathered.update(tuples(frame, "group"))
+        return by_sorting(frame, *others)
+
+    gathered = set()
+    monkeypatch.setattr(quantiles, "_by_sorting", note_groups)
+    medians = exact_medians(
+        spark.range(1003).withColumn("group", F.expr("IF(id < 1000, id % 2, 2)")), ["id"], ["group"]
+    )
+    assert gathered == {(2,)}
+    assert sorted(tuples(medians)) == [(0, 499.0), (1, 500.0), (2, 1001.0)]
+
+
+@pytest.mark.parametrize("limit", [1, 25, 400, 10_000])
+def test_repeated_medians_are_exact_whatever_the_limit(spark, limit):
+    chance = np.random.default_rng(limit)
+    groups = {"even": chance.normal(size=3000), "tied": chance.choice([1.0, 2.0], 1001), None: np.array([1.0, 4.0])}
+    groups["halves"] = np.repeat([1.0, 2.0], 500)
+    rows = [(group, float(value)) for group, values in groups.items() for value in values]
+    frame = literal_table(spark, rows, "group string, value double")
+    with configured(spark, {limits.MAX_GROUP_ROWS: str(limit)}):
+        medians = dict(tuples(MeasuredGroups.of(frame, "group").medians(frame, "value").frame))
+    assert medians == pytest.approx({group: np.median(values) for group, values in groups.items()}, rel=1e-12)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
