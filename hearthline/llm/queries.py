@@ -93,7 +93,7 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and verdict, by a model that has not seen the labels of one fold in five."""
+    """Each document's quality score and prediction, by a model that has not seen the labels of one fold in five."""
     documents = read_documents(spark, data_dir)
     model = quality.fit_quality_model(documents, read_labels(spark, data_dir).where(~held_out(5, 0)))
     predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")

@@ -22,6 +22,7 @@ _SEQUENCES_PER_READ = 256
 class ShardLayout:
     """What the manifest says. It is written last, so a folder without one is unfinished."""
 
+    sequences: int
     tokens: int
     sequence_tokens: int
     shard_sequences: int
@@ -29,11 +30,6 @@ class ShardLayout:
     end_id: int
     key: str
 
-    @property
-    def sequences(self) -> int:
-        """The number of sequences, and so of slots."""
-        return -(-self.tokens // self.sequence_tokens)
-
     @property
     def shards(self) -> int:
         """The number of files."""

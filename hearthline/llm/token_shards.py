@@ -1,36 +1,38 @@
 """Writes a corpus as token ids, already in the order of training.
 
-Documents, each with an end id, are laid end to end in a keyed order and cut into sequences of one length. A Feistel
-permutation gives each sequence its slot, and each range of slots becomes one shard. Texts are encoded twice, first
-only to count, so that the ids are never staged and cross a single shuffle straight to their place.
+Each task lays its documents end to end, each with an end id, and cuts them into sequences of one length. Once those
+are staged and counted, a Feistel permutation gives every sequence its slot, and each range of slots becomes one
+shard. Texts are encoded once, and their ids cross a single shuffle, compressed, straight to their place.
 """
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.arrays import offsets_of
+from hearthline.llm.arrays import offsets_of, ranges
 from hearthline.llm.feistel import FeistelPermutation
 from hearthline.llm.shard_files import MANIFEST, ShardLayout, shard_name, write_shard
-from hearthline.llm.tables import doc_id, stored
-from hearthline.llm.texts import LARGE_BLOCK_BYTES, packed, text_blocks, text_function, utf8, whole_text
+from hearthline.llm.tables import doc_id
+from hearthline.llm.texts import LARGE_BLOCK_BYTES, text_blocks, whole_text
 from hearthline.llm.vocabulary import Vocabulary
-from hearthline.scaling.joins import Dimension, lookup
+from hearthline.scaling.joins import lookup
 from hearthline.scaling.ordering import running_sum
 from hearthline.sources import filesystem
+from hearthline.storage.scratch import scratch_table
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
 
-_IDENTITY = ["doc_id", "text_hash"]
-_COPIES_PER_ROW = 10_000
-_INDEX = "slot long, sequence_no long, shard string, byte_offset long, n_tokens long, doc_ids array<long>, crc32 long"
+_RANKING_TEXTS, _RANKING_TEXT_BYTES = 500, 1 << 15
+_SEQUENCES = "number long, n_tokens long, doc_ids array<long>, ids binary"
+_INDEX = "slot long, sequence_no long, n_tokens long, doc_ids array<long>, shard string, byte_offset long, crc32 long"
 
 
 def write_token_shards(
@@ -43,106 +45,125 @@ def write_token_shards(
 ) -> DataFrame:
     """Write shards, ``index.parquet`` and a manifest to the new ``folder``, and return the index.
 
-    The index has a row per sequence: its ``slot``, its ``sequence_no`` before the permutation, its ``shard`` and
-    ``byte_offset``, its ``n_tokens``, the ``doc_ids`` in it and its ``crc32``. Only the last sequence is padded, with
-    end ids. The files depend on the rows and the ``key`` alone, not on partitioning.
+    The index has a row per sequence: its ``slot``, its ``sequence_no`` before the permutation, its ``n_tokens``, the
+    ``doc_ids`` in it, its ``shard`` and ``byte_offset``, and its ``crc32``. Only the last sequence of an input
+    partition is padded, with end ids. The same partitions and ``key`` give the same files.
 
     A long text runs on through as many sequences as it needs, and a null or empty one is just an end id. Every
-    repeated row is written, each at a place of its own; a null ``doc_id`` is passed on. An empty table gives a
-    manifest and no shards. Executors write through Arrow, which must support the folder's file system.
+    repeated row is written, and a null ``doc_id`` is passed on. An empty table gives a manifest and no shards.
+    Executors write through Arrow, which must support the folder's file system.
     """
     spark = documents.sparkSession
     uri = filesystem.qualified(spark, filesystem.NewFolder(spark, folder).path)
-    rows = documents.select(doc_id(), F.xxhash64(whole_text()).alias("text_hash"), whole_text())
-    count = text_function(lambda texts: pa.array(vocabulary.count_block(texts) + 1), "long", LARGE_BLOCK_BYTES)
-    sizes = rows.select(*_IDENTITY, count("text").alias("length")).groupBy(*_IDENTITY, "length").count()
-    sizes = stored(sizes.withColumnRenamed("count", "copies"), "document-lengths")
-    tokens = sizes.agg(F.sum(F.col("length") * F.col("copies"))).first()[0] or 0
-    layout = ShardLayout(tokens, sequence_tokens, shard_sequences, vocabulary.dtype.str, vocabulary.end_id, key)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches, LARGE_BLOCK_BYTES):
-            yield _pieces(block, *vocabulary.encode_block(texts), layout)
-
-    def write(pieces: pa.Table) -> pa.Table:
-        return _write_shard(pieces, layout, uri)
-
-    placed = lookup(_without_repeats(rows, sizes), _starts(sizes, key), _IDENTITY, "inner")
-    pieces = placed.mapInArrow(cut, "shard int, slot long, position long, doc_id long, ids binary")
-    index = pieces.repartitionById(max(layout.shards, 1), "shard").groupBy("shard").applyInArrow(write, _INDEX)
-    index.write.parquet(f"{folder}/index.parquet")
-    index = spark.read.schema(_INDEX).parquet(f"{folder}/index.parquet")
-    if index.count() != layout.sequences:
-        raise RuntimeError("Whole shards are missing: the documents changed while they were being written.")
+    rows = documents.select(doc_id(), whole_text())
+    codec = _Codec(_ids_by_frequency(rows, vocabulary))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for run in _token_runs(batches, vocabulary, key, sequence_tokens):
+            yield (sequences := _cut(run, done, sequence_tokens, codec))
+            done += len(sequences)
+
+    with scratch_table(rows.mapInArrow(pack, _SEQUENCES).withColumn("part", F.spark_partition_id())) as staged:
+        count, tokens = staged.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+        sizes = count, tokens, sequence_tokens, shard_sequences
+        layout = ShardLayout(*sizes, vocabulary.dtype.str, vocabulary.end_id, key)
+
+        def write(sequences: pa.Table) -> pa.Table:
+            return _write_shard(sequences, layout, codec, uri)
+
+        by_range = _with_slots(staged, layout).repartitionById(max(layout.shards, 1), "shard")
+        by_range.groupBy("shard").applyInArrow(write, _INDEX).write.parquet(f"{folder}/index.parquet")
     filesystem.write_note(spark, f"{folder}/{MANIFEST}", json.dumps(asdict(layout)))
-    return index
-
-
-def _without_repeats(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """One row for each identity. Only the texts of repeated rows are shuffled for that."""
-    repeated = Dimension.measure(sizes.where("copies > 1").select(*_IDENTITY), _IDENTITY)
-    if repeated.is_empty:
-        return rows
-    return repeated.attach(rows, "left_anti").union(repeated.attach(rows, "left_semi").distinct())
-
-
-def _starts(sizes: DataFrame, key: str) -> DataFrame:
-    """For each copy of each document, the ``start`` of its tokens in the stream of all."""
-    # Numbering in two steps, with a shuffle between, spreads even a row that is repeated billions of times.
-    firsts = F.explode(F.sequence(F.lit(1), F.col("copies"), F.lit(_COPIES_PER_ROW)))
-    numbers = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_ROW - 1, "copies")))
-    copies = sizes.withColumn("first", firsts).repartition(*_IDENTITY, "first").withColumn("copy", numbers)
-    drawn = copies.select(F.xxhash64(F.lit(key), *_IDENTITY, "copy").alias("draw"), *_IDENTITY, "length")
-    summed = running_sum(drawn, ["draw", *_IDENTITY], "length", "end")
-    return summed.select((F.col("end") - F.col("length")).alias("start"), *_IDENTITY)
-
-
-def _pieces(block: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, layout: ShardLayout) -> pa.RecordBatch:
-    """Cut documents where sequences begin, and address each piece to its slot and its position there."""
-    ids, offsets = np.insert(ids, offsets[1:], layout.end_id), offsets + np.arange(len(offsets))
-    starts, length = block["start"].to_numpy(), layout.sequence_tokens
-    counts = (starts + np.diff(offsets) - 1) // length - starts // length + 1
-    owners = np.repeat(np.arange(len(starts)), counts)
-    sequences = starts[owners] // length + np.arange(len(owners)) - offsets_of(counts)[owners]
-    piece_starts = np.maximum(sequences * length, starts[owners])
-    slots = FeistelPermutation(layout.sequences, layout.key).slots(sequences)
+    return spark.read.schema(_INDEX).parquet(f"{folder}/index.parquet")
+
+
+class _Codec:
+    """Halves sequences in transit. As ranks by frequency, the high bytes of ids are nearly all zero."""
+
+    def __init__(self, ids_by_frequency: np.ndarray) -> None:
+        self._ids, self._ranks = ids_by_frequency, np.argsort(ids_by_frequency).astype(ids_by_frequency.dtype)
+
+    def compress(self, ids: np.ndarray) -> bytes:
+        planes = self._ranks[ids].view(np.uint8).reshape(len(ids), -1).T
+        return b"".join(pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)
+
+    def decompress(self, data: bytes, count: int) -> np.ndarray:
+        planes = np.frombuffer(pa.decompress(data, count * self._ids.itemsize, "zstd"), np.uint8).reshape(-1, count)
+        return self._ids[planes.T.ravel().view(self._ids.dtype)]
+
+
+class _Run(NamedTuple):
+    """The ``ids`` of documents end to end, and where each of the ``doc_ids`` ``ends``."""
+
+    ids: np.ndarray
+    doc_ids: pa.Array
+    ends: np.ndarray
+
+
+def _ids_by_frequency(rows: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """All ids, those first that are common in a few texts. Any order is right; a good one only compresses better."""
+    texts = rows.where(F.octet_length("text") <= _RANKING_TEXT_BYTES).take(_RANKING_TEXTS)
+    ids, _ = vocabulary.encode_block(pa.array([row.text for row in texts], pa.string()))
+    return np.argsort(-np.bincount(ids, minlength=vocabulary.size), kind="stable").astype(vocabulary.dtype)
+
+
+def _token_runs(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, key: str, length: int) -> Iterator[_Run]:
+    """A partition's tokens in non-empty runs, all but the last a multiple of ``length`` long."""
+    ids, doc_ids, ends = np.empty(0, vocabulary.dtype), pa.array([], pa.int64()), np.empty(0, np.int64)
+    for block, texts in text_blocks(batches, LARGE_BLOCK_BYTES):
+        # Copies of a document arrive side by side, and should not share a sequence.
+        order = FeistelPermutation(len(texts), key).slots(np.arange(len(texts)))
+        added, offsets = vocabulary.encode_block(texts.take(order))
+        ends = np.append(ends, len(ids) + np.cumsum(np.diff(offsets) + 1))
+        ids = np.append(ids, np.insert(added, offsets[1:], vocabulary.end_id))
+        doc_ids = pa.concat_arrays([doc_ids, block["doc_id"].take(order)])
+        if whole := len(ids) // length * length:
+            yield _Run(ids[:whole], doc_ids, ends)
+            finished = np.searchsorted(ends, whole, "right")
+            ids, doc_ids, ends = ids[whole:], doc_ids[finished:], ends[finished:] - whole
+    if len(ids):
+        yield _Run(ids, doc_ids, ends)
+
+
+def _cut(run: _Run, first_number: int, length: int, codec: _Codec) -> pa.RecordBatch:
+    starts = np.arange(0, len(run.ids), length)
+    stops = np.minimum(starts + length, len(run.ids))
+    firsts = np.searchsorted(run.ends, starts, "right")
+    counts = np.searchsorted(run.ends, stops) - firsts + 1
     return pa.record_batch(
         {
-            "shard": (slots // layout.shard_sequences).astype(np.int32),
-            "slot": slots,
-            "position": piece_starts % length,
-            "doc_id": block["doc_id"].take(owners),
-            "ids": packed(ids, np.append(offsets[owners] + piece_starts - starts[owners], len(ids))),
+            "number": first_number + np.arange(len(starts)),
+            "n_tokens": stops - starts,
+            "doc_ids": pa.ListArray.from_arrays(offsets_of(counts), run.doc_ids.take(ranges(firsts, counts))),
+            "ids": [codec.compress(ids) for ids in np.split(run.ids, starts[1:])],
         }
     )
 
 
-def _write_shard(pieces: pa.Table, layout: ShardLayout, folder: str) -> pa.Table:
-    """Put the pieces of one shard together, check that they fill it exactly, write it, and describe its sequences."""
-    pieces = pieces.sort_by([("slot", "ascending"), ("position", "ascending")])
-    shard, length, dtype = pieces["shard"][0].as_py(), layout.sequence_tokens, np.dtype(layout.dtype)
-    slots = np.array(layout.slots_of(shard))
-    numbers = FeistelPermutation(layout.sequences, layout.key).numbers(slots)
-    filled = np.minimum(layout.tokens - numbers * length, length)
-
-    data, byte_offsets = utf8(pieces["ids"].combine_chunks().cast(pa.binary()))
-    rows = pieces["slot"].to_numpy() - slots[0]
-    expected = np.append(offsets_of(filled)[rows] + pieces["position"].to_numpy(), filled.sum())
-    if not np.array_equal(byte_offsets, expected * dtype.itemsize):
-        raise RuntimeError(f"Shard {shard} has gaps or overlaps: the documents changed while they were being written.")
-    sequences = np.full((len(slots), length), layout.end_id, dtype)
-    sequences[np.arange(length) < filled[:, None]] = data.view(dtype)
-    write_shard(folder, shard, sequences)
-
-    doc_offsets = np.searchsorted(rows, np.arange(len(slots) + 1))
-    return pa.table(
-        {
-            "slot": slots,
-            "sequence_no": numbers,
-            "shard": [shard_name(shard)] * len(slots),
-            "byte_offset": np.arange(len(slots)) * layout.stride,
-            "n_tokens": filled,
-            "doc_ids": pa.ListArray.from_arrays(doc_offsets, pieces["doc_id"].combine_chunks()),
-            "crc32": [zlib.crc32(sequence) for sequence in sequences],
-        }
+def _with_slots(staged: DataFrame, layout: ShardLayout) -> DataFrame:
+    """Number the sequences across partitions, and add each one's ``slot`` and the ``shard`` of that range."""
+    parts = running_sum(staged.groupBy("part").count(), ["part"], "count", "so_far")
+    numbered = lookup(staged, parts.selectExpr("part", "so_far - count AS earlier"), ["part"])
+    permutation = FeistelPermutation(layout.sequences, layout.key)
+    slot = F.arrow_udf(lambda numbers: pa.array(permutation.slots(numbers.to_numpy())), "long")
+    return (
+        numbered.selectExpr("earlier + number AS sequence_no", "n_tokens", "doc_ids", "ids")
+        .withColumn("slot", slot("sequence_no"))
+        .withColumn("shard", F.expr(f"int(slot div {layout.shard_sequences})"))
     )
+
+
+def _write_shard(sequences: pa.Table, layout: ShardLayout, codec: _Codec, folder: str) -> pa.Table:
+    """Write the sequences of one range of slots, and return their rows of the index."""
+    sequences, shard = sequences.sort_by("slot"), sequences["shard"][0].as_py()
+    content = np.full((len(sequences), layout.sequence_tokens), layout.end_id, layout.dtype)
+    for row, data, count in zip(content, sequences["ids"].to_pylist(), sequences["n_tokens"].to_pylist(), strict=True):
+        row[:count] = codec.decompress(data, count)
+    write_shard(folder, shard, content)
+    places = {
+        "shard": [shard_name(shard)] * len(content),
+        "byte_offset": np.arange(len(content)) * layout.stride,
+        "crc32": [zlib.crc32(row) for row in content],
+    }
+    return pa.table({name: sequences[name] for name in ("slot", "sequence_no", "n_tokens", "doc_ids")} | places)

@@ -12,6 +12,7 @@ from hearthline.llm.feistel import FeistelPermutation
 from hearthline.llm.shard_files import read_layout, read_sequences, write_shard
 from hearthline.llm.token_shards import write_token_shards
 from tests.llm.support import ODD_TEXTS, corpus, numbered, prose
+from tests.support import configured
 
 ROWS = [
     *enumerate([*ODD_TEXTS, prose(0, 40_000), *(prose(seed, seed) for seed in range(80))]),
@@ -28,7 +29,7 @@ def shard_bytes(folder):
 @pytest.fixture(scope="module")
 def written(spark, vocabulary, tmp_path_factory):
     folder = tmp_path_factory.mktemp("shards") / "with a space"
-    index = write_token_shards(corpus(spark, ROWS), vocabulary, str(folder), "key", 128, 100)
+    index = write_token_shards(corpus(spark, ROWS).coalesce(3), vocabulary, str(folder), "key", 128, 100)
     return folder, index.orderBy("slot").collect()
 
 
@@ -46,12 +47,14 @@ def test_the_permutation_scatters_neighbours_at_any_size():
 
 
 def test_every_row_comes_back_exactly(written, vocabulary):
-    folder, _ = written
-    layout = read_layout(str(folder))
+    folder, index = written
+    layout, sequences = read_layout(str(folder)), list(read_sequences(str(folder)))
+    assert all((sequences[row.slot][row.n_tokens :] == layout.end_id).all() for row in index)
+    assert sum(row.n_tokens < 128 for row in index) <= 3
     slots = FeistelPermutation(layout.sequences, layout.key).slots(np.arange(layout.sequences))
-    stream = np.array(list(read_sequences(str(folder))))[slots].ravel()
-    assert (stream[layout.tokens - 1 :] == layout.end_id).all()
-    documents = np.split(stream[: layout.tokens], np.flatnonzero(stream[: layout.tokens - 1] == layout.end_id) + 1)
+    stream = np.concatenate([sequences[slot][: index[slot].n_tokens] for slot in slots])
+    assert len(stream) == layout.tokens and stream[-1] == layout.end_id
+    documents = np.split(stream, np.flatnonzero(stream[:-1] == layout.end_id) + 1)
     assert Counter(vocabulary.decode(ids[:-1].tolist()) for ids in documents) == Counter(text or "" for _, text in ROWS)
 
 
@@ -62,7 +65,8 @@ def test_the_index_locates_each_sequence_at_a_fixed_stride(written):
     for row in index:
         assert zlib.crc32((folder / row.shard).read_bytes()[row.byte_offset : row.byte_offset + 256]) == row.crc32
     assert {doc_id for row in index for doc_id in row.doc_ids} == {doc_id for doc_id, _ in ROWS}
-    assert sum(500 in row.doc_ids for row in index) > 10
+    for row, ids in zip(index, read_sequences(str(folder)), strict=True):
+        assert len(row.doc_ids) == np.count_nonzero(ids[: row.n_tokens - 1] == read_layout(str(folder)).end_id) + 1
 
 
 def test_reading_resumes_at_any_slot(written):
@@ -72,12 +76,25 @@ def test_reading_resumes_at_any_slot(written):
 
 
 def test_files_depend_on_the_key_but_not_on_the_plan(spark, vocabulary, written, tmp_path, tiny_limits):
-    documents = corpus(spark, ROWS[::-1]).repartition(3)
     for key in ("key", "other"):
-        write_token_shards(documents, vocabulary, str(tmp_path / key), key, 128, 100)
+        write_token_shards(corpus(spark, ROWS).coalesce(3), vocabulary, str(tmp_path / key), key, 128, 100)
     assert shard_bytes(tmp_path / "key") == shard_bytes(written[0]) != shard_bytes(tmp_path / "other")
 
 
+def test_copies_that_arrive_side_by_side_are_scattered(spark, vocabulary, tmp_path):
+    index = write_token_shards(corpus(spark, ROWS).coalesce(1), vocabulary, str(tmp_path / "out"), "key", 128, 100)
+    assert sum(500 in row.doc_ids for row in index.collect()) > 10
+
+
+def test_sequences_run_on_from_one_block_of_texts_to_the_next(spark, vocabulary, tmp_path):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        index = write_token_shards(corpus(spark, ROWS).coalesce(1), vocabulary, str(tmp_path / "out"), "key", 128, 100)
+    rows = index.orderBy("sequence_no").collect()
+    assert {row.n_tokens for row in rows[:-1]} == {128}
+    assert sum(row.n_tokens for row in rows) == sum(len(vocabulary.encode(text or "")) + 1 for _, text in ROWS)
+    assert {doc_id for row in rows for doc_id in row.doc_ids} == {doc_id for doc_id, _ in ROWS}
+
+
 def test_a_repeated_task_leaves_one_whole_file(tmp_path):
     for _ in range(2):
         write_shard(str(tmp_path), 3, np.arange(6, dtype="<u2").reshape(2, 3))
