@@ -15,7 +15,7 @@ from hearthline.llm.texts import lower_words, packed, text_blocks, utf8, word_ha
 _BLOCK_BYTES = 2 << 20
 _BYTES_PER_WORD = 6
 _SHINGLES_PER_BUCKET = 2_000_000
-_MIN_BUCKETS = 64
+_MIN_BUCKETS = 48
 _PARCEL_FIELDS = ("keys", "owners", "owned", "shared", "sized", "sizes")
 
 
@@ -74,8 +74,9 @@ def mark_loners(rows: DataFrame, n: int, percent: int) -> DataFrame:
         for block, texts in text_blocks(batches, _BLOCK_BYTES):
             yield _parcels(block["doc_id"].to_numpy(), *shingle_hashes(texts, n), buckets)
 
-    parcels = rows.mapInArrow(deal, "bucket long, " + ", ".join(f"{name} binary" for name in _PARCEL_FIELDS))
-    counts = parcels.groupBy("bucket").applyInArrow(_count_unshared, "doc_id long, size long, unshared long")
+    parcels = rows.mapInArrow(deal, "bucket int, " + ", ".join(f"{name} binary" for name in _PARCEL_FIELDS))
+    by_bucket = parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+    counts = by_bucket.applyInArrow(_count_unshared, "doc_id long, size long, unshared long")
     is_original = 100 * (F.max("size") - F.sum("unshared")) < percent * F.max("size")
     is_loner = (F.max("size") == 0) | (is_original & (F.count("size") == 1))
     return counts.groupBy("doc_id").agg(F.max("size").alias("size"), is_loner.alias("is_loner"))
@@ -112,7 +113,7 @@ def _parcels(doc_ids: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, bucke
     ]
     used = np.unique(np.concatenate([owner_buckets, shared_buckets, size_buckets]))
     columns = [packed(values, np.append(np.searchsorted(bucket, used), len(bucket))) for values, bucket in fields]
-    return pa.record_batch([used, *columns], names=["bucket", *_PARCEL_FIELDS])
+    return pa.record_batch([used.astype(np.int32), *columns], names=["bucket", *_PARCEL_FIELDS])
 
 
 def _count_unshared(parcels: pa.Table) -> pa.Table:
