@@ -87,25 +87,28 @@ class CausalAttention:
         d_logits *= counted.ravel() / d_logits.dtype.type(counted.size)
         d_hidden = weights["output"].T @ d_logits
         d_hidden *= hidden > 0
-        d_own, d_mixed = (weights["hidden"].T @ d_hidden).reshape(2, *queries.shape)
         own, mixed = features.reshape(2, *queries.shape)
 
-        # A key acts on a query twice, through its score and as a value; both ways back are summed in one product.
-        shares = np.empty((shape.window, shape.stride, 2, windows.shape[1]), inputs.dtype)
-        d_queries, d_distances = np.empty_like(queries), np.zeros(shape.window)
+        # A key acts on a query twice, as a value and through its score; both ways back are summed in one product.
+        backward = np.empty((3, *queries.shape), inputs.dtype)
+        np.matmul(weights["hidden"].T, d_hidden, out=backward[:2].reshape(features.shape))
+        d_own, d_mixed, backward[2] = backward[0], backward[1], queries
+        shares = np.empty((shape.window, 2, shape.stride, windows.shape[1]), inputs.dtype)
+        d_queries, d_distances, ones = np.empty_like(queries), np.zeros(shape.window), np.ones_like(features[0])
         for query, keys in enumerate(shape.unmasked_keys()):
-            d_scores = np.einsum("db,dkb->kb", d_mixed[:, query], inputs[:, :keys])
+            shares[:keys, 0, query] = attention[query]
+            d_scores = np.einsum("db,dkb->kb", d_mixed[:, query], inputs[:, :keys], out=shares[:keys, 1, query])
             d_scores -= np.einsum("db,db->b", d_mixed[:, query], mixed[:, query])
             d_scores *= attention[query]
             np.einsum("kb,dkb->db", d_scores, inputs[:, :keys], out=d_queries[:, query])
-            d_distances[keys - 1 :: -1] += d_scores.sum(axis=1)
-            shares[:keys, query, 0], shares[:keys, query, 1] = d_scores, attention[query]
-        pulls, d_inputs = np.stack([queries, d_mixed], axis=2), np.empty_like(inputs)
+            d_distances[keys - 1 :: -1] += d_scores @ ones[: windows.shape[1]]
+        d_inputs = np.empty_like(inputs)
         for key in range(shape.window):
-            first_query = max(key - shape.window + shape.stride, 0)
-            np.einsum("qwb,dqwb->db", shares[key, first_query:], pulls[:, first_query:], out=d_inputs[:, key])
+            seeing = slice(max(key - shape.window + shape.stride, 0), None)
+            np.einsum("wqb,wdqb->db", shares[key, :, seeing], backward[1:, :, seeing], out=d_inputs[:, key])
         own, d_queries = own.reshape(shape.width, -1), d_queries.reshape(shape.width, -1)
-        d_inputs[:, -shape.stride :] += d_own + (weights["query_key"].T @ d_queries).reshape(queries.shape)
+        d_own += (weights["query_key"].T @ d_queries).reshape(queries.shape)
+        d_inputs[:, -shape.stride :] += d_own
 
         return {
             "embedding": np.array(
@@ -114,9 +117,9 @@ class CausalAttention:
             "query_key": d_queries @ own.T,
             "distance_bias": d_distances,
             "hidden": d_hidden @ features.T,
-            "hidden_bias": d_hidden.sum(axis=1, keepdims=True),
+            "hidden_bias": d_hidden @ ones[:, None],
             "output": d_logits @ hidden.T,
-            "output_bias": d_logits.sum(axis=1, keepdims=True),
+            "output_bias": d_logits @ ones[:, None],
         }
 
     def _forward(self, windows: np.ndarray) -> _Activations:

@@ -15,9 +15,9 @@ from hearthline.llm.causal_attention import CausalAttention, NetworkShape
 from hearthline.llm.fitting import Adam
 from hearthline.llm.subword_classes import SubwordClasses, as_pieces, fit_subword_classes
 from hearthline.llm.tables import doc_id, uniform_draw
-from hearthline.llm.texts import lower_words, text_blocks, whole_text
+from hearthline.llm.texts import LARGE_BLOCK_BYTES, WordIndex, lower_words, packed, text_blocks, whole_text
 from hearthline.llm.vocabulary import Vocabulary
-from hearthline.llm.word_counts import WORD_BLOCK_BYTES, WordCounts
+from hearthline.llm.word_counts import WordCounts
 
 # One pass over the corpus in phases: the share of it that has been seen at the end of each, and its learning rate.
 # Short early phases bring all shards to one valley, in which their weights can be averaged.
@@ -40,17 +40,23 @@ class Windows(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Gives a probability to a text's lower-cased words, as subwords, and to its end."""
+    """Gives a probability to a text's lower-cased words, as subwords, and to its end.
+
+    The ``frequent`` words of the training text come with their ``frequent_ids``, so no task encodes them again.
+    """
 
     vocabulary: Vocabulary
     classes: SubwordClasses
     network: CausalAttention
+    frequent: WordIndex
+    frequent_ids: pa.BinaryArray
 
     def windows(self, words: pa.DictionaryArray, word_offsets: np.ndarray) -> Windows:
-        """Lay the texts out with end ids between them, enough that no window sees a second text."""
+        """Lay out texts that ``frequent`` has coded, with enough end ids between them that no window sees two."""
         shape = self.network.shape
-        pieces, order = as_pieces(words.dictionary), words.indices.to_numpy()
-        ids, id_offsets = self.vocabulary.encode_sequences(pieces, order, word_offsets)
+        other_ids = packed(*self.vocabulary.encode_pieces(as_pieces(words.dictionary[len(self.frequent.words) :])))
+        encoded = pa.concat_arrays([self.frequent_ids, other_ids])
+        ids, id_offsets = self.vocabulary.assemble(encoded, words.indices, word_offsets)
         stream = np.insert(ids, np.repeat(id_offsets, shape.window + 1), self.vocabulary.end_id)
 
         targets = np.diff(id_offsets) + 1
@@ -106,8 +112,11 @@ def train_language_model(
     subwords are equally likely.
     """
     classes = fit_subword_classes(counts, vocabulary, shape)
-    model = LanguageModel(vocabulary, classes, CausalAttention.untrained(shape, classes.class_shares))
-    rows = documents.select(uniform_draw(doc_id(), whole_text()).alias("draw"), whole_text())
+    frequent = counts.frequent["word"].combine_chunks().cast(pa.string())
+    network = CausalAttention.untrained(shape, classes.class_shares)
+    frequent_ids = packed(*vocabulary.encode_pieces(as_pieces(frequent)))
+    model = LanguageModel(vocabulary, classes, network, WordIndex(frequent), frequent_ids)
+    rows = documents.select(uniform_draw(doc_id(), "text").alias("draw"), whole_text())
     seen = 0.0
     for share, rate in PHASES:
         shards = max(math.ceil(counts.total * (share - seen) / words_per_shard), 1)
@@ -122,9 +131,9 @@ def _train_phase(model: LanguageModel, shards: DataFrame, rate: float) -> Langua
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = replace(model, network=model.network.with_flat(model.network.flat()))
         optimiser = Adam(own.network.weights)
-        for _, texts in text_blocks(batches, WORD_BLOCK_BYTES):
+        for _, texts in text_blocks(batches, LARGE_BLOCK_BYTES):
             words = lower_words(texts)
-            own.learn(own.windows(words.values.dictionary_encode(), words.offsets), optimiser, rate)
+            own.learn(own.windows(own.frequent.coded(words.values), words.offsets), optimiser, rate)
         if optimiser.steps:
             weights = own.network.flat().astype(np.float64)
             steps = np.full(len(weights), optimiser.steps)

@@ -12,27 +12,25 @@ from pyspark.sql import functions as F
 from hearthline.llm.arrays import offsets_of, segment_sums
 from hearthline.llm.language_model import LanguageModel
 from hearthline.llm.tables import doc_id
-from hearthline.llm.texts import lower_words, text_blocks, whole_text
-from hearthline.llm.word_counts import END, MAX_FREQUENT_WORDS, WORD_BLOCK_BYTES, WordCounts
+from hearthline.llm.texts import LARGE_BLOCK_BYTES, lower_words, text_blocks, whole_text
+from hearthline.llm.word_counts import END, WordCounts
 from hearthline.scaling.joins import never_broadcast
 
 _SUMS = "n_tokens long, n_known long, log_counts double, score double, n_subwords long"
 
 
-def score_documents(
-    documents: DataFrame, model: LanguageModel, counts: WordCounts, frequent_words: int = MAX_FREQUENT_WORDS
-) -> DataFrame:
+def score_documents(documents: DataFrame, model: LanguageModel, counts: WordCounts) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``n_subwords``, ``perplexity``.
 
     Tokens are a text's words and its end; known ones occur in ``counts``. ``base_score`` is their log10 probability
     under those counts. ``score`` is the whole text's under ``model``, and ``perplexity`` is that per subword.
 
-    The commonest ``frequent_words`` are looked up inside the tasks and all others by a join, so no frequent word is
-    ever shuffled; the limit does not change the result. A null or empty text is just an end. Repeated rows give one
-    row, a null ``doc_id`` is passed on, and an empty table gives no rows.
+    The commonest words are looked up inside the tasks and all others by a join, so no hot word is ever
+    shuffled. A null or empty text is just an end. Repeated rows give one row, a null ``doc_id`` is passed on, and an
+    empty table gives no rows.
     """
-    rows = documents.select(doc_id(), F.xxhash64(whole_text()).alias("text_hash"), whole_text())
-    partial = _score_in_tasks(rows, model, counts, frequent_words)
+    rows = documents.select(doc_id(), F.xxhash64("text").alias("text_hash"), whole_text())
+    partial = _score_in_tasks(rows, model, counts)
 
     # A document's own sums ride through the join on a row of their own, under a key that is no word.
     carrier = F.concat(F.lit(" "), F.xxhash64("doc_id", "text_hash").cast("string"))
@@ -60,16 +58,17 @@ def score_documents(
     )
 
 
-def _score_in_tasks(rows: DataFrame, model: LanguageModel, counts: WordCounts, frequent_words: int) -> DataFrame:
+def _score_in_tasks(rows: DataFrame, model: LanguageModel, counts: WordCounts) -> DataFrame:
     """Each row's ``sums`` over its subwords, its end and its frequent words, and its other, ``rare_words``."""
-    frequent = counts.frequent(frequent_words).combine_chunks()
+    places = pc.index_in(model.frequent.words, counts.frequent["word"])
+    frequent_counts = counts.frequent["count"].take(places).fill_null(0).to_numpy()
     ends = counts.table.where(F.col("word") == END).agg(F.sum("count")).first()[0] or 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches, WORD_BLOCK_BYTES):
+        for block, texts in text_blocks(batches, LARGE_BLOCK_BYTES):
             words, offsets = lower_words(texts)
-            coded = words.dictionary_encode()
-            found = frequent["count"].take(pc.index_in(coded.dictionary, frequent["word"])).fill_null(0).to_numpy()
+            coded = model.frequent.coded(words)
+            found = np.pad(frequent_counts, (0, len(coded.dictionary) - len(frequent_counts)))
             is_frequent = (found > 0)[coded.indices.to_numpy()]
             n_frequent = segment_sums(is_frequent, offsets, np.int64)
             windows = model.windows(coded, offsets)

@@ -13,8 +13,8 @@ from hearthline.llm.arrays import mix64, offsets_of, ranges, run_offsets, segmen
 
 # The text that a task works on at once. A longer text is never cut; it only makes its block larger.
 BLOCK_BYTES = 1 << 20
-# Work that is done once per distinct word of a block is cheaper in larger blocks.
-LARGE_BLOCK_BYTES = 8 << 20
+# Work that is done once per distinct word of a block is cheaper in larger blocks, at some 15 bytes of memory a byte.
+MEDIUM_BLOCK_BYTES, LARGE_BLOCK_BYTES = 2 << 20, 8 << 20
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 64
 
@@ -110,3 +110,28 @@ def word_hashes(words: pa.StringArray) -> np.ndarray:
     terms = mix64(np.arange(lengths.max(initial=0)))[ranges(np.zeros_like(lengths), lengths)]
     terms *= data
     return mix64(segment_sums(terms, offsets) + lengths.astype(np.uint64))
+
+
+class WordIndex:
+    """A lookup of distinct ``words`` that is built once, where Arrow would build its own for every block.
+
+    A slot holds one word, the earliest that hashes to it, so a few of the later ones are treated as not listed.
+    """
+
+    def __init__(self, words: pa.StringArray) -> None:
+        self.words = words
+        self._slots = np.full(4 << len(words).bit_length(), -1, np.int32)
+        self._slots[self._slot_of(words)[::-1]] = np.arange(len(words))[::-1]
+
+    def coded(self, words: pa.StringArray) -> pa.DictionaryArray:
+        """``words`` by a dictionary that starts with the listed words."""
+        coded = words.dictionary_encode()
+        places = self._slots[self._slot_of(coded.dictionary)]
+        suspected = self.words.take(pa.array(places, mask=places < 0))
+        is_other = np.asarray(pc.not_equal(suspected, coded.dictionary).fill_null(True))
+        places[is_other] = len(self.words) + np.arange(np.count_nonzero(is_other))
+        dictionary = pa.concat_arrays([self.words, coded.dictionary.filter(is_other)])
+        return pa.DictionaryArray.from_arrays(places.take(coded.indices.to_numpy()), dictionary)
+
+    def _slot_of(self, words: pa.StringArray) -> np.ndarray:
+        return word_hashes(words).view(np.int64) & (len(self._slots) - 1)

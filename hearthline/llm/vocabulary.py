@@ -53,13 +53,11 @@ class Vocabulary:
     def encode_block(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids that :meth:`encode` gives, end to end, and each text's offset. A repeated word is encoded once."""
         pieces, offsets = _pieces(texts)
-        return self.encode_sequences(pieces.dictionary, pieces.indices.to_numpy(), offsets)
+        return self.assemble(packed(*self.encode_pieces(pieces.dictionary)), pieces.indices, offsets)
 
-    def encode_sequences(
-        self, pieces: pa.StringArray, order: np.ndarray, offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and offsets of texts that are given as segments of ``order``, which indexes ``pieces``."""
-        data, byte_offsets = utf8(packed(*self.encode_pieces(pieces)).take(order))
+    def assemble(self, encoded: pa.BinaryArray, order: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of texts that are given as segments of ``order``, which indexes ``encoded`` pieces."""
+        data, byte_offsets = utf8(encoded.take(order))
         return data.view(self.dtype), byte_offsets[offsets] // self.dtype.itemsize
 
     def encode_pieces(self, pieces: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,37 +15,37 @@ from hearthline.llm.texts import lower_words, text_blocks, whole_text
 END = ""
 MAX_FREQUENT_WORDS = 250_000
 MAX_FREQUENT_WORD_BYTES = 64
-# Words are counted and encoded once per block, and take little memory there, so these blocks are large.
-WORD_BLOCK_BYTES = 20 << 20
+
+_BLOCK_BYTES = 16 << 20
 
 
 class WordCounts(NamedTuple):
-    """A ``table`` of ``word`` and ``count``, the ``total`` of the counts, and the number of ``distinct`` words."""
+    """A ``table`` of ``word`` and ``count``, the ``total`` of the counts, and the number of ``distinct`` words.
+
+    ``frequent`` repeats the rows of the commonest short words, which are few enough to hand to every task.
+    """
 
     table: DataFrame
     total: int
     distinct: int
-
-    def frequent(self, limit: int = MAX_FREQUENT_WORDS) -> pa.Table:
-        """The commonest short words, at most ``limit``, and so few enough to hand to every task."""
-        is_short = F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES
-        # At most 32 times the limit can pass this, which bounds the rows that meet for the final cut.
-        is_common = F.col("count") >= self.total / (32 * limit)
-        return self.table.where(is_short & is_common).orderBy(F.desc("count"), "word").limit(limit).toArrow()
+    frequent: pa.Table
 
 
-def count_words(documents: DataFrame) -> WordCounts:
+def count_words(documents: DataFrame, frequent_words: int = MAX_FREQUENT_WORDS) -> WordCounts:
     """Count the words of all texts, split at ASCII white space with A to Z lower-cased, and one ``END`` per row.
 
     Words are counted per block before the shuffle, so the commonest ones are no larger there than any other.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches, WORD_BLOCK_BYTES):
+        for _, texts in text_blocks(batches, _BLOCK_BYTES):
             yield pa.record_batch(pc.value_counts(lower_words(texts).values).flatten(), names=["word", "count"])
             yield pa.record_batch({"word": [END], "count": [len(texts)]})
 
     partial = documents.select(whole_text()).mapInArrow(count, "word string, count long")
-    table = stored(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    table = stored(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     total, distinct = table.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    return WordCounts(table, total, distinct)
+    # At most 32 times the wanted number of words can be this common, which bounds the rows that meet for the cut.
+    is_common = F.col("count") >= total / (32 * frequent_words)
+    common = table.where(is_common & (F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES))
+    return WordCounts(table, total, distinct, common.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow())

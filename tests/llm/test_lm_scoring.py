@@ -97,7 +97,8 @@ def test_every_token_is_scored_once_from_its_past_only(spark, trained, training_
     rows = [
         *enumerate([*ODD_TEXTS, *(prose(100 + size, size) for size in (1, 2, 3, 40))]), (None, "ba new"), (3, "one")
     ]
-    scores = score_documents(corpus(spark, rows), *trained, frequent_words).collect()
+    word_counts = count_words(numbered(spark, training_texts), frequent_words)
+    scores = score_documents(corpus(spark, rows), trained[0], word_counts).collect()
     assert len(scores) == len(rows) - 1
 
     def tokens(text):
@@ -131,7 +132,7 @@ def test_attention_learns_what_neighbouring_words_cannot_tell(spark, vocabulary)
     model = train_language_model(documents, count_words(documents), vocabulary)
     unseen = sentences(999, 500)
     words = lower_words(pa.array([unseen, unseen.replace("dog", "cat")]))
-    right, wrong = model.log10_probabilities(model.windows(words.values.dictionary_encode(), words.offsets))
+    right, wrong = model.log10_probabilities(model.windows(model.frequent.coded(words.values), words.offsets))
     # A sentence holds one free choice; a model that sees only the previous word pays for two.
     assert wrong < 500 * math.log10(1 / 4) < 500 * math.log10(1 / 2.4) < right
 
