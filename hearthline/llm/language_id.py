@@ -27,7 +27,9 @@ def fit_text_classifier(
     texts, labels = training_sample(rows, max_training_bytes, balanced=True)
     if not labels:
         texts, labels = pa.array([""]), [UNDETERMINED]
-    return fit_subword_classifier(texts, labels, precision)
+    model = fit_subword_classifier(texts, labels, precision)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def identify_languages(documents: DataFrame, model: SubwordClassifier) -> DataFrame:

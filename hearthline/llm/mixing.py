@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.columns import column
 from hearthline.llm.subword_classifier import SubwordClassifier
 from hearthline.llm.tables import doc_id, stored, uniform_draw
-from hearthline.llm.texts import LARGE_BLOCK_BYTES, text_function, whole_text
+from hearthline.llm.texts import MEDIUM_BLOCK_BYTES, text_function, whole_text
 from hearthline.llm.vocabulary import Vocabulary
 
 MAX_RATE = 4.0
@@ -70,7 +70,7 @@ class Mixture:
         def rates(texts: pa.StringArray) -> pa.Array:
             return pa.array(descent.rates(classifier.posteriors(texts)))
 
-        copies = F.floor(text_function(rates, "double", LARGE_BLOCK_BYTES)("text") + _draw()).cast("int")
+        copies = F.floor(text_function(rates, "double", MEDIUM_BLOCK_BYTES)("text") + _draw()).cast("int")
         rows = documents.select(F.struct(*map(column, documents.columns)).alias("row"), copies.alias("copies"))
         return rows.select(F.inline(F.array_repeat("row", "copies")))
 
@@ -130,7 +130,7 @@ def _memberships(documents: DataFrame, classifier: SubwordClassifier, vocabulary
         lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * posteriors.shape[1], posteriors.ravel())
         return pa.StructArray.from_arrays([vocabulary.count_block(texts), lists], ["n_tokens", "posteriors"])
 
-    described = text_function(describe, "n_tokens long, posteriors array<double>", LARGE_BLOCK_BYTES)("text")
+    described = text_function(describe, "n_tokens long, posteriors array<double>", MEDIUM_BLOCK_BYTES)("text")
     rows = documents.select(doc_id(), described.alias("described"), _draw().alias("draw"))
     return stored(rows.select("doc_id", "described.*", "draw"), "domain-memberships")
 

@@ -43,6 +43,8 @@ def fit_quality_model(
     blocks = [describe_passages(texts[rows]) for rows in block_slices(texts)]
     features = np.vstack([np.empty((0, FEATURES), np.float32), *(block.features for block in blocks)])
     sizes = np.concatenate([np.empty(0, np.int64), *(np.diff(block.offsets) for block in blocks)])
+    del texts, blocks
+    pa.default_memory_pool().release_unused()
     return fit_gated_attention(features, offsets_of(sizes), np.array(targets, np.float64))
 
 

@@ -20,7 +20,7 @@ from hearthline.llm.arrays import offsets_of, ranges
 from hearthline.llm.feistel import FeistelPermutation
 from hearthline.llm.shard_files import MANIFEST, ShardLayout, shard_name, write_shard
 from hearthline.llm.tables import doc_id
-from hearthline.llm.texts import LARGE_BLOCK_BYTES, text_blocks, whole_text
+from hearthline.llm.texts import MEDIUM_BLOCK_BYTES, text_blocks, whole_text
 from hearthline.llm.vocabulary import Vocabulary
 from hearthline.scaling.joins import lookup
 from hearthline.scaling.ordering import running_sum
@@ -111,7 +111,7 @@ def _ids_by_frequency(rows: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 def _token_runs(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, key: str, length: int) -> Iterator[_Run]:
     """A partition's tokens in non-empty runs, all but the last a multiple of ``length`` long."""
     ids, doc_ids, ends = np.empty(0, vocabulary.dtype), pa.array([], pa.int64()), np.empty(0, np.int64)
-    for block, texts in text_blocks(batches, LARGE_BLOCK_BYTES):
+    for block, texts in text_blocks(batches, MEDIUM_BLOCK_BYTES):
         # Copies of a document arrive side by side, and should not share a sequence.
         order = FeistelPermutation(len(texts), key).slots(np.arange(len(texts)))
         added, offsets = vocabulary.encode_block(texts.take(order))
