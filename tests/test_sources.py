@@ -3,11 +3,13 @@
 import json
 import logging
 import random
+from collections import Counter
 
 import pytest
 
 from hearthline import settings
 from hearthline.errors import MissingColumnsError, MissingInputError, UnsupportedLayerError
+from hearthline.functions.csv_fields import split_record, without_null_tokens
 from hearthline.operators.districts import describe_geometries
 from hearthline.operators.extract_audits import parse_lines, require_complete_extracts
 from hearthline.operators.profiling import with_inferred_types
@@ -113,6 +115,39 @@ def test_small_parts_beside_a_large_one_and_a_change_of_cores_move_no_block(spar
             assert tuples(records) == [("two\nlines",)] * 924
 
 
+@pytest.mark.parametrize("block_bytes", [None, 500])
+def test_columns_are_read_without_a_join_or_an_expression_per_field(spark, tmp_path, capsys, block_bytes):
+    folder = write(tmp_path, {"a.csv/0": "a,b\n" + '"x, ""y""",NA\n' * 90, "a.csv/1": "c,a\n1,2\n3\n"})
+    with in_blocks_of(spark, block_bytes):
+        records = read_csv(spark, f"{folder}/a.csv")
+        assert Counter(tuples(records)) == {('x, "y"', None, None): 90, ("2", None, "1"): 1, (None, None, "3"): 1}
+        plan = physical_plan(records, capsys).partition("Scan ")[0]
+    assert [step for step in ("regexp", "RLIKE", "lambdafunction", "Join") if step in plan] == []
+
+
+@pytest.mark.parametrize("block_bytes", [None, 997])
+def test_files_and_text_columns_are_split_by_the_same_rules(spark, tmp_path, block_bytes):
+    chance = random.Random(7)
+
+    def field():
+        quoted = "".join(chance.choices(["a", '""', ",", "\n", "\r\n", "é", "NA"], k=chance.randrange(4)))
+        return chance.choice(["", f'"{quoted}"']) + chance.choice(["", "", "null", " ", '5"', 'x""', 'é"""y"'])
+
+    lines = [",".join([str(n), *(field() for _ in range(n % 6))]) for n in range(900)]
+    texts = spark.createDataFrame([(line,) for line in lines], "text string")
+    expected = [row[0] for row in texts.select(without_null_tokens(split_record("text"))).collect()]
+    folder = write(tmp_path, {"odd.csv": "\n".join(["n,a,b", *lines])})
+    with in_blocks_of(spark, block_bytes), configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = tuples(scan_fields(spark, describe_csv(spark, f"{folder}/odd.csv").parts), "load_order", "fields")
+    assert [fields for _, fields in sorted(found)] == expected
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, tmp_path):
+    # Made up: Latin-1 text beside UTF-8.
+    (tmp_path / "latin.csv").write_bytes(b'a,b\nPe\xf1a,"caf\xe9, bar"\n\xc3\xa9,\xe9\n')
+    assert tuples(read_csv(spark, f"{tmp_path}/latin.csv")) == [("Pe�a", "caf�, bar"), ("é", "�")]
+
+
 def test_each_part_follows_its_own_header(spark, tmp_path):
     parts = {"0": "lat,lon,x,y\n34,-118,0,0\n", "1": "lon,lat,new,y,x\n-119,35,n,0,0\n", "_SUCCESS": "", "empty": ""}
     folder = write(tmp_path, {f"Sold202401_filled.csv/{name}": text for name, text in parts.items()})
